@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacelake.functions.json_values import is_whole, json_type, unseal, variant_kind
+from pacelake.functions.json_values import is_whole, json_type, unseal
 from pacelake.operators import screening
 from pacelake.payloads import ACTIVITY, ATHLETE, PAYLOADS, Payload
 from pacelake.plans.loading import quarantine_name
@@ -16,7 +16,7 @@ from pacelake.sources.warehouse import Warehouse, scratch_warehouse
 def bad_responses(responses: DataFrame) -> DataFrame:
     """Each response that can't be loaded, with the `reason` and the service's own `message`."""
     sealed = F.col("sealed")
-    has_message = is_whole(sealed, F.col("body")) & (variant_kind(unseal(sealed, path=".message")) == "STRING")
+    has_message = is_whole(sealed, F.col("body")) & (F.schema_of_variant(unseal(sealed, path=".message")) == "STRING")
     return (
         screening.judge_responses(responses)
         .where(F.col("fault").isNotNull())
@@ -46,8 +46,8 @@ def key_census(responses: DataFrame) -> DataFrame:
     members = F.explode(F.try_variant_get("record", "$", "map<string, variant>")).alias("key_name", "value")
     return (
         records.select("endpoint", "fetched_at", members)
-        .withColumn("kind", variant_kind(F.col("value")))
-        .groupBy("endpoint", "key_name", json_type(F.col("kind")).alias("json_type"))
+        .withColumn("spark_type", F.schema_of_variant("value"))
+        .groupBy("endpoint", "key_name", json_type(F.col("spark_type")).alias("json_type"))
         .agg(
             F.count("*").alias("record_count"),
             F.min("fetched_at").alias("first_seen"),

@@ -29,24 +29,12 @@ def opens_with(text: Column, bracket: str) -> Column:
     return text.rlike(rf"\A\s*\{bracket}")
 
 
-def member(value: Column, path: str) -> Column:
-    """The VARIANT at a path such as `athlete.id`; SQL null only if the path is absent."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
-
-
-def variant_kind(value: Column) -> Column:
-    """Spark's bare name for what a VARIANT holds.
-
-    One of VOID, BOOLEAN, STRING, ARRAY and OBJECT; BIGINT for a number that fits 64 bits and has
-    no fraction or exponent; DECIMAL or DOUBLE for any other number.
-    """
-    return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
-
-
-def json_type(kind: Column) -> Column:
-    """The JSON standard's name for a `variant_kind`."""
+def json_type(spark_type: Column) -> Column:
+    """The JSON standard's name for a type that `schema_of_variant` gives; null for null."""
     return (
-        F.when(kind == "VOID", "null")
-        .when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), "number")
-        .otherwise(F.lower(kind))
+        F.when(spark_type == "VOID", "null")
+        .when(spark_type.isin("BOOLEAN", "STRING"), F.lower(spark_type))
+        .when(spark_type.startswith("ARRAY"), "array")
+        .when(spark_type.startswith("OBJECT"), "object")
+        .when(spark_type.isNotNull(), "number")
     )

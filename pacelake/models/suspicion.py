@@ -20,6 +20,7 @@ from pacelake.operators.ordered import OrderedGroups
 from pacelake.sources.tables import read_table
 
 MIN_HISTORY = 8
+ROUTINE_SHARE = 0.02
 AIRLINER_METRES_PER_SECOND = 250.0
 
 # Starts are local times, so a journey across time zones can take longer than the clocks show.
@@ -94,7 +95,10 @@ def _deviations(measure: str, norm: str) -> Column:
 
 
 def _impossible_journeys(activities: DataFrame) -> DataFrame:
-    """The starts that an athlete can't have flown to from their previous one, with the speed needed."""
+    """The starts that an athlete can't have flown to from their previous one, with the speed needed.
+
+    An account that does this all the time is shared by several people, so it tells nothing there.
+    """
     begin = begin_point()
     starts = (
         dated(located(activities))
@@ -104,12 +108,15 @@ def _impossible_journeys(activities: DataFrame) -> DataFrame:
     timeline = OrderedGroups(["athlete_id"], ["start_time"])
     metres = point("before.place.").metres_to(point("place."))
     seconds = clock_seconds("start_time") - clock_seconds("before.start_time") + _CLOCK_SLACK_SECONDS
-    return (
-        timeline.previous(timeline.split(starts), "before", "place")
-        .select("athlete_id", "start_time", (metres / seconds).alias("journey_speed"))
-        .where(F.col("journey_speed") > AIRLINER_METRES_PER_SECOND)
+    journeys = timeline.previous(timeline.split(starts), "before", "place").select(
+        "athlete_id", "start_time", (metres / seconds).alias("journey_speed")
     )
 
+    is_impossible = F.col("journey_speed") > AIRLINER_METRES_PER_SECOND
+    is_routine = F.count_if(is_impossible) >= F.greatest(F.lit(MIN_HISTORY), ROUTINE_SHARE * F.count("*"))
+    shared = journeys.groupBy("athlete_id").agg(is_routine.alias("is_shared")).where("is_shared")
+    return join_lookup(journeys.where(is_impossible), shared, ["athlete_id"], "left_anti")
+
 
 def _ramp(value: Column, harmless: float, certain: float) -> Column:
     """0 up to `harmless` and for null, 1 from `certain` on, and linear in between."""

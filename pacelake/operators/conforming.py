@@ -9,6 +9,9 @@ from pyspark.sql import types as T
 from pacelake.functions.columns import column
 from pacelake.operators.profiling import FALLBACK_WIDTH, Family
 
+# FLOAT has 8 bytes, as in PostgreSQL, where Spark's type of that name has 4.
+_SPARK_TYPES = {"BOOLEAN": T.BooleanType(), "INTEGER": T.IntegerType(), "BIGINT": T.LongType(), "FLOAT": T.DoubleType()}
+
 
 def plain_value(field: T.StructField) -> Column:
     """A column as a boolean, an integer, a double or text.
@@ -63,15 +66,16 @@ def text_width(sql_type: str) -> int | None:
     return int(width) if name == "VARCHAR" else None
 
 
-def spark_ddl(sql_type: str) -> str:
-    """Spark's name for a SQL type. Its own FLOAT has 4 bytes where ours has 8."""
-    return "DOUBLE" if sql_type == "FLOAT" else sql_type
+def spark_type(sql_type: str) -> T.DataType:
+    """Spark's type for an inferred SQL type."""
+    width = text_width(sql_type)
+    return T.VarcharType(width) if width else _SPARK_TYPES[sql_type]
 
 
-def sql_label(spark_type: str) -> str:
-    """The SQL type for a type name from Spark's catalog; the reverse of `spark_ddl`."""
-    return {"double": "FLOAT", "float": "REAL", "int": "INTEGER"}.get(spark_type, spark_type.upper())
+def sql_label(type_name: str) -> str:
+    """The SQL type for a type name from Spark's catalog; the reverse of `spark_type`."""
+    return {"double": "FLOAT", "float": "REAL", "int": "INTEGER"}.get(type_name, type_name.upper())
 
 
-def _value_type(sql_type: str) -> str:
-    return "STRING" if text_width(sql_type) else spark_ddl(sql_type)
+def _value_type(sql_type: str) -> T.DataType:
+    return T.StringType() if text_width(sql_type) else spark_type(sql_type)

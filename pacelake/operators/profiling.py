@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pacelake.functions.columns import quoted
+from pacelake.functions.columns import column
 
 # The type of a column without values, and of values that no other rule covers.
 FALLBACK_WIDTH = 255
@@ -51,14 +51,16 @@ def profile_columns(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     are null, as are those that don't apply to its `family`.
     """
     fields = [field for field in frame.schema if field.name not in by]
-    entries = [F.expr(_statistics(field, ordinal)) for ordinal, field in enumerate(fields, start=1)]
-    statistics = frame.groupBy(*by).agg(F.array(*entries).alias("_columns"))
+    # The aggregates are SQL text, so they see the columns by position and never a caller's names.
+    numbered = frame.select(*by, *[column(f.name).alias(f"_{n}") for n, f in enumerate(fields, start=1)])
+    entries = ", ".join(_statistics(field.dataType, ordinal) for ordinal, field in enumerate(fields, start=1))
+    statistics = numbered.groupBy(*by).agg(F.expr(f"array({entries})").alias("_columns"))
 
     has_values = F.col("value_count") > 0
     is_boolean = _is(Family.BOOLEAN) | F.col("only_zero_and_one").eqNullSafe(True)
     return statistics.select(*by, F.inline("_columns")).select(
         *by,
-        "column_name",
+        F.element_at(F.lit([field.name for field in fields]), F.col("ordinal")).alias("column_name"),
         "ordinal",
         "family",
         (F.col("row_count") - F.col("value_count")).alias("missing_count"),
@@ -109,24 +111,26 @@ def type_drift(frame: DataFrame, load: str) -> DataFrame:
     )
 
 
-def _statistics(field: T.StructField, ordinal: int) -> str:
+def _statistics(data_type: T.DataType, ordinal: int) -> str:
     """SQL for a struct of one column's aggregates. As text, it is quick to build for wide frames."""
-    family, value = Family.of(field.dataType), quoted(field.name)
-    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+    family, value = Family.of(data_type), f"_{ordinal}"
+    if isinstance(data_type, (T.FloatType, T.DoubleType)):
         value = f"nanvl({value}, NULL)"
     is_number, is_integer = family in (Family.INTEGER, Family.FRACTION), family is Family.INTEGER
+    is_bit = f"{value} = 0 OR {value} = 1"
+    if isinstance(data_type, T.DecimalType):
+        # Comparing a decimal of 38 digits with an integer would cut off its last places.
+        is_bit = f"floor({value}) = ceil({value}) AND floor({value}) IN (0, 1)"
 
-    def aggregate(applies: bool, expression: str, data_type: str) -> str:
-        return f"CAST({expression if applies else 'NULL'} AS {data_type})"
+    def aggregate(applies: bool, expression: str, result_type: str) -> str:
+        return f"CAST({expression if applies else 'NULL'} AS {result_type})"
 
-    name = field.name.replace("\\", "\\\\").replace("'", "\\'")
     members = {
-        "column_name": f"'{name}'",
         "ordinal": ordinal,
         "family": f"'{family.value}'",
         "row_count": "count(*)",
         "value_count": f"count({value})",
-        "only_zero_and_one": aggregate(is_number, f"bool_and({value} = 0 OR {value} = 1)", "BOOLEAN"),
+        "only_zero_and_one": aggregate(is_number, f"bool_and({is_bit})", "BOOLEAN"),
         "min_integer": aggregate(is_integer, f"min({value})", "BIGINT"),
         "max_integer": aggregate(is_integer, f"max({value})", "BIGINT"),
         "max_length": aggregate(family is Family.TEXT, f"max(length({value}))", "INT"),

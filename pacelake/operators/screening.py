@@ -5,12 +5,13 @@ endpoint's shape. A record is *valid* if it has every key of the payload schema,
 JSON type. Screening is a single pass without a shuffle, so it works on streams as well.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
 from pacelake.functions import json_values
-from pacelake.functions.json_values import member, variant_kind
 from pacelake.payloads import COORDINATE_SIZE, HTTP_OK, PAYLOADS, Payload
 
 VALID = "valid"
@@ -18,12 +19,11 @@ INVALID_RECORD = "invalid_record"
 BAD_RESPONSE = "bad_response"
 EMPTY_RESPONSE = "empty_response"
 
-# The kinds of JSON value that each column type takes, besides null.
-_ACCEPTED_KINDS = {
-    "bigint": ("BIGINT",),
-    "double": ("BIGINT", "DECIMAL", "DOUBLE"),
-    "string": ("STRING",),
-}
+_NO_OBJECT = "record:wrong_type"
+
+# The VARIANT types that each column type takes, by their first three letters. A JSON number is
+# BIGINT if it fits 64 bits and has no fraction or exponent, else DECIMAL or DOUBLE; null is VOID.
+_ACCEPTED_KINDS = {"bigint": "'BIG'", "double": "'BIG', 'DEC', 'DOU'", "string": "'STR'"}
 
 
 def judge_responses(responses: DataFrame) -> DataFrame:
@@ -87,26 +87,27 @@ def screen(responses: DataFrame, payload: Payload) -> DataFrame:
     """
     records = split_records(responses, payload)
     envelope = [name for name in records.columns if name not in ("fault", "record", "json")]
-    reason = F.when(F.col("record").isNotNull(), _record_problems(F.col("record"), payload))
+    record, reason = F.col("record"), F.col("reason")
     verdict = (
         F.when(F.col("fault").isNotNull(), BAD_RESPONSE)
-        .when(F.col("record").isNull(), EMPTY_RESPONSE)
-        .when(F.col("reason") != "", INVALID_RECORD)
+        .when(record.isNull(), EMPTY_RESPONSE)
+        .when(reason != "", INVALID_RECORD)
         .otherwise(VALID)
     )
-    is_valid = F.col("verdict") == VALID
-    decoded = F.when(F.col("record").isNotNull(), F.from_json("json", payload.record_schema))
+    refused_json = F.when(reason == _NO_OBJECT, F.to_json(record)).when(reason != "", F.col("json"))
     return (
-        records.withColumn("reason", reason.otherwise(F.col("fault")))
-        .withColumn("verdict", verdict)
+        records.select(
+            "*",
+            F.when(record.isNotNull(), _record_problems(payload)).otherwise(F.col("fault")).alias("reason"),
+            F.when(record.isNotNull(), _decoded(payload.record_schema)).alias("decoded"),
+        )
         .select(
             *envelope,
-            "verdict",
-            F.when(~is_valid, F.col("reason")).alias("reason"),
-            F.when(~is_valid, F.col("json")).alias("json"),
-            decoded.alias("decoded"),
+            verdict.alias("verdict"),
+            F.nullif(reason, F.lit("")).alias("reason"),
+            refused_json.alias("json"),
+            "decoded.*",
         )
-        .select(*envelope, "verdict", "reason", "json", "decoded.*")
         .select(*envelope, "verdict", "reason", "json", *payload.table_columns())
     )
 
@@ -141,45 +142,51 @@ def field_problems(screened: DataFrame) -> DataFrame:
     return invalid.select("*", problems.alias("field_name", "problem"))
 
 
-def _record_problems(record: Column, payload: Payload) -> Column:
-    """A record's failing keys as `key:problem` joined by commas; empty for a valid record."""
-    problems = [
-        F.concat(F.lit(f"{field.name}:"), _key_problem(record, field, payload))
-        for field in payload.record_schema
-    ]
-    is_object = F.try_variant_get(record, "$", "struct<>").isNotNull()
+def _decoded(schema: StructType) -> Column:
+    """The typed values in `json`. Arrays pass through text, so an odd third element spoils nothing."""
+    as_text = ArrayType(StringType())
+    lenient = [StructField(f.name, as_text) if isinstance(f.dataType, ArrayType) else f for f in schema]
+    return F.from_json("json", StructType(lenient)).try_cast(schema)
+
+
+def _record_problems(payload: Payload) -> Column:
+    """The failing keys of `record` as `key:problem` joined by commas; empty for a valid record."""
+    problems = ", ".join(_key_problem(field, field.name in payload.never_null) for field in payload.record_schema)
     # Unlike concat_ws, array_compact keeps these checks out of whole-stage code generation, where
     # they would form one method too large for the JVM to compile.
-    found = F.array_join(F.array_compact(F.array(*problems)), ",")
-    return F.when(is_object, found).otherwise("record:wrong_type")
+    return F.expr(f"""
+        CASE WHEN try_variant_get(record, '$', 'struct<>') IS NULL THEN '{_NO_OBJECT}'
+             ELSE array_join(array_compact(array({problems})), ',')
+        END""")
 
 
-def _key_problem(record: Column, field: StructField, payload: Payload) -> Column:
-    """What is wrong with one top-level key of a record, or null."""
+def _key_problem(field: StructField, never_null: bool) -> str:
+    """SQL for what is wrong with one top-level key of `record`, null if nothing is."""
     key, data_type = field.name, field.dataType
     if isinstance(data_type, StructType):
-        container, when_lacking = "OBJECT", "missing"
         leaves = {f"{key}.{inner.name}": inner.dataType for inner in data_type}
+        incomplete = f"WHEN {_kind(key)} = 'OBJ' AND {_any_absent(leaves)} THEN '{key}:missing'"
     elif isinstance(data_type, ArrayType):
-        container, when_lacking = "ARRAY", "short"
         leaves = {f"{key}[{index}]": data_type.elementType for index in range(COORDINATE_SIZE)}
+        incomplete = f"WHEN {_kind(key)} = 'ARR' AND {_any_absent(leaves)} THEN '{key}:short'"
     else:
-        container, when_lacking = None, None
-        leaves = {key: data_type}
+        leaves, incomplete = {key: data_type}, ""
+
+    or_null = "" if never_null else ", 'VOI'"
+    fits = [f"{_kind(path)} IN ({_ACCEPTED_KINDS[leaf.simpleString()]}{or_null})" for path, leaf in leaves.items()]
+    return f"""
+        CASE WHEN {" AND ".join(fits)} THEN NULL
+             WHEN {_kind(key)} IS NULL THEN '{key}:missing'
+             WHEN {_kind(key)} = 'VOI' THEN '{key}:null'
+             {incomplete}
+             ELSE '{key}:wrong_type'
+        END"""
 
-    may_be_null = key not in payload.never_null
-    all_fit, any_absent = F.lit(True), F.lit(False)
-    for path, leaf_type in leaves.items():
-        all_fit &= _fits(member(record, path), leaf_type, may_be_null)
-        any_absent |= member(record, path).isNull()
 
-    value = member(record, key)
-    problem = F.when(all_fit, None).when(value.isNull(), "missing").when(F.is_variant_null(value), "null")
-    if container:
-        problem = problem.when((variant_kind(value) == container) & any_absent, when_lacking)
-    return problem.otherwise("wrong_type")
+def _kind(path: str) -> str:
+    """SQL for the first three letters of the type at a path of `record`; null if the path is absent."""
+    return f"substr(schema_of_variant(try_variant_get(record, '$.{path}')), 1, 3)"
 
 
-def _fits(value: Column, data_type: DataType, may_be_null: bool) -> Column:
-    kinds = _ACCEPTED_KINDS[data_type.simpleString()] + (("VOID",) if may_be_null else ())
-    return variant_kind(value).isin(*kinds)
+def _any_absent(paths: Iterable[str]) -> str:
+    return "(" + " OR ".join(f"{_kind(path)} IS NULL" for path in paths) + ")"

@@ -14,11 +14,13 @@ _DEFINITION = re.compile(r"\{\{(\w+)\}\}")
 
 def plain_sql_statements(root: Path = _PACKAGE) -> dict[str, str]:
     """The complete statement of every job below a folder that has one, by the job's name."""
-    return {path.stem: _expanded(path) for path in sorted(root.glob("*/sql/[!_]*.sql"))}
+    return {path.stem: expand(path.read_text("utf-8")) for path in sorted(root.glob("*/sql/[!_]*.sql"))}
 
 
-def _expanded(path: Path) -> str:
+def expand(statement: str) -> str:
+    """A statement with each `{{name}}` replaced by that definition."""
+
     def definition(found: re.Match) -> str:
-        return "(\n" + _expanded(_PACKAGE / "operators" / "sql" / f"_{found[1]}.sql") + ")"
+        return "(\n" + expand((_PACKAGE / "operators" / "sql" / f"_{found[1]}.sql").read_text("utf-8")) + ")"
 
-    return _DEFINITION.sub(definition, path.read_text(encoding="utf-8"))
+    return _DEFINITION.sub(definition, statement)

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pacelake.sources.folders import glob
+from pacelake.sources.folders import names_at
 
 # A file whose values may span lines can't be split, so this bounds the work of one reader.
 ROWS_PER_FILE = 1_000_000
@@ -18,6 +18,7 @@ _FORMAT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -26,8 +27,7 @@ _FORMAT = {
 
 def write_csv(frame: DataFrame, folder: str) -> None:
     """Export a frame, replacing an earlier export. A folder that holds anything else is refused."""
-    names = [path.rpartition("/")[2] for path in glob(frame.sparkSession, f"{folder}/*")]
-    foreign = [name for name in names if not _belongs_to_export(name)]
+    foreign = [name for name in names_at(frame.sparkSession, folder) if not _belongs_to_export(name)]
     if foreign:
         raise FileExistsError(f"{folder} holds {foreign[0]}, which is not part of an export.")
     frame.write.options(**_FORMAT, maxRecordsPerFile=ROWS_PER_FILE).mode("overwrite").csv(folder)

@@ -9,6 +9,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def names_at(spark: SparkSession, location: str) -> list[str]:
+    """The names in a folder, the name of a file, or none if the path doesn't exist."""
+    file_system, path = _resolve(spark, location)
+    return [status.getPath().getName() for status in file_system.listStatus(path)] if file_system.exists(path) else []
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, path = _resolve(spark, folder)

@@ -15,9 +15,10 @@ from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from pacelake.functions.columns import column, quoted
-from pacelake.operators.conforming import spark_ddl, sql_label
+from pacelake.operators.conforming import spark_type, sql_label
 from pacelake.sources.tables import table_path
 from pacelake.workspace import scratch_folder
 
@@ -66,11 +67,11 @@ class Warehouse:
         if existed and self._describe(name)["type"] != "VIEW":
             raise ValueError(f"{name} is a plain table, which can't be replaced in one step; rename it first.")
 
-        declared = {field.name: field.dataType.simpleString() for field in frame.schema}
-        declared.update({key: spark_ddl(sql_type) for key, sql_type in (sql_types or {}).items()})
-        columns = ", ".join(f"{quoted(key)} {ddl}" for key, ddl in declared.items())
+        declared = {field.name: field.dataType for field in frame.schema.toNullable()}
+        declared.update({key: spark_type(sql_type) for key, sql_type in (sql_types or {}).items()})
+        schema = StructType([StructField(key, data_type) for key, data_type in declared.items()])
         version = self._qualified(f"{name}__v{uuid.uuid4().hex}")
-        self.spark.sql(f"CREATE TABLE {version} ({columns}) USING parquet")
+        self.spark.catalog.createTable(version, source="parquet", schema=schema)
         try:
             frame.write.insertInto(version)
         except Exception:
