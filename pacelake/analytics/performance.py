@@ -44,7 +44,7 @@ def distance_records(activities: DataFrame) -> DataFrame:
         )
     )
     history = OrderedGroups(_ATHLETE_SPORT, ["start_time"])
-    compared = history.max_before(history.split(per_start), "previous_record", F.col("record_distance"))
+    compared = history.max_before(history.split(per_start, activities), "previous_record", F.col("record_distance"))
     is_record = F.col("record_distance") > F.coalesce("previous_record", F.lit(0.0))
     return compared.where(is_record).select(*per_start.columns, "previous_record")
 

@@ -6,7 +6,7 @@ WITH efforts AS (
     GROUP BY ALL
 )
 SELECT start_month, activity_type,
-       CAST(row_number() OVER (PARTITION BY start_month, activity_type ORDER BY sum(metres) DESC, athlete_id) AS INTEGER)
+       row_number() OVER (PARTITION BY start_month, activity_type ORDER BY sum(metres) DESC, athlete_id)::INTEGER
            AS place,
        athlete_id,
        (SELECT min(athlete_full_name) FROM stored_athletes s WHERE s.athlete_id = e.athlete_id) AS athlete_full_name,

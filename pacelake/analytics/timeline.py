@@ -23,7 +23,7 @@ def overlaps(activities: DataFrame) -> DataFrame:
     # Inverting the id's bits makes the smallest id win among equal ends.
     reach = record(end="end", inverted_id=F.bitwise_not("activity_id"))
     return (
-        timeline.max_before(timeline.split(spans), "other", reach)
+        timeline.max_before(timeline.split(spans, activities), "other", reach)
         .where(F.col("start") < F.col("other.end"))
         .select(
             "athlete_id",
@@ -39,7 +39,7 @@ def sessions(activities: DataFrame, max_pause_seconds: int = 1800) -> DataFrame:
     """Each athlete's runs of activities without a long pause, with their numbers of ids and sports."""
     timeline = OrderedGroups(["athlete_id"], ["start", "activity_id", "activity_type"])
     legs = _timed(activities).groupBy(*timeline.keys, *timeline.order).agg(F.max("end").alias("end"))
-    legs = timeline.max_before(timeline.split(legs), "reach", F.col("end"))
+    legs = timeline.max_before(timeline.split(legs, activities), "reach", F.col("end"))
 
     opens = F.col("reach").isNull() | (F.col("start") - max_pause_seconds > F.col("reach"))
     legs = legs.withColumn("opening", F.when(opens, F.col("start")))

@@ -8,7 +8,7 @@ from pacelake.operators.ordered import OrderedGroups
 from pacelake.operators.versions import latest_per_key
 from pacelake.payloads import ACTIVITY
 from pacelake.schemas import ACTIVITY_PAYLOAD, DELIVERY_ORDER
-from pacelake.sources.tables import read_table
+from pacelake.sources.tables import read_responses, read_table
 
 
 def diff_by_key(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -34,8 +34,8 @@ def edited_fields(feed: DataFrame) -> DataFrame:
     """One row per delivery and payload key that differs from the activity's delivery before it."""
     fields = [name for name in ACTIVITY_PAYLOAD.names if name != "id"]
     versions = OrderedGroups(["id"], DELIVERY_ORDER)
-    once = latest_per_key(feed, ["delivery_id"], ["fetched_at"])
-    paired = versions.previous(versions.split(once), "before", *fields).where(F.col("before").isNotNull())
+    once = latest_per_key(feed, ["id", "delivery_id"], ["fetched_at"])
+    paired = versions.previous(versions.split(once, feed), "before", *fields).where(F.col("before").isNotNull())
     edits = [F.when(~F.col(name).eqNullSafe(F.col("before")[name]), name) for name in fields]
     return paired.select(
         "delivery_id",
@@ -48,7 +48,7 @@ def edited_fields(feed: DataFrame) -> DataFrame:
 
 def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a full refresh: the activities that it would add, change or erase. Nothing is written."""
-    records = screening.accepted(screening.screen(read_table(spark, data_dir, "responses"), ACTIVITY), ACTIVITY)
+    records = screening.accepted(screening.screen(read_responses(spark, data_dir), ACTIVITY), ACTIVITY)
     new = records.where(F.col("activity_id").isNotNull())
     return diff_by_key(read_table(spark, data_dir, "stored_activities"), new, "activity_id")
 

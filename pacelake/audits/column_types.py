@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.functions.clock import month_start
+from pacelake.functions.columns import column
+from pacelake.operators import deliveries
 from pacelake.operators.profiling import profile_columns, sql_type, type_drift
 from pacelake.sources.tables import read_table
 
@@ -36,6 +38,25 @@ def plan_types(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def needed_widenings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Per column: the type inferred for `stored`, and the one it needs to take `incoming` as well."""
+    new_rows = incoming.select(*map(column, stored.columns))
+    profiles = profile_columns(
+        stored.withColumn("_side", F.explode(F.lit(["stored", "needed"]))).unionByName(
+            new_rows.withColumn("_side", F.lit("needed"))
+        ),
+        by=["_side"],
+    )
+    sides = profiles.groupBy("column_name", "ordinal").pivot("_side", ["stored", "needed"])
+    return sides.agg(F.max(sql_type(numeric_booleans=False))).select(
+        "column_name",
+        "ordinal",
+        F.col("stored").alias("stored_type"),
+        F.col("needed").alias("needed_type"),
+        (~F.col("stored").eqNullSafe(F.col("needed"))).alias("must_change"),
+    )
+
+
 def column_profile(spark: SparkSession, data_dir: str, table: str = "device_uploads") -> DataFrame:
     """Missing values, boolean domain, integer range, fractional type and text width per column."""
     return profile_columns(read_table(spark, data_dir, table)).drop("family")
@@ -50,3 +71,9 @@ def type_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the uploads' column types would change if each month were loaded on its own."""
     uploads = read_table(spark, data_dir, "device_uploads").where(F.col("uploaded_at").isNotNull())
     return type_drift(uploads.withColumn("load_month", month_start(F.to_date("uploaded_at"))), "load_month")
+
+
+def column_widening_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the typed activity table must change before the feed can be appended whole."""
+    feed = deliveries.flatten_activity_deliveries(read_table(spark, data_dir, "activity_feed"))
+    return needed_widenings(read_table(spark, data_dir, "stored_activities"), deliveries.complete(feed))

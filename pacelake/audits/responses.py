@@ -9,7 +9,7 @@ from pacelake.functions.json_values import is_whole, json_type, unseal
 from pacelake.operators import screening
 from pacelake.payloads import ACTIVITY, ATHLETE, PAYLOADS, Payload
 from pacelake.plans.loading import quarantine_name
-from pacelake.sources.tables import read_table
+from pacelake.sources.tables import read_responses
 from pacelake.sources.warehouse import Warehouse, scratch_warehouse
 
 
@@ -89,28 +89,28 @@ def reconcile(responses: DataFrame) -> DataFrame:
 
 def response_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed response that can't be loaded, with its status, body and reason."""
-    return bad_responses(read_table(spark, data_dir, "responses"))
+    return bad_responses(read_responses(spark, data_dir))
 
 
 def activity_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which required key of which activity record fails, and how."""
-    responses = read_table(spark, data_dir, "responses")
+    responses = read_responses(spark, data_dir)
     problems = quarantine_invalid_records(scratch_warehouse(spark), responses, ACTIVITY)
     return problems.select("response_id", "record_index", "field_name", "problem")
 
 
 def athlete_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which required key of which profile fails, and how."""
-    responses = read_table(spark, data_dir, "responses")
+    responses = read_responses(spark, data_dir)
     problems = quarantine_invalid_records(scratch_warehouse(spark), responses, ATHLETE)
     return problems.select("response_id", "field_name", "account_id", "problem")
 
 
 def payload_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types in all landed records, which show when the service's payloads changed."""
-    return key_census(read_table(spark, data_dir, "responses"))
+    return key_census(read_responses(spark, data_dir))
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts from fetched responses down to loadable records, so that nothing vanishes unseen."""
-    return reconcile(read_table(spark, data_dir, "responses"))
+    return reconcile(read_responses(spark, data_dir))

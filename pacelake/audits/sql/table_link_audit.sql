@@ -9,6 +9,7 @@ athlete_ids AS (
 )
 SELECT if(version_count = 1, 'repeated_activity', 'conflicting_activity') AS finding, *
 FROM activity_ids WHERE row_count > 1
-UNION ALL SELECT if(version_count = 1, 'repeated_athlete', 'conflicting_athlete'), * FROM athlete_ids WHERE row_count > 1
+UNION ALL SELECT if(version_count = 1, 'repeated_athlete', 'conflicting_athlete'), *
+          FROM athlete_ids WHERE row_count > 1
 UNION ALL SELECT 'missing_athlete', * FROM owners ANTI JOIN athlete_ids USING (id)
 UNION ALL SELECT 'idle_athlete', * FROM athlete_ids ANTI JOIN owners USING (id)

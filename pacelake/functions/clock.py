@@ -14,11 +14,24 @@ SECONDS_PER_DAY = 86_400
 _START_FORMAT = r"\A(?!0000)\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\dZ\z"
 
 
+def is_start(text: str) -> Column:
+    """Whether a text column is exactly YYYY-MM-DDTHH:MM:SSZ and a real time."""
+    return F.col(text).rlike(_START_FORMAT) & written_date(text).isNotNull()
+
+
+def written_date(text: str) -> Column:
+    """The date in a text column for which `is_start` holds."""
+    return F.col(text).try_cast("date")
+
+
+def written_time(text: str) -> Column:
+    """The time in a text column for which `is_start` holds."""
+    return F.substring(text, 1, 19).try_cast("timestamp_ntz")
+
+
 def local_start(text: str) -> Column:
-    """The time in a text column if it is exactly YYYY-MM-DDTHH:MM:SSZ and real, else null."""
-    return F.when(
-        F.col(text).rlike(_START_FORMAT), F.substring(text, 1, 19).try_cast("timestamp_ntz")
-    )
+    """The time in a text column where `is_start` holds, else null."""
+    return F.when(is_start(text), written_time(text))
 
 
 def starts_before(day: date) -> Column:

@@ -11,10 +11,10 @@ from operator import mul
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacelake.functions.clock import clock_seconds
+from pacelake.functions.clock import clock_seconds, local_start
 from pacelake.functions.columns import positive, record
 from pacelake.functions.geo import begin_point, end_point, point
-from pacelake.operators.activities import dated, located, with_start
+from pacelake.operators.activities import dated, located
 from pacelake.operators.joins import join_lookup
 from pacelake.operators.ordered import OrderedGroups
 from pacelake.sources.tables import read_table
@@ -33,8 +33,9 @@ _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
 
 def suspicion_scores(activities: DataFrame) -> DataFrame:
     """Per activity and athlete: a `score` from 0 to 1, the `main_reason`, and every signal."""
-    rows = with_start(activities).withColumns(
+    rows = activities.withColumns(
         {
+            "start_time": local_start("activity_timestamp"),
             "log_speed": F.log(positive("activity_avg_speed")),
             "log_top_speed": F.log(positive("activity_max_speed")),
             "log_duration": F.log(positive("activity_duration_seconds")),
@@ -108,7 +109,7 @@ def _impossible_journeys(activities: DataFrame) -> DataFrame:
     timeline = OrderedGroups(["athlete_id"], ["start_time"])
     metres = point("before.place.").metres_to(point("place."))
     seconds = clock_seconds("start_time") - clock_seconds("before.start_time") + _CLOCK_SLACK_SECONDS
-    journeys = timeline.previous(timeline.split(starts), "before", "place").select(
+    journeys = timeline.previous(timeline.split(starts, activities), "before", "place").select(
         "athlete_id", "start_time", (metres / seconds).alias("journey_speed")
     )
 

@@ -3,20 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacelake.functions.clock import local_start
+from pacelake.functions.clock import is_start, written_date, written_time
 from pacelake.functions.geo import begin_point
 
 
-def with_start(activities: DataFrame) -> DataFrame:
-    """Add the local `start_time` and `start_date`, null where the stored text isn't a real time."""
-    return activities.withColumn("start_time", local_start("activity_timestamp")).withColumn(
-        "start_date", F.to_date("start_time")
-    )
-
-
 def dated(activities: DataFrame) -> DataFrame:
-    """The activities that have a start, with `start_time` and `start_date`."""
-    return with_start(activities).where(F.col("start_time").isNotNull())
+    """The activities whose stored timestamp is a real time, with the local `start_time` and `start_date`."""
+    text = "activity_timestamp"
+    starts = {"start_time": written_time(text), "start_date": written_date(text)}
+    return activities.where(is_start(text)).withColumns(starts)
 
 
 def located(activities: DataFrame) -> DataFrame:

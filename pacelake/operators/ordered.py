@@ -33,11 +33,15 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
 
-    def split(self, frame: DataFrame) -> DataFrame:
-        """Add SLICE: null in a group that stays whole, else a number that rises with `order`."""
+    def split(self, frame: DataFrame, source: DataFrame | None = None) -> DataFrame:
+        """Add SLICE: null in a group that stays whole, else a number that rises with `order`.
+
+        Finding the large groups takes a pass over the keys. If `frame` is filtered or aggregated
+        from a `source` that has them too, counting there spares computing `frame` for it.
+        """
         spark = frame.sparkSession
         whole = frame.withColumn(SLICE, F.lit(None).cast("int"))
-        large_keys = self._large_keys(frame).toArrow()
+        large_keys = self._large_keys(frame if source is None else source).toArrow()
         if large_keys.num_rows == 0:
             return whole
 

@@ -9,7 +9,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from pacelake.functions import json_values
 from pacelake.payloads import COORDINATE_SIZE, HTTP_OK, PAYLOADS, Payload
@@ -99,7 +99,7 @@ def screen(responses: DataFrame, payload: Payload) -> DataFrame:
         records.select(
             "*",
             F.when(record.isNotNull(), _record_problems(payload)).otherwise(F.col("fault")).alias("reason"),
-            F.when(record.isNotNull(), _decoded(payload.record_schema)).alias("decoded"),
+            F.when(record.isNotNull(), decoded(payload)).alias("decoded"),
         )
         .select(
             *envelope,
@@ -142,11 +142,11 @@ def field_problems(screened: DataFrame) -> DataFrame:
     return invalid.select("*", problems.alias("field_name", "problem"))
 
 
-def _decoded(schema: StructType) -> Column:
+def decoded(payload: Payload) -> Column:
     """The typed values in `json`. Arrays pass through text, so an odd third element spoils nothing."""
     as_text = ArrayType(StringType())
-    lenient = [StructField(f.name, as_text) if isinstance(f.dataType, ArrayType) else f for f in schema]
-    return F.from_json("json", StructType(lenient)).try_cast(schema)
+    lenient = [StructField(f.name, as_text) if isinstance(f.dataType, ArrayType) else f for f in payload.record_schema]
+    return F.from_json("json", StructType(lenient)).try_cast(payload.record_schema)
 
 
 def _record_problems(payload: Payload) -> Column:

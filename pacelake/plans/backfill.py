@@ -56,16 +56,19 @@ class Backfill:
 
         Whatever stops a run, the next one goes on after the last wave that was stored.
         """
+        tokens = accounts.where(has_text("access_token")).select("account_id", "access_token")
         waves = 0
         while max_waves is None or waves < max_waves:
-            requests = checkpoint(self._next_requests(accounts))
+            # Tokens are joined only afterwards, so that none is written to the checkpoint.
+            requests = checkpoint(self._next_requests(tokens.select("account_id")))
             attempt = requests.agg(F.max("attempt")).first()[0]
             if attempt is None:
                 return True
             if attempt > 1:
                 time.sleep(self.paging.retry_delay_seconds * 2 ** (attempt - 2))
             wave = self._answers.next_batch()
-            self._answers.commit(_with_state(self.service.send(requests, _REQUEST_KEYS)), wave)
+            answers = self.service.send(requests.join(tokens, "account_id"), _REQUEST_KEYS)
+            self._answers.commit(_with_state(answers), wave)
             logger.info("Stored wave %d", wave)
             waves += 1
         return False
@@ -109,21 +112,20 @@ class Backfill:
         pages = join_lookup(latest, self._progress(), ["account_id"])
         return pages.where(F.col("end_page").isNull() | (F.col("page") <= F.col("end_page")))
 
-    def _next_requests(self, accounts: DataFrame) -> DataFrame:
-        tokens = accounts.where(has_text("access_token")).select("account_id", "access_token")
+    def _next_requests(self, account_ids: DataFrame) -> DataFrame:
         asked = F.coalesce("last_page", F.lit(0))
         ahead = F.least(F.greatest(3 * asked, F.lit(2)), F.lit(self.paging.max_pages_ahead))
         new_pages = (
-            tokens.join(self._progress(), "account_id", "left")
+            account_ids.join(self._progress(), "account_id", "left")
             .where(F.col("end_page").isNull())
-            .select(*tokens.columns, F.explode(F.sequence(asked + 1, asked + ahead)).alias("page"))
+            .select("account_id", F.explode(F.sequence(asked + 1, asked + ahead)).alias("page"))
             .withColumn("attempt", F.lit(1))
         )
         retries = (
             self._history()
             .where((F.col("state") == RETRY) & (F.col("attempt") < self.paging.max_attempts))
             .select("account_id", "page", (F.col("attempt") + 1).alias("attempt"))
-            .join(tokens, "account_id")
+            .join(account_ids, "account_id")
         )
         return new_pages.unionByName(retries).withColumns(
             {"endpoint": F.lit(ACTIVITY.endpoint), "per_page": F.lit(self.paging.per_page)}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
-from pacelake.functions.clock import local_start
+from pacelake.functions.clock import is_start, local_start
 from pacelake.schemas import ACTIVITIES
 from pacelake.sources.csv_files import read_csv, write_csv
 from pacelake.sources.tables import read_table
@@ -32,7 +32,7 @@ def write_months(activities: DataFrame, folder: str) -> None:
 def rewrite_month(activities: DataFrame, folder: str, month: str) -> None:
     """Write the activities of one month, given as YYYY-MM, again. Other folders are not touched."""
     in_month = F.col("activity_timestamp").startswith(f"{month}-")
-    write_months(activities.where(in_month & local_start("activity_timestamp").isNotNull()), folder)
+    write_months(activities.where(in_month & is_start("activity_timestamp")), folder)
 
 
 def read_months(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from pacelake.functions.columns import column
 from pacelake.operators.conforming import conform, overlong_renderings, restore_types, text_width, too_wide
 from pacelake.operators.profiling import infer_types, profile_columns, sql_type
+from pacelake.sources.database import Database
 from pacelake.sources.tables import read_table
 from pacelake.sources.warehouse import Warehouse, scratch_warehouse
 from pacelake.workspace import checkpoint
 
 QUARANTINE_REASON = "quarantine_reason"
 
+# Where a table can be loaded. Both have `exists`, `read`, `query` and `replace`.
+Store = Warehouse | Database
+
 
 class LoadRefused(Exception):
     """The input was not fit to load, and the table is as it was."""
@@ -35,7 +39,7 @@ def quarantine_name(table: str) -> str:
 
 
 def replace_table(
-    warehouse: Warehouse,
+    store: Store,
     table: str,
     frame: DataFrame,
     *,
@@ -51,9 +55,9 @@ def replace_table(
     sql_types, row_count = infer_types(frame, numeric_booleans)
     if row_count == 0 and not allow_empty:
         raise LoadRefused(f"There are no rows to replace {table} with.")
-    created = not warehouse.exists(table)
+    created = not store.exists(table)
     try:
-        warehouse.replace(table, conform(frame, sql_types), sql_types)
+        store.replace(table, conform(frame, sql_types), sql_types)
     except (PySparkException, Py4JJavaError) as error:
         if "EXCEED_LIMIT_LENGTH" in str(error):
             raise LoadRefused(f"A value is too long for its column in {table}.") from error

@@ -60,7 +60,7 @@ def name_periods(feed: DataFrame) -> DataFrame:
     sightings = latest_per_key(usable, ["athlete_id", "fetched_at"], ["delivery_id"])
 
     timeline = OrderedGroups(["athlete_id"], ["fetched_at"])
-    compared = timeline.previous(timeline.split(sightings), "before", "athlete_full_name")
+    compared = timeline.previous(timeline.split(sightings, usable), "before", "athlete_full_name")
     changes = compared.where(~F.col("athlete_full_name").eqNullSafe(F.col("before.athlete_full_name")))
     changes = timeline.sum_before(changes, "earlier_names", F.lit(1))
     return timeline.min_after(changes, "valid_to", F.col("fetched_at")).select(

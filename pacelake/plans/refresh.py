@@ -14,10 +14,10 @@ from pacelake.operators.conforming import restore_types
 from pacelake.operators.joins import replace_by_key
 from pacelake.operators.versions import latest_per_key
 from pacelake.payloads import ACTIVITY, ATHLETE, PAYLOADS, Payload
-from pacelake.plans.loading import LoadRefused, quarantine_name, replace_table
+from pacelake.plans.loading import LoadRefused, Store, quarantine_name, replace_table
 from pacelake.schemas import RESPONSE_ORDER
 from pacelake.sources.json_files import read_bodies
-from pacelake.sources.tables import read_table
+from pacelake.sources.tables import read_responses
 from pacelake.sources.warehouse import Warehouse, cloned_warehouse, scratch_warehouse
 from pacelake.workspace import cached, empty_frame
 
@@ -52,26 +52,30 @@ class RefreshRefused(LoadRefused):
         self.results = list(results)
 
 
-def refresh(warehouse: Warehouse, responses: DataFrame, *, strict: bool = False) -> list[TableRefresh]:
+def refresh(
+    warehouse: Warehouse, responses: DataFrame, *, strict: bool = False, target: Store | None = None
+) -> list[TableRefresh]:
     """Replace activities and then athletes with the valid records of the good responses.
 
     Each table is judged and replaced on its own, and one that gets no record stays as it was. If
     `strict`, so does one with any bad response or invalid record, and a table that stays raises
     `RefreshRefused`. After any failure, just run it again.
+
+    The two tables go to `target` if there is one. The quarantine always goes to the warehouse.
     """
-    results = [refresh_table(warehouse, responses, payload, strict=strict) for payload in PAYLOADS]
+    results = [refresh_table(warehouse, responses, payload, strict=strict, target=target) for payload in PAYLOADS]
     if strict and not all(result.replaced for result in results):
         raise RefreshRefused(results)
     return results
 
 
 def refresh_table(
-    warehouse: Warehouse, responses: DataFrame, payload: Payload, *, strict: bool = False
+    warehouse: Warehouse, responses: DataFrame, payload: Payload, *, strict: bool = False, target: Store | None = None
 ) -> TableRefresh:
     """Refresh one endpoint's table and its quarantine. Bodies are parsed once; nothing is shuffled."""
     with cached(screening.screen(responses, payload)) as screened:
         bad, invalid = _quarantine(warehouse, screened, payload)
-        replaced = not (strict and bad + invalid) and _replace(warehouse, screened, payload)
+        replaced = not (strict and bad + invalid) and _replace(target or warehouse, screened, payload)
     result = TableRefresh(payload.table, replaced, bad, invalid)
     logger.info("%s", result)
     return result
@@ -142,10 +146,10 @@ def _quarantine(warehouse: Warehouse, screened: DataFrame, payload: Payload) ->
     return seen.get[screening.BAD_RESPONSE], seen.get[screening.INVALID_RECORD]
 
 
-def _replace(warehouse: Warehouse, screened: DataFrame, payload: Payload) -> bool:
+def _replace(store: Store, screened: DataFrame, payload: Payload) -> bool:
     try:
         # An id of 1 or a day of zero distances must not turn a column into a boolean.
-        replace_table(warehouse, payload.table, screening.accepted(screened, payload), numeric_booleans=False)
+        replace_table(store, payload.table, screening.accepted(screened, payload), numeric_booleans=False)
     except LoadRefused:
         return False
     return True
@@ -153,14 +157,14 @@ def _replace(warehouse: Warehouse, screened: DataFrame, payload: Payload) -> boo
 
 def _refreshed(spark: SparkSession, data_dir: str, payload: Payload) -> DataFrame:
     warehouse = cloned_warehouse(spark, data_dir, **{payload.table: f"stored_{payload.table}"})
-    refresh_table(warehouse, read_table(spark, data_dir, "responses"), payload)
+    refresh_table(warehouse, read_responses(spark, data_dir), payload)
     return stored_or_empty(warehouse, payload)
 
 
 def full_refresh(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Rebuild both tables from all landed responses, and report each stored column."""
     warehouse = Warehouse(spark, database) if database else scratch_warehouse(spark)
-    results = refresh(warehouse, read_table(spark, data_dir, "responses"))
+    results = refresh(warehouse, read_responses(spark, data_dir))
     return describe_stored(warehouse, [result.table for result in results])
 
 
@@ -177,5 +181,5 @@ def refresh_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity table after refreshing each account on its own from its latest list."""
     warehouse = cloned_warehouse(spark, data_dir, activities="stored_activities")
-    refresh_accounts(warehouse, read_table(spark, data_dir, "responses"))
+    refresh_accounts(warehouse, read_responses(spark, data_dir))
     return warehouse.read(ACTIVITY.table)

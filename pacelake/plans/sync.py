@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.payloads import ACTIVITY, ATHLETE, ENDPOINTS
+from pacelake.plans.loading import Store
 from pacelake.plans.refresh import TableRefresh, refresh, stored_or_empty
 from pacelake.sources.service import RecordedService, Service
 from pacelake.sources.tables import read_table
@@ -20,10 +21,12 @@ def land_answers(warehouse: Warehouse, accounts: DataFrame, service: Service) ->
     return warehouse.read(LANDED_ANSWERS)
 
 
-def sync(warehouse: Warehouse, accounts: DataFrame, service: Service, *, strict: bool = False) -> list[TableRefresh]:
-    """Fetch for all accounts that have a token, and refresh both tables from the answers."""
+def sync(
+    warehouse: Warehouse, accounts: DataFrame, service: Service, *, strict: bool = False, target: Store | None = None
+) -> list[TableRefresh]:
+    """Fetch for all accounts that have a token, and `refresh` both tables from the answers."""
     answers = land_answers(warehouse, accounts, service)
-    return refresh(warehouse, answers.where(F.col("outcome") != SKIPPED), strict=strict)
+    return refresh(warehouse, answers.where(F.col("outcome") != SKIPPED), strict=strict, target=target)
 
 
 def loaded_per_athlete(warehouse: Warehouse) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pacelake.sources.folders import glob
+from pacelake.sources.folders import glob, size_of
 from pacelake.workspace import empty_frame
 
 _BATCH, _SNAPSHOT = "batch", "snapshot"
@@ -64,9 +64,10 @@ class AppendTable:
 class MergedTable(AppendTable):
     """A table whose batches hold changes, which `merge` combines when it is read.
 
-    A batch costs as much as its changes rather than the whole table. After every `compact_every`
-    batches the merged table is stored as a snapshot, and later reads start from there. `merge` must
-    give the same result whether or not some of its input was merged before, as sums do.
+    A batch costs as much as its changes rather than the whole table. Every `compact_every` batches,
+    if the changes have reached a quarter of the last snapshot's size, the merged table is stored as
+    a new snapshot, from which later reads start. `merge` must give the same result whether or not
+    some of its input was merged before, as sums do.
     """
 
     def __init__(
@@ -83,7 +84,7 @@ class MergedTable(AppendTable):
     def commit(self, rows: DataFrame, number: int) -> None:
         """Store a batch of changes once, and a snapshot if one is due."""
         super().commit(rows, number)
-        if (number + 1) % self.compact_every == 0 and not self._finished(_SNAPSHOT, number):
+        if (number + 1) % self.compact_every == 0 and self._is_worth_compacting(number + 1):
             self._write(_SNAPSHOT, number, self.merge(self.changes_before(number + 1)))
 
     def read(self) -> DataFrame:
@@ -92,7 +93,16 @@ class MergedTable(AppendTable):
 
     def changes_before(self, number: int) -> DataFrame:
         """The unmerged rows stored before a batch, for callers that merge only the keys they need."""
+        snapshot, later = self._live_folders(number)
+        return self._read(snapshot + later)
+
+    def _is_worth_compacting(self, number: int) -> bool:
+        snapshot_bytes, later_bytes = (sum(size_of(self.spark, f) for f in part) for part in self._live_folders(number))
+        return later_bytes >= snapshot_bytes / 4
+
+    def _live_folders(self, number: int) -> tuple[list[str], list[str]]:
+        """Before a batch: the last snapshot, if there is one, and the batches after it."""
         snapshots = {n: folder for n, folder in self._finished(_SNAPSHOT).items() if n < number}
         base = max(snapshots, default=-1)
         later = [folder for n, folder in self._finished(_BATCH).items() if base < n < number]
-        return self._read([snapshots[base], *later] if snapshots else later)
+        return [snapshots[base]] if snapshots else [], later

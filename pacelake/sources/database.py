@@ -83,12 +83,14 @@ class Split(NamedTuple):
 class Database:
     """A JDBC URL with its connection properties, such as `user` and `password`.
 
-    A read or a write opens at most `connections` connections at once.
+    Tables are named `schema.table`, or just `table` in the default `schema`. A read or a write opens
+    at most `connections` connections at once.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    schema: str | None = None
     connections: int = 8
     batch_rows: int = 10_000
 
@@ -102,12 +104,12 @@ class Database:
         return self._read(f"(\n{select.strip().rstrip(';')}\n) answer", split)
 
     def read(self, table: str, split: Split | None = None) -> DataFrame:
-        """A table, named `table` or `schema.table`. Filters and projections are pushed down."""
-        return self._read(self.dialect.table(table), split)
+        """A table. Filters and projections are pushed down to the database."""
+        return self._read(self.dialect.table(self._qualified(table)), split)
 
     def exists(self, table: str) -> bool:
         """Whether a table of exactly this name exists."""
-        schema, _, name = table.rpartition(".")
+        schema, _, name = self._qualified(table).rpartition(".")
         with self._connection() as connection:
             schema = schema or connection.getSchema()
             with closing(connection.getMetaData().getTables(None, schema, name, None)) as found:
@@ -117,14 +119,14 @@ class Database:
                         return True
         return False
 
-    def replace(self, table: str, frame: DataFrame, sql_types: Mapping[str, str], row_count: int) -> None:
+    def replace(self, table: str, frame: DataFrame, sql_types: Mapping[str, str]) -> None:
         """Make `frame` the table's rows and schema, or raise and leave the table as it was.
 
         The executors fill a staging table, and one transaction puts it in the target's place. A
         task that is lost just after its commit inserts its rows twice, so the staging table must
-        hold `row_count` rows, or it is built again.
+        hold as many rows as the frame, or it is built again.
         """
-        dialect = self.dialect
+        dialect, table, row_count = self.dialect, self._qualified(table), frame.count()
         schema, dot, _ = table.rpartition(".")
         for _ in range(_STAGING_ATTEMPTS):
             staging = f"{schema}{dot}staging_{uuid.uuid4().hex}"
@@ -141,6 +143,9 @@ class Database:
                     self._transaction([f"DROP TABLE {dialect.table(staging)}"])
         raise RuntimeError(f"Could not stage exactly {row_count} rows for {table}; it is unchanged.")
 
+    def _qualified(self, table: str) -> str:
+        return f"{self.schema}.{table}" if self.schema and "." not in table else table
+
     def _insert(self, table: str, frame: DataFrame) -> None:
         options = self._options(self.dialect.table(table), batchsize=self.batch_rows, numPartitions=self.connections)
         frame.write.format("jdbc").options(**options).mode("append").save()

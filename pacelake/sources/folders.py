@@ -15,6 +15,12 @@ def names_at(spark: SparkSession, location: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)] if file_system.exists(path) else []
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, path = _resolve(spark, folder)

@@ -32,21 +32,23 @@ class FetchLimits:
 
 
 class Service:
-    """Answers request rows through a `transport.Client`."""
+    """Answers request rows through a `transport.Client`. `token` names their credential column."""
 
-    def __init__(self, client: transport.Client, limits: FetchLimits = FetchLimits()):
-        self.client, self.limits = client, limits
+    def __init__(self, client: transport.Client, limits: FetchLimits = FetchLimits(), token: str = "access_token"):
+        self.client, self.limits, self.token = client, limits, token
 
     def send(self, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The `keys` of each request, with its `outcome`, `status`, `body` and `fetched_at`.
 
-        A request has `account_id`, `endpoint` and `access_token`, and is skipped without a token.
+        A request has `account_id` and what the client needs, and is skipped if it has no token.
         Every action on the result sends the requests again, so write it once and read that.
         """
         limits = self.limits
         tasks = limits.tasks or requests.sparkSession.sparkContext.defaultParallelism
         interval = tasks / limits.requests_per_second if limits.requests_per_second else 0.0
-        sender = transport.Sender(self.client, tuple(keys), limits.timeout_seconds, limits.threads, interval)
+        sender = transport.Sender(
+            self.client, tuple(keys), self.token, limits.timeout_seconds, limits.threads, interval
+        )
         answer = from_arrow_schema(transport.ANSWER_SCHEMA, prefer_timestamp_ntz=True)
         schema = StructType([requests.schema[key] for key in keys] + answer.fields)
         return requests.repartition(tasks, *keys).mapInArrow(sender, schema)
@@ -59,6 +61,13 @@ class HttpService(Service):
         super().__init__(transport.HttpClient(base_url), limits)
 
 
+class TokenService(Service):
+    """The live service's OAuth token endpoint, for an application's id and secret."""
+
+    def __init__(self, token_url: str, client_id: str, client_secret: str, limits: FetchLimits = FetchLimits()):
+        super().__init__(transport.RenewalClient(token_url, client_id, client_secret), limits, "refresh_token")
+
+
 class RecordedService(Service):
     """A stand-in for dry runs, which repeats the latest landed response per account and endpoint."""
 

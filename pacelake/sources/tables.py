@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pacelake import schemas
+from pacelake.sources.folders import size_of
 
 DECLARED_SCHEMAS = {
     "accounts": schemas.ACCOUNTS,
@@ -13,6 +14,8 @@ DECLARED_SCHEMAS = {
     "athlete_feed": schemas.ATHLETE_FEED,
 }
 
+_SMALL_BYTES_PER_CORE = 8 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """The file or folder that holds a table."""
@@ -25,3 +28,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in DECLARED_SCHEMAS:
         reader = reader.schema(DECLARED_SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
+
+
+def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed responses, for jobs that parse their bodies.
+
+    Spark sizes tasks by compressed bytes, and a few megabytes of compressed JSON take seconds to
+    parse. A table too small to give every core a task is therefore dealt out; no larger one is.
+    """
+    responses = read_table(spark, data_dir, "responses")
+    cores = spark.sparkContext.defaultParallelism
+    is_small = size_of(spark, table_path(data_dir, "responses")) < cores * _SMALL_BYTES_PER_CORE
+    return responses.repartition(cores, "response_id") if is_small else responses

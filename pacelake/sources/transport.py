@@ -12,7 +12,7 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from typing import Any
 
@@ -53,6 +53,24 @@ class HttpClient:
         return exchange(message, timeout)
 
 
+@dataclass(frozen=True)
+class RenewalClient:
+    """Trades a request's `refresh_token` for new tokens, by OAuth 2.0 (RFC 6749, section 6)."""
+
+    token_url: str
+    client_id: str
+    client_secret: str = field(repr=False)
+
+    def __call__(self, request: Mapping[str, Any], timeout: float) -> tuple[int, str]:
+        form = {
+            "grant_type": "refresh_token",
+            "refresh_token": request["refresh_token"],
+            "client_id": self.client_id,
+            "client_secret": self.client_secret,
+        }
+        return exchange(urllib.request.Request(self.token_url, urllib.parse.urlencode(form).encode()), timeout)
+
+
 def exchange(message: urllib.request.Request, timeout: float) -> tuple[int, str]:
     """The status and body of an HTTP request. A body that trickles in past the limit times out."""
     deadline = time.monotonic() + timeout
@@ -99,6 +117,7 @@ class Sender:
 
     client: Client
     keys: tuple[str, ...]
+    token: str
     timeout: float
     threads: int
     interval: float
@@ -116,7 +135,7 @@ class Sender:
 
     def _send(self, request: Mapping[str, Any], pacer: Pacer) -> dict[str, Any]:
         outcome, status, body = SKIPPED, None, None
-        if request["access_token"]:
+        if request[self.token]:
             pacer.wait()
             try:
                 status, body = self.client(request, self.timeout)

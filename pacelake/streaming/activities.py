@@ -11,7 +11,6 @@ from pacelake.functions.clock import local_start, week_start
 from pacelake.functions.columns import positive
 from pacelake.operators import deliveries
 from pacelake.operators.activities import display_names
-from pacelake.operators.joins import join_lookup
 from pacelake.operators.versions import latest_per_key
 from pacelake.schemas import ACTIVITIES, DELIVERY, DELIVERY_ORDER
 from pacelake.sources.batch_folders import AppendTable, MergedTable

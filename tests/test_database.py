@@ -1,14 +1,18 @@
 """The JDBC paths, against a Derby database inside the test's own JVM."""
 
+import dataclasses
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from pacelake.plans.loading import LoadRefused
-from pacelake.plans.relational import replace_database_table
+from pacelake.plans.loading import LoadRefused, replace_table
+from pacelake.plans.refresh import refresh
+from pacelake.schemas import RESPONSES
 from pacelake.sources.database import Database, DerbyDialect, Dialect, Split, embedded_database
 from tests.awkward_tables import TEXTS
+from tests.made_up import activity, profile, response
 from tests.support import frame, rows_of
 
 
@@ -20,7 +24,7 @@ def old(spark):
 @pytest.fixture
 def database(spark, old):
     database = embedded_database(spark)
-    assert replace_database_table(database, "sport.log", old).created
+    assert replace_table(database, "sport.log", old).created
     return database
 
 
@@ -34,13 +38,22 @@ def assert_untouched(database, old):
 def test_text_and_awkward_names_read_back_unchanged(spark, database):
     rows = [(n - 5, text, "🏃" * 20_000 if n == 0 else None, n % 2) for n, text in enumerate([*TEXTS, "🏃" * 40])]
     new = frame(spark, rows, "id int, `order` string, `a \"b\"` string, flag int")
-    assert not replace_database_table(database, "sport.log", new).created
+    assert not replace_table(database, "sport.log", new).created
     stored = database.read("sport.log", Split("id", 0, 16))
     assert stored.dtypes == [("id", "int"), ("order", "string"), ('a "b"', "string"), ("flag", "boolean")]
     assert stored.rdd.getNumPartitions() == database.connections
     assert rows_of(stored) == rows
 
 
+def test_a_refresh_can_load_both_tables_into_a_database_schema(spark, warehouse, database):
+    responses = [response(1, [activity(), None]), response(2, profile(), endpoint="athlete")]
+    refresh(warehouse, frame(spark, responses, RESPONSES), target=dataclasses.replace(database, schema="sport"))
+    select = 'SELECT "athlete_full_name", "activity_name" FROM "sport"."activities" NATURAL JOIN "sport"."athletes"'
+    assert rows_of(database.query(select)) == [("Sam O'Neil", "Rider's loop")]
+    assert warehouse.read("activities_quarantine").count() == 1
+    assert not warehouse.exists("activities")
+
+
 def test_an_underscore_in_a_name_is_no_wildcard(database):
     assert database.exists("sport.log")
     assert not database.exists("sport.l_g")
@@ -49,28 +62,28 @@ def test_an_underscore_in_a_name_is_no_wildcard(database):
 
 def test_an_empty_frame_is_refused(database, old):
     with pytest.raises(LoadRefused):
-        replace_database_table(database, "sport.log", old.limit(0))
+        replace_table(database, "sport.log", old.limit(0))
     assert_untouched(database, old)
 
 
 def test_a_failed_insert_leaves_the_old_table(spark, database, old):
     failing = spark.range(100, numPartitions=1).where(F.assert_true(F.col("id") < 99, "link down").isNull())
     with pytest.raises(Exception, match="link down"):
-        database.replace("sport.log", failing, {"id": "BIGINT"}, 100)
+        database.replace("sport.log", failing, {"id": "BIGINT"})
     assert_untouched(database, old)
 
 
 def test_a_failure_after_the_drop_is_rolled_back(database, old, monkeypatch):
     monkeypatch.setattr(DerbyDialect, "publish", lambda *_: ["NOT SQL"])
     with pytest.raises(Py4JJavaError):
-        replace_database_table(database, "sport.log", old.limit(1))
+        replace_table(database, "sport.log", old.limit(1))
     assert_untouched(database, old)
 
 
 def test_rows_of_a_task_that_ran_twice_are_not_published(database, old, monkeypatch):
     insert, doubled = Database._insert, iter([old.union(old)])
     monkeypatch.setattr(Database, "_insert", lambda self, table, rows: insert(self, table, next(doubled, rows)))
-    replace_database_table(database, "sport.log", old)
+    replace_table(database, "sport.log", old)
     assert_untouched(database, old)
 
 

@@ -14,9 +14,10 @@ from pyspark import cloudpickle
 from pacelake.plans.backfill import Backfill, Paging
 from pacelake.plans.refresh import refresh
 from pacelake.plans.sync import land_answers, loaded_per_athlete, sync
+from pacelake.plans.tokens import renew_tokens
 from pacelake.schemas import ACCOUNTS
 from pacelake.sources.service import FetchLimits, Service
-from pacelake.sources.transport import HttpClient
+from pacelake.sources.transport import HttpClient, RenewalClient
 from tests import made_up
 from tests.made_up import activity, profile
 from tests.support import frame, rows_of
@@ -84,20 +85,58 @@ def test_each_request_is_sent_once_and_no_token_is_landed(spark, warehouse):
 
 def test_the_rate_limit_holds_across_tasks_and_threads(spark, warehouse):
     service = Service(lambda request, timeout: (200, ""), FetchLimits(requests_per_second=40, tasks=2, threads=4))
-    times = [row[0] for row in rows_of(land_answers(warehouse, accounts(spark, *"x" * 21), service).select("fetched_at"))]
+    answers = land_answers(warehouse, accounts(spark, *"x" * 21), service)
+    times = [row[0] for row in rows_of(answers.select("fetched_at"))]
     assert (times[-1] - times[0]).total_seconds() >= (len(times) - 2) / 40
 
 
 def test_a_sync_can_be_repeated(spark, warehouse):
     def client(request, timeout):
         owner = request["account_id"]
-        return 200, json.dumps(profile(id=owner) if request["endpoint"] == "athlete" else [activity(athlete={"id": owner})])
+        bodies = {"athlete": profile(id=owner), "activities": [activity(athlete={"id": owner})]}
+        return 200, json.dumps(bodies[request["endpoint"]])
 
     for _ in range(2):
         sync(warehouse, accounts(spark, "a", None, "c"), Service(client), strict=True)
         assert rows_of(loaded_per_athlete(warehouse)) == [(1, 1, 1, 20500.5, 3600), (3, 1, 1, 20500.5, 3600)]
 
 
+def test_the_renewal_client_posts_the_refresh_grant(monkeypatch):
+    monkeypatch.setattr(urllib.request, "urlopen", lambda sent, timeout: addinfourl(io.BytesIO(sent.data), {}, "", 200))
+    client = RenewalClient("https://fitness.example/token", "app", "s&cret")
+    form = "grant_type=refresh_token&refresh_token=made-up&client_id=app&client_secret=s%26cret"
+    assert client({"refresh_token": "made-up"}, 1.0) == (200, form)
+    assert "cret" not in repr(client)
+
+
+def test_only_a_granted_renewal_changes_an_account(spark, warehouse):
+    def client(request, timeout):
+        answers = {
+            "rotating": (200, '{"access_token": "new", "refresh_token": "next", "expires_at": 900}'),
+            "lasting": (200, '{"access_token": "new", "expires_in": 60}'),
+            "revoked": (400, '{"access_token": "no", "error": "invalid_grant"}'),
+        }
+        if request["refresh_token"] not in answers:
+            raise ConnectionError
+        return answers[request["refresh_token"]]
+
+    expired = [(n, "old", 99, token) for n, token in enumerate(["rotating", "lasting", "revoked", "cut", None])]
+    logins = frame(
+        spark,
+        [*expired, (5, "old", 100, "lasting"), (6, "", 99, "lasting")],
+        "account_id bigint, access_token string, expires_at bigint, refresh_token string",
+    )
+    assert rows_of(renew_tokens(warehouse, logins, Service(client, token="refresh_token"), now=100)) == [
+        (0, "new", 900, "next", "renewed"),
+        (1, "new", 160, "lasting", "renewed"),
+        (2, "old", 99, "revoked", "refused"),
+        (3, "old", 99, "cut", "failed"),
+        (4, "old", 99, None, "skipped"),
+        (5, "old", 100, "lasting", "not_due"),
+        (6, "", 99, "lasting", "not_due"),
+    ]
+
+
 def paging_client(request, timeout):
     """The token says how the account behaves; each has a history of 21 activities."""
     token, page, size = request["access_token"], request["page"], request["per_page"]

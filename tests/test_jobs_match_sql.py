@@ -1,22 +1,18 @@
 """Every job with an exact answer is compared with its plain SQL, run by DuckDB."""
 
-import importlib
-import pkgutil
-
 import pytest
 
-import pacelake
+from pacelake.jobs import all_jobs
 from pacelake.operators.ordered import WHOLE_GROUP_ROWS_SETTING
 from pacelake.plain_sql import plain_sql_statements
 from tests.support import assert_same_rows, duckdb_over, sample_dir
 
+JOBS = all_jobs()
 STATEMENTS = plain_sql_statements()
-MODULES = [importlib.import_module(found.name) for found in pkgutil.walk_packages(pacelake.__path__, "pacelake.")]
 
 
 def compare(spark, name, data_dir):
-    job = next(getattr(module, name) for module in MODULES if hasattr(module, name))
-    assert_same_rows(job(spark, data_dir), duckdb_over(data_dir).sql(STATEMENTS[name]).to_arrow_table())
+    assert_same_rows(JOBS[name](spark, data_dir), duckdb_over(data_dir).sql(STATEMENTS[name]).to_arrow_table())
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

@@ -1,7 +1,7 @@
 """Models are judged on later activities that they have not seen."""
 
 import math
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 import pandas as pd
 import pytest
@@ -154,7 +154,8 @@ def test_recommended_places_are_new_known_and_often_tried_later(spark, data_dir)
     visits = select(
         data_dir,
         """SELECT athlete_id, start_date >= '2024-01-01' AS is_later,
-                  floor(100 * activity_begin_latitude)::INT AS cell_y, floor(100 * activity_begin_longitude)::INT AS cell_x
+                  floor(100 * activity_begin_latitude)::INT AS cell_y,
+                  floor(100 * activity_begin_longitude)::INT AS cell_x
            FROM {{dated_activities}} WHERE has_begin""",
     ).to_pandas()
 
@@ -168,13 +169,15 @@ def test_recommended_places_are_new_known_and_often_tried_later(spark, data_dir)
         assert sorted(picks.pick[picks.athlete_id == athlete]) == list(range(1, min(5, len(known - own)) + 1))
     assert sum(map(len, picked.values())) == len(picks)
     if is_realistic(data_dir):
-        hits = [bool(picked[athlete] & later[athlete]) for athlete in tried if later.get(athlete, set()) - tried[athlete]]
+        explorers = [athlete for athlete in tried if later.get(athlete, set()) - tried[athlete]]
+        hits = [bool(picked[athlete] & later[athlete]) for athlete in explorers]
         assert sum(hits) >= 0.3 * len(hits)
 
 
 def test_planted_cheats_get_the_highest_scores_for_the_right_reasons(spark):
     def run(activity_id, start=None, speed=3.0, latitude=50.0, **changes):
-        usual = {"type": "Run", "distance": 3000 * speed, "duration_seconds": 3100, "avg_speed": speed, "max_speed": 4.5}
+        usual = {"type": "Run", "distance": 3000 * speed, "duration_seconds": 3100}
+        usual |= {"avg_speed": speed, "max_speed": 4.5}
         places = {"begin_latitude": latitude, "begin_longitude": 8.0, "end_latitude": latitude, "end_longitude": 8.0}
         return stored(activity_id, 1, start or NOON + timedelta(days=activity_id), **usual | places | changes)
 

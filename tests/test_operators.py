@@ -41,7 +41,8 @@ def test_running_aggregates_are_the_same_sliced_or_whole(spark, configure, skewe
         before = [v for _, _, v in earlier if v is not None]
         after = [v for k, _, v in skewed_rows[position + 1 :] if k == key and v is not None]
         previous = earlier[-1][1] if earlier else None
-        expected.append((position, max(before, default=None), min(after, default=None), sum(before), sum(after), previous))
+        extremes = max(before, default=None), min(after, default=None)
+        expected.append((position, *extremes, sum(before), sum(after), previous))
     assert rows_of(result.drop("key", "value", SLICE)) == expected
 
 
@@ -73,7 +74,8 @@ def test_a_lookup_in_an_aggregate_has_its_hot_key_split(spark, configure):
     )
     key = F.when(F.col("id") % 4 > 0, -1).otherwise(F.col("id") % 1000)
     rows = spark.range(100_000, numPartitions=8).withColumn("key", key)
-    joined = join_lookup(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.sum(F.col("id") / F.col("count")))
+    joined = join_lookup(rows, rows.groupBy("key").count(), ["key"])
+    joined = joined.groupBy("key").agg(F.sum(F.col("id") / F.col("count")))
     joined.collect()
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
@@ -131,8 +133,8 @@ def test_every_meeting_is_found_at_the_poles_the_date_line_and_in_crowds(spark,
 
     def metres(a, b):
         (y1, x1), (y2, x2) = map(math.radians, a[3:]), map(math.radians, b[3:])
-        half_chord = math.sqrt(math.sin((y2 - y1) / 2) ** 2 + math.cos(y1) * math.cos(y2) * math.sin((x2 - x1) / 2) ** 2)
-        return 2 * 6_371_000 * math.asin(half_chord)
+        haversine = math.sin((y2 - y1) / 2) ** 2 + math.cos(y1) * math.cos(y2) * math.sin((x2 - x1) / 2) ** 2
+        return 2 * 6_371_000 * math.asin(math.sqrt(haversine))
 
     starts = [start(n) for n in range(500)]
     expected = {
@@ -140,7 +142,9 @@ def test_every_meeting_is_found_at_the_poles_the_date_line_and_in_crowds(spark,
         for a, b in itertools.permutations(starts, 2)
         if a[0] < b[0] and abs(a[2] - b[2]) <= 300 and metres(a, b) <= 200
     }
-    rows = [stored(n, who, NOON + timedelta(seconds=t), begin_latitude=y, begin_longitude=x) for who, n, t, y, x in starts]
+    rows = [
+        stored(n, who, NOON + timedelta(seconds=t), begin_latitude=y, begin_longitude=x) for who, n, t, y, x in starts
+    ]
     found = meetings(frame(spark, rows, ACTIVITIES), lane_starts=lane_starts)
     assert set(rows_of(found.select(F.col("a.activity_id").alias("first"), "b.activity_id"))) == expected
 
