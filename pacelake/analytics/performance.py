@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pacelake.functions.columns import record
 from pacelake.operators.activities import dated
-from pacelake.operators.joins import join_lookup
+from pacelake.operators.joins import join_lookup, join_small_lookup
 from pacelake.operators.medians import histogram, middle_values
 from pacelake.operators.ordered import OrderedGroups
 from pacelake.sources.tables import read_table
@@ -82,7 +82,7 @@ def unusual_speeds(activities: DataFrame, spreads: float = 6.0) -> DataFrame:
 
     excess = speed - F.col("median_speed")
     return (
-        join_lookup(moving, norms, sport)
+        join_small_lookup(moving, norms, sport)
         .where(F.abs(excess) > spreads * F.col("spread"))
         .select("activity_id", "athlete_id", *sport, speed, "median_speed", "spread")
         .withColumn("score", excess / F.col("spread"))

@@ -21,39 +21,34 @@ from pacelake.workspace import scratch_folder
 SPORT_WEIGHT = 2
 
 _KEYS = ["athlete_id", "activity_type"]
-_PACES = "athlete_id bigint, activity_type string, level string, efforts bigint, log_pace double"
+_SPORT_PACES = "activity_type string, is_everybody boolean, sport_pace double"
+_OWN_PACES = "athlete_id bigint, activity_type string, efforts bigint, own_pace double"
 
 
 def fit_pace_model(activities: DataFrame, folder: str) -> None:
     """Save the paces of the activities with a positive distance and duration to a new folder."""
     distance, duration = F.col("activity_distance"), F.col("activity_duration_seconds")
-    level = F.when(F.grouping("athlete_id") == 0, "athlete").when(F.grouping("activity_type") == 0, "sport")
-    paces = (
-        activities.where((distance > 0) & (duration > 0))
-        .withColumn("log_pace", F.log(duration) - F.log(distance))
-        .rollup("activity_type", "athlete_id")
-        .agg(
-            level.otherwise("everybody").alias("level"),
-            F.count("*").alias("efforts"),
-            F.percentile_approx("log_pace", 0.5, 1000).alias("log_pace"),
-        )
-    )
-    paces.write.partitionBy("level").parquet(folder)
+    efforts = activities.where((distance > 0) & (duration > 0)).withColumn("pace", F.log(duration) - F.log(distance))
+    median = F.percentile_approx("pace", 0.5, 1000)
+    is_everybody = (F.grouping("activity_type") == 1).alias("is_everybody")
+    efforts.rollup("activity_type").agg(is_everybody, median.alias("sport_pace")).write.parquet(f"{folder}/sports")
+    athletes = efforts.groupBy(*_KEYS).agg(F.count("*").alias("efforts"), median.alias("own_pace"))
+    athletes.write.parquet(f"{folder}/athletes")
 
 
 def with_predicted_seconds(plans: DataFrame, folder: str) -> DataFrame:
     """Add `predicted_seconds` from a saved model to rows with an athlete, a type and a distance."""
-    paces, level = plans.sparkSession.read.schema(_PACES).parquet(folder), F.col("level")
-    everybody = paces.where(level == "everybody").first()
+    spark = plans.sparkSession
+    sports = spark.read.schema(_SPORT_PACES).parquet(f"{folder}/sports")
+    everybody = sports.where("is_everybody").first()
     if everybody is None:
         raise NothingToLearnFrom("No activity has a positive distance and duration.")
-    sports = paces.where(level == "sport").select("activity_type", F.col("log_pace").alias("sport_pace"))
-    athletes = paces.where(level == "athlete").select(*_KEYS, "efforts", F.col("log_pace").alias("own_pace"))
+    known = join_lookup(plans, sports.where(~F.col("is_everybody")), ["activity_type"], "left")
+    known = join_lookup(known, spark.read.schema(_OWN_PACES).parquet(f"{folder}/athletes"), _KEYS, "left")
 
-    usual = F.coalesce("sport_pace", F.lit(everybody.log_pace))
+    usual = F.coalesce("sport_pace", F.lit(everybody.sport_pace))
     own_share = F.col("efforts") / (F.col("efforts") + SPORT_WEIGHT)
     pace = F.exp(usual + F.coalesce(own_share * (F.col("own_pace") - usual), F.lit(0.0)))
-    known = join_lookup(join_lookup(plans, sports, ["activity_type"], "left"), athletes, _KEYS, "left")
     return known.select(*plans.columns, (pace * F.col("activity_distance")).alias("predicted_seconds"))
 
 

@@ -15,6 +15,8 @@ from pacelake.workspace import checkpoint, scratch_folder
 
 HABIT_MONTHS = 6
 
+_MANY_MISSED = 8
+
 
 def athlete_months(activities: DataFrame) -> DataFrame:
     """One row per athlete and active month, with `features` known at its end, and `lapsed`."""
@@ -31,13 +33,18 @@ def athlete_months(activities: DataFrame) -> DataFrame:
     recent = in_order.rangeBetween(1 - HABIT_MONTHS, 0)
     idle_days = F.datediff(F.last_day("start_month"), "last_date")
     usual_days = F.avg("active_days").over(recent)
+    active_months = F.count("*").over(recent)
+    # The workouts that the athlete has missed since their last one, going by their usual rate.
+    missed = idle_days * usual_days / 30
     features = [
         F.log(F.col("active_days")),
         F.log(usual_days),
-        F.count("*").over(recent),
+        active_months,
+        active_months / (F.col("month") - F.min("month").over(recent) + 1),
+        idle_days,
         F.log1p(idle_days),
-        # The workouts that the athlete has missed since their last one, going by their usual rate.
-        F.log1p(idle_days * usual_days / 30),
+        F.least(missed, F.lit(_MANY_MISSED)),
+        F.log1p(missed),
     ]
     return months.select(
         "athlete_id",

@@ -28,8 +28,12 @@ def segment_athletes(warehouse: Warehouse, activities: DataFrame, segments: int
     K-means can settle in a poor optimum, so the tightest of several starts is kept.
     """
     athletes = checkpoint(sport_shares(activities).withColumn("features", array_to_vector(F.array(*SHARES))))
-    fits = [KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment").fit(athletes) for seed in range(starts)]
-    segmented = min(fits, key=lambda fit: fit.summary.trainingCost).transform(athletes).drop("features")
+    if athletes.limit(2).count() < 2:
+        segmented = athletes.withColumn("segment", F.lit(0)).drop("features")
+    else:
+        k_means = KMeans(k=segments, tol=1e-2, predictionCol="segment")
+        fits = [k_means.setSeed(seed).fit(athletes) for seed in range(starts)]
+        segmented = min(fits, key=lambda fit: fit.summary.trainingCost).transform(athletes).drop("features")
     profiles = segmented.groupBy("segment").agg(F.count("*").alias("athletes"), *[F.avg(s).alias(s) for s in SHARES])
     warehouse.replace(SEGMENT_PROFILES, profiles)
     return segmented

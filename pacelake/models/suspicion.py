@@ -15,7 +15,7 @@ from pacelake.functions.clock import clock_seconds, local_start
 from pacelake.functions.columns import positive, record
 from pacelake.functions.geo import begin_point, end_point, point
 from pacelake.operators.activities import dated, located
-from pacelake.operators.joins import join_lookup
+from pacelake.operators.joins import join_lookup, join_small_lookup
 from pacelake.operators.ordered import OrderedGroups
 from pacelake.sources.tables import read_table
 
@@ -43,7 +43,7 @@ def suspicion_scores(activities: DataFrame) -> DataFrame:
     )
     sport, own = ["activity_type"], ["athlete_id", "activity_type"]
     sport_norms = _norms(rows, sport, sport_speed="log_speed", top_speed="log_top_speed", duration="log_duration")
-    context = join_lookup(rows, sport_norms, sport)
+    context = join_small_lookup(rows, sport_norms, sport)
     context = join_lookup(context, _norms(rows, own, own_speed="log_speed"), own)
     context = join_lookup(context, _impossible_journeys(activities), ["athlete_id", "start_time"], "left")
 

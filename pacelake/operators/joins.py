@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacelake.workspace import shuffle_partitions, stage
+
+BLOCK_ROWS = 512
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows with a table that has few rows per key. A null key matches a null key.
@@ -19,6 +23,37 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def join_small_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like `join_lookup`, for a lookup that is usually small but has no bound, such as a row per sport.
+
+    Adaptive execution learns a size only after it has shuffled both sides. A stored lookup's size
+    is known beforehand, so if it is under the broadcast threshold, the rows aren't shuffled at all.
+    """
+    return join_lookup(rows, stage(lookup, "lookup"), keys, how)
+
+
+def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """An inner join for keys that may have many rows on both sides; filter its result right away.
+
+    Each side of a key is hashed into blocks of about `block_rows`, and every pair of blocks is
+    joined on its own. Both frames are read twice.
+    """
+    blocks = ["_left_block", "_right_block"]
+    sides = left.select(*keys, F.lit(0).alias("_side")).union(right.select(*keys, F.lit(1)))
+    sizes = sides.groupBy(*keys).agg(
+        *[F.ceil(F.count_if(F.col("_side") == side) / block_rows).alias(name) for side, name in enumerate(blocks)]
+    )
+    sizes = sizes.where(F.least(*blocks) > 0)
+
+    def dealt(frame: DataFrame, own: str, other: str) -> DataFrame:
+        rows = join_lookup(frame, sizes, keys).withColumn(own, F.pmod(F.xxhash64(*frame.columns), own))
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        # Adaptive execution would merge these partitions, because it sees their bytes and not their pairs.
+        return rows.repartition(shuffle_partitions(frame.sparkSession), *keys, *blocks)
+
+    return dealt(left, *blocks).join(dealt(right, *reversed(blocks)), [*keys, *blocks]).drop(*blocks)
+
+
 def without_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key doesn't occur in `others`. A null key removes nothing."""
     keys = others.select(key).where(F.col(key).isNotNull()).distinct()

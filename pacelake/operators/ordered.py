@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacelake.operators.joins import join_lookup
-from pacelake.workspace import stage
+from pacelake.workspace import shuffle_partitions, stage
 
 # A group of at most this many rows is never sliced.
 WHOLE_GROUP_ROWS_SETTING = "spark.pacelake.wholeGroupRows"
@@ -48,7 +48,7 @@ class OrderedGroups:
         large = F.broadcast(spark.createDataFrame(large_keys))
         sliced = (
             join_lookup(frame, large, self.keys, "left_semi")
-            .repartitionByRange(_shuffle_partitions(frame), *self.keys, *self.order)
+            .repartitionByRange(shuffle_partitions(spark), *self.keys, *self.order)
             .withColumn(SLICE, F.spark_partition_id())
         )
         # Range bounds come from a sample, so the slices are stored for all readers to agree on.
@@ -79,7 +79,7 @@ class OrderedGroups:
         limit = frame.sparkSession.conf.get(WHOLE_GROUP_ROWS_SETTING, str(DEFAULT_WHOLE_GROUP_ROWS))
         sizes = frame.groupBy(*self.keys).agg(F.count("*").alias("_rows"))
         largest = sizes.where(F.col("_rows") > int(limit)).orderBy(F.desc("_rows"))
-        return largest.limit(_shuffle_partitions(frame)).select(*self.keys)
+        return largest.limit(shuffle_partitions(frame.sparkSession)).select(*self.keys)
 
     def _scan(
         self,
@@ -109,7 +109,3 @@ class OrderedGroups:
 
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
-
-
-def _shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,69 +1,63 @@
 """Find the activities of different athletes that start close together in place and time.
 
-Starts are put in cells of three-dimensional space and of time, and each start looks only in the
-cells that its reach touches, about five on average. The exact distance decides. Space has no seam,
-so the poles and the date line need no special case.
-
-A crowded cell is cut into *lanes* of a bounded number of starts, which spreads its work over many
-tasks. The cell's busiest athlete has lanes of their own that their other starts skip. An account
-with a huge number of starts in one place is thus never compared with itself, and the comparisons
-of the other athletes with themselves are outnumbered by those with the busiest one.
+Starts are put in cells of three-dimensional space and of time. Each start *resides* in one cell and
+*visits* those that its reach touches, two or three on average. Visitors are compared with residents,
+and the exact distance decides. Space has no seam, so the poles and the date line are no special case.
+
+Most cells see only one athlete and are dropped at once. In the others, the starts of the *host*, the
+athlete with the most of them, are never compared with each other. A busy account in one place
+therefore costs no more than its meetings with others, and a real crowd is joined in blocks.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.functions.clock import clock_seconds
 from pacelake.functions.geo import begin_point, point
 from pacelake.operators.activities import dated, located
-from pacelake.operators.joins import join_lookup
+from pacelake.operators.joins import BLOCK_ROWS, join_in_blocks, join_lookup, join_small_lookup
 from pacelake.workspace import checkpoint
 
-LANE_STARTS = 256
-
-# Cell edges as multiples of the reach: larger cells mean fewer to look in, but more to compare.
-_SPACE_EDGE, _TIME_EDGE = 4, 2
+# Cell edges as multiples of the reach: larger cells mean fewer to visit, but more to compare.
+_SPACE_EDGE, _TIME_EDGE = 8, 3
 
 # Widens the reach, so that no floating-point error in a coordinate can hide a cell.
 _SLACK_METRES = 0.01
 
 
+class _Axis(NamedTuple):
+    """One dimension of the grid: its column, its cell edge, and how far a start looks either way."""
+
+    column: str
+    edge: float
+    back: float
+    ahead: float
+
+    def own_index(self, offset: float = 0) -> Column:
+        return F.floor((F.col(self.column) + offset) / self.edge)
+
+    def indexes_in_reach(self) -> Column:
+        return F.sequence(self.own_index(-self.back), self.own_index(self.ahead))
+
+
 def meetings(
-    activities: DataFrame, max_metres: float = 200.0, max_seconds: int = 300, lane_starts: int = LANE_STARTS
+    activities: DataFrame, max_metres: float = 200.0, max_seconds: int = 300, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """The pairs of starts that meet, as structs `a` and `b`, of which `a` has the smaller athlete id.
 
     Each has `athlete_id`, `activity_id` and `start_date`. A pair may be listed more than once.
     """
-    begin = begin_point()
-    starts = checkpoint(
-        dated(located(activities))
-        .select(
-            "athlete_id",
-            "activity_id",
-            "start_date",
-            clock_seconds("start_time").alias("second"),
-            begin.latitude.alias("latitude"),
-            begin.longitude.alias("longitude"),
-        )
-        .distinct()
-    )
-    placed = starts.select(F.struct("*").alias("start"), "second", *[
-        axis.alias(name) for name, axis in zip("xyz", point().in_space(), strict=True)
-    ])
-    reach = max_metres + _SLACK_METRES
-    # Per axis: the cell edge, and how far a start looks back and ahead. The earlier start of a
-    # pair finds the later one, so nothing looks back in time.
-    axes = {name: (_SPACE_EDGE * reach, reach, reach) for name in "xyz"}
-    axes["second"] = (_TIME_EDGE * max(max_seconds, 1), 0, max_seconds)
-
-    own_cell = F.xxhash64(*[F.floor(F.col(name) / edge) for name, (edge, _, _) in axes.items()])
-    residents = placed.select("start", own_cell.alias("cell"))
-    visitors = placed
-    for name, (edge, back, ahead) in axes.items():
-        touched = F.sequence(F.floor((F.col(name) - back) / edge), F.floor((F.col(name) + ahead) / edge))
-        visitors = visitors.withColumn(name, F.explode(touched))
-    visitors = visitors.select("start", F.xxhash64(*axes).alias("cell"))
+    visits = checkpoint(_in_shared_cells(_visits(activities, max_metres, max_seconds)).distinct())
+    per_athlete = visits.groupBy("cell", "start.athlete_id").count()
+    hosts = per_athlete.groupBy("cell").agg(F.max_by("athlete_id", F.struct("count", "athlete_id")).alias("host"))
+    visits = checkpoint(join_lookup(visits, hosts, ["cell"]))
+
+    is_host = F.col("start.athlete_id") == F.col("host")
+    visitors = visits.select("cell", is_host.alias("by_host"), F.col("start").alias("early"))
+    visited_by_host = F.explode(F.when(is_host, F.lit([False])).otherwise(F.lit([False, True])))
+    residents = visits.where("resides").select("cell", visited_by_host.alias("by_host"), F.col("start").alias("late"))
 
     early, late = F.col("early"), F.col("late")
     is_meeting = (
@@ -71,40 +65,36 @@ def meetings(
         & (late["second"] - early["second"]).between(0, max_seconds)
         & (point("early.").metres_to(point("late.")) <= max_metres)
     )
-    pairs = _pair_by_lanes(visitors, residents, lane_starts).where(is_meeting)
+    pairs = join_in_blocks(visitors, residents, ["cell", "by_host"], block_rows).where(is_meeting)
     return pairs.select(F.least(early, late).alias("a"), F.greatest(early, late).alias("b"))
 
 
-def _pair_by_lanes(visitors: DataFrame, residents: DataFrame, lane_starts: int) -> DataFrame:
-    """Each visitor as `early` with each resident of its cell as `late`, unless both are the host's.
-
-    The host is the athlete with the most residents in the cell. Their starts fill the cell's first
-    lanes, and the others fill the rest.
-    """
+def _visits(activities: DataFrame, max_metres: float, max_seconds: int) -> DataFrame:
+    """One row per `start` and `cell` in its reach. Cells are hashes; a collision only adds comparisons."""
+    reach = max_metres + _SLACK_METRES
+    axes = [_Axis(name, _SPACE_EDGE * reach, back=reach, ahead=reach) for name in "xyz"]
+    # The earlier start of a pair finds the later one, so nothing looks back in time.
+    axes.append(_Axis("second", _TIME_EDGE * max(max_seconds, 1), back=0, ahead=max_seconds))
 
-    def lanes_for(count: Column) -> Column:
-        return F.ceil(count / lane_starts)
-
-    cells = (
-        residents.groupBy("cell", "start.athlete_id")
-        .count()
-        .groupBy("cell")
-        .agg(
-            F.max(F.struct("count", "athlete_id"))["athlete_id"].alias("host"),
-            lanes_for(F.max("count")).alias("host_lanes"),
-            lanes_for(F.sum("count") - F.max("count")).alias("guest_lanes"),
-        )
+    begin = begin_point()
+    position = dict(zip("xyz", begin.in_space(), strict=True))
+    visits = dated(located(activities)).withColumns(
+        {**begin._asdict(), **position, "second": clock_seconds("start_time")}
     )
-    is_host = F.col("start.athlete_id") == F.col("host")
-    host_lanes, guest_lanes, spread = F.col("host_lanes"), F.col("guest_lanes"), F.xxhash64("start")
+    visits = visits.withColumns(
+        {
+            "start": F.struct("athlete_id", "activity_id", "start_date", "second", "latitude", "longitude"),
+            "own_cell": F.xxhash64(*[axis.own_index() for axis in axes]),
+        }
+    )
+    for axis in axes:
+        visits = visits.withColumn(axis.column, F.explode(axis.indexes_in_reach()))
+    cell = F.xxhash64(*[axis.column for axis in axes])
+    return visits.select("start", cell.alias("cell"), (cell == F.col("own_cell")).alias("resides"))
 
-    own_lane = F.when(is_host, F.pmod(spread, host_lanes)).otherwise(host_lanes + F.pmod(spread, guest_lanes))
-    late = join_lookup(residents, cells, ["cell"]).select("cell", own_lane.alias("lane"), F.col("start").alias("late"))
 
-    lanes_to_search = F.sequence(F.when(is_host, host_lanes).otherwise(0), host_lanes + guest_lanes - 1)
-    early = (
-        join_lookup(visitors, cells, ["cell"])
-        .where(~is_host | (guest_lanes > 0))
-        .select("cell", F.explode(lanes_to_search).alias("lane"), F.col("start").alias("early"))
-    )
-    return early.join(late, ["cell", "lane"])
+def _in_shared_cells(visits: DataFrame) -> DataFrame:
+    """The visits to cells that have a resident and see more than one athlete."""
+    is_shared = F.bool_or("resides") & (F.min("start.athlete_id") < F.max("start.athlete_id"))
+    shared = visits.groupBy("cell").agg(is_shared.alias("is_shared")).where("is_shared").select("cell")
+    return join_small_lookup(visits, shared, ["cell"], "left_semi")

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from pacelake.operators.conforming import text_width
+from pacelake.workspace import is_local
 
 logger = logging.getLogger(__name__)
 
@@ -194,6 +195,8 @@ class Database:
 
 def embedded_database(spark: SparkSession) -> Database:
     """A new in-memory Derby database. Only this JVM sees it, so it serves local sessions only."""
+    if not is_local(spark):
+        raise RuntimeError(f"Executors can't reach an embedded database; set {URL_SETTING} to one they can.")
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
     return Database(spark, f"jdbc:derby:memory:pacelake_{uuid.uuid4().hex};create=true")

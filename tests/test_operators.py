@@ -116,8 +116,8 @@ def test_page_rank_follows_the_recurrence(spark):
     assert graphs.page_rank(frame(spark, [], "a bigint, b bigint"), iterations=6).count() == 0
 
 
-@pytest.mark.parametrize("lane_starts", [3, 256])
-def test_every_meeting_is_found_at_the_poles_the_date_line_and_in_crowds(spark, lane_starts):
+@pytest.mark.parametrize("block_rows", [3, 256])
+def test_every_meeting_is_found_at_the_poles_the_date_line_and_in_crowds(spark, block_rows):
     rng = random.Random(3)
 
     def start(activity_id):
@@ -145,7 +145,7 @@ def test_every_meeting_is_found_at_the_poles_the_date_line_and_in_crowds(spark,
     rows = [
         stored(n, who, NOON + timedelta(seconds=t), begin_latitude=y, begin_longitude=x) for who, n, t, y, x in starts
     ]
-    found = meetings(frame(spark, rows, ACTIVITIES), lane_starts=lane_starts)
+    found = meetings(frame(spark, rows, ACTIVITIES), block_rows=block_rows)
     assert set(rows_of(found.select(F.col("a.activity_id").alias("first"), "b.activity_id"))) == expected
 
 
