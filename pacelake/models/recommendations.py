@@ -55,16 +55,19 @@ def _nearby_places(visits: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _popular_places(athletes: DataFrame, places: DataFrame, picks: int) -> DataFrame:
-    """The top `tried + picks` places for each athlete, scored below 0. Enough of them are untried."""
-    ranking = OrderedGroups(["world"], ["unpopularity", *_CELL])
-    ordered = ranking.split(places.withColumns({"world": F.lit(True), "unpopularity": -F.col("visitors")}))
-    ranked = ranking.sum_before(ordered, "rank", F.lit(1)).select("rank", *_CELL)
+    """Each hemisphere's top `tried + picks` places per athlete, scored below 0; enough are untried."""
+    ranking = OrderedGroups(["is_east"], ["score", *_CELL])
+    scored = places.withColumns({"is_east": F.col("cell_x") >= 0, "score": -1 / F.col("visitors")})
+    ranked = ranking.sum_before(ranking.split(scored), "rank", F.lit(1))
 
+    # Counting in two steps keeps the arrays short, even for an athlete who has been everywhere.
     last, first = F.col("tried") + picks - 1, F.col("first")
-    wanted = athletes.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_ROW)))).select(
-        "athlete_id", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, last))).alias("rank")
+    wanted = (
+        athletes.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_ROW))))
+        .withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, last))))
+        .withColumn("is_east", F.explode(F.lit([False, True])))
     )
-    return join_lookup(wanted, ranked, ["rank"]).select(*_VISIT, (-1.0 - F.col("rank")).alias("score"))
+    return join_lookup(wanted, ranked, ["is_east", "rank"]).select(*_VISIT, "score")
 
 
 def _best(candidates: DataFrame, visits: DataFrame, picks: int) -> DataFrame:

@@ -11,18 +11,21 @@ from operator import mul
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacelake.functions.clock import clock_seconds, local_start
+from pacelake.functions.clock import clock_seconds
 from pacelake.functions.columns import positive, record
 from pacelake.functions.geo import begin_point, end_point, point
 from pacelake.operators.activities import dated, located
 from pacelake.operators.joins import join_lookup, join_small_lookup
 from pacelake.operators.ordered import OrderedGroups
 from pacelake.sources.tables import read_table
+from pacelake.workspace import checkpoint
 
 MIN_HISTORY = 8
 ROUTINE_SHARE = 0.02
 AIRLINER_METRES_PER_SECOND = 250.0
 
+_IDS = ["activity_id", "athlete_id"]
+
 # Starts are local times, so a journey across time zones can take longer than the clocks show.
 _CLOCK_SLACK_SECONDS = 3 * 3600
 
@@ -35,7 +38,6 @@ def suspicion_scores(activities: DataFrame) -> DataFrame:
     """Per activity and athlete: a `score` from 0 to 1, the `main_reason`, and every signal."""
     rows = activities.withColumns(
         {
-            "start_time": local_start("activity_timestamp"),
             "log_speed": F.log(positive("activity_avg_speed")),
             "log_top_speed": F.log(positive("activity_max_speed")),
             "log_duration": F.log(positive("activity_duration_seconds")),
@@ -45,15 +47,14 @@ def suspicion_scores(activities: DataFrame) -> DataFrame:
     sport_norms = _norms(rows, sport, sport_speed="log_speed", top_speed="log_top_speed", duration="log_duration")
     context = join_small_lookup(rows, sport_norms, sport)
     context = join_lookup(context, _norms(rows, own, own_speed="log_speed"), own)
-    context = join_lookup(context, _impossible_journeys(activities), ["athlete_id", "start_time"], "left")
 
-    signals = _signals()
-    strengths = context.groupBy("activity_id", "athlete_id").agg(*[F.max(s).alias(n) for n, s in signals.items()])
+    evidence = context.select(*_IDS, *[signal.alias(name) for name, signal in _signals().items()])
+    evidence = evidence.unionByName(_impossible_journeys(activities), allowMissingColumns=True).fillna(0.0)
+    signals = evidence.columns[len(_IDS) :]
+    strengths = evidence.groupBy(*_IDS).agg(*[F.max(name).alias(name) for name in signals])
     score = 1 - reduce(mul, [1 - F.col(name) for name in signals])
     strongest = F.greatest(*[record(strength=name, name=F.lit(name)) for name in signals])["name"]
-    return strengths.select(
-        "activity_id", "athlete_id", score.alias("score"), F.when(score > 0, strongest).alias("main_reason"), *signals
-    )
+    return strengths.select(*_IDS, score.alias("score"), F.when(score > 0, strongest).alias("main_reason"), *signals)
 
 
 def _signals() -> dict[str, Column]:
@@ -73,7 +74,6 @@ def _signals() -> dict[str, Column]:
         "left_running": 0.7 * _ramp(_deviations("log_duration", "duration"), 4, 7),
         "distance_exceeds_speed": 0.8 * _ramp(F.try_divide(distance, reachable), 1.1, 2),
         "ends_out_of_reach": 0.9 * _ramp(gap / (F.abs(distance) + 500), 1, 3),
-        "impossible_journey": 0.6 * _ramp(F.col("journey_speed") / AIRLINER_METRES_PER_SECOND, 1, 2),
         "contradictory_values": F.when(contradicts, 0.5).otherwise(0.0),
     }
 
@@ -96,27 +96,26 @@ def _deviations(measure: str, norm: str) -> Column:
 
 
 def _impossible_journeys(activities: DataFrame) -> DataFrame:
-    """The starts that an athlete can't have flown to from their previous one, with the speed needed.
+    """The signal for the activities that an athlete can't have flown to from their previous one.
 
     An account that does this all the time is shared by several people, so it tells nothing there.
     """
-    begin = begin_point()
-    starts = (
-        dated(located(activities))
-        .groupBy("athlete_id", "start_time")
-        .agg(F.min(record(latitude=begin.latitude, longitude=begin.longitude)).alias("place"))
+    timeline = OrderedGroups(["athlete_id"], ["second", "activity_id", "latitude", "longitude"])
+    starts = dated(located(activities)).withColumns({"second": clock_seconds("start_time"), **begin_point()._asdict()})
+    starts = starts.select(*timeline.keys, *timeline.order).distinct()
+    speed = point("before.").metres_to(point()) / (F.col("second") - F.col("before.second") + _CLOCK_SLACK_SECONDS)
+    journeys = checkpoint(
+        timeline.previous(timeline.split(starts, activities), "before")
+        .select(*_IDS, (0.6 * _ramp(speed / AIRLINER_METRES_PER_SECOND, 1, 2)).alias("impossible_journey"))
+        .where(F.col("impossible_journey") > 0)
     )
-    timeline = OrderedGroups(["athlete_id"], ["start_time"])
-    metres = point("before.place.").metres_to(point("place."))
-    seconds = clock_seconds("start_time") - clock_seconds("before.start_time") + _CLOCK_SLACK_SECONDS
-    journeys = timeline.previous(timeline.split(starts, activities), "before", "place").select(
-        "athlete_id", "start_time", (metres / seconds).alias("journey_speed")
+    shared = (
+        journeys.groupBy("athlete_id")
+        .agg(F.count("*").alias("journeys"))
+        .join(activities.groupBy("athlete_id").count(), "athlete_id")
+        .where(F.col("journeys") >= F.greatest(F.lit(MIN_HISTORY), ROUTINE_SHARE * F.col("count")))
     )
-
-    is_impossible = F.col("journey_speed") > AIRLINER_METRES_PER_SECOND
-    is_routine = F.count_if(is_impossible) >= F.greatest(F.lit(MIN_HISTORY), ROUTINE_SHARE * F.count("*"))
-    shared = journeys.groupBy("athlete_id").agg(is_routine.alias("is_shared")).where("is_shared")
-    return join_lookup(journeys.where(is_impossible), shared, ["athlete_id"], "left_anti")
+    return join_lookup(journeys, shared, ["athlete_id"], "left_anti")
 
 
 def _ramp(value: Column, harmless: float, certain: float) -> Column:

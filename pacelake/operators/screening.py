@@ -30,9 +30,7 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     """Add `sealed`, the parsed body, and `fault`, why the response is bad or null if it is good."""
     body = F.col("body")
     expects_list = F.col("endpoint").isin([p.endpoint for p in PAYLOADS if p.is_list])
-    has_shape = F.when(expects_list, json_values.opens_with(body, "[")).otherwise(
-        json_values.opens_with(body, "{")
-    )
+    has_shape = F.when(expects_list, json_values.opens_with(body, "[")).otherwise(json_values.opens_with(body, "{"))
     fault = (
         F.when(F.col("status").isNull(), "no_response")
         .when(F.col("status") != HTTP_OK, "http_status")
@@ -106,9 +104,8 @@ def screen(responses: DataFrame, payload: Payload) -> DataFrame:
             verdict.alias("verdict"),
             F.nullif(reason, F.lit("")).alias("reason"),
             refused_json.alias("json"),
-            "decoded.*",
+            *payload.table_columns(F.col("decoded").getField),
         )
-        .select(*envelope, "verdict", "reason", "json", *payload.table_columns())
     )
 
 

@@ -17,34 +17,32 @@ HTTP_TOO_MANY_REQUESTS = 429
 COORDINATE_SIZE = 2
 
 
-def activity_columns() -> list[Column]:
-    """The stored activity columns, copied from a frame that has the payload's keys as columns."""
+def activity_columns(key: Callable[[str], Column] = F.col) -> list[Column]:
+    """The stored activity columns. `key` gives a payload key's value; by default, its column."""
     sources = {
-        "activity_id": F.col("id"),
-        "activity_name": F.col("name"),
-        "athlete_id": F.col("athlete.id"),
-        "activity_type": F.col("type"),
-        "activity_timestamp": F.col("start_date_local"),
-        "activity_distance": F.col("distance"),
-        "activity_duration_seconds": F.col("elapsed_time"),
-        "activity_elevation_high": F.col("elev_high"),
-        "activity_elevation_low": F.col("elev_low"),
-        "activity_avg_speed": F.col("average_speed"),
-        "activity_max_speed": F.col("max_speed"),
-        "activity_begin_latitude": F.get("start_latlng", 0),
-        "activity_begin_longitude": F.get("start_latlng", 1),
-        "activity_end_latitude": F.get("end_latlng", 0),
-        "activity_end_longitude": F.get("end_latlng", 1),
+        "activity_id": key("id"),
+        "activity_name": key("name"),
+        "athlete_id": key("athlete")["id"],
+        "activity_type": key("type"),
+        "activity_timestamp": key("start_date_local"),
+        "activity_distance": key("distance"),
+        "activity_duration_seconds": key("elapsed_time"),
+        "activity_elevation_high": key("elev_high"),
+        "activity_elevation_low": key("elev_low"),
+        "activity_avg_speed": key("average_speed"),
+        "activity_max_speed": key("max_speed"),
+        "activity_begin_latitude": F.get(key("start_latlng"), 0),
+        "activity_begin_longitude": F.get(key("start_latlng"), 1),
+        "activity_end_latitude": F.get(key("end_latlng"), 0),
+        "activity_end_longitude": F.get(key("end_latlng"), 1),
     }
     return [source.alias(name) for name, source in sources.items()]
 
 
-def athlete_columns() -> list[Column]:
+def athlete_columns(key: Callable[[str], Column] = F.col) -> list[Column]:
     """The stored athlete columns. Names are not trimmed, and a null part gives a null name."""
-    return [
-        F.col("id").alias("athlete_id"),
-        F.concat("firstname", F.lit(" "), "lastname").alias("athlete_full_name"),
-    ]
+    full_name = F.concat(key("firstname"), F.lit(" "), key("lastname"))
+    return [key("id").alias("athlete_id"), full_name.alias("athlete_full_name")]
 
 
 @dataclass(frozen=True)
@@ -60,7 +58,7 @@ class Payload:
     record_schema: StructType
     table: str
     table_schema: StructType
-    table_columns: Callable[[], list[Column]]
+    table_columns: Callable[..., list[Column]]
     never_null: tuple[str, ...] = ()
 
     @property

@@ -1,12 +1,15 @@
 """Hand the stored activities out as files."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
-from pacelake.functions.clock import is_start, local_start
+from pacelake.functions.clock import local_start
 from pacelake.schemas import ACTIVITIES
 from pacelake.sources.csv_files import read_csv, write_csv
+from pacelake.sources.folders import replacing
 from pacelake.sources.tables import read_table
 from pacelake.workspace import scratch_folder
 
@@ -18,21 +21,23 @@ _MONTHLY_SCHEMA = StructType(
 
 
 def write_months(activities: DataFrame, folder: str) -> None:
-    """Write one subfolder per `start_month`, replacing those months only that the rows fall in.
+    """Write a new folder with one subfolder per `start_month`, adding the typed `start_time`.
 
     Rebalancing gives a quiet month one file and spreads a busy one over many tasks.
     """
-    month = F.when(F.col("start_time").isNotNull(), F.substring("activity_timestamp", 1, 7))
-    rows = activities.withColumn("start_time", local_start("activity_timestamp"))
-    rows = rows.withColumn("start_month", month.otherwise(UNDATED)).hint("rebalance", "start_month")
-    writer = rows.write.partitionBy("start_month").option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(folder)
+    _with_month(activities).hint("rebalance", "start_month").write.partitionBy("start_month").parquet(folder)
 
 
 def rewrite_month(activities: DataFrame, folder: str, month: str) -> None:
-    """Write the activities of one month, given as YYYY-MM, again. Other folders are not touched."""
-    in_month = F.col("activity_timestamp").startswith(f"{month}-")
-    write_months(activities.where(in_month & is_start("activity_timestamp")), folder)
+    """Replace the subfolder of one month, given as YYYY-MM or `undated`, and touch no other."""
+    if month != UNDATED:
+        if not re.fullmatch(r"\d{4}-\d\d", month):
+            raise ValueError(f"{month} is not a month.")
+        # Unlike the filter on the derived month below, this one reaches the Parquet scan.
+        activities = activities.where(F.col("activity_timestamp").startswith(month))
+    with replacing(activities.sparkSession, f"{folder}/start_month={month}") as incoming:
+        rows = _with_month(activities).where(F.col("start_month") == month)
+        rows.drop("start_month").hint("rebalance").write.parquet(incoming)
 
 
 def read_months(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,6 +45,11 @@ def read_months(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_MONTHLY_SCHEMA).parquet(folder)
 
 
+def _with_month(activities: DataFrame) -> DataFrame:
+    month = F.when(F.col("start_time").isNotNull(), F.substring("activity_timestamp", 1, 7)).otherwise(UNDATED)
+    return activities.withColumn("start_time", local_start("activity_timestamp")).withColumn("start_month", month)
+
+
 def export_monthly_folders(spark: SparkSession, data_dir: str, rewrite: str = "2024-03") -> DataFrame:
     """Publish the activities by month, write one month again, and sum up what each folder holds."""
     activities = read_table(spark, data_dir, "stored_activities")

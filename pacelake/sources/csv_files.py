@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pacelake.sources.folders import names_at
+from pacelake.sources.folders import names_at, replacing
 
 # A file whose values may span lines can't be split, so this bounds the work of one reader.
 ROWS_PER_FILE = 1_000_000
@@ -30,7 +30,8 @@ def write_csv(frame: DataFrame, folder: str) -> None:
     foreign = [name for name in names_at(frame.sparkSession, folder) if not _belongs_to_export(name)]
     if foreign:
         raise FileExistsError(f"{folder} holds {foreign[0]}, which is not part of an export.")
-    frame.write.options(**_FORMAT, maxRecordsPerFile=ROWS_PER_FILE).mode("overwrite").csv(folder)
+    with replacing(frame.sparkSession, folder) as incoming:
+        frame.write.options(**_FORMAT, maxRecordsPerFile=ROWS_PER_FILE).csv(incoming)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -42,4 +43,4 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
 
 
 def _belongs_to_export(name: str) -> bool:
-    return name in ("_SUCCESS", "_temporary") or (name.startswith("part-") and name.endswith(".csv"))
+    return name == "_SUCCESS" or (name.startswith("part-") and name.endswith(".csv"))

@@ -1,4 +1,8 @@
-"""Look at and rename paths on whichever file system the session can reach."""
+"""Work with folders on whichever file system the session can reach. Nothing here deletes a file."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +38,22 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give a path to write to, which takes the folder's place once the write has succeeded.
+
+    Spark's `overwrite` would delete first. Here a failed write changes nothing, and the earlier
+    contents are kept under `_replaced` beside the folder, where Spark's readers don't look.
+    """
+    file_system, path = _resolve(spark, folder)
+    parent, name = file_system.makeQualified(path).getParent().toString(), f"{path.getName()}-{uuid.uuid4().hex}"
+    yield f"{parent}/_incoming/{name}"
+    if file_system.exists(path):
+        make_folder(spark, f"{parent}/_replaced")
+        rename(spark, folder, f"{parent}/_replaced/{name}")
+    rename(spark, f"{parent}/_incoming/{name}", folder)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -65,6 +65,7 @@ class NamedDeliveries(StreamingJob):
 
     settings = LARGE_STATE
 
+    _SALTS = 256
     _SCHEMA = (
         "delivery_id bigint, fetched_at timestamp_ntz, activity_id bigint, athlete_id bigint, "
         "activity_name string, athlete_full_name string"
@@ -82,7 +83,9 @@ class NamedDeliveries(StreamingJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         flat = deliveries.flatten_activity_deliveries(stream).select(*self._named.schema.names[:-1])
-        return flat.dropDuplicates(["delivery_id"]).writeStream.foreachBatch(self._name_batch)
+        # A stream drops duplicates only after the shuffle, so a flood of copies is thinned out first.
+        thinned = flat.withColumn("salt", F.spark_partition_id() % self._SALTS).dropDuplicates(["delivery_id", "salt"])
+        return thinned.dropDuplicates(["delivery_id"]).writeStream.foreachBatch(self._name_batch)
 
     def _name_batch(self, rows: DataFrame, batch: int) -> None:
         # A stateful stream's own session has adaptive execution off. Starting from the static frame

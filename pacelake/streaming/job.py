@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pacelake.sources import folders
-from pacelake.workspace import scratch_folder
+from pacelake.workspace import scratch_folder, shuffle_partitions
 
 # For state that grows with the stream: on disk rather than on the heap, and saved as increments.
 LARGE_STATE = {
@@ -20,6 +20,8 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_BYTES_PER_PARTITION = 16 * 2**20
+
 
 class StreamingJob(ABC):
     """A job that keeps its checkpoint and its tables in one folder.
@@ -62,9 +64,14 @@ def replay(make_job: Callable[[SparkSession, str], StreamingJob], archive: DataF
     arrivals = folders.glob(spark, f"{waiting}/arrival=*")
     folders.make_folder(spark, inbox)
 
+    # Adaptive execution doesn't merge the partitions of state, so a small archive gets fewer.
+    enough = spark.sparkContext.defaultParallelism + folders.size_of(spark, waiting) // _BYTES_PER_PARTITION
+    sizing = {"spark.sql.shuffle.partitions": str(min(enough, shuffle_partitions(spark)))}
+
     for session_arrivals in (arrivals[:-1], arrivals[-1:]):
         job = make_job(spark, f"{folder}/job")
-        query = job.start(spark.readStream.schema(archive.schema).parquet(inbox, recursiveFileLookup=True))
+        with _configured(spark, sizing):
+            query = job.start(spark.readStream.schema(archive.schema).parquet(inbox, recursiveFileLookup=True))
         try:
             for arrival in session_arrivals:
                 folders.rename(spark, arrival, f"{inbox}/{arrival.rpartition('=')[2]}")

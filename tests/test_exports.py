@@ -3,6 +3,7 @@ from datetime import datetime
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from pacelake.plans.exports import read_months, rewrite_month, write_months
 from pacelake.schemas import ACTIVITIES
@@ -16,35 +17,42 @@ TEXT = st.none() | st.text() | st.text(alphabet='",\\\r\n\t #\x00\ufeffN', max_s
 @settings(max_examples=10, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(TEXT, st.none() | st.floats(allow_nan=False), TEXT), min_size=100, max_size=100))
 def test_any_text_and_any_double_survive_csv(spark, tmp_path_factory, rows):
-    folder = str(tmp_path_factory.mktemp("csv"))
+    folder = str(tmp_path_factory.mktemp("csv") / "export")
     source = frame(spark, rows, "first string, number double, last string")
     write_csv(source, folder)
     assert sorted(map(repr, rows_of(read_csv(spark, folder, source.schema)))) == sorted(map(repr, rows))
 
 
-def test_an_export_replaces_an_earlier_one_but_nothing_else(spark, tmp_path):
-    write_csv(spark.range(9), str(tmp_path))
-    write_csv(spark.range(1), str(tmp_path))
-    assert rows_of(read_csv(spark, str(tmp_path), spark.range(1).schema)) == [(0,)]
+def test_an_export_replaces_an_earlier_one_unless_it_fails(spark, tmp_path):
+    folder = f"{tmp_path}/export"
+    write_csv(spark.range(9), folder)
+    write_csv(spark.range(1), folder)
+    with pytest.raises(Exception, match="disk full"):
+        write_csv(spark.range(9).where(F.assert_true(F.col("id") < 8, "disk full").isNull()), folder)
+    assert rows_of(read_csv(spark, folder, spark.range(1).schema)) == [(0,)]
+
+
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_an_export_never_takes_the_place_of_other_files(spark, tmp_path, target):
     (tmp_path / "notes.txt").write_text("mine")
     with pytest.raises(FileExistsError):
-        write_csv(spark.range(1), str(tmp_path))
-    with pytest.raises(FileExistsError):
-        write_csv(spark.range(1), str(tmp_path / "notes.txt"))
+        write_csv(spark.range(1), str(tmp_path / target))
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
 def test_rewriting_a_month_leaves_the_other_folders_untouched(spark, tmp_path):
     def other_files():
-        return {path: path.stat().st_mtime_ns for path in tmp_path.glob("*/*.parquet") if "2024-03" not in str(path)}
+        files = tmp_path.glob("months/*/*.parquet")
+        return {path: path.stat().st_mtime_ns for path in files if "2024-03" not in str(path)}
 
-    skipped_hour = datetime(2024, 3, 10, 2, 30)
+    folder, skipped_hour = f"{tmp_path}/months", datetime(2024, 3, 10, 2, 30)
     rows = [stored(1, 1, skipped_hour), stored(2, 1, datetime(2024, 4, 1)), stored(3, 1, "2024-03-32T00:00:00Z")]
-    write_months(frame(spark, [*rows, stored(4, 1, datetime(2024, 3, 1))], ACTIVITIES), str(tmp_path))
+    write_months(frame(spark, [*rows, stored(4, 1, datetime(2024, 3, 1))], ACTIVITIES), folder)
     before = other_files()
-    rewrite_month(frame(spark, rows, ACTIVITIES), str(tmp_path), "2024-03")
+    rewrite_month(frame(spark, rows, ACTIVITIES), folder, "2024-03")
+    assert len(before) == 2
     assert other_files() == before
-    assert rows_of(read_months(spark, str(tmp_path)).select("activity_id", "start_month", "start_time")) == [
+    assert rows_of(read_months(spark, folder).select("activity_id", "start_month", "start_time")) == [
         (1, "2024-03", skipped_hour),
         (2, "2024-04", datetime(2024, 4, 1)),
         (3, "undated", None),

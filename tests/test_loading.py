@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -77,6 +78,21 @@ def test_a_reader_from_before_a_load_can_finish_and_older_versions_go(warehouse,
     assert len(warehouse.superseded("t")) == 1
 
 
+def test_a_concurrent_reader_always_finds_one_whole_version(spark, warehouse):
+    warehouse.replace("t", spark.range(100))
+    with ThreadPoolExecutor(1) as pool:
+        loads = [
+            pool.submit(Warehouse(spark, warehouse.database).replace, "t", spark.range(rows, numPartitions=7))
+            for rows in (200, 300, 400, 500)
+        ]
+        counts = []
+        while not loads[-1].done():
+            counts.append(warehouse.read("t").count())
+    assert [load.result() for load in loads] == [None] * 4
+    assert counts == sorted(counts)
+    assert set(counts) <= {100, 200, 300, 400, 500}
+
+
 def test_versions_of_an_earlier_run_are_listed_but_not_dropped(spark, warehouse, labels):
     warehouse.replace("t", labels)
     later_run = Warehouse(spark, warehouse.database)
