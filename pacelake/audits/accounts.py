@@ -1,11 +1,12 @@
-"""How well the fetch is going for each account."""
+"""How well the fetch is going, for each account and for the service as a whole."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pacelake.functions.clock import clock_seconds, clock_time
 from pacelake.functions.columns import has_text
 from pacelake.operators.joins import join_lookup
-from pacelake.payloads import ENDPOINTS, HTTP_OK
+from pacelake.payloads import ENDPOINTS, HTTP_OK, HTTP_SERVER_ERROR, HTTP_TOO_MANY_REQUESTS
 from pacelake.schemas import RESPONSE_ORDER
 from pacelake.sources.tables import read_table
 
@@ -49,6 +50,44 @@ def sync_status(accounts: DataFrame, responses: DataFrame, now: int) -> DataFram
     )
 
 
+def outages(responses: DataFrame, min_share: float = 0.5, min_accounts: int = 2) -> DataFrame:
+    """The runs of hours in which the service failed at least `min_share` of the accounts that asked.
+
+    Only no answer, 429 and server errors are the service's fault. Accounts are counted rather than
+    requests, so one busy account can neither cause nor hide an outage. An hour without requests
+    doesn't end a run, and a run counts if it hit `min_accounts` accounts in some hour.
+    """
+    status = F.col("status")
+    is_fault = status.isNull() | (status == HTTP_TOO_MANY_REQUESTS) | (status >= HTTP_SERVER_ERROR)
+    hours = (
+        responses.groupBy("endpoint", F.floor(clock_seconds("fetched_at") / 3600).alias("hour"), "account_id")
+        .agg(F.count_if(is_fault).alias("faults"))
+        .groupBy("endpoint", "hour")
+        .agg(F.count("*").alias("asked"), F.count_if(F.col("faults") > 0).alias("hit"), F.sum("faults").alias("faults"))
+    )
+    is_down = F.col("hit") >= min_share * F.col("asked")
+    # The calendar bounds this window: it has one row per hour.
+    healthy_hours = F.count_if(~is_down).over(Window.partitionBy("endpoint").orderBy("hour"))
+    return (
+        hours.withColumn("run", healthy_hours)
+        .where(is_down)
+        .groupBy("endpoint", "run")
+        .agg(
+            clock_time(F.min("hour") * 3600).alias("outage_start"),
+            clock_time((F.max("hour") + 1) * 3600).alias("outage_end"),
+            F.sum("faults").alias("failed_requests"),
+            F.max("hit").alias("peak_accounts"),
+        )
+        .where(F.col("peak_accounts") >= min_accounts)
+        .drop("run")
+    )
+
+
 def account_sync_status(spark: SparkSession, data_dir: str, now: int = START_OF_2025) -> DataFrame:
     """How fresh each account's data is, how long it has been failing and whether its token works."""
     return sync_status(read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "responses"), now)
+
+
+def service_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the service itself was down or throttling, as opposed to single accounts failing."""
+    return outages(read_table(spark, data_dir, "responses"))

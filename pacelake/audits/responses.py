@@ -42,10 +42,12 @@ def quarantine_invalid_records(warehouse: Warehouse, responses: DataFrame, paylo
 
 def key_census(responses: DataFrame) -> DataFrame:
     """How many records have each top-level key with each JSON type, and when they were fetched."""
-    records = reduce(DataFrame.unionByName, [screening.split_records(responses, p) for p in PAYLOADS])
-    members = F.explode(F.try_variant_get("record", "$", "map<string, variant>")).alias("key_name", "value")
+    sealed, members = F.col("sealed"), "map<string, variant>"
+    records = F.coalesce(unseal(sealed, f"array<{members}>"), F.array(unseal(sealed, members)))
     return (
-        records.select("endpoint", "fetched_at", members)
+        screening.judge_responses(responses)
+        .select("endpoint", "fetched_at", F.explode(F.when(F.col("fault").isNull(), records)).alias("record"))
+        .select("endpoint", "fetched_at", F.explode("record").alias("key_name", "value"))
         .withColumn("spark_type", F.schema_of_variant("value"))
         .groupBy("endpoint", "key_name", json_type(F.col("spark_type")).alias("json_type"))
         .agg(

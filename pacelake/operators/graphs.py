@@ -4,7 +4,7 @@ Every step is an aggregation with a map-side combine or a join that adaptive exe
 so no task ever holds all the neighbours of a hub.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.functions.columns import record
@@ -40,9 +40,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each `node` with its `degree` and its `score` after a fixed number of power iterations."""
-    seen = Observation()
-    nodes = stage(degrees(edges).observe(seen, F.count("*").alias("nodes")), "nodes")
-    even_share = 1 / max(seen.get["nodes"], 1)
+    nodes = stage(degrees(edges), "nodes")
+    even_share = 1 / max(nodes.count(), 1)
     arcs = stage(join_lookup(both_ways(edges), nodes, ["node"]), "arcs")
 
     scores = nodes.select("node", F.lit(even_share).alias("score"))

@@ -40,37 +40,6 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     return responses.withColumn("sealed", json_values.parse_sealed(body)).withColumn("fault", fault)
 
 
-def split_records(responses: DataFrame, payload: Payload) -> DataFrame:
-    """One row per record of an endpoint's responses, and one for each response without any.
-
-    `body` gives way to `fault`, `record_index`, `record` (a VARIANT) and `json`, the text of the
-    record or of a bad response's body. `record` is null exactly if the row stands for no record.
-    """
-    sealed, is_good = F.col("sealed"), F.col("fault").isNull()
-    if payload.is_list:
-        records = json_values.unseal(sealed, "array<variant>")
-        # A VARIANT prints 12.0 as 12, which would hide why such a record was refused.
-        texts = F.from_json("body", "array<string>")
-    else:
-        records, texts = F.array(json_values.unseal(sealed)), F.array("body")
-    elements = F.arrays_zip(
-        F.when(is_good, records).otherwise(F.array()).alias("record"),
-        F.when(is_good, texts).otherwise(F.array("body")).alias("json"),
-    )
-    envelope = [name for name in responses.columns if name != "body"]
-    return (
-        judge_responses(responses.where(F.col("endpoint") == payload.endpoint))
-        .select(*envelope, "fault", F.posexplode_outer(elements).alias("position", "element"))
-        .select(
-            *envelope,
-            "fault",
-            F.when(is_good, F.col("position")).alias("record_index"),
-            "element.record",
-            "element.json",
-        )
-    )
-
-
 def screen(responses: DataFrame, payload: Payload) -> DataFrame:
     """Validate and flatten the responses of one endpoint.
 
@@ -83,7 +52,7 @@ def screen(responses: DataFrame, payload: Payload) -> DataFrame:
     - `json`, the refused record or body;
     - the columns of the payload's table, which can be trusted only on valid records.
     """
-    records = split_records(responses, payload)
+    records = _split_records(responses, payload)
     envelope = [name for name in records.columns if name not in ("fault", "record", "json")]
     record, reason = F.col("record"), F.col("reason")
     verdict = (
@@ -146,6 +115,37 @@ def decoded(payload: Payload) -> Column:
     return F.from_json("json", StructType(lenient)).try_cast(payload.record_schema)
 
 
+def _split_records(responses: DataFrame, payload: Payload) -> DataFrame:
+    """One row per record of an endpoint's responses, and one for each response without any.
+
+    `body` gives way to `fault`, `record_index`, `record` (a VARIANT) and `json`, the text of the
+    record or of a bad response's body. `record` is null exactly if the row stands for no record.
+    """
+    sealed, is_good = F.col("sealed"), F.col("fault").isNull()
+    if payload.is_list:
+        records = json_values.unseal(sealed, "array<variant>")
+        # A VARIANT prints 12.0 as 12, which would hide why such a record was refused.
+        texts = F.from_json("body", "array<string>")
+    else:
+        records, texts = F.array(json_values.unseal(sealed)), F.array("body")
+    elements = F.arrays_zip(
+        F.when(is_good, records).otherwise(F.array()).alias("record"),
+        F.when(is_good, texts).otherwise(F.array("body")).alias("json"),
+    )
+    envelope = [name for name in responses.columns if name != "body"]
+    return (
+        judge_responses(responses.where(F.col("endpoint") == payload.endpoint))
+        .select(*envelope, "fault", F.posexplode_outer(elements).alias("position", "element"))
+        .select(
+            *envelope,
+            "fault",
+            F.when(is_good, F.col("position")).alias("record_index"),
+            "element.record",
+            "element.json",
+        )
+    )
+
+
 def _record_problems(payload: Payload) -> Column:
     """The failing keys of `record` as `key:problem` joined by commas; empty for a valid record."""
     problems = ", ".join(_key_problem(field, field.name in payload.never_null) for field in payload.record_schema)

@@ -12,6 +12,7 @@ from pacelake import schemas
 HTTP_OK = 200
 HTTP_REQUEST_TIMEOUT = 408
 HTTP_TOO_MANY_REQUESTS = 429
+HTTP_SERVER_ERROR = 500
 
 # A coordinate array is [latitude, longitude]; further elements are ignored.
 COORDINATE_SIZE = 2

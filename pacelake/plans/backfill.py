@@ -1,5 +1,6 @@
 """Page through the whole activity history of every account."""
 
+import itertools
 import logging
 import time
 from dataclasses import dataclass
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from pacelake.functions.columns import has_text
 from pacelake.operators import screening
 from pacelake.operators.joins import join_lookup
-from pacelake.operators.versions import latest_per_key
 from pacelake.payloads import ACTIVITY, HTTP_REQUEST_TIMEOUT, HTTP_TOO_MANY_REQUESTS
 from pacelake.sources.batch_folders import AppendTable
 from pacelake.sources.service import Service
@@ -25,13 +25,13 @@ FILLED, END, RETRY, DENIED = "filled", "end", "retry", "denied"
 _REQUEST_KEYS = ["account_id", "endpoint", "page", "attempt"]
 _ANSWERS = (
     "account_id bigint, endpoint string, page bigint, attempt int, status int, body string, "
-    "fetched_at timestamp_ntz, state string, record_count int"
+    "fetched_at timestamp_ntz, state string, record_count int, wave int"
 )
 
 
 @dataclass(frozen=True)
 class Paging:
-    """The page size, the most pages of one account to ask for at once, and the retry policy."""
+    """The page size, the most pages of one account to ask for at once, and one run's retry policy."""
 
     per_page: int = 200
     max_pages_ahead: int = 4096
@@ -42,9 +42,9 @@ class Paging:
 class Backfill:
     """A backfill whose answers, and so its progress, are kept in a folder.
 
-    It works in waves. A wave asks each unfinished account for its failed pages again, and for
-    three times as many new pages as it has asked for so far. A history of n pages thus takes about
-    log(n) waves and is spread over all tasks. The service's `FetchLimits` set the request rate.
+    It works in waves. A wave asks for failed pages again and, where an account's last page was
+    full, for three times as many new pages as it has had so far. A long history thus takes few
+    waves and is spread over all tasks. The service's `FetchLimits` set the request rate.
     """
 
     def __init__(self, spark: SparkSession, folder: str, service: Service, paging: Paging = Paging()):
@@ -52,25 +52,24 @@ class Backfill:
         self._answers = AppendTable(spark, folder, _ANSWERS)
 
     def run(self, accounts: DataFrame, max_waves: int | None = None) -> bool:
-        """Fetch until nothing is left, or for `max_waves`; tell whether it found nothing left.
+        """Fetch until nothing is left to try, or for `max_waves`; tell whether nothing was left.
 
-        Whatever stops a run, the next one goes on after the last wave that was stored.
+        Whatever stops a run, the next one goes on after the last stored wave. It also tries anew
+        the pages that were given up or denied, as the service or the token may be back.
         """
         tokens = accounts.where(has_text("access_token")).select("account_id", "access_token")
-        waves = 0
-        while max_waves is None or waves < max_waves:
+        first_wave = self._answers.next_batch()
+        for wave in itertools.islice(itertools.count(first_wave), max_waves):
             # Tokens are joined only afterwards, so that none is written to the checkpoint.
-            requests = checkpoint(self._next_requests(tokens.select("account_id")))
-            attempt = requests.agg(F.max("attempt")).first()[0]
-            if attempt is None:
+            requests = checkpoint(self._next_requests(tokens.select("account_id"), first_wave))
+            failures = requests.agg(F.max("tries_this_run")).first()[0]
+            if failures is None:
                 return True
-            if attempt > 1:
-                time.sleep(self.paging.retry_delay_seconds * 2 ** (attempt - 2))
-            wave = self._answers.next_batch()
+            if failures:
+                time.sleep(self.paging.retry_delay_seconds * 2 ** (failures - 1))
             answers = self.service.send(requests.join(tokens, "account_id"), _REQUEST_KEYS)
-            self._answers.commit(_with_state(answers), wave)
+            self._answers.commit(_with_state(answers).withColumn("wave", F.lit(wave)), wave)
             logger.info("Stored wave %d", wave)
-            waves += 1
         return False
 
     def pages(self) -> DataFrame:
@@ -79,59 +78,63 @@ class Backfill:
 
     def report(self, accounts: DataFrame) -> DataFrame:
         """Per account: its `outcome` so far, and its numbers of pages and records."""
-        history = self._history().groupBy("account_id").agg(
-            F.count_if(F.col("state") == FILLED).alias("pages"),
-            F.sum("record_count").alias("records"),
-            F.bool_or(F.col("state") == DENIED).alias("is_denied"),
-            F.max(F.when(F.col("state") == RETRY, F.col("attempt"))).alias("failed_attempts"),
-            F.max("end_page").alias("end_page"),
-        )
         outcome = (
-            F.when(F.col("is_denied"), "denied")
-            .when(F.col("failed_attempts") >= self.paging.max_attempts, "gave_up")
-            .when(F.col("end_page").isNotNull() & F.col("failed_attempts").isNull(), "complete")
+            F.when(F.col("gap.state") == DENIED, "denied")
+            .when(F.col("gap.state") == RETRY, "failed")
+            .when(F.col("end_page").isNotNull(), "complete")
             .when(has_text("access_token"), "unfinished")
             .otherwise("skipped")
         )
-        report = accounts.join(history, "account_id", "left")
+        report = accounts.join(_progress(self._page_states()), "account_id", "left")
         return report.select("account_id", outcome.alias("outcome"), "pages", "records").fillna(0)
 
-    def _progress(self) -> DataFrame:
-        """Per account: the `last_page` asked for, and the `end_page` that stopped it, if any."""
-        is_final = F.col("state").isin(END, DENIED)
-        return (
-            self._answers.read()
-            .groupBy("account_id")
-            .agg(F.max("page").alias("last_page"), F.min(F.when(is_final, F.col("page"))).alias("end_page"))
+    def _page_states(self, first_wave: int = 0) -> DataFrame:
+        """What became of each page that was asked for."""
+        pages = self._answers.read().groupBy("account_id", "page")
+        return pages.agg(
+            F.max_by("state", "attempt").alias("state"),
+            F.max("record_count").alias("record_count"),
+            F.max("attempt").alias("attempts"),
+            F.count_if(F.col("wave") >= first_wave).alias("tries_this_run"),
         )
 
-    def _history(self) -> DataFrame:
-        """The last attempt at each page, up to the page that ended the account's history."""
-        attempts = self._answers.read().select("account_id", "page", "attempt", "state", "record_count")
-        latest = latest_per_key(attempts, ["account_id", "page"], ["attempt"])
-        pages = join_lookup(latest, self._progress(), ["account_id"])
-        return pages.where(F.col("end_page").isNull() | (F.col("page") <= F.col("end_page")))
-
-    def _next_requests(self, account_ids: DataFrame) -> DataFrame:
-        asked = F.coalesce("last_page", F.lit(0))
-        ahead = F.least(F.greatest(3 * asked, F.lit(2)), F.lit(self.paging.max_pages_ahead))
-        new_pages = (
-            account_ids.join(self._progress(), "account_id", "left")
-            .where(F.col("end_page").isNull())
-            .select("account_id", F.explode(F.sequence(asked + 1, asked + ahead)).alias("page"))
-            .withColumn("attempt", F.lit(1))
-        )
+    def _next_requests(self, account_ids: DataFrame, first_wave: int) -> DataFrame:
+        paging, pages = self.paging, self._page_states(first_wave)
+        progress = account_ids.join(_progress(pages), "account_id", "left")
+        asked, last_count, end_page = F.coalesce("last_page", F.lit(0)), F.col("last_count"), F.col("end_page")
+
+        # Only an empty page proves the end, but after a short one it is likely to be the next.
+        ahead = F.when(asked == 0, 2).when(last_count < paging.per_page, 1).otherwise(3 * asked)
+        page = F.explode(F.sequence(asked + 1, asked + F.least(ahead, F.lit(paging.max_pages_ahead))))
+        goes_on = (asked == 0) | (end_page.isNull() & (last_count > 0))
+        new_pages = progress.where(goes_on).select("account_id", page.alias("page"))
+
+        allowance = F.when(F.col("state") == RETRY, paging.max_attempts).when(F.col("state") == DENIED, 1)
         retries = (
-            self._history()
-            .where((F.col("state") == RETRY) & (F.col("attempt") < self.paging.max_attempts))
-            .select("account_id", "page", (F.col("attempt") + 1).alias("attempt"))
-            .join(account_ids, "account_id")
+            join_lookup(pages.where(F.col("tries_this_run") < allowance), progress, ["account_id"])
+            .where(end_page.isNull() | (F.col("page") < end_page))
+            .select("account_id", "page", "attempts", "tries_this_run")
         )
-        return new_pages.unionByName(retries).withColumns(
-            {"endpoint": F.lit(ACTIVITY.endpoint), "per_page": F.lit(self.paging.per_page)}
+        requests = new_pages.unionByName(retries, allowMissingColumns=True).fillna(0)
+        return requests.withColumns(
+            {"attempt": F.col("attempts") + 1, "endpoint": F.lit(ACTIVITY.endpoint), "per_page": F.lit(paging.per_page)}
         )
 
 
+def _progress(pages: DataFrame) -> DataFrame:
+    """Per account: its totals, its last page, its first empty page, and the first `gap` before that."""
+    state = F.col("state")
+    progress = pages.groupBy("account_id").agg(
+        F.count_if(state == FILLED).alias("pages"),
+        F.sum("record_count").alias("records"),
+        F.max("page").alias("last_page"),
+        F.max_by("record_count", "page").alias("last_count"),
+        F.min(F.when(state == END, F.col("page"))).alias("end_page"),
+        F.min(F.when(state.isin(RETRY, DENIED), F.struct("page", "state"))).alias("gap"),
+    )
+    return progress.withColumn("gap", F.when(F.col("gap.page") > F.col("end_page"), None).otherwise(F.col("gap")))
+
+
 def _with_state(answers: DataFrame) -> DataFrame:
     status = F.col("status")
     is_temporary = status.isin(HTTP_REQUEST_TIMEOUT, HTTP_TOO_MANY_REQUESTS)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pacelake.functions.columns import column
 from pacelake.operators.conforming import conform, overlong_renderings, restore_types, text_width, too_wide
 from pacelake.operators.profiling import infer_types, profile_columns, sql_type
+from pacelake.payloads import Payload
 from pacelake.sources.database import Database
 from pacelake.sources.tables import read_table
 from pacelake.sources.warehouse import Warehouse, scratch_warehouse
-from pacelake.workspace import checkpoint
+from pacelake.workspace import checkpoint, empty_frame
 
 QUARANTINE_REASON = "quarantine_reason"
 
@@ -38,6 +39,13 @@ def quarantine_name(table: str) -> str:
     return f"{table}_quarantine"
 
 
+def stored_or_empty(store: Store, payload: Payload) -> DataFrame:
+    """An endpoint's table in its standard types, whatever was inferred; no rows if it is absent."""
+    if not store.exists(payload.table):
+        return empty_frame(store.spark, payload.table_schema)
+    return restore_types(store.read(payload.table), payload.table_schema)
+
+
 def replace_table(
     store: Store,
     table: str,

@@ -8,37 +8,41 @@ from pacelake.operators import deliveries
 from pacelake.operators.joins import join_lookup, replace_by_key
 from pacelake.operators.ordered import OrderedGroups
 from pacelake.operators.versions import latest_per_key
-from pacelake.plans.loading import append_fitting_rows, quarantine_name
+from pacelake.payloads import ACTIVITY, ATHLETE
+from pacelake.plans.loading import append_fitting_rows, quarantine_name, stored_or_empty
 from pacelake.sources.tables import read_table
 from pacelake.sources.warehouse import Warehouse, cloned_warehouse, scratch_warehouse
 
+ATHLETE_CHANGES = "athlete_changes"
 
-def append_deliveries(warehouse: Warehouse, flat: DataFrame, table: str = "activities") -> None:
+
+def append_deliveries(warehouse: Warehouse, flat: DataFrame) -> None:
     """Append flattened deliveries without merging; incomplete and too wide ones are quarantined."""
-    append_fitting_rows(warehouse, table, flat, F.when(~F.col("is_complete"), "incomplete"))
+    append_fitting_rows(warehouse, ACTIVITY.table, flat, F.when(~F.col("is_complete"), "incomplete"))
 
 
-def merge_activities(warehouse: Warehouse, feed: DataFrame, table: str = "activities") -> None:
+def merge_activities(warehouse: Warehouse, feed: DataFrame) -> None:
     """Let each activity's latest complete delivery replace all its stored rows, or add it."""
     flat = deliveries.flatten_activity_deliveries(feed)
-    warehouse.replace(quarantine_name(table), deliveries.incomplete(flat))
+    warehouse.replace(quarantine_name(ACTIVITY.table), deliveries.incomplete(flat))
     usable = deliveries.complete(flat)
     latest = latest_per_key(usable, ["activity_id"], schemas.DELIVERY_ORDER)
-    merged = replace_by_key(warehouse.read(table), latest.select(*schemas.ACTIVITIES.names), "activity_id")
-    warehouse.replace(table, merged)
+    stored = stored_or_empty(warehouse, ACTIVITY)
+    merged = replace_by_key(stored, latest.select(*schemas.ACTIVITIES.names), "activity_id")
+    warehouse.replace(ACTIVITY.table, merged)
 
 
-def merge_athletes(warehouse: Warehouse, feed: DataFrame, table: str = "athletes") -> DataFrame:
+def merge_athletes(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Let each athlete's latest usable profile replace all their stored rows, or add it.
 
-    Returns the merged profiles, which are also kept in `<table>_changes`, each with its `outcome`:
+    Returns the merged profiles, which are also kept in `athlete_changes`, each with its `outcome`:
     inserted, updated, or confirmed if every stored row had that name already.
     """
     flat = deliveries.flatten_athlete_deliveries(feed)
-    warehouse.replace(quarantine_name(table), deliveries.incomplete(flat))
+    warehouse.replace(quarantine_name(ATHLETE.table), deliveries.incomplete(flat))
 
     name = F.col("athlete_full_name")
-    stored = warehouse.read(table)
+    stored = stored_or_empty(warehouse, ATHLETE)
     stored_names = stored.groupBy("athlete_id").agg(F.min(name).alias("least"), F.max(name).alias("greatest"))
     outcome = (
         F.when(F.col("least").isNull(), "inserted")
@@ -47,10 +51,10 @@ def merge_athletes(warehouse: Warehouse, feed: DataFrame, table: str = "athletes
     )
     latest = latest_per_key(deliveries.complete(flat), ["athlete_id"], schemas.DELIVERY_ORDER)
     compared = latest.join(stored_names, "athlete_id", "left")
-    warehouse.replace(f"{table}_changes", compared.select("athlete_id", name, outcome.alias("outcome")))
+    warehouse.replace(ATHLETE_CHANGES, compared.select("athlete_id", name, outcome.alias("outcome")))
 
-    changes = warehouse.read(f"{table}_changes")
-    warehouse.replace(table, replace_by_key(stored, changes.drop("outcome"), "athlete_id"))
+    changes = warehouse.read(ATHLETE_CHANGES)
+    warehouse.replace(ATHLETE.table, replace_by_key(stored, changes.drop("outcome"), "athlete_id"))
     return changes
 
 

@@ -5,16 +5,15 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.functions.columns import column, record
 from pacelake.operators import screening
-from pacelake.operators.conforming import restore_types
 from pacelake.operators.joins import replace_by_key
 from pacelake.operators.versions import latest_per_key
 from pacelake.payloads import ACTIVITY, ATHLETE, PAYLOADS, Payload
-from pacelake.plans.loading import LoadRefused, Store, quarantine_name, replace_table
+from pacelake.plans.loading import LoadRefused, Store, quarantine_name, replace_table, stored_or_empty
 from pacelake.schemas import RESPONSE_ORDER
 from pacelake.sources.json_files import read_bodies
 from pacelake.sources.tables import read_responses
@@ -72,10 +71,11 @@ def refresh(
 def refresh_table(
     warehouse: Warehouse, responses: DataFrame, payload: Payload, *, strict: bool = False, target: Store | None = None
 ) -> TableRefresh:
-    """Refresh one endpoint's table and its quarantine. Bodies are parsed once; nothing is shuffled."""
+    """Refresh one endpoint's table and its quarantine. Bodies are screened once; no row is shuffled."""
     with cached(screening.screen(responses, payload)) as screened:
         bad, invalid = _quarantine(warehouse, screened, payload)
-        replaced = not (strict and bad + invalid) and _replace(target or warehouse, screened, payload)
+        is_acceptable = not strict or bad + invalid == 0
+        replaced = is_acceptable and _replace(target or warehouse, screened, payload)
     result = TableRefresh(payload.table, replaced, bad, invalid)
     logger.info("%s", result)
     return result
@@ -106,14 +106,7 @@ def refresh_accounts(warehouse: Warehouse, responses: DataFrame) -> None:
         )
         flawless = screened.join(warehouse.read(REFUSED_ACCOUNTS), "account_id", "left_anti")
         incoming = screening.accepted(flawless, ACTIVITY)
-        warehouse.replace(ACTIVITY.table, replace_by_key(warehouse.read(ACTIVITY.table), incoming, "athlete_id"))
-
-
-def stored_or_empty(warehouse: Warehouse, payload: Payload) -> DataFrame:
-    """An endpoint's table in its standard types, whatever was inferred; no rows if it is absent."""
-    if not warehouse.exists(payload.table):
-        return empty_frame(warehouse.spark, payload.table_schema)
-    return restore_types(warehouse.read(payload.table), payload.table_schema)
+        warehouse.replace(ACTIVITY.table, replace_by_key(stored_or_empty(warehouse, ACTIVITY), incoming, "athlete_id"))
 
 
 def describe_stored(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
@@ -138,12 +131,11 @@ def describe_stored(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
 
 
 def _quarantine(warehouse: Warehouse, screened: DataFrame, payload: Payload) -> tuple[int, int]:
-    """Store the refused rows, and count the bad responses and invalid records on the way."""
-    verdicts = (screening.BAD_RESPONSE, screening.INVALID_RECORD)
-    seen = Observation()
-    counts = [F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in verdicts]
-    warehouse.replace(quarantine_name(payload.table), screening.refused(screened, payload).observe(seen, *counts))
-    return seen.get[screening.BAD_RESPONSE], seen.get[screening.INVALID_RECORD]
+    """Store the refused rows; return the numbers of bad responses and of invalid records."""
+    table = quarantine_name(payload.table)
+    warehouse.replace(table, screening.refused(screened, payload))
+    is_response = F.col("verdict") == screening.BAD_RESPONSE
+    return tuple(warehouse.read(table).agg(F.count_if(is_response), F.count_if(~is_response)).first())
 
 
 def _replace(store: Store, screened: DataFrame, payload: Payload) -> bool:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.payloads import ACTIVITY, ATHLETE, ENDPOINTS
-from pacelake.plans.loading import Store
-from pacelake.plans.refresh import TableRefresh, refresh, stored_or_empty
+from pacelake.plans.loading import Store, stored_or_empty
+from pacelake.plans.refresh import TableRefresh, refresh
 from pacelake.sources.service import RecordedService, Service
 from pacelake.sources.tables import read_table
 from pacelake.sources.transport import SKIPPED

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +20,10 @@ _STAGING_ATTEMPTS = 3
 
 
 class Dialect:
-    """The SQL for PostgreSQL, and for other databases whose DDL is standard and transactional."""
+    """Standard SQL. A replacement is only all or nothing if the database's DDL is transactional."""
+
+    read_properties: ClassVar[Mapping[str, str]] = {}
+    write_properties: ClassVar[Mapping[str, str]] = {}
 
     def quote(self, name: str) -> str:
         """An identifier that keeps its case and may be a reserved word."""
@@ -43,6 +46,13 @@ class Dialect:
         return f"CREATE TABLE {self.table(name)} ({columns})"
 
 
+class PostgresDialect(Dialect):
+    """PostgreSQL. A SELECT there can call functions that write, so reads get a read-only session."""
+
+    read_properties = {"readOnly": "true", "readOnlyMode": "always"}
+    write_properties = {"reWriteBatchedInserts": "true"}
+
+
 class DerbyDialect(Dialect):
     """Apache Derby. Spark sends it null text as a CLOB, so text is staged as CLOB and then cast."""
 
@@ -98,7 +108,7 @@ class Database:
     @property
     def dialect(self) -> Dialect:
         """The dialect that the URL calls for."""
-        return DerbyDialect() if self.url.startswith("jdbc:derby:") else Dialect()
+        return {"postgresql": PostgresDialect, "derby": DerbyDialect}.get(self.url.split(":")[1], Dialect)()
 
     def query(self, select: str, split: Split | None = None) -> DataFrame:
         """The database's own answer to a SELECT. It runs as a subquery, which can't be DML or DDL."""
@@ -149,7 +159,7 @@ class Database:
 
     def _insert(self, table: str, frame: DataFrame) -> None:
         options = self._options(self.dialect.table(table), batchsize=self.batch_rows, numPartitions=self.connections)
-        frame.write.format("jdbc").options(**options).mode("append").save()
+        frame.write.format("jdbc").options(**self.dialect.write_properties | options).mode("append").save()
 
     def _count(self, table: str) -> int:
         with self._connection() as connection, closing(connection.createStatement()) as statement:
@@ -166,7 +176,7 @@ class Database:
                 upperBound=split.upper,
                 numPartitions=self.connections,
             )
-        return self.spark.read.format("jdbc").options(**options).load()
+        return self.spark.read.format("jdbc").options(**self.dialect.read_properties | options).load()
 
     def _options(self, source: str, **more: int) -> dict[str, str | int]:
         return {**self.properties, "url": self.url, "dbtable": source, **more}

@@ -1,5 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
+import contextlib
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping
@@ -31,6 +33,13 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*[column.to_pylist() for column in table.columns], strict=True), key=_sort_key)
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The text of a frame's physical plan; after an action, of the plan that ran."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each table of a data folder."""
     connection = duckdb.connect()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pacelake.plans.loading import LoadRefused, replace_table
 from pacelake.plans.refresh import refresh
 from pacelake.schemas import RESPONSES
-from pacelake.sources.database import Database, DerbyDialect, Dialect, Split, embedded_database
+from pacelake.sources.database import Database, DerbyDialect, Split, embedded_database
 from tests.awkward_tables import TEXTS
 from tests.made_up import activity, profile, response
 from tests.support import frame, rows_of
@@ -95,10 +95,11 @@ def test_a_query_keeps_the_database_s_names_and_changes_nothing(database, old):
     assert_untouched(database, old)
 
 
-def test_the_standard_dialect_stages_with_final_types_and_renames():
+def test_postgresql_stages_with_final_types_and_renames(spark):
+    dialect = Database(spark, "jdbc:postgresql://db/fitness").dialect
     types = {"order": "VARCHAR(3)", "amount": "FLOAT"}
-    assert Dialect().create_staging("s.new", types) == 'CREATE TABLE "s"."new" ("order" VARCHAR(3), "amount" FLOAT)'
-    assert Dialect().publish("s.new", "s.log", types) == ['ALTER TABLE "s"."new" RENAME TO "log"']
+    assert dialect.create_staging("s.new", types) == 'CREATE TABLE "s"."new" ("order" VARCHAR(3), "amount" FLOAT)'
+    assert dialect.publish("s.new", "s.log", types) == ['ALTER TABLE "s"."new" RENAME TO "log"']
 
 
 def test_credentials_are_not_shown(spark):

@@ -143,7 +143,7 @@ def paging_client(request, timeout):
     if token == "withdrawn":
         return 401, "{}"
     if page == 2 and (token == "stuck" or (token == "flaky" and request["attempt"] < 3)):
-        return [(429, "{}"), (200, '[{"cut": '), (503, None)][request["attempt"] - 1]
+        return [(429, "{}"), (200, '[{"cut": '), (503, None)][(request["attempt"] - 1) % 3]
     history = range(0 if token == "new" else 21)
     return 200, json.dumps([activity(id=n) for n in history[(page - 1) * size : page * size]])
 
@@ -160,10 +160,27 @@ def test_a_backfill_retries_resumes_and_lands_each_page_once(spark, warehouse, t
     assert rows_of(backfill().report(logins)) == [
         (1, "complete", 11, 21),
         (2, "complete", 11, 21),
-        (3, "gave_up", 10, 19),
+        (3, "failed", 10, 19),
         (4, "denied", 0, 0),
         (5, "complete", 0, 0),
         (6, "skipped", 0, 0),
     ]
     refresh(warehouse, backfill().pages())
     assert warehouse.read("activities").count() == 21 + 21 + 19
+
+
+@pytest.mark.parametrize(("status", "outcome", "requests"), [(503, "failed", 4), (401, "denied", 2)])
+def test_a_backfill_stops_when_nothing_works_and_goes_on_when_it_does(spark, tmp_path, status, outcome, requests):
+    sent = spark.sparkContext.accumulator(0)
+
+    def unavailable(request, timeout):
+        sent.add(1)
+        return status, None
+
+    logins, paging = accounts(spark, "steady"), Paging(per_page=50, max_attempts=2, retry_delay_seconds=0)
+    during = Backfill(spark, str(tmp_path), Service(unavailable, FetchLimits(threads=1)), paging)
+    assert during.run(logins, max_waves=5)
+    assert (rows_of(during.report(logins)), sent.value) == ([(1, outcome, 0, 0)], requests)
+    after = Backfill(spark, str(tmp_path), Service(paging_client), paging)
+    assert after.run(logins)
+    assert rows_of(after.report(logins)) == [(1, "complete", 1, 21)]

@@ -1,18 +1,22 @@
 """Every job with an exact answer is compared with its plain SQL, run by DuckDB."""
 
+import re
+
 import pytest
 
 from pacelake.jobs import all_jobs
 from pacelake.operators.ordered import WHOLE_GROUP_ROWS_SETTING
 from pacelake.plain_sql import plain_sql_statements
-from tests.support import assert_same_rows, duckdb_over, sample_dir
+from tests.support import assert_same_rows, duckdb_over, physical_plan, sample_dir
 
 JOBS = all_jobs()
 STATEMENTS = plain_sql_statements()
 
 
 def compare(spark, name, data_dir):
-    assert_same_rows(JOBS[name](spark, data_dir), duckdb_over(data_dir).sql(STATEMENTS[name]).to_arrow_table())
+    result = JOBS[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_same_rows(result, duckdb_over(data_dir).sql(STATEMENTS[name]).to_arrow_table())
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

@@ -16,7 +16,7 @@ from pacelake.operators.ordered import SLICE, WHOLE_GROUP_ROWS_SETTING, OrderedG
 from pacelake.operators.proximity import meetings
 from pacelake.schemas import ACTIVITIES
 from tests.made_up import NOON, stored
-from tests.support import frame, rows_of
+from tests.support import frame, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -77,7 +77,7 @@ def test_a_lookup_in_an_aggregate_has_its_hot_key_split(spark, configure):
     joined = join_lookup(rows, rows.groupBy("key").count(), ["key"])
     joined = joined.groupBy("key").agg(F.sum(F.col("id") / F.col("count")))
     joined.collect()
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in physical_plan(joined)
 
 
 def test_a_null_key_replaces_nothing(spark):
