@@ -22,6 +22,7 @@ logger = logging.getLogger(__name__)
 # come with another try, or the service won't give it.
 FILLED, END, RETRY, DENIED = "filled", "end", "retry", "denied"
 
+_FIRST_PAGES = 2
 _REQUEST_KEYS = ["account_id", "endpoint", "page", "attempt"]
 _ANSWERS = (
     "account_id bigint, endpoint string, page bigint, attempt int, status int, body string, "
@@ -42,9 +43,9 @@ class Paging:
 class Backfill:
     """A backfill whose answers, and so its progress, are kept in a folder.
 
-    It works in waves. A wave asks for failed pages again and, where an account's last page was
-    full, for three times as many new pages as it has had so far. A long history thus takes few
-    waves and is spread over all tasks. The service's `FetchLimits` set the request rate.
+    It works in waves. A wave asks for failed pages again, and for new ones up to four times as far
+    as an account's last full page. A long history thus takes few waves and is spread over all
+    tasks. The service's `FetchLimits` set the request rate.
     """
 
     def __init__(self, spark: SparkSession, folder: str, service: Service, paging: Paging = Paging()):
@@ -101,13 +102,14 @@ class Backfill:
     def _next_requests(self, account_ids: DataFrame, first_wave: int) -> DataFrame:
         paging, pages = self.paging, self._page_states(first_wave)
         progress = account_ids.join(_progress(pages), "account_id", "left")
-        asked, last_count, end_page = F.coalesce("last_page", F.lit(0)), F.col("last_count"), F.col("end_page")
+        asked, filled, end_page = F.coalesce("last_page", F.lit(0)), F.col("last_filled.page"), F.col("end_page")
 
         # Only an empty page proves the end, but after a short one it is likely to be the next.
-        ahead = F.when(asked == 0, 2).when(last_count < paging.per_page, 1).otherwise(3 * asked)
-        page = F.explode(F.sequence(asked + 1, asked + F.least(ahead, F.lit(paging.max_pages_ahead))))
-        goes_on = (asked == 0) | (end_page.isNull() & (last_count > 0))
-        new_pages = progress.where(goes_on).select("account_id", page.alias("page"))
+        ahead = F.when(F.col("last_filled.record_count") < paging.per_page, 1).otherwise(3 * filled)
+        horizon = F.coalesce(filled + F.least(ahead, F.lit(paging.max_pages_ahead)), F.lit(_FIRST_PAGES))
+        new_pages = progress.where(end_page.isNull() & (asked < horizon)).select(
+            "account_id", F.explode(F.sequence(asked + 1, horizon)).alias("page")
+        )
 
         allowance = F.when(F.col("state") == RETRY, paging.max_attempts).when(F.col("state") == DENIED, 1)
         retries = (
@@ -122,13 +124,13 @@ class Backfill:
 
 
 def _progress(pages: DataFrame) -> DataFrame:
-    """Per account: its totals, its last page, its first empty page, and the first `gap` before that."""
+    """Per account: its totals, its last pages, its first empty page, and the first `gap` before that."""
     state = F.col("state")
     progress = pages.groupBy("account_id").agg(
         F.count_if(state == FILLED).alias("pages"),
         F.sum("record_count").alias("records"),
         F.max("page").alias("last_page"),
-        F.max_by("record_count", "page").alias("last_count"),
+        F.max(F.when(state == FILLED, F.struct("page", "record_count"))).alias("last_filled"),
         F.min(F.when(state == END, F.col("page"))).alias("end_page"),
         F.min(F.when(state.isin(RETRY, DENIED), F.struct("page", "state"))).alias("gap"),
     )
