@@ -27,5 +27,9 @@ def query_stored_tables(spark: SparkSession, data_dir: str, select: str) -> Data
 
 
 def sql_athlete_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activities, distance and time per athlete and sport, asked as SQL text."""
+    """Activities, distance and time per athlete and sport, asked as SQL text.
+
+    Activities without a stored athlete are left out, and an athlete stored under two names appears
+    under both.
+    """
     return query_stored_tables(spark, data_dir, TOTALS_PER_ATHLETE_AND_TYPE)

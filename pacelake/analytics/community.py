@@ -101,21 +101,34 @@ def _grouping_id(kept: tuple[str, ...]) -> int:
 
 
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dashboard totals by month, year and sport, with subtotals and exact counts of athletes."""
+    """Dashboard totals by month, year and sport, with subtotals and exact counts of athletes.
+
+    A column that a grain doesn't group by is null, so only `grain` tells a subtotal from a null sport.
+    """
     return calendar_totals(read_table(spark, data_dir, "stored_activities"))
 
 
 def monthly_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten athletes with the most distance in each month and sport."""
+    """The ten athletes with the most distance in each month and sport.
+
+    An activity that is stored several times counts once, with its greatest distance. The smaller
+    athlete id wins a tie.
+    """
     activities = read_table(spark, data_dir, "stored_activities")
     return leaderboard(activities, read_table(spark, data_dir, "stored_athletes"))
 
 
 def weekday_hour_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At which local weekday and hour each sport is done, and for how long."""
+    """At which local weekday and hour each sport is done, and for how long.
+
+    Weekdays run from 1 for Monday to 7. The median is exact, over the positive durations.
+    """
     return weekly_rhythm(read_table(spark, data_dir, "stored_activities"))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many athletes are still active in each month after their first activity."""
+    """How many athletes are still active in each month after their first activity.
+
+    An athlete who comes back after a pause counts again in that month.
+    """
     return retention(read_table(spark, data_dir, "stored_activities"))

@@ -43,15 +43,25 @@ def centrality(edges: DataFrame) -> DataFrame:
 
 
 def workout_partners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of athletes who start within five minutes and 200 metres of each other."""
+    """Pairs of athletes who start within five minutes and 200 metres of each other.
+
+    `meetings` counts distinct pairs of activities, whatever their sports. The dates are those of
+    `athlete_a`.
+    """
     return meeting_counts(meetings(read_table(spark, data_dir, "stored_activities")))
 
 
 def partner_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Informal clubs: athletes connected through chains of repeated joint workouts."""
+    """Informal clubs: athletes connected through chains of repeated joint workouts.
+
+    One meeting may be chance, so partners need two. A group is named by its smallest athlete id.
+    """
     return clubs(partnerships(read_table(spark, data_dir, "stored_activities")))
 
 
 def partner_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each athlete is among those who work out together."""
+    """How central each athlete is among those who work out together.
+
+    The score is PageRank after 20 iterations with a damping of 0.85, and all scores add up to 1.
+    """
     return centrality(partnerships(read_table(spark, data_dir, "stored_activities")))

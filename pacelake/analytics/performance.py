@@ -90,20 +90,32 @@ def unusual_speeds(activities: DataFrame, spreads: float = 6.0) -> DataFrame:
 
 
 def personal_bests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each athlete's longest, fastest and highest activity in each sport."""
+    """Each athlete's longest, fastest and highest activity in each sport.
+
+    Values aren't checked for plausibility; `speed_outliers` and `suspicious_activity_scores` do that.
+    """
     return bests(read_table(spark, data_dir, "stored_activities"))
 
 
 def record_progression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every activity that set a new personal distance record at the time."""
+    """Every activity that set a new personal distance record at the time.
+
+    An athlete's first activity in a sport is a record, and equalling one is not.
+    """
     return distance_records(read_table(spark, data_dir, "stored_activities"))
 
 
 def speed_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each athlete is getting faster or slower in each sport."""
+    """Whether each athlete is getting faster or slower in each sport.
+
+    A line is fitted only where there are ten active days and the speed varies.
+    """
     return speed_trends(read_table(spark, data_dir, "stored_activities"))
 
 
 def speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activities far faster or slower than usual for their sport, such as a recorder left on in a car."""
+    """Activities far faster or slower than usual for their sport, such as a recorder left on in a car.
+
+    Medians are exact, and the lower of two middle values. A sport whose spread is 0 has no outliers.
+    """
     return unusual_speeds(read_table(spark, data_dir, "stored_activities"))

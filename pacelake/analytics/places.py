@@ -134,25 +134,41 @@ def _cell_number(y: Column, x: Column) -> Column:
 
 
 def start_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activity starts and athletes per map cell at three zoom levels."""
+    """Activity starts and athletes per map cell at three zoom levels.
+
+    A cell's indexes are latitude and longitude times 1, 10 or 100, rounded down.
+    """
     return heatmap(read_table(spark, data_dir, "stored_activities"))
 
 
 def route_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loops and one-way routes, told apart by the gap between begin and end."""
+    """Loops and one-way routes, told apart by the gap between begin and end.
+
+    `straightness` is the gap over the distance. Above 1, the two contradict each other.
+    """
     return shapes(read_table(spark, data_dir, "stored_activities"))
 
 
 def home_and_away(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each athlete usually starts, and how often they are active far from there."""
+    """Where each athlete usually starts, and how often they are active far from there.
+
+    Home is the cell of 0.01 degrees with most of their starts, and away is over 100 km from its centre.
+    """
     return homes(read_table(spark, data_dir, "stored_activities"))
 
 
 def repeated_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes that each athlete repeats, with their best time on each."""
+    """The routes that each athlete repeats, with their best time on each.
+
+    A route needs three different activities, and its direction matters.
+    """
     return routes(read_table(spark, data_dir, "stored_activities"))
 
 
 def start_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Neighbouring busy map cells merged into hotspots, such as trailheads and parks."""
+    """Neighbouring busy map cells merged into hotspots, such as trailheads and parks.
+
+    Cells are 0.001 degrees wide and busy from five starts on. They also touch at corners, but not
+    across the date line.
+    """
     return hotspots(read_table(spark, data_dir, "stored_activities"))

@@ -59,10 +59,17 @@ def _timed(activities: DataFrame) -> DataFrame:
 
 
 def overlapping_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activities that overlap an earlier one of their athlete, as when two devices record a workout."""
+    """Activities that overlap an earlier one of their athlete, as when two devices record a workout.
+
+    Each is listed with the earlier activity that ends last. Merely touching doesn't count.
+    """
     return overlaps(read_table(spark, data_dir, "stored_activities"))
 
 
 def multisport_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions of back-to-back activities that combine two or more sports."""
+    """Sessions of back-to-back activities that combine two or more sports.
+
+    A session goes on as long as the next start is within 30 minutes of its latest end, as in a
+    triathlon.
+    """
     return sessions(read_table(spark, data_dir, "stored_activities")).where(F.col("type_count") >= 2)

@@ -132,25 +132,41 @@ def _with_fading_average(days: DataFrame, name: str, time_constant: int) -> Data
 
 
 def weekly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each athlete's weekly count, distance and time per sport, next to the week before."""
+    """Each athlete's weekly count, distance and time per sport, next to the week before.
+
+    Weeks begin on Monday. Only positive distances and durations are summed.
+    """
     return weekly_totals(read_table(spark, data_dir, "stored_activities"))
 
 
 def year_to_date_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each athlete's running distance for the year against the same point of the year before."""
+    """Each athlete's running distance for the year against the same point of the year before.
+
+    The comparison doesn't need that day to have been active last year; 29 February looks back to the
+    28th.
+    """
     return year_to_date(read_table(spark, data_dir, "stored_activities"))
 
 
 def rolling_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each athlete's last 7 days of exercise against the last 28, to spot sudden increases."""
+    """Each athlete's last 7 days of exercise against the last 28, to spot sudden increases.
+
+    A steady athlete has a `load_ratio` of 1, and one who rested for the three weeks before has 4.
+    """
     return load_ratios(read_table(spark, data_dir, "stored_activities"))
 
 
 def activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each athlete's longest run of consecutive active days and longest break."""
+    """Each athlete's longest run of consecutive active days and longest break.
+
+    Of equally long runs, the earliest is given.
+    """
     return streaks(read_table(spark, data_dir, "stored_activities"))
 
 
 def fitness_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each athlete's fitness and fatigue after every active day of their whole history."""
+    """Each athlete's fitness and fatigue after every active day of their whole history.
+
+    Every calendar day moves fitness 1/42 and fatigue 1/7 of the way to that day's minutes of exercise.
+    """
     return fitness_and_fatigue(read_table(spark, data_dir, "stored_activities"))

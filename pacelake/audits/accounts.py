@@ -84,7 +84,10 @@ def outages(responses: DataFrame, min_share: float = 0.5, min_accounts: int = 2)
 
 
 def account_sync_status(spark: SparkSession, data_dir: str, now: int = START_OF_2025) -> DataFrame:
-    """How fresh each account's data is, how long it has been failing and whether its token works."""
+    """How fresh each account's data is, how long it has been failing and whether its token works.
+
+    Any status 200 is a success here, whatever its body. `now` is in epoch seconds.
+    """
     return sync_status(read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "responses"), now)
 
 

@@ -54,5 +54,9 @@ def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_edit_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields were edited between successive versions of each activity in the feed."""
+    """Which fields were edited between successive versions of each activity in the feed.
+
+    Versions are ordered by fetch time, not by arrival. Null equals only null, so a null list differs
+    from an empty one.
+    """
     return edited_fields(read_table(spark, data_dir, "activity_feed"))

@@ -68,7 +68,11 @@ def infer_types_many_tables(spark: SparkSession, data_dir: str, tables: Sequence
 
 
 def type_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the uploads' column types would change if each month were loaded on its own."""
+    """How the uploads' column types would change if each month were loaded on its own.
+
+    A changed type can break a reader's SQL, and a single row can cause it. Uploads without a time are
+    left out.
+    """
     uploads = read_table(spark, data_dir, "device_uploads").where(F.col("uploaded_at").isNotNull())
     return type_drift(uploads.withColumn("load_month", month_start(F.to_date("uploaded_at"))), "load_month")
 

@@ -90,19 +90,29 @@ def reconcile(responses: DataFrame) -> DataFrame:
 
 
 def response_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed response that can't be loaded, with its status, body and reason."""
+    """Every landed response that can't be loaded, with its status, body and reason.
+
+    The reason is the first that applies of `no_response`, `http_status`, `not_json` and `wrong_shape`.
+    """
     return bad_responses(read_responses(spark, data_dir))
 
 
 def activity_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which required key of which activity record fails, and how."""
+    """Which required key of which activity record fails, and how.
+
+    A problem is `missing`, `null`, `short` for a coordinate array, or `wrong_type`. An element that is
+    no object is listed under the field `record`.
+    """
     responses = read_responses(spark, data_dir)
     problems = quarantine_invalid_records(scratch_warehouse(spark), responses, ACTIVITY)
     return problems.select("response_id", "record_index", "field_name", "problem")
 
 
 def athlete_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which required key of which profile fails, and how."""
+    """Which required key of which profile fails, and how.
+
+    A problem is `missing`, `null` for a name, or `wrong_type`. A null id and an empty name are fine.
+    """
     responses = read_responses(spark, data_dir)
     problems = quarantine_invalid_records(scratch_warehouse(spark), responses, ATHLETE)
     return problems.select("response_id", "field_name", "account_id", "problem")
@@ -114,5 +124,8 @@ def payload_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily counts from fetched responses down to loadable records, so that nothing vanishes unseen."""
+    """Daily counts from fetched responses down to loadable records, so that nothing vanishes unseen.
+
+    `failed_accounts` are those that got answers that day, but no good one.
+    """
     return reconcile(read_responses(spark, data_dir))

@@ -81,11 +81,18 @@ def _rows_and_versions(table: DataFrame, key: str) -> DataFrame:
 
 
 def activity_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many stored activities have values that are unusable or contradict each other."""
+    """How many stored activities have values that are unusable or contradict each other.
+
+    The load checks only JSON types, so such rows reach the table. One row may break several rules.
+    """
     return count_breaches(read_table(spark, data_dir, "stored_activities"), quality_rules())
 
 
 def table_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated, conflicting and unmatched ids in the two stored tables."""
+    """Repeated, conflicting and unmatched ids in the two stored tables.
+
+    An id is repeated if its rows are all alike, and conflicting if they differ. Either multiplies the
+    rows of a careless join.
+    """
     activities = read_table(spark, data_dir, "stored_activities")
     return link_findings(activities, read_table(spark, data_dir, "stored_athletes"))

@@ -51,7 +51,10 @@ def _with_month(activities: DataFrame) -> DataFrame:
 
 
 def export_monthly_folders(spark: SparkSession, data_dir: str, rewrite: str = "2024-03") -> DataFrame:
-    """Publish the activities by month, write one month again, and sum up what each folder holds."""
+    """Publish the activities by month, write one month again, and sum up what each folder holds.
+
+    Rows without a readable start go under `undated`, so the folders together hold every row.
+    """
     activities = read_table(spark, data_dir, "stored_activities")
     folder = scratch_folder(spark, "months")
     write_months(activities, folder)

@@ -124,7 +124,11 @@ def _quarantine(warehouse: Warehouse, table: str, frame: DataFrame, reason: Colu
 
 
 def load_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the device uploads with inferred types and read them back."""
+    """Store the device uploads with inferred types and read them back.
+
+    Values return in the source's own types, so a number that was stored as a boolean is 0 or 1 again.
+    Rows with a list or a struct too long for its text column go to quarantine.
+    """
     uploads = read_table(spark, data_dir, "device_uploads")
     warehouse = scratch_warehouse(spark)
     replace_with_fitting_rows(warehouse, "device_uploads", uploads, allow_empty=True)

@@ -77,7 +77,11 @@ def name_periods(feed: DataFrame) -> DataFrame:
 
 
 def upsert_activities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The activity table after merging the feed's new and edited activities into it."""
+    """The activity table after merging the feed's new and edited activities into it.
+
+    The whole delivered row is taken, so a new null overwrites an old value. Merging twice changes
+    nothing.
+    """
     warehouse = cloned_warehouse(spark, data_dir, activities="stored_activities")
     merge_activities(warehouse, read_table(spark, data_dir, "activity_feed"))
     return warehouse.read("activities")
@@ -92,7 +96,11 @@ def upsert_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def athlete_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return each athlete's names with the periods in which they held."""
+    """Store and return each athlete's names with the periods in which they held.
+
+    A replaced table forgets earlier names. Here a name that returns opens a new period, and each period
+    ends where the next begins.
+    """
     warehouse = scratch_warehouse(spark)
     warehouse.replace("athlete_names", name_periods(read_table(spark, data_dir, "athlete_feed")))
     return warehouse.read("athlete_names")

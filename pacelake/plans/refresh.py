@@ -154,24 +154,37 @@ def _refreshed(spark: SparkSession, data_dir: str, payload: Payload) -> DataFram
 
 
 def full_refresh(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Rebuild both tables from all landed responses, and report each stored column."""
+    """Rebuild both tables from all landed responses, and report each stored column.
+
+    Counts and types are read from the stored tables, so the report shows what readers will find. The
+    tables go to `database`, or to a scratch one.
+    """
     warehouse = Warehouse(spark, database) if database else scratch_warehouse(spark)
     results = refresh(warehouse, read_responses(spark, data_dir))
     return describe_stored(warehouse, [result.table for result in results])
 
 
 def refresh_activities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The activity table after replacing it with the records of all landed responses."""
+    """The activity table after replacing it with the records of all landed responses.
+
+    A record that was sent twice gives two rows. No old row survives, unless no record is valid.
+    """
     return _refreshed(spark, data_dir, ACTIVITY)
 
 
 def refresh_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The athlete table after replacing it with all landed profiles."""
+    """The athlete table after replacing it with all landed profiles.
+
+    An athlete who was fetched twice gives two rows. No old row survives, unless no profile is valid.
+    """
     return _refreshed(spark, data_dir, ATHLETE)
 
 
 def refresh_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The activity table after refreshing each account on its own from its latest list."""
+    """The activity table after refreshing each account on its own from its latest list.
+
+    An older list never stands in for a failed one, because it could bring deleted activities back.
+    """
     warehouse = cloned_warehouse(spark, data_dir, activities="stored_activities")
     refresh_accounts(warehouse, read_responses(spark, data_dir))
     return warehouse.read(ACTIVITY.table)

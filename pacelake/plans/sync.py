@@ -50,14 +50,22 @@ def _recorded(spark: SparkSession, data_dir: str) -> Service:
 
 
 def fetch_responses(spark: SparkSession, data_dir: str, service: Service | None = None) -> DataFrame:
-    """Land every account's two answers; without a `service`, the recorded responses stand in."""
+    """Land every account's two answers; without a `service`, the recorded responses stand in.
+
+    `outcome` is `skipped` for an account without a token, `failed` if no answer came, else `answered`.
+    Nothing is retried, and one account's failure doesn't affect another's.
+    """
     accounts = read_table(spark, data_dir, "accounts")
     answers = land_answers(scratch_warehouse(spark), accounts, service or _recorded(spark, data_dir))
     return answers.drop("fetched_at")
 
 
 def sync_accounts(spark: SparkSession, data_dir: str, service: Service | None = None) -> DataFrame:
-    """Fetch, validate, flatten and store for all accounts, and sum up what each athlete got."""
+    """Fetch, validate, flatten and store for all accounts, and sum up what each athlete got.
+
+    Without a `service`, the recorded responses stand in. An athlete with two accounts is loaded through
+    both, so their rows count twice.
+    """
     warehouse = scratch_warehouse(spark)
     sync(warehouse, read_table(spark, data_dir, "accounts"), service or _recorded(spark, data_dir))
     return loaded_per_athlete(warehouse)

@@ -20,7 +20,7 @@ _STAGING_ATTEMPTS = 3
 
 
 class Dialect:
-    """Standard SQL. A replacement is only all or nothing if the database's DDL is transactional."""
+    """Standard SQL, for databases whose DDL is transactional."""
 
     read_properties: ClassVar[Mapping[str, str]] = {}
     write_properties: ClassVar[Mapping[str, str]] = {}
@@ -183,6 +183,8 @@ class Database:
 
     def _transaction(self, statements: Sequence[str]) -> None:
         with self._connection() as connection, closing(connection.createStatement()) as statement:
+            if connection.getMetaData().dataDefinitionCausesTransactionCommit():
+                raise NotImplementedError("This database can't roll back DDL, so a failed load could lose a table.")
             connection.setAutoCommit(False)
             try:
                 for text in statements:
