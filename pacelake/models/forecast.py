@@ -1,8 +1,8 @@
 """Forecast each athlete's distance for the coming month, to suggest a goal.
 
 A forecast is the athlete's level, a fading mean of their recent active months, times a factor that
-depends on how many of their usual workouts they have missed lately. The factors are those with the
-least absolute error over all earlier months, so an athlete who seems to have stopped gets 0.
+depends on how often they train and how many workouts they have missed lately. The factors are those
+with the least absolute error over all earlier months, so an athlete who seems to have stopped gets 0.
 """
 
 from datetime import date
@@ -11,16 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.functions.clock import month_start
+from pacelake.functions.columns import record
 from pacelake.operators.activities import dated
 from pacelake.sources.tables import read_table
 from pacelake.workspace import checkpoint
 
 LEVEL_MONTHS = 6
 ACTIVE_MONTHS = 3
-MONTHLY_FADE = 0.7
+MONTHLY_FADE = 0.5
 
 _FACTORS = [step / 20 for step in range(31)]
-_LAST_BAND = 6
+_LAST_ABSENCE_STEP = 6
+_MONTHLY_WORKOUT_STEPS = (3, 10, 60)
 
 
 def monthly_outlooks(activities: DataFrame) -> DataFrame:
@@ -46,18 +48,21 @@ def monthly_outlooks(activities: DataFrame) -> DataFrame:
             F.sum(F.when(age == 0, F.col("metres")).otherwise(0.0)).alias("distance"),
             F.sum(F.when(age == 1, F.col("metres")).otherwise(0.0)).alias("previous_distance"),
             (F.sum(weight * F.col("metres")) / F.sum(weight)).alias("level"),
-            (F.sum(weight * F.col("workouts")) / F.sum(weight) / 30).alias("workouts_per_day"),
+            (F.sum(weight * F.col("workouts")) / F.sum(weight)).alias("workouts"),
             F.max(F.when(age > 0, F.col("last_date"))).alias("last_date"),
         )
         .where(F.col("last_date") >= F.add_months("month", -ACTIVE_MONTHS))
     )
-    missed = (F.datediff("month", "last_date") - 1) * F.least("workouts_per_day", F.lit(1.0))
-    band = F.least(F.floor(F.sqrt(2 * missed)), F.lit(_LAST_BAND))
-    return outlooks.withColumn("band", band).drop("workouts_per_day", "last_date")
+    missed = (F.datediff("month", "last_date") - 1) * F.least(F.col("workouts") / 30, F.lit(1.0))
+    band = record(
+        absence=F.least(F.floor(F.sqrt(2 * missed)), F.lit(_LAST_ABSENCE_STEP)),
+        frequency=sum((F.col("workouts") >= step).cast("int") for step in _MONTHLY_WORKOUT_STEPS),
+    )
+    return outlooks.withColumn("band", band).drop("workouts", "last_date")
 
 
 def learn_factors(outlooks: DataFrame) -> DataFrame:
-    """For each `band` of missed workouts, the `factor` on the level that errs least."""
+    """For each `band` of absence and frequency, the `factor` on the level that errs least."""
     errors = [
         F.struct(F.sum(F.abs(factor * F.col("level") - F.col("distance"))), F.lit(factor).alias("factor"))
         for factor in _FACTORS

@@ -3,13 +3,14 @@
 A response is *good* if its status is exactly 200 and its body is one whole JSON value of the
 endpoint's shape. A record is *valid* if it has every key of the payload schema, with the right
 JSON type. Screening is a single pass without a shuffle, so it works on streams as well.
-"""
 
-from collections.abc import Iterable
+A body that Spark's parser refuses counts as `not_json`. That includes one with the same key twice in
+an object, with over 1,000 levels of nesting, or with a string of over 20 million characters.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql import types as T
 
 from pacelake.functions import json_values
 from pacelake.payloads import COORDINATE_SIZE, HTTP_OK, PAYLOADS, Payload
@@ -23,7 +24,7 @@ _NO_OBJECT = "record:wrong_type"
 
 # The VARIANT types that each column type takes, by their first three letters. A JSON number is
 # BIGINT if it fits 64 bits and has no fraction or exponent, else DECIMAL or DOUBLE; null is VOID.
-_ACCEPTED_KINDS = {"bigint": "'BIG'", "double": "'BIG', 'DEC', 'DOU'", "string": "'STR'"}
+_ACCEPTED_KINDS = {T.LongType(): "'BIG'", T.DoubleType(): "'BIG', 'DEC', 'DOU'", T.StringType(): "'STR'"}
 
 
 def judge_responses(responses: DataFrame) -> DataFrame:
@@ -78,11 +79,11 @@ def screen(responses: DataFrame, payload: Payload) -> DataFrame:
     )
 
 
-def screened_schema(responses: StructType, payload: Payload) -> StructType:
+def screened_schema(responses: T.StructType, payload: Payload) -> T.StructType:
     """The schema that `screen` gives for responses of this schema."""
     envelope = [field for field in responses if field.name != "body"]
-    texts = [StructField(name, StringType()) for name in ("verdict", "reason", "json")]
-    return StructType([*envelope, StructField("record_index", IntegerType()), *texts, *payload.table_schema])
+    texts = [T.StructField(name, T.StringType()) for name in ("verdict", "reason", "json")]
+    return T.StructType([*envelope, T.StructField("record_index", T.IntegerType()), *texts, *payload.table_schema])
 
 
 def accepted(screened: DataFrame, payload: Payload, *extra: str) -> DataFrame:
@@ -110,9 +111,9 @@ def field_problems(screened: DataFrame) -> DataFrame:
 
 def decoded(payload: Payload) -> Column:
     """The typed values in `json`. Arrays pass through text, so an odd third element spoils nothing."""
-    as_text = ArrayType(StringType())
-    lenient = [StructField(f.name, as_text) if isinstance(f.dataType, ArrayType) else f for f in payload.record_schema]
-    return F.from_json("json", StructType(lenient)).try_cast(payload.record_schema)
+    schema, as_text = payload.record_schema, T.ArrayType(T.StringType())
+    lenient = [T.StructField(f.name, as_text) if isinstance(f.dataType, T.ArrayType) else f for f in schema]
+    return F.from_json("json", T.StructType(lenient)).try_cast(schema)
 
 
 def _split_records(responses: DataFrame, payload: Payload) -> DataFrame:
@@ -147,43 +148,49 @@ def _split_records(responses: DataFrame, payload: Payload) -> DataFrame:
 
 
 def _record_problems(payload: Payload) -> Column:
-    """The failing keys of `record` as `key:problem` joined by commas; empty for a valid record."""
-    problems = ", ".join(_key_problem(field, field.name in payload.never_null) for field in payload.record_schema)
-    # Unlike concat_ws, array_compact keeps these checks out of whole-stage code generation, where
-    # they would form one method too large for the JVM to compile.
+    """The failing keys of `record` as `key:problem` joined by commas; empty for a valid record.
+
+    Valid records pass one compiled test. The diagnosis of the others is interpreted, thanks to
+    array_compact; compiled along with the test, it would make a method too large for the JIT.
+    """
+    fits = {field.name: _fits(field, field.name in payload.never_null) for field in payload.record_schema}
+    problems = [f"if({fits[field.name]}, NULL, {_diagnosis(field)})" for field in payload.record_schema]
     return F.expr(f"""
-        CASE WHEN try_variant_get(record, '$', 'struct<>') IS NULL THEN '{_NO_OBJECT}'
-             ELSE array_join(array_compact(array({problems})), ',')
+        CASE WHEN {" AND ".join(fits.values())} THEN ''
+             WHEN try_variant_get(record, '$', 'struct<>') IS NULL THEN '{_NO_OBJECT}'
+             ELSE array_join(array_compact(array({", ".join(problems)})), ',')
         END""")
 
 
-def _key_problem(field: StructField, never_null: bool) -> str:
-    """SQL for what is wrong with one top-level key of `record`, null if nothing is."""
-    key, data_type = field.name, field.dataType
-    if isinstance(data_type, StructType):
-        leaves = {f"{key}.{inner.name}": inner.dataType for inner in data_type}
-        incomplete = f"WHEN {_kind(key)} = 'OBJ' AND {_any_absent(leaves)} THEN '{key}:missing'"
-    elif isinstance(data_type, ArrayType):
-        leaves = {f"{key}[{index}]": data_type.elementType for index in range(COORDINATE_SIZE)}
-        incomplete = f"WHEN {_kind(key)} = 'ARR' AND {_any_absent(leaves)} THEN '{key}:short'"
-    else:
-        leaves, incomplete = {key: data_type}, ""
+def _leaves(field: T.StructField) -> dict[str, T.DataType]:
+    """The paths and types of the values that a top-level key must hold."""
+    if isinstance(field.dataType, T.StructType):
+        return {f"{field.name}.{inner.name}": inner.dataType for inner in field.dataType}
+    if isinstance(field.dataType, T.ArrayType):
+        return {f"{field.name}[{index}]": field.dataType.elementType for index in range(COORDINATE_SIZE)}
+    return {field.name: field.dataType}
 
+
+def _fits(field: T.StructField, never_null: bool) -> str:
+    """SQL that is true if a top-level key of `record` holds all its values with the right types."""
     or_null = "" if never_null else ", 'VOI'"
-    fits = [f"{_kind(path)} IN ({_ACCEPTED_KINDS[leaf.simpleString()]}{or_null})" for path, leaf in leaves.items()]
-    return f"""
-        CASE WHEN {" AND ".join(fits)} THEN NULL
-             WHEN {_kind(key)} IS NULL THEN '{key}:missing'
-             WHEN {_kind(key)} = 'VOI' THEN '{key}:null'
-             {incomplete}
-             ELSE '{key}:wrong_type'
-        END"""
+    tests = [f"{_kind(path)} IN ({_ACCEPTED_KINDS[leaf]}{or_null})" for path, leaf in _leaves(field).items()]
+    return " AND ".join(tests)
+
+
+def _diagnosis(field: T.StructField) -> str:
+    """SQL for what is wrong with a top-level key of `record` that doesn't fit."""
+    key = field.name
+    problems = {f"{_kind(key)} IS NULL": "missing", f"{_kind(key)} = 'VOI'": "null"}
+    any_absent = " OR ".join(f"{_kind(path)} IS NULL" for path in _leaves(field))
+    if isinstance(field.dataType, T.StructType):
+        problems[f"{_kind(key)} = 'OBJ' AND ({any_absent})"] = "missing"
+    elif isinstance(field.dataType, T.ArrayType):
+        problems[f"{_kind(key)} = 'ARR' AND ({any_absent})"] = "short"
+    branches = " ".join(f"WHEN {condition} THEN '{key}:{problem}'" for condition, problem in problems.items())
+    return f"CASE {branches} ELSE '{key}:wrong_type' END"
 
 
 def _kind(path: str) -> str:
     """SQL for the first three letters of the type at a path of `record`; null if the path is absent."""
     return f"substr(schema_of_variant(try_variant_get(record, '$.{path}')), 1, 3)"
-
-
-def _any_absent(paths: Iterable[str]) -> str:
-    return "(" + " OR ".join(f"{_kind(path)} IS NULL" for path in paths) + ")"

@@ -54,7 +54,7 @@ def replay(make_job: Callable[[SparkSession, str], StreamingJob], archive: DataF
     """Run a job in a scratch folder over a whole archived table, and return its final table.
 
     This is a rehearsal under bad conditions. Rows are dealt to the batches at random, so many come
-    late and repeats come apart, and the job is stopped and started anew before the last batch.
+    late and repeats come apart, and the last batch lands while the job is stopped.
     """
     spark = archive.sparkSession
     folder = scratch_folder(spark, "replay")
@@ -68,17 +68,26 @@ def replay(make_job: Callable[[SparkSession, str], StreamingJob], archive: DataF
     enough = spark.sparkContext.defaultParallelism + folders.size_of(spark, waiting) // _BYTES_PER_PARTITION
     sizing = {"spark.sql.shuffle.partitions": str(min(enough, shuffle_partitions(spark)))}
 
-    for session_arrivals in (arrivals[:-1], arrivals[-1:]):
-        job = make_job(spark, f"{folder}/job")
+    def start(**trigger: Any) -> StreamingQuery:
+        stream = spark.readStream.schema(archive.schema).parquet(inbox, recursiveFileLookup=True)
         with _configured(spark, sizing):
-            query = job.start(spark.readStream.schema(archive.schema).parquet(inbox, recursiveFileLookup=True))
-        try:
-            for arrival in session_arrivals:
-                folders.rename(spark, arrival, f"{inbox}/{arrival.rpartition('=')[2]}")
-                query.processAllAvailable()
-        finally:
-            query.stop()
-    return job.read()
+            return make_job(spark, f"{folder}/job").start(stream, **trigger)
+
+    def land(arrival: str) -> None:
+        folders.rename(spark, arrival, f"{inbox}/{arrival.rpartition('=')[2]}")
+
+    query = start()
+    try:
+        for arrival in arrivals[:-1]:
+            land(arrival)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+
+    if arrivals:
+        land(arrivals[-1])
+    start(availableNow=True).awaitTermination()
+    return make_job(spark, f"{folder}/job").read()
 
 
 @contextmanager
