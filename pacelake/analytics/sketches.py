@@ -1,9 +1,13 @@
-"""Approximate answers from mergeable summaries, whose size doesn't depend on the number of rows."""
+"""Approximate answers from mergeable summaries, whose size doesn't depend on the number of rows.
+
+Where a result has only a few groups, the tasks' sketches are merged in two steps. Otherwise a
+single task would receive one from each of the table's splits, of which there may be a million.
+"""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.functions.columns import column, record
@@ -15,7 +19,12 @@ from pacelake.sources.warehouse import scratch_warehouse
 # 2**14 HyperLogLog registers: at most 16 KB, and a standard error of 0.8%.
 HLL_PRECISION = 14
 
-# The most items that Spark's frequent-items sketch tracks. Counts are off by under 0.02% of all rows.
+# The KLL sketch's size parameter. Ranks are then off by about 0.1%.
+_KLL_SIZE = 2000
+
+_MERGE_LANES = 256
+
+# How many places the frequent-items sketch tracks. Counts are off by under 0.02% of all rows.
 _TRACKED_PLACES = 20_000
 
 
@@ -42,14 +51,20 @@ def active_athletes(sketches: DataFrame, periods: Sequence[int] = (1, 7, 28)) ->
 
 
 def speed_percentiles(activities: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90, 99)) -> DataFrame:
-    """Per sport and percentile: a speed whose rank is within 0.1% of the exact one."""
+    """Per sport and percentile: the exact number of positive speeds, and the estimated `speed`."""
     speed = F.col("activity_avg_speed")
-    quantiles = F.percentile_approx(speed, [percent / 100 for percent in percents], 1000)
+    quantiles = [
+        record(pct=F.lit(percent), speed=F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)))
+        for percent in percents
+    ]
     return (
         activities.where(speed > 0)
+        .withColumn("lane", _lane())
+        .groupBy("activity_type", "lane")
+        .agg(F.count("*").alias("value_count"), F.kll_sketch_agg_double(speed, _KLL_SIZE).alias("sketch"))
         .groupBy("activity_type")
-        .agg(F.count("*").alias("value_count"), F.lit(list(percents)).alias("pct"), quantiles.alias("speed"))
-        .select("activity_type", "value_count", F.inline(F.arrays_zip("pct", "speed")))
+        .agg(F.sum("value_count").alias("value_count"), F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"))
+        .select("activity_type", "value_count", F.inline(F.array(*quantiles)))
         .select("activity_type", "pct", "value_count", "speed")
     )
 
@@ -59,10 +74,15 @@ def popular_starts(activities: DataFrame, min_share: float = 0.0015) -> DataFram
     y, x = F.col("cell_y").cast("bigint"), F.col("cell_x")
     places = located(activities).select(*begin_point().cell(100)).select((y * 2**32 + x + 2**31).alias("place"))
     # No more than 1 / min_share cells can reach the share, so asking for that many loses none.
-    busiest = F.expr(f"approx_top_k(place, {math.ceil(1 / min_share)}, {_TRACKED_PLACES})")
+    busiest = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(1 / min_share)})")
     return (
-        places.agg(F.count("*").alias("located_rows"), busiest.alias("busiest"))
-        .select("located_rows", F.inline("busiest"))
+        places.withColumn("lane", _lane())
+        .groupBy("lane")
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(place, {_TRACKED_PLACES}) AS sketch"))
+        # With a key, empty partitions send nothing; approx_top_k_combine fails on an empty sketch.
+        .groupBy(F.lit("world"))
+        .agg(F.sum("rows").alias("located_rows"), F.expr(f"approx_top_k_combine(sketch, {_TRACKED_PLACES}) AS sketch"))
+        .select("located_rows", F.inline(busiest))
         .where(F.col("count") >= min_share * F.col("located_rows"))
         .select(
             F.shiftright("item", 32).cast("int").alias("cell_y"),
@@ -76,13 +96,25 @@ def popular_starts(activities: DataFrame, min_share: float = 0.0015) -> DataFram
 def column_cardinalities(frame: DataFrame) -> DataFrame:
     """Per column of any frame: its exact number of values, and an estimate of the distinct ones."""
 
-    def summary(name: str):
+    def summary(name: str) -> Column:
         # Hashing first admits every type, and the empty string, which the sketch would skip.
         digest = F.when(column(name).isNotNull(), F.xxhash64(column(name)))
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(digest, HLL_PRECISION))
-        return record(column_name=F.lit(name), value_count=F.count(column(name)), distinct_estimate=estimate)
+        return record(values=F.count(column(name)), sketch=F.hll_sketch_agg(digest, HLL_PRECISION)).alias(name)
+
+    def total(name: str) -> Column:
+        return record(
+            column_name=F.lit(name),
+            value_count=F.coalesce(F.sum(column(name)["values"]), F.lit(0)),
+            distinct_estimate=F.hll_sketch_estimate(F.hll_union_agg(column(name)["sketch"])),
+        )
+
+    lanes = frame.withColumn("_lane", _lane()).groupBy("_lane").agg(*map(summary, frame.columns))
+    return lanes.agg(F.array(*map(total, frame.columns)).alias("columns")).select(F.inline("columns"))
+
 
-    return frame.agg(F.array(*map(summary, frame.columns)).alias("columns")).select(F.inline("columns"))
+def _lane() -> Column:
+    """Which of the first merge steps a task's sketch goes to."""
+    return F.spark_partition_id() % _MERGE_LANES
 
 
 def approx_active_athletes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pacelake.functions.clock import starts_before
 from pacelake.models.training_period import CUTOFF, NothingToLearnFrom
 from pacelake.operators.activities import dated
 from pacelake.operators.joins import join_lookup
+from pacelake.operators.medians import binned_quantiles
 from pacelake.sources.tables import read_table
 from pacelake.workspace import scratch_folder
 
@@ -21,19 +22,21 @@ from pacelake.workspace import scratch_folder
 SPORT_WEIGHT = 2
 
 _KEYS = ["athlete_id", "activity_type"]
+_PRECISION = 0.02
 _SPORT_PACES = "activity_type string, is_everybody boolean, sport_pace double"
-_OWN_PACES = "athlete_id bigint, activity_type string, efforts bigint, own_pace double"
+_OWN_PACES = "athlete_id bigint, activity_type string, value_count bigint, own_pace double"
 
 
 def fit_pace_model(activities: DataFrame, folder: str) -> None:
     """Save the paces of the activities with a positive distance and duration to a new folder."""
     distance, duration = F.col("activity_distance"), F.col("activity_duration_seconds")
-    efforts = activities.where((distance > 0) & (duration > 0)).withColumn("pace", F.log(duration) - F.log(distance))
-    median = F.percentile_approx("pace", 0.5, 1000)
-    is_everybody = (F.grouping("activity_type") == 1).alias("is_everybody")
-    efforts.rollup("activity_type").agg(is_everybody, median.alias("sport_pace")).write.parquet(f"{folder}/sports")
-    athletes = efforts.groupBy(*_KEYS).agg(F.count("*").alias("efforts"), median.alias("own_pace"))
-    athletes.write.parquet(f"{folder}/athletes")
+    efforts, pace = activities.where((distance > 0) & (duration > 0)), F.log(duration) - F.log(distance)
+    binned_quantiles(efforts, _KEYS, pace, _PRECISION, own_pace=0.5).write.parquet(f"{folder}/athletes")
+
+    twice = efforts.withColumn("is_everybody", F.explode(F.lit([False, True])))
+    twice = twice.withColumn("activity_type", F.when(~F.col("is_everybody"), F.col("activity_type")))
+    sports = binned_quantiles(twice, ["activity_type", "is_everybody"], pace, _PRECISION, sport_pace=0.5)
+    sports.write.parquet(f"{folder}/sports")
 
 
 def with_predicted_seconds(plans: DataFrame, folder: str) -> DataFrame:
@@ -47,7 +50,7 @@ def with_predicted_seconds(plans: DataFrame, folder: str) -> DataFrame:
     known = join_lookup(known, spark.read.schema(_OWN_PACES).parquet(f"{folder}/athletes"), _KEYS, "left")
 
     usual = F.coalesce("sport_pace", F.lit(everybody.sport_pace))
-    own_share = F.col("efforts") / (F.col("efforts") + SPORT_WEIGHT)
+    own_share = F.col("value_count") / (F.col("value_count") + SPORT_WEIGHT)
     pace = F.exp(usual + F.coalesce(own_share * (F.col("own_pace") - usual), F.lit(0.0)))
     return known.select(*plans.columns, (pace * F.col("activity_distance")).alias("predicted_seconds"))
 

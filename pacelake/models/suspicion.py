@@ -16,6 +16,7 @@ from pacelake.functions.columns import positive, record
 from pacelake.functions.geo import begin_point, end_point, point
 from pacelake.operators.activities import dated, located
 from pacelake.operators.joins import join_lookup, join_small_lookup
+from pacelake.operators.medians import binned_quantiles
 from pacelake.operators.ordered import OrderedGroups
 from pacelake.sources.tables import read_table
 from pacelake.workspace import checkpoint
@@ -31,6 +32,8 @@ _CLOCK_SLACK_SECONDS = 3 * 3600
 
 # No group is taken to be steadier than this, in log units, however alike its activities are.
 _MIN_DEVIATION = 0.1
+
+_PRECISION = 0.02
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
 
 
@@ -45,8 +48,8 @@ def suspicion_scores(activities: DataFrame) -> DataFrame:
     )
     sport, own = ["activity_type"], ["athlete_id", "activity_type"]
     sport_norms = _norms(rows, sport, sport_speed="log_speed", top_speed="log_top_speed", duration="log_duration")
-    context = join_small_lookup(rows, sport_norms, sport)
-    context = join_lookup(context, _norms(rows, own, own_speed="log_speed"), own)
+    context = join_small_lookup(rows, sport_norms, sport, "left")
+    context = join_lookup(context, _norms(rows, own, own_speed="log_speed"), own, "left")
 
     evidence = context.select(*_IDS, *[signal.alias(name) for name, signal in _signals().items()])
     evidence = evidence.unionByName(_impossible_journeys(activities), allowMissingColumns=True).fillna(0.0)
@@ -79,20 +82,19 @@ def _signals() -> dict[str, Column]:
 
 
 def _norms(rows: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
-    """Per group, the quartiles of each measure, or null if too few activities have it."""
-    return rows.groupBy(*keys).agg(
-        *[
-            F.when(F.count(measure) >= MIN_HISTORY, F.percentile_approx(measure, [0.25, 0.5, 0.75], 1000)).alias(name)
-            for name, measure in measures.items()
-        ]
-    )
+    """Per group, each measure's `median` and robust standard `deviation`, if enough rows have it."""
+    named = rows.select(*keys, *[F.col(measure).alias(name) for name, measure in measures.items()])
+    values = named.unpivot(list(keys), list(measures), "norm", "value")
+    quartiles = binned_quantiles(values, [*keys, "norm"], F.col("value"), _PRECISION, low=0.25, median=0.5, high=0.75)
+    deviation = F.greatest((F.col("high") - F.col("low")) / _QUARTILE_RANGE_IN_DEVIATIONS, F.lit(_MIN_DEVIATION))
+    by_group = quartiles.where(F.col("value_count") >= MIN_HISTORY).groupBy(*keys)
+    norm = record(median="median", deviation=deviation)
+    return by_group.agg(*[F.max(F.when(F.col("norm") == name, norm)).alias(name) for name in measures])
 
 
 def _deviations(measure: str, norm: str) -> Column:
-    """By how many robust standard deviations a measure exceeds its group's median."""
-    quartiles = F.col(norm)
-    deviation = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_IN_DEVIATIONS, F.lit(_MIN_DEVIATION))
-    return (F.col(measure) - quartiles[1]) / deviation
+    """By how many deviations a measure exceeds its group's median."""
+    return (F.col(measure) - F.col(norm)["median"]) / F.col(norm)["deviation"]
 
 
 def _impossible_journeys(activities: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pacelake.functions.geo import Point, begin_point
 from pacelake.models.training_period import CUTOFF
 from pacelake.operators.activities import dated, located
 from pacelake.operators.joins import join_lookup
+from pacelake.operators.medians import binned_quantiles
 from pacelake.sources.tables import read_table
 from pacelake.workspace import scratch_folder
 
@@ -23,6 +24,7 @@ CELLS_PER_DEGREE = 256
 LEVELS = 10
 SEA_LEVEL = 0.0
 
+_PRECISION_METRES = 1.0
 _CELL = ["cell_y", "cell_x"]
 _TILE = ["level", "tile_y", "tile_x"]
 _PYRAMID = "level int, tile_y int, tile_x int, height double"
@@ -30,11 +32,11 @@ _PYRAMID = "level int, tile_y int, tile_x int, height double"
 
 def fit_terrain_model(activities: DataFrame, folder: str) -> None:
     """Save the heights of located activities that have a low elevation to a new folder."""
-    height = F.percentile_approx("height", 0.5, 100).alias("height")
-    cells = activities.select(*_cell(), F.col("activity_elevation_low").alias("height")).dropna()
+    lows = activities.select(*_cell(), "activity_elevation_low")
+    cells = binned_quantiles(lows, _CELL, F.col("activity_elevation_low"), _PRECISION_METRES, height=0.5)
     # Upper levels take the median of cells, so that one crowded trailhead doesn't speak for a region.
-    tiles = cells.groupBy(*_CELL).agg(height).select("height", _tiles())
-    tiles.groupBy(*_TILE).agg(height).write.parquet(folder)
+    tiles = binned_quantiles(cells.select("height", _tiles()), _TILE, F.col("height"), _PRECISION_METRES, height=0.5)
+    tiles.write.parquet(folder)
 
 
 def with_predicted_low(activities: DataFrame, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact medians from histograms. Spark's own `median` gathers a group's values in one task."""
+"""Medians and other quantiles from histograms. Spark's own `median` gathers a group's values in one task."""
 
 from collections.abc import Sequence
 
@@ -28,3 +28,19 @@ def middle_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*keys)
         .agg(F.min("value").alias("lower_middle"), F.max("value").alias("upper_middle"))
     )
+
+
+def binned_quantiles(
+    frame: DataFrame, keys: Sequence[str], value: Column, width: float, **fractions: float
+) -> DataFrame:
+    """Per group: its `value_count`, and quantiles such as `median=0.5` that are off by under `width`.
+
+    A group reaches its task as one row per bin, so this suits values whose range spans a modest
+    number of bins. Unlike a sketch's, the result doesn't depend on how the rows are partitioned.
+    """
+    values = frame.select(*keys, value.alias("value")).where(F.col("value").isNotNull())
+    bins = values.groupBy(*keys, F.rint(F.col("value") / width)).agg(
+        F.min("value").alias("value"), F.count("*").alias("weight")
+    )
+    quantiles = [F.percentile("value", fraction, F.col("weight")).alias(name) for name, fraction in fractions.items()]
+    return bins.groupBy(*keys).agg(F.sum("weight").alias("value_count"), *quantiles)

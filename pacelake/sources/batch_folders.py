@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pacelake.sources.folders import glob, size_of
+from pacelake.sources.folders import glob, names_at, size_of
 from pacelake.workspace import empty_frame
 
 _BATCH, _SNAPSHOT = "batch", "snapshot"
@@ -26,7 +26,8 @@ class AppendTable:
 
     def next_batch(self) -> int:
         """The number after that of the last stored batch; 0 for a new table."""
-        return max(self._finished(_BATCH), default=-1) + 1
+        begun = [int(name) for name in names_at(self.spark, f"{self.folder}/{_BATCH}") if name.isdigit()]
+        return next((number + 1 for number in sorted(begun, reverse=True) if self._finished(_BATCH, number)), 0)
 
     def commit(self, rows: DataFrame, number: int) -> None:
         """Store a batch, unless that number is stored already. It can be given to `foreachBatch`."""
@@ -104,5 +105,5 @@ class MergedTable(AppendTable):
         """Before a batch: the last snapshot, if there is one, and the batches after it."""
         snapshots = {n: folder for n, folder in self._finished(_SNAPSHOT).items() if n < number}
         base = max(snapshots, default=-1)
-        later = [folder for n, folder in self._finished(_BATCH).items() if base < n < number]
+        later = [folder for n in range(base + 1, number) for folder in self._finished(_BATCH, n).values()]
         return [snapshots[base]] if snapshots else [], later

@@ -6,11 +6,13 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from typing import ClassVar, NamedTuple
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pacelake.operators.conforming import text_width
-from pacelake.workspace import is_local
+from pacelake.sources.folders import qualified
+from pacelake.workspace import is_local, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -206,12 +208,15 @@ class Database:
 
 
 def embedded_database(spark: SparkSession) -> Database:
-    """A new in-memory Derby database. Only this JVM sees it, so it serves local sessions only."""
+    """A new Derby database inside this JVM. No other process sees it, so it serves local sessions only."""
     if not is_local(spark):
         raise RuntimeError(f"Executors can't reach an embedded database; set {URL_SETTING} to one they can.")
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return Database(spark, f"jdbc:derby:memory:pacelake_{uuid.uuid4().hex};create=true")
+    # On disk its size doesn't count against the heap, but Derby can't use a remote file system.
+    folder = urlparse(qualified(spark, scratch_folder(spark, "database")))
+    storage = "directory" if folder.scheme == "file" else "memory"
+    return Database(spark, f"jdbc:derby:{storage}:{folder.path};create=true")
 
 
 def configured_database(spark: SparkSession) -> Database:

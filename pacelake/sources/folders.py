@@ -7,6 +7,12 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location as an absolute path with its file system's scheme."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern, sorted."""
     file_system, path = _resolve(spark, pattern)
@@ -46,7 +52,8 @@ def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
     contents are kept under `_replaced` beside the folder, where Spark's readers don't look.
     """
     file_system, path = _resolve(spark, folder)
-    parent, name = file_system.makeQualified(path).getParent().toString(), f"{path.getName()}-{uuid.uuid4().hex}"
+    parent = qualified(spark, folder).rpartition("/")[0]
+    name = f"{path.getName()}-{uuid.uuid4().hex}"
     yield f"{parent}/_incoming/{name}"
     if file_system.exists(path):
         make_folder(spark, f"{parent}/_replaced")

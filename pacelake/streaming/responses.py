@@ -98,8 +98,11 @@ class ResponsePairs(StreamingJob):
         )
 
     @cached_property
-    def _fetches(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/fetches", self._FETCHES)
+    def _fetches(self) -> MergedTable:
+        def in_time_order(fetches: DataFrame) -> DataFrame:
+            return fetches.orderBy("slot", "response_id")
+
+        return MergedTable(self.spark, f"{self.folder}/fetches", self._FETCHES, in_time_order)
 
     @cached_property
     def _pairs(self) -> MergedTable:
@@ -124,10 +127,11 @@ class ResponsePairs(StreamingJob):
         self._fetches.commit(rows, batch)
         arrived = self._fetches.read_batch(batch)
         first, last = arrived.agg(F.min("slot"), F.max("slot")).first()
-        # The range lets the scan skip the files of older batches when nothing is that late.
-        nearby = self._fetches.read().where(F.col("slot").between(first, last))
+        # The range lets the scan skip the files of older fetches when nothing is that late.
+        nearby = self._fetches.changes_before(batch + 1).where(F.col("slot").between(first, last))
         keys = ["account_id", "slot"]
-        self._pairs.commit(self._match(join_lookup(nearby, arrived.select(*keys).distinct(), keys, "left_semi")), batch)
+        affected = join_lookup(nearby, arrived.select(*keys).distinct(), keys, "left_semi")
+        self._pairs.commit(self._match(affected), batch)
 
     def _match(self, fetches: DataFrame) -> DataFrame:
         instant = ["account_id", "slot", "fetched_at"]

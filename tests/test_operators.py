@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pacelake.operators import graphs
 from pacelake.operators.joins import join_lookup, replace_by_key
-from pacelake.operators.medians import histogram, middle_values
+from pacelake.operators.medians import binned_quantiles, histogram, middle_values
 from pacelake.operators.ordered import SLICE, WHOLE_GROUP_ROWS_SETTING, OrderedGroups
 from pacelake.operators.proximity import meetings
 from pacelake.schemas import ACTIVITIES
@@ -64,6 +64,16 @@ def test_medians_are_exact(spark, configure, skewed_rows):
     assert set(rows_of(middle_values(histogram(rows, ["key"], F.col("value")), ["key"]))) == expected
 
 
+def test_binned_quantiles_are_within_a_bin_however_the_rows_are_partitioned(spark, skewed_rows):
+    rows = frame(spark, skewed_rows, "key string, position int, value int")
+    results = [rows_of(binned_quantiles(rows.repartition(n), ["key"], F.col("value"), 5, median=0.5)) for n in (1, 7)]
+    assert results[0] == results[1]
+    for key, count, median in results[0]:
+        values = [value for other, _, value in skewed_rows if other == key and value is not None]
+        assert count == len(values)
+        assert abs(median - statistics.median(values)) < 5
+
+
 def test_a_lookup_in_an_aggregate_has_its_hot_key_split(spark, configure):
     configure(
         {

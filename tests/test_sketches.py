@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from pacelake.analytics import sketches
 from pacelake.plain_sql import expand
+from pacelake.schemas import ACTIVITIES
+from tests.made_up import stored
 from tests.support import duckdb_over, frame, rows_of, sample_dir
 
 
@@ -84,6 +86,16 @@ def test_column_cardinalities_are_within_five_percent(spark, data_dir):
         assert is_near(estimate, distinct)
 
 
+@pytest.mark.parametrize("rows", [0, 1])
+def test_sketches_cope_with_empty_partitions(spark, configure, rows):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    row = stored(1, 1, avg_speed=3.0, begin_latitude=1.0, begin_longitude=2.0)
+    activities = frame(spark, [row] * rows, ACTIVITIES).repartition(5)
+    assert rows_of(sketches.popular_starts(activities)) == [(100, 200, 1, 1)] * rows
+    assert rows_of(sketches.speed_percentiles(activities, [50])) == [(None, 50, 1, 3.0)] * rows
+    assert rows_of(sketches.column_cardinalities(activities.select("athlete_id"))) == [("athlete_id", rows, rows)]
+
+
 def test_cardinality_counts_empty_text_and_one_zero_but_not_null(spark):
     values = frame(spark, [("", 0.0, None), (None, -0.0, None)], "text string, zero double, nothing int")
     assert rows_of(sketches.column_cardinalities(values)) == [("nothing", 0, 0), ("text", 1, 1), ("zero", 2, 1)]
