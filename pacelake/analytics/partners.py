@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.operators import graphs
-from pacelake.operators.joins import join_lookup
+from pacelake.operators.joins import join_salted
 from pacelake.operators.proximity import meetings
 from pacelake.sources.tables import read_table
-from pacelake.workspace import stage
+from pacelake.workspace import checkpoint, stage
 
 
 def meeting_counts(met: DataFrame) -> DataFrame:
@@ -27,9 +27,9 @@ def partnerships(activities: DataFrame, min_meetings: int = 2) -> DataFrame:
 
 def clubs(edges: DataFrame) -> DataFrame:
     """Each athlete who has a partner, with the group that chains of `partnerships` link them to."""
-    members = graphs.connected_components(edges).join(graphs.degrees(edges), "node")
+    members = checkpoint(graphs.connected_components(edges).join(graphs.degrees(edges), "node"))
     sizes = members.groupBy("component").agg(F.count("*").alias("group_size"))
-    return join_lookup(members, sizes, ["component"]).select(
+    return join_salted(members, sizes, ["component"]).select(
         F.col("node").alias("athlete_id"),
         F.col("component").alias("group_id"),
         "group_size",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pacelake.functions.columns import record
 from pacelake.operators.activities import dated
-from pacelake.operators.joins import join_lookup, join_small_lookup
+from pacelake.operators.joins import join_salted, join_small_lookup
 from pacelake.operators.medians import histogram, middle_values
 from pacelake.operators.ordered import OrderedGroups
 from pacelake.sources.tables import read_table
@@ -24,7 +24,7 @@ def bests(activities: DataFrame) -> DataFrame:
         for m in METRICS
     ]
     return (
-        join_lookup(activities, peaks, _ATHLETE_SPORT)
+        join_salted(activities, peaks, _ATHLETE_SPORT)
         .select(*_ATHLETE_SPORT, F.col("activity_id").alias("id"), F.inline(F.array(*marks)))
         .where(F.col("best_value").isNotNull())
         .groupBy(*_ATHLETE_SPORT, "metric", "best_value")
@@ -75,7 +75,7 @@ def unusual_speeds(activities: DataFrame, spreads: float = 6.0) -> DataFrame:
 
     # Both medians come from one histogram of speeds, so the table is read only once for them.
     speeds = checkpoint(histogram(moving, sport, speed))
-    centred = join_lookup(speeds, medians(speeds, sport, "median_speed"), sport)
+    centred = join_salted(speeds, medians(speeds, sport, "median_speed"), sport)
     centre = [*sport, "median_speed"]
     deviations = histogram(centred, centre, F.abs(F.col("value") - F.col("median_speed")), F.col("weight"))
     norms = medians(checkpoint(deviations), centre, "spread").where(F.col("spread") > 0)

@@ -9,7 +9,7 @@ from pacelake.functions.columns import positive
 from pacelake.functions.geo import begin_point, cell_centre, end_point
 from pacelake.operators.activities import located
 from pacelake.operators.graphs import connected_components
-from pacelake.operators.joins import join_lookup
+from pacelake.operators.joins import join_salted
 from pacelake.sources.tables import read_table
 from pacelake.workspace import checkpoint
 
@@ -61,7 +61,7 @@ def homes(activities: DataFrame, away_metres: float = 100_000.0) -> DataFrame:
         .select("athlete_id", "home.cell_y", "home.cell_x", "home.home_count")
     )
     return (
-        join_lookup(starts, home_cells, ["athlete_id"])
+        join_salted(starts, home_cells, ["athlete_id"])
         .withColumn("metres", cell_centre(PLACE_CELLS_PER_DEGREE).metres_to(begin_point()))
         .groupBy("athlete_id", "cell_y", "cell_x")
         .agg(
@@ -116,16 +116,15 @@ def hotspots(activities: DataFrame, cells_per_degree: int = 1000, min_starts: in
     touching = busy.select(F.col("node").alias("a"), F.explode(following).alias("b")).join(
         busy.select(F.col("node").alias("b")), "b", "left_semi"
     )
-    cells = busy.join(connected_components(touching), "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
-    )
+    cells = busy.join(connected_components(touching), "node", "left")
+    cells = checkpoint(cells.withColumn("component", F.coalesce("component", "node")))
     totals = cells.groupBy("component").agg(
         F.min_by(y, "node").alias("hotspot_y"),
         F.min_by(x, "node").alias("hotspot_x"),
         F.count("*").alias("hotspot_cells"),
         F.sum("activity_count").alias("hotspot_activities"),
     )
-    return join_lookup(cells, totals, ["component"]).drop("node", "component")
+    return join_salted(cells, totals, ["component"]).drop("node", "component")
 
 
 def _cell_number(y: Column, x: Column) -> Column:

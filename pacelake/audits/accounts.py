@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pacelake.functions.clock import clock_seconds, clock_time
 from pacelake.functions.columns import has_text
-from pacelake.operators.joins import join_lookup
+from pacelake.operators.joins import join_salted
 from pacelake.payloads import ENDPOINTS, HTTP_OK, HTTP_SERVER_ERROR, HTTP_TOO_MANY_REQUESTS
 from pacelake.schemas import RESPONSE_ORDER
 from pacelake.sources.tables import read_table
@@ -33,7 +33,7 @@ def sync_status(accounts: DataFrame, responses: DataFrame, now: int) -> DataFram
         F.max(F.when(succeeded, position)).alias("last_ok"),
     )
     recent_failures = (
-        join_lookup(responses.where(~succeeded), history, keys)
+        join_salted(responses.where(~succeeded), history, keys)
         .where(F.col("last_ok").isNull() | (position > F.col("last_ok")))
         .groupBy(*keys)
         .agg(F.count("*").alias("failures_since"))

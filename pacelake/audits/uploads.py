@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.operators.deliveries import flatten_activity_deliveries
-from pacelake.operators.joins import join_lookup
+from pacelake.operators.joins import HotKeys
 from pacelake.sources.tables import read_table
 
 _FACTS = ["activity_id", "athlete_id", "activity_duration_seconds"]
@@ -31,8 +31,8 @@ def unmatched_uploads(uploads: DataFrame, activities: DataFrame, tolerance: floa
     claims = uploads.select(
         "upload_id", "athlete_id", "activity_id", F.when(F.array_size("lap_seconds") > 0, laps).alias("lap_total")
     )
-    compared = join_lookup(claims.distinct(), known, ["activity_id"], "left")
-    compared = join_lookup(compared, owned.drop("shortest", "longest"), ["activity_id", "athlete_id"], "left")
+    compared = HotKeys(uploads, ["activity_id"]).join(claims.distinct(), known, "left")
+    compared = HotKeys(uploads, ["activity_id", "athlete_id"]).join(compared, owned.drop("shortest", "longest"), "left")
 
     laps_fit = F.col("lap_total").between(F.col("shortest") * (1 - tolerance), F.col("longest") * (1 + tolerance))
     finding = (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pacelake.functions.clock import starts_before
 from pacelake.models.training_period import CUTOFF, NothingToLearnFrom
 from pacelake.operators.activities import dated
-from pacelake.operators.joins import join_lookup
+from pacelake.operators.joins import join_salted, join_small_lookup
 from pacelake.operators.medians import binned_quantiles
 from pacelake.sources.tables import read_table
 from pacelake.workspace import scratch_folder
@@ -46,8 +46,8 @@ def with_predicted_seconds(plans: DataFrame, folder: str) -> DataFrame:
     everybody = sports.where("is_everybody").first()
     if everybody is None:
         raise NothingToLearnFrom("No activity has a positive distance and duration.")
-    known = join_lookup(plans, sports.where(~F.col("is_everybody")), ["activity_type"], "left")
-    known = join_lookup(known, spark.read.schema(_OWN_PACES).parquet(f"{folder}/athletes"), _KEYS, "left")
+    known = join_salted(plans, spark.read.schema(_OWN_PACES).parquet(f"{folder}/athletes"), _KEYS, "left")
+    known = join_small_lookup(known, sports.where(~F.col("is_everybody")), ["activity_type"], "left")
 
     usual = F.coalesce("sport_pace", F.lit(everybody.sport_pace))
     own_share = F.col("value_count") / (F.col("value_count") + SPORT_WEIGHT)

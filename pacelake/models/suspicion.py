@@ -15,7 +15,7 @@ from pacelake.functions.clock import clock_seconds
 from pacelake.functions.columns import positive, record
 from pacelake.functions.geo import begin_point, end_point, point
 from pacelake.operators.activities import dated, located
-from pacelake.operators.joins import join_lookup, join_small_lookup
+from pacelake.operators.joins import join_salted, join_small_lookup
 from pacelake.operators.medians import binned_quantiles
 from pacelake.operators.ordered import OrderedGroups
 from pacelake.sources.tables import read_table
@@ -48,8 +48,8 @@ def suspicion_scores(activities: DataFrame) -> DataFrame:
     )
     sport, own = ["activity_type"], ["athlete_id", "activity_type"]
     sport_norms = _norms(rows, sport, sport_speed="log_speed", top_speed="log_top_speed", duration="log_duration")
-    context = join_small_lookup(rows, sport_norms, sport, "left")
-    context = join_lookup(context, _norms(rows, own, own_speed="log_speed"), own, "left")
+    context = join_salted(rows, _norms(rows, own, own_speed="log_speed"), own, "left")
+    context = join_small_lookup(context, sport_norms, sport, "left")
 
     evidence = context.select(*_IDS, *[signal.alias(name) for name, signal in _signals().items()])
     evidence = evidence.unionByName(_impossible_journeys(activities), allowMissingColumns=True).fillna(0.0)
@@ -117,7 +117,7 @@ def _impossible_journeys(activities: DataFrame) -> DataFrame:
         .join(activities.groupBy("athlete_id").count(), "athlete_id")
         .where(F.col("journeys") >= F.greatest(F.lit(MIN_HISTORY), ROUTINE_SHARE * F.col("count")))
     )
-    return join_lookup(journeys, shared, ["athlete_id"], "left_anti")
+    return join_salted(journeys, shared, ["athlete_id"], "left_anti")
 
 
 def _ramp(value: Column, harmless: float, certain: float) -> Column:

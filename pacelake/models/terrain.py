@@ -15,10 +15,10 @@ from pacelake.functions.columns import record
 from pacelake.functions.geo import Point, begin_point
 from pacelake.models.training_period import CUTOFF
 from pacelake.operators.activities import dated, located
-from pacelake.operators.joins import join_lookup
+from pacelake.operators.joins import join_salted
 from pacelake.operators.medians import binned_quantiles
 from pacelake.sources.tables import read_table
-from pacelake.workspace import scratch_folder
+from pacelake.workspace import checkpoint, scratch_folder
 
 CELLS_PER_DEGREE = 256
 LEVELS = 10
@@ -44,11 +44,11 @@ def with_predicted_low(activities: DataFrame, folder: str) -> DataFrame:
     pyramid = activities.sparkSession.read.schema(_PYRAMID).parquet(folder)
     rows = activities.select("*", *_cell())
     heights = (
-        join_lookup(rows.select(*_CELL).distinct().select(*_CELL, _tiles()), pyramid, _TILE)
+        join_salted(checkpoint(rows.select(*_CELL).distinct()).select(*_CELL, _tiles()), pyramid, _TILE)
         .groupBy(*_CELL)
         .agg(F.min_by("height", "level").alias("predicted_low"))
     )
-    return join_lookup(rows, heights, _CELL, "left").drop(*_CELL).fillna({"predicted_low": SEA_LEVEL})
+    return join_salted(rows, heights, _CELL, "left").drop(*_CELL).fillna({"predicted_low": SEA_LEVEL})
 
 
 def _cell() -> list[Column]:

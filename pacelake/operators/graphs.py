@@ -1,6 +1,6 @@
 """Undirected graphs, given as frames of edges between the BIGINT nodes `a` and `b`.
 
-Every step is an aggregation with a map-side combine or a join that adaptive execution can split,
+Every step is an aggregation with a map-side combine or a join whose hot keys are salted,
 so no task ever holds all the neighbours of a hub.
 """
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.functions.columns import record
-from pacelake.operators.joins import join_lookup
+from pacelake.operators.joins import HotKeys, join_salted
 from pacelake.workspace import checkpoint, stage
 
 _ITERATIONS_PER_CHECKPOINT = 4
@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("a") != F.col("b"))
     links = stage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "links")
     while not _is_stars(links):
-        links = stage(_small_star(_large_star(links)), "links")
+        links = stage(_small_star(_large_star(links), HotKeys(links, ["a"])), "links")
     return both_ways(links).groupBy("node").agg(F.min(F.least("node", "neighbour")).alias("component"))
 
 
@@ -42,12 +42,13 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     """Each `node` with its `degree` and its `score` after a fixed number of power iterations."""
     nodes = stage(degrees(edges), "nodes")
     even_share = 1 / max(nodes.count(), 1)
-    arcs = stage(join_lookup(both_ways(edges), nodes, ["node"]), "arcs")
+    hubs = HotKeys(both_ways(edges), ["node"])
+    arcs = stage(hubs.join(both_ways(edges), nodes), "arcs")
 
     scores = nodes.select("node", F.lit(even_share).alias("score"))
     received = (1 - damping) * even_share + damping * F.sum(F.col("score") / F.col("degree"))
     for iteration in range(1, iterations + 1):
-        sent = join_lookup(arcs, scores, ["node"])
+        sent = hubs.join(arcs, scores)
         scores = sent.groupBy(F.col("neighbour").alias("node")).agg(received.alias("score"))
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)
@@ -63,11 +64,11 @@ def _is_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to the smallest node around it, itself included."""
     least = links.groupBy("a").agg(F.min("b").alias("least")).withColumnRenamed("a", "b")
-    return join_lookup(links, least, ["b"], "left").select("a", F.coalesce("least", "b").alias("b"))
+    return join_salted(links, least, ["b"], "left").select("a", F.coalesce("least", "b").alias("b"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     least = links.groupBy("a").agg(F.min("b").alias("least"))
     moved = F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b"))
-    return join_lookup(links, least, ["a"]).select(moved.alias("a"), F.col("least").alias("b")).distinct()
+    return hubs.join(links, least).select(moved.alias("a"), F.col("least").alias("b")).distinct()

@@ -1,52 +1,105 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A *lookup* is a frame with few rows per key, such as an aggregate. In a join with one, a null key
+matches a null key. There are three ways to join it:
+
+- `join_lookup` leaves hot keys to adaptive execution, and runs nothing by itself.
+- `join_salted` finds them first and spreads them. Adaptive execution judges by compressed bytes and
+  so overlooks a flood of near-identical rows; use this wherever there can be one.
+- `join_small_lookup` counts the lookup first, and shuffles nothing if it is small.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacelake.workspace import shuffle_partitions, stage
+from pacelake.workspace import checkpoint, shuffle_partitions
+
+# A key with about this many rows or more is hot.
+HOT_KEY_ROWS_SETTING = "spark.pacelake.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 100_000
 
+BROADCAST_ROWS = 500_000
 BLOCK_ROWS = 512
 
+_SAMPLED_ROWS_OF_A_HOT_KEY = 100
+
+
+class HotKeys:
+    """The most frequent of a frame's hot keys, found from a sample when the object is made.
+
+    There is at most one per shuffle partition, so they are safe to broadcast, and no key left out
+    has more rows than an average partition. Which keys are found never changes a result.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        spark, partitions = rows.sparkSession, shuffle_partitions(rows.sparkSession)
+        threshold = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        fraction = min(_SAMPLED_ROWS_OF_A_HOT_KEY / threshold, 1.0)
+        sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
+        hot = sizes.where(F.col("_rows") > fraction * threshold).orderBy(F.desc("_rows")).limit(partitions).toArrow()
+
+        self.keys = keys
+        self.frame: DataFrame | None = None
+        if hot.num_rows:
+            salts = F.ceil(F.col("_rows") * partitions / sum(hot["_rows"].to_pylist()))
+            self.frame = F.broadcast(spark.createDataFrame(hot, sizes.schema).select(*keys, salts.alias("_salts")))
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join a lookup, spreading each hot key over a share of the partitions that fits its size."""
+        if self.frame is None:
+            return join_lookup(rows, lookup, self.keys, how)
+        salts = F.coalesce("_salts", F.lit(1))
+        rows, lookup = (join_lookup(side, self.frame, self.keys, "left") for side in (rows, lookup))
+        # Copies have no column to tell them apart, and a random salt could differ when a task is retried.
+        rows = rows.withColumn("_salt", F.spark_partition_id() % salts).drop("_salts")
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+        return join_lookup(rows, lookup, [*self.keys, "_salt"], how).drop("_salt")
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many rows with a table that has few rows per key. A null key matches a null key.
+    """Join a lookup so that adaptive execution can broadcast it or split oversized partitions.
 
-    Adaptive execution broadcasts the lookup if it measures small, and otherwise splits the
-    partitions of hot keys. It can only split a join that sits directly on two shuffles, which a
-    plain join with an aggregate on the same keys does not. Null-safe keys are partitioned
-    differently from grouping keys, so both sides always get a shuffle of their own.
+    It can only split a join that sits directly on two shuffles, which a plain join with an
+    aggregate on the same keys does not. Null-safe keys are partitioned differently from grouping
+    keys, so here both sides always get a shuffle of their own.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def join_small_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Like `join_lookup`, for a lookup that is usually small but has no bound, such as a row per sport.
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a lookup, salting the rows' hot keys. Finding them takes a pass over the key columns."""
+    return HotKeys(rows, keys).join(rows, lookup, how)
 
-    Adaptive execution learns a size only after it has shuffled both sides. A stored lookup's size
-    is known beforehand, so if it is under the broadcast threshold, the rows aren't shuffled at all.
-    """
-    return join_lookup(rows, stage(lookup, "lookup"), keys, how)
+
+def join_small_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """Join a narrow lookup that is usually small but has no bound, such as one with a row per sport."""
+    lookup = checkpoint(lookup)
+    if lookup.count() <= broadcast_rows:
+        return join_lookup(rows, F.broadcast(lookup), keys, how)
+    return join_salted(rows, lookup, keys, how)
 
 
 def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
     """An inner join for keys that may have many rows on both sides; filter its result right away.
 
     Each side of a key is hashed into blocks of about `block_rows`, and every pair of blocks is
-    joined on its own. Both frames are read twice.
+    joined on its own. Both frames are read several times.
     """
     blocks = ["_left_block", "_right_block"]
     sides = left.select(*keys, F.lit(0).alias("_side")).union(right.select(*keys, F.lit(1)))
     sizes = sides.groupBy(*keys).agg(
         *[F.ceil(F.count_if(F.col("_side") == side) / block_rows).alias(name) for side, name in enumerate(blocks)]
     )
-    sizes = sizes.where(F.least(*blocks) > 0)
+    sizes, hot = sizes.where(F.least(*blocks) > 0), HotKeys(sides, keys)
 
     def dealt(frame: DataFrame, own: str, other: str) -> DataFrame:
-        rows = join_lookup(frame, sizes, keys).withColumn(own, F.pmod(F.xxhash64(*frame.columns), own))
+        rows = hot.join(frame, sizes).withColumn(own, F.pmod(F.xxhash64(*frame.columns), own))
         rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         # Adaptive execution would merge these partitions, because it sees their bytes and not their pairs.
         return rows.repartition(shuffle_partitions(frame.sparkSession), *keys, *blocks)
@@ -57,7 +110,7 @@ def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], block
 def without_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key doesn't occur in `others`. A null key removes nothing."""
     keys = others.select(key).where(F.col(key).isNotNull()).distinct()
-    return join_lookup(rows, keys, [key], "left_anti")
+    return join_small_lookup(rows, keys, [key], "left_anti")
 
 
 def replace_by_key(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:

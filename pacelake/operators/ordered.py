@@ -12,13 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacelake.operators.joins import join_lookup
+from pacelake.operators.joins import HotKeys, join_lookup
 from pacelake.workspace import shuffle_partitions, stage
 
-# A group of at most this many rows is never sliced.
-WHOLE_GROUP_ROWS_SETTING = "spark.pacelake.wholeGroupRows"
-DEFAULT_WHOLE_GROUP_ROWS = 100_000
-
 SLICE = "_slice"
 
 
@@ -39,16 +35,13 @@ class OrderedGroups:
         Finding the large groups takes a pass over the keys. If `frame` is filtered or aggregated
         from a `source` that has them too, counting there spares computing `frame` for it.
         """
-        spark = frame.sparkSession
         whole = frame.withColumn(SLICE, F.lit(None).cast("int"))
-        large_keys = self._large_keys(frame if source is None else source).toArrow()
-        if large_keys.num_rows == 0:
+        large = HotKeys(frame if source is None else source, self.keys).frame
+        if large is None:
             return whole
-
-        large = F.broadcast(spark.createDataFrame(large_keys))
         sliced = (
             join_lookup(frame, large, self.keys, "left_semi")
-            .repartitionByRange(shuffle_partitions(spark), *self.keys, *self.order)
+            .repartitionByRange(shuffle_partitions(frame.sparkSession), *self.keys, *self.order)
             .withColumn(SLICE, F.spark_partition_id())
         )
         # Range bounds come from a sample, so the slices are stored for all readers to agree on.
@@ -74,13 +67,6 @@ class OrderedGroups:
         """Add a struct of the row before: its `order` columns and `columns`; null on the first."""
         return self.max_before(sliced, name, F.struct(*self.order, *columns))
 
-    def _large_keys(self, frame: DataFrame) -> DataFrame:
-        """At most one key per shuffle partition; no other group exceeds an average partition."""
-        limit = frame.sparkSession.conf.get(WHOLE_GROUP_ROWS_SETTING, str(DEFAULT_WHOLE_GROUP_ROWS))
-        sizes = frame.groupBy(*self.keys).agg(F.count("*").alias("_rows"))
-        largest = sizes.where(F.col("_rows") > int(limit)).orderBy(F.desc("_rows"))
-        return largest.limit(shuffle_partitions(frame.sparkSession)).select(*self.keys)
-
     def _scan(
         self,
         sliced: DataFrame,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pacelake.functions.clock import clock_seconds
 from pacelake.functions.geo import begin_point, point
 from pacelake.operators.activities import dated, located
-from pacelake.operators.joins import BLOCK_ROWS, join_in_blocks, join_lookup, join_small_lookup
+from pacelake.operators.joins import BLOCK_ROWS, join_in_blocks, join_salted, join_small_lookup
 from pacelake.workspace import checkpoint
 
 # Cell edges as multiples of the reach: larger cells mean fewer to visit, but more to compare.
@@ -52,7 +52,7 @@ def meetings(
     visits = checkpoint(_in_shared_cells(_visits(activities, max_metres, max_seconds)).distinct())
     per_athlete = visits.groupBy("cell", "start.athlete_id").count()
     hosts = per_athlete.groupBy("cell").agg(F.max_by("athlete_id", F.struct("count", "athlete_id")).alias("host"))
-    visits = checkpoint(join_lookup(visits, hosts, ["cell"]))
+    visits = checkpoint(join_salted(visits, hosts, ["cell"]))
 
     is_host = F.col("start.athlete_id") == F.col("host")
     visitors = visits.select("cell", is_host.alias("by_host"), F.col("start").alias("early"))

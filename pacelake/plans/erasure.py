@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.functions.columns import has_text
+from pacelake.operators.joins import without_keys
 from pacelake.sources.tables import read_table
 from pacelake.sources.warehouse import Warehouse, cloned_warehouse
 
@@ -42,7 +43,7 @@ def _erase_from(warehouse: Warehouse, table: str, erased: DataFrame) -> DataFram
     ).first()
 
     if before.athletes_deleted:
-        warehouse.replace(table, rows.join(erased, rows["athlete_id"] == erased["athlete_id"], "left_anti"))
+        warehouse.replace(table, without_keys(rows, erased, "athlete_id"))
         warehouse.drop_own_versions(table)
     counts = [F.lit(count or 0).cast("bigint").alias(name) for name, count in before.asDict().items()]
     return warehouse.read(table).agg(F.lit(table).alias("table_name"), *counts, F.count("*").alias("rows_after"))

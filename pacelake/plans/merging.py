@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pacelake import schemas
 from pacelake.operators import deliveries
-from pacelake.operators.joins import join_lookup, replace_by_key
+from pacelake.operators.joins import join_salted, replace_by_key
 from pacelake.operators.ordered import OrderedGroups
 from pacelake.operators.versions import latest_per_key
 from pacelake.payloads import ACTIVITY, ATHLETE
@@ -92,7 +92,7 @@ def upsert_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = cloned_warehouse(spark, data_dir, athletes="stored_athletes")
     changes = merge_athletes(warehouse, read_table(spark, data_dir, "athlete_feed"))
     outcomes = changes.select("athlete_id", "outcome")
-    return join_lookup(warehouse.read("athletes"), outcomes, ["athlete_id"], "left").fillna({"outcome": "untouched"})
+    return join_salted(warehouse.read("athletes"), outcomes, ["athlete_id"], "left").fillna({"outcome": "untouched"})
 
 
 def athlete_name_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pacelake.functions.clock import local_start, week_start
 from pacelake.functions.columns import positive
 from pacelake.operators import deliveries
 from pacelake.operators.activities import display_names
+from pacelake.operators.joins import join_salted
 from pacelake.operators.versions import latest_per_key
 from pacelake.schemas import ACTIVITIES, DELIVERY, DELIVERY_ORDER
 from pacelake.sources.batch_folders import AppendTable, MergedTable
@@ -74,7 +75,7 @@ class NamedDeliveries(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, names: DataFrame):
         """`names` is a static frame with at most one `athlete_full_name` per `athlete_id`."""
         super().__init__(spark, folder)
-        self._names = names
+        self._names = names.where(F.col("athlete_id").isNotNull())
         self._named = AppendTable(spark, f"{folder}/deliveries", self._SCHEMA)
 
     def read(self) -> DataFrame:
@@ -88,9 +89,9 @@ class NamedDeliveries(StreamingJob):
         return thinned.dropDuplicates(["delivery_id"]).writeStream.foreachBatch(self._name_batch)
 
     def _name_batch(self, rows: DataFrame, batch: int) -> None:
-        # A stateful stream's own session has adaptive execution off. Starting from the static frame
-        # plans the join in the caller's session, which splits a hot athlete.
-        self._named.commit(self._names.join(rows, "athlete_id", "right"), batch)
+        # The join reads the rows twice, and the cache spares a second pass through the state.
+        with cached(rows):
+            self._named.commit(join_salted(rows, self._names, ["athlete_id"], "left"), batch)
 
 
 class WeeklyTotals(StreamingJob):

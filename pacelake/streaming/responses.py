@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pacelake.functions.clock import clock_seconds
 from pacelake.operators import screening
-from pacelake.operators.joins import join_lookup
+from pacelake.operators.joins import HotKeys
 from pacelake.operators.versions import latest_per_key
 from pacelake.payloads import ACTIVITY, ATHLETE, HTTP_OK, HTTP_TOO_MANY_REQUESTS
 from pacelake.schemas import RESPONSES
@@ -130,10 +130,10 @@ class ResponsePairs(StreamingJob):
         # The range lets the scan skip the files of older fetches when nothing is that late.
         nearby = self._fetches.changes_before(batch + 1).where(F.col("slot").between(first, last))
         keys = ["account_id", "slot"]
-        affected = join_lookup(nearby, arrived.select(*keys).distinct(), keys, "left_semi")
-        self._pairs.commit(self._match(affected), batch)
+        affected = HotKeys(nearby, keys).join(nearby, arrived.select(*keys).distinct(), "left_semi")
+        self._pairs.commit(self._match(affected, HotKeys(nearby, [*keys, "fetched_at"])), batch)
 
-    def _match(self, fetches: DataFrame) -> DataFrame:
+    def _match(self, fetches: DataFrame, hot_instants: HotKeys) -> DataFrame:
         instant = ["account_id", "slot", "fetched_at"]
         first_profile = F.min(F.when(~F.col("is_list"), F.col("response_id")))
         instants = fetches.groupBy(*instant).agg(first_profile.alias("response_id"))
@@ -144,7 +144,7 @@ class ResponsePairs(StreamingJob):
             secs=F.lit(self.MAX_DELAY_SECONDS)
         )
         matches = instants.select(*instant, F.min(profile).over(from_the_end).alias("profile")).where(in_time)
-        return join_lookup(fetches.where("is_list"), matches, instant, "left").drop("is_list", "slot")
+        return hot_instants.join(fetches.where("is_list"), matches, "left").drop("is_list", "slot")
 
 
 def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from pacelake.jobs import all_jobs
-from pacelake.operators.ordered import WHOLE_GROUP_ROWS_SETTING
+from pacelake.operators.joins import HOT_KEY_ROWS_SETTING
 from pacelake.plain_sql import plain_sql_statements
 from tests.support import assert_same_rows, duckdb_over, physical_plan, sample_dir
 
@@ -27,5 +27,5 @@ def test_on_sample_tables(spark, name):
 # The awkward folder has only the fitness tables, and that job reads others.
 @pytest.mark.parametrize("name", [name for name in STATEMENTS if name != "infer_types_many_tables"])
 def test_on_awkward_tables_with_the_plans_for_large_data(spark, configure, awkward_dir, name):
-    configure({WHOLE_GROUP_ROWS_SETTING: 5, "spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({HOT_KEY_ROWS_SETTING: 5, "spark.sql.autoBroadcastJoinThreshold": -1})
     compare(spark, name, awkward_dir)

@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pacelake.operators import graphs
-from pacelake.operators.joins import join_lookup, replace_by_key
+from pacelake.operators.joins import HOT_KEY_ROWS_SETTING, join_lookup, join_salted, replace_by_key
 from pacelake.operators.medians import binned_quantiles, histogram, middle_values
-from pacelake.operators.ordered import SLICE, WHOLE_GROUP_ROWS_SETTING, OrderedGroups
+from pacelake.operators.ordered import SLICE, OrderedGroups
 from pacelake.operators.proximity import meetings
 from pacelake.schemas import ACTIVITIES
 from tests.made_up import NOON, stored
@@ -26,9 +26,9 @@ def skewed_rows():
     return [(rng.choice(keys), position, rng.choice([None, rng.randrange(99)])) for position in range(600)]
 
 
-@pytest.mark.parametrize("whole_group_rows", [10, 10_000])
-def test_running_aggregates_are_the_same_sliced_or_whole(spark, configure, skewed_rows, whole_group_rows):
-    configure({WHOLE_GROUP_ROWS_SETTING: whole_group_rows})
+@pytest.mark.parametrize("hot_key_rows", [10, 10_000])
+def test_running_aggregates_are_the_same_sliced_or_whole(spark, configure, skewed_rows, hot_key_rows):
+    configure({HOT_KEY_ROWS_SETTING: hot_key_rows})
     groups, value = OrderedGroups(["key"], ["position"]), F.col("value")
     result = groups.split(frame(spark, skewed_rows, "key string, position int, value int"))
     for scan in (groups.max_before, groups.min_after, groups.sum_before, groups.sum_after):
@@ -47,14 +47,14 @@ def test_running_aggregates_are_the_same_sliced_or_whole(spark, configure, skewe
 
 
 def test_a_hot_group_is_spread_over_slices(spark, configure):
-    configure({WHOLE_GROUP_ROWS_SETTING: 1000})
+    configure({HOT_KEY_ROWS_SETTING: 1000})
     rows = spark.range(24_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 100))
     sizes = OrderedGroups(["key"], ["id"]).split(rows).groupBy("key", SLICE).count()
     assert sizes.agg(F.max("count") < 2000, F.sum("count")).first() == (True, 24_000)
 
 
 def test_medians_are_exact(spark, configure, skewed_rows):
-    configure({WHOLE_GROUP_ROWS_SETTING: 10})
+    configure({HOT_KEY_ROWS_SETTING: 10})
     rows = frame(spark, skewed_rows, "key string, position int, value int")
     values = {}
     for key, _, value in skewed_rows:
@@ -90,6 +90,24 @@ def test_a_lookup_in_an_aggregate_has_its_hot_key_split(spark, configure):
     assert "skew=true" in physical_plan(joined)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_result(spark, configure, skewed_rows, how):
+    configure({HOT_KEY_ROWS_SETTING: 10})
+    rows = frame(spark, skewed_rows, "key string, position int, value int")
+    lookup = frame(spark, [(None, 1), ("a", 2), ("a", 3), ("l", 4), ("z", 5)], "key string, fact int")
+    assert rows_of(join_salted(rows, lookup, ["key"], how)) == rows_of(join_lookup(rows, lookup, ["key"], how))
+
+
+def test_a_flood_of_copies_is_spread_without_adaptive_execution(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"})
+    key = F.when(F.col("id") % 10 > 0, -1).otherwise(F.col("id") % 1000)
+    rows = spark.range(400_000, numPartitions=16).select(key.alias("key"))
+    tasks = join_salted(rows, rows.distinct(), ["key"]).select(F.spark_partition_id().alias("task"))
+    sizes = [count for _, count in rows_of(tasks.groupBy("task").count())]
+    assert sum(sizes) == 400_000
+    assert max(sizes) < 200_000
+
+
 def test_a_null_key_replaces_nothing(spark):
     old = frame(spark, [(1, "old"), (1, "old"), (2, "old"), (None, "old")], "key int, age string")
     new = frame(spark, [(1, "new"), (None, "new")], "key int, age string")

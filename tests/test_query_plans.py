@@ -62,9 +62,10 @@ def test_ranks_are_limited_before_the_shuffle(table):
         assert re.search(r"WindowGroupLimit .*, Partial", physical_plan(ranked))
 
 
-@pytest.mark.parametrize(("threshold", "expected_shuffles"), [("1m", 0), ("10b", 2)])
-def test_a_small_lookup_is_broadcast_only_if_it_measures_small(table, configure, threshold, expected_shuffles):
-    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+@pytest.mark.parametrize(("broadcast_rows", "expected_shuffles"), [(100, 0), (2, 2)])
+def test_a_small_lookup_is_broadcast_only_if_it_measures_small(table, configure, broadcast_rows, expected_shuffles):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     activities = table("stored_activities")
-    joined = join_small_lookup(activities, activities.groupBy("activity_type").count(), ["activity_type"], "left")
+    sports = activities.groupBy("activity_type").count()
+    joined = join_small_lookup(activities, sports, ["activity_type"], "left", broadcast_rows)
     assert shuffles(physical_plan(joined)) == expected_shuffles
