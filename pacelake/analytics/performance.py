@@ -24,7 +24,7 @@ def bests(activities: DataFrame) -> DataFrame:
         for m in METRICS
     ]
     return (
-        join_salted(activities, peaks, _ATHLETE_SPORT)
+        join_small_lookup(activities, peaks, _ATHLETE_SPORT)
         .select(*_ATHLETE_SPORT, F.col("activity_id").alias("id"), F.inline(F.array(*marks)))
         .where(F.col("best_value").isNotNull())
         .groupBy(*_ATHLETE_SPORT, "metric", "best_value")

@@ -9,7 +9,7 @@ from pacelake.functions.columns import positive
 from pacelake.functions.geo import begin_point, cell_centre, end_point
 from pacelake.operators.activities import located
 from pacelake.operators.graphs import connected_components
-from pacelake.operators.joins import join_salted
+from pacelake.operators.joins import join_salted, join_small_lookup
 from pacelake.sources.tables import read_table
 from pacelake.workspace import checkpoint
 
@@ -61,7 +61,7 @@ def homes(activities: DataFrame, away_metres: float = 100_000.0) -> DataFrame:
         .select("athlete_id", "home.cell_y", "home.cell_x", "home.home_count")
     )
     return (
-        join_salted(starts, home_cells, ["athlete_id"])
+        join_small_lookup(starts, home_cells, ["athlete_id"])
         .withColumn("metres", cell_centre(PLACE_CELLS_PER_DEGREE).metres_to(begin_point()))
         .groupBy("athlete_id", "cell_y", "cell_x")
         .agg(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pacelake.jobs import all_jobs
 from pacelake.plans.backfill import Backfill
 from pacelake.plans.loading import LoadRefused, Store, replace_table
-from pacelake.plans.refresh import refresh
+from pacelake.plans.refresh import RefreshRefused, TableRefresh, refresh
 from pacelake.plans.sync import sync
 from pacelake.plans.tokens import renew_tokens
 from pacelake.sources.database import Database
@@ -25,7 +25,7 @@ _INPUT_HELP = "a Parquet path, or table:NAME for a catalog table"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status, which is 1 if a load was refused."""
+    """Run one command and return the exit status, which is 1 if a table was not replaced."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("pacelake").setLevel(logging.INFO)
@@ -44,13 +44,13 @@ def _sync(options: argparse.Namespace) -> None:
     else:
         service = RecordedService(_read(options.recorded))
     accounts = _read(options.accounts)
-    print(*sync(_warehouse(options), accounts, service, strict=options.strict, target=_store(options)), sep="\n")
+    _report(sync(_warehouse(options), accounts, service, strict=options.strict, target=_store(options)))
 
 
 def _refresh(options: argparse.Namespace) -> None:
     """Replace the activity and athlete tables from landed responses."""
     responses = _read(options.responses)
-    print(*refresh(_warehouse(options), responses, strict=options.strict, target=_store(options)), sep="\n")
+    _report(refresh(_warehouse(options), responses, strict=options.strict, target=_store(options)))
 
 
 def _backfill(options: argparse.Namespace) -> None:
@@ -156,6 +156,13 @@ def _limits(options: argparse.Namespace) -> FetchLimits:
     return FetchLimits(timeout_seconds=options.timeout, requests_per_second=options.rate)
 
 
+def _report(results: Sequence[TableRefresh]) -> None:
+    """Print what a refresh did. A table that got no record is stale, which a scheduler should notice."""
+    print(*results, sep="\n")
+    if not all(result.replaced for result in results):
+        raise RefreshRefused(results)
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)

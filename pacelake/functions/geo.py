@@ -32,7 +32,7 @@ class Point(NamedTuple):
         north = F.sin(F.radians(other.latitude - self.latitude) / 2)
         east = F.sin(F.radians(other.longitude - self.longitude) / 2)
         narrowing = F.cos(F.radians(self.latitude)) * F.cos(F.radians(other.latitude))
-        haversine = north * north + narrowing * east * east
+        haversine = F.abs(north * north + narrowing * east * east)
         return 2 * EARTH_RADIUS_METRES * F.atan2(F.sqrt(haversine), F.sqrt(F.abs(1 - haversine)))
 
     def in_space(self) -> list[Column]:

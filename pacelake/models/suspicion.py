@@ -48,7 +48,7 @@ def suspicion_scores(activities: DataFrame) -> DataFrame:
     )
     sport, own = ["activity_type"], ["athlete_id", "activity_type"]
     sport_norms = _norms(rows, sport, sport_speed="log_speed", top_speed="log_top_speed", duration="log_duration")
-    context = join_salted(rows, _norms(rows, own, own_speed="log_speed"), own, "left")
+    context = join_small_lookup(rows, _norms(rows, own, own_speed="log_speed"), own, "left")
     context = join_small_lookup(context, sport_norms, sport, "left")
 
     evidence = context.select(*_IDS, *[signal.alias(name) for name, signal in _signals().items()])

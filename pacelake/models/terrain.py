@@ -15,7 +15,7 @@ from pacelake.functions.columns import record
 from pacelake.functions.geo import Point, begin_point
 from pacelake.models.training_period import CUTOFF
 from pacelake.operators.activities import dated, located
-from pacelake.operators.joins import join_salted
+from pacelake.operators.joins import join_salted, join_small_lookup
 from pacelake.operators.medians import binned_quantiles
 from pacelake.sources.tables import read_table
 from pacelake.workspace import checkpoint, scratch_folder
@@ -48,7 +48,7 @@ def with_predicted_low(activities: DataFrame, folder: str) -> DataFrame:
         .groupBy(*_CELL)
         .agg(F.min_by("height", "level").alias("predicted_low"))
     )
-    return join_salted(rows, heights, _CELL, "left").drop(*_CELL).fillna({"predicted_low": SEA_LEVEL})
+    return join_small_lookup(rows, heights, _CELL, "left").drop(*_CELL).fillna({"predicted_low": SEA_LEVEL})
 
 
 def _cell() -> list[Column]:

@@ -78,7 +78,7 @@ def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 def join_small_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
-    """Join a narrow lookup that is usually small but has no bound, such as one with a row per sport."""
+    """Broadcast a narrow lookup if it has at most `broadcast_rows` rows; else fall back to salting."""
     lookup = checkpoint(lookup)
     if lookup.count() <= broadcast_rows:
         return join_lookup(rows, F.broadcast(lookup), keys, how)

@@ -22,11 +22,15 @@ _FORMAT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 
 def write_csv(frame: DataFrame, folder: str) -> None:
     """Export a frame, replacing an earlier export. A folder that holds anything else is refused."""
+    if len(frame.columns) == 1 and frame.schema[0].nullable:
+        raise ValueError("A null in the only column would be a blank line, which readers skip.")
     foreign = [name for name in names_at(frame.sparkSession, folder) if not _belongs_to_export(name)]
     if foreign:
         raise FileExistsError(f"{folder} holds {foreign[0]}, which is not part of an export.")

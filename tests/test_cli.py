@@ -36,6 +36,11 @@ def test_a_dry_sync_can_be_queried_and_a_strict_refusal_sets_the_exit_status(war
     assert "Not refreshed: activities" in printed.err
 
 
+def test_a_sync_that_gets_nothing_does_not_report_success(spark, warehouse, tmp_path):
+    spark.read.parquet(table("responses")).where("status <> 200").write.parquet(f"{tmp_path}/down")
+    assert main(["sync", table("accounts"), "--recorded", f"{tmp_path}/down", "--database", warehouse.database]) == 1
+
+
 def test_a_catalog_table_can_be_loaded_into_a_database(spark, warehouse):
     warehouse.attach("names", table("stored_athletes"))
     database = embedded_database(spark)

@@ -23,6 +23,15 @@ def test_any_text_and_any_double_survive_csv(spark, tmp_path_factory, rows):
     assert sorted(map(repr, rows_of(read_csv(spark, folder, source.schema)))) == sorted(map(repr, rows))
 
 
+def test_times_keep_their_microseconds_and_a_lone_null_is_refused(spark, tmp_path):
+    times = frame(spark, [(datetime(2024, 3, 10, 2, 30, 0, 123_456),), (None,)], "local timestamp_ntz")
+    both = times.withColumn("instant", F.col("local").cast("timestamp_ltz"))
+    write_csv(both, f"{tmp_path}/export")
+    assert rows_of(read_csv(spark, f"{tmp_path}/export", both.schema)) == rows_of(both)
+    with pytest.raises(ValueError, match="blank line"):
+        write_csv(times, f"{tmp_path}/export")
+
+
 def test_an_export_replaces_an_earlier_one_unless_it_fails(spark, tmp_path):
     folder = f"{tmp_path}/export"
     write_csv(spark.range(9), folder)
