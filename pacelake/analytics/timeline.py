@@ -35,8 +35,8 @@ def overlaps(activities: DataFrame) -> DataFrame:
     )
 
 
-def sessions(activities: DataFrame, max_pause_seconds: int = 1800) -> DataFrame:
-    """Each athlete's runs of activities without a long pause, with their numbers of ids and sports."""
+def mixed_sessions(activities: DataFrame, max_pause_seconds: int = 1800) -> DataFrame:
+    """Each athlete's runs of activities without a long pause in which there are two or more sports."""
     timeline = OrderedGroups(["athlete_id"], ["start", "activity_id", "activity_type"])
     legs = _timed(activities).groupBy(*timeline.keys, *timeline.order).agg(F.max("end").alias("end"))
     legs = timeline.max_before(timeline.split(legs, activities), "reach", F.col("end"))
@@ -44,10 +44,19 @@ def sessions(activities: DataFrame, max_pause_seconds: int = 1800) -> DataFrame:
     opens = F.col("reach").isNull() | (F.col("start") - max_pause_seconds > F.col("reach"))
     legs = legs.withColumn("opening", F.when(opens, F.col("start")))
     legs = timeline.max_before(legs, "last_opening", F.col("opening"))
-    return legs.groupBy("athlete_id", clock_time(F.coalesce("opening", "last_opening")).alias("session_start")).agg(
-        clock_time(F.max("end")).alias("session_end"),
-        F.count_distinct("activity_id").alias("activity_count"),
-        F.count_distinct("activity_type").cast("int").alias("type_count"),
+
+    # Most sessions are a single activity, and dropping those here spares them the distinct counts.
+    is_alone = opens & (timeline.peek(F.col("start")) - max_pause_seconds > F.col("end"))
+    return (
+        legs.withColumn("is_alone", is_alone)
+        .where(~F.col("is_alone").eqNullSafe(True))
+        .groupBy("athlete_id", clock_time(F.coalesce("opening", "last_opening")).alias("session_start"))
+        .agg(
+            clock_time(F.max("end")).alias("session_end"),
+            F.count_distinct("activity_id").alias("activity_count"),
+            F.count_distinct("activity_type").cast("int").alias("type_count"),
+        )
+        .where(F.col("type_count") >= 2)
     )
 
 
@@ -72,4 +81,4 @@ def multisport_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     A session goes on as long as the next start is within 30 minutes of its latest end, as in a
     triathlon.
     """
-    return sessions(read_table(spark, data_dir, "stored_activities")).where(F.col("type_count") >= 2)
+    return mixed_sessions(read_table(spark, data_dir, "stored_activities"))

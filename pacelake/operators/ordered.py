@@ -67,6 +67,10 @@ class OrderedGroups:
         """Add a struct of the row before: its `order` columns and `columns`; null on the first."""
         return self.max_before(sliced, name, F.struct(*self.order, *columns))
 
+    def peek(self, value: Column) -> Column:
+        """The next row's value, or null at the end of a slice. It costs no carry, and suits shortcuts."""
+        return F.lead(value).over(Window.partitionBy(*self.keys, SLICE).orderBy(*self.order))
+
     def _scan(
         self,
         sliced: DataFrame,
