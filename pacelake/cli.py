@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pacelake.jobs import all_jobs
+from pacelake.payloads import ACTIVITY
 from pacelake.plans.backfill import Backfill
 from pacelake.plans.loading import LoadRefused, Store, replace_table
-from pacelake.plans.refresh import RefreshRefused, TableRefresh, refresh
+from pacelake.plans.refresh import RefreshRefused, TableRefresh, refresh, refresh_table
 from pacelake.plans.sync import sync
 from pacelake.plans.tokens import renew_tokens
 from pacelake.sources.database import Database
@@ -59,6 +60,8 @@ def _backfill(options: argparse.Namespace) -> None:
     backfill = Backfill(_session(), options.folder, HttpService(options.service_url, _limits(options)))
     backfill.run(accounts)
     backfill.report(accounts).groupBy("outcome").count().show()
+    if options.load:
+        _report([refresh_table(_warehouse(options), backfill.pages(), ACTIVITY, target=_store(options))])
 
 
 def _renew(options: argparse.Namespace) -> None:
@@ -116,9 +119,10 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--service-url", help="the live service's base URL")
     source.add_argument("--recorded", help=f"landed responses to answer from, for a dry run: {_INPUT_HELP}")
     add("refresh", _refresh, catalog, jdbc, strict).add_argument("responses", help=_INPUT_HELP)
-    backfill = add("backfill", _backfill, fetch)
+    backfill = add("backfill", _backfill, fetch, catalog, jdbc)
     backfill.add_argument("folder", help="where the pages and the progress are kept")
     backfill.add_argument("--service-url", required=True, help="the live service's base URL")
+    backfill.add_argument("--load", action="store_true", help="then replace the activity table with all pages")
     add("renew", _renew, fetch, catalog).add_argument("--token-url", required=True, help="the OAuth token endpoint")
     load = add("load", _load, catalog, jdbc)
     load.add_argument("input", help=_INPUT_HELP)

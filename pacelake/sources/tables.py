@@ -14,7 +14,8 @@ DECLARED_SCHEMAS = {
     "athlete_feed": schemas.ATHLETE_FEED,
 }
 
-_SMALL_BYTES_PER_CORE = 8 * 2**20
+_BYTES_WORTH_A_TASK = 2**18
+_SMALL_BYTES_PER_CORE = 2**23
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,5 +39,8 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     responses = read_table(spark, data_dir, "responses")
     cores = spark.sparkContext.defaultParallelism
-    is_small = size_of(spark, table_path(data_dir, "responses")) < cores * _SMALL_BYTES_PER_CORE
-    return responses.repartition(cores, "response_id") if is_small else responses
+    size = size_of(spark, table_path(data_dir, "responses"))
+    tasks = min(size // _BYTES_WORTH_A_TASK, cores)
+    if tasks > 1 and size < cores * _SMALL_BYTES_PER_CORE:
+        return responses.repartition(tasks, "response_id")
+    return responses

@@ -1,9 +1,13 @@
+import json
+
 import pytest
 
 from pacelake.cli import main
 from pacelake.jobs import all_jobs
 from pacelake.plain_sql import plain_sql_statements
 from pacelake.sources.database import embedded_database
+from pacelake.sources.service import Service
+from tests.made_up import activity
 from tests.support import assert_same_rows, sample_dir
 
 
@@ -41,6 +45,19 @@ def test_a_sync_that_gets_nothing_does_not_report_success(spark, warehouse, tmp_
     assert main(["sync", table("accounts"), "--recorded", f"{tmp_path}/down", "--database", warehouse.database]) == 1
 
 
+def test_a_backfill_can_load_its_pages(spark, warehouse, tmp_path, monkeypatch):
+    body = json.dumps([activity()])
+
+    def one_page(request, timeout):
+        return 200, body if request["page"] == 1 else "[]"
+
+    monkeypatch.setattr("pacelake.cli.HttpService", lambda url, limits: Service(one_page, limits))
+    options = ["--service-url", "https://fitness.example", "--load", "--database", warehouse.database]
+    assert main(["backfill", table("accounts"), str(tmp_path), *options]) == 0
+    with_token = spark.read.parquet(table("accounts")).where("access_token <> ''")
+    assert warehouse.read("activities").count() == with_token.count()
+
+
 def test_a_catalog_table_can_be_loaded_into_a_database(spark, warehouse):
     warehouse.attach("names", table("stored_athletes"))
     database = embedded_database(spark)
