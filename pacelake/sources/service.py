@@ -51,7 +51,11 @@ class Service:
         )
         answer = from_arrow_schema(transport.ANSWER_SCHEMA, prefer_timestamp_ntz=True)
         schema = StructType([requests.schema[key] for key in keys] + answer.fields)
-        return requests.repartition(tasks, *keys).mapInArrow(sender, schema)
+        return self._dispatch(requests, keys, tasks).mapInArrow(sender, schema)
+
+    def _dispatch(self, requests: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+        """The rows that the client gets. Requests are small but slow, so their size must not set the tasks."""
+        return requests.repartition(tasks, *keys)
 
 
 class HttpService(Service):
@@ -71,14 +75,14 @@ class TokenService(Service):
 class RecordedService(Service):
     """A stand-in for dry runs, which repeats the latest landed response per account and endpoint."""
 
-    def __init__(self, responses: DataFrame, limits: FetchLimits = FetchLimits(threads=1)):
-        super().__init__(transport.recorded_client, limits)
+    def __init__(self, responses: DataFrame):
+        super().__init__(transport.recorded_client, FetchLimits(threads=1))
         self._responses = responses
 
-    def send(self, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Join each request with its recording, so that no task needs more than its own."""
+    def _dispatch(self, requests: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+        """Each request with its recording. The join has spread them, so no body is shuffled twice."""
         address = ["account_id", "endpoint"]
         recordings = latest_per_key(self._responses, address, RESPONSE_ORDER).select(
             *address, F.struct("status", "body").alias("recording")
         )
-        return super().send(requests.join(recordings, address, "left"), keys)
+        return requests.join(recordings, address, "left")
