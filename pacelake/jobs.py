@@ -7,17 +7,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import pacelake
-
 Job = Callable[[SparkSession, str], DataFrame]
 
+_JOB_PACKAGES = ("analytics", "audits", "models", "operators", "plans", "streaming")
+
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the package, by name."""
+    """Every job on the fitness tables, by name."""
     jobs = {}
-    for found in pkgutil.walk_packages(pacelake.__path__, "pacelake."):
-        functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
-        jobs.update({name: function for name, function in functions if _is_job(function)})
+    for package in (importlib.import_module(f"pacelake.{name}") for name in _JOB_PACKAGES):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
+            jobs.update({name: function for name, function in functions if _is_job(function)})
     return dict(sorted(jobs.items()))
 
 

@@ -49,14 +49,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame, label: str) -> DataFrame:
+def stage(frame: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Write a frame to the shared folder as Parquet and read it back.
 
     Unlike a checkpoint, later reads can prune columns, and the planner sees the true size rather
     than an estimate that compounds with every iteration of a loop.
     """
     folder = scratch_folder(frame.sparkSession, label)
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
