@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pacelake.sources.warehouse import cloned_warehouse
+from pacelake.functions.columns import quoted
+from pacelake.sources.tables import table_path
+from pacelake.sources.warehouse import read_only
 
 # Summing before the join leaves it a few rows per athlete, however many activities they have.
 TOTALS_PER_ATHLETE_AND_TYPE = """
@@ -21,9 +23,13 @@ FROM totals JOIN names USING (athlete_id)
 
 
 def query_stored_tables(spark: SparkSession, data_dir: str, select: str) -> DataFrame:
-    """Answer any SELECT over a data folder's `stored_activities` and `stored_athletes`."""
-    tables = {name: name for name in ("stored_activities", "stored_athletes")}
-    return cloned_warehouse(spark, data_dir, **tables).query(select)
+    """Answer any SELECT over a data folder's `stored_activities` and `stored_athletes`.
+
+    The two names exist only within the statement, so the catalog is left as it is.
+    """
+    names = ("stored_activities", "stored_athletes")
+    tables = ", ".join(f"{name} AS (FROM parquet.{quoted(table_path(data_dir, name))})" for name in names)
+    return spark.sql(f"WITH {tables} {read_only(select)}")
 
 
 def sql_athlete_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,12 +50,12 @@ def sync_status(accounts: DataFrame, responses: DataFrame, now: int) -> DataFram
     )
 
 
-def outages(responses: DataFrame, min_share: float = 0.5, min_accounts: int = 2) -> DataFrame:
-    """The runs of hours in which the service failed at least `min_share` of the accounts that asked.
+def outages(responses: DataFrame, min_share: float = 0.5, min_accounts: int = 2, max_quiet_hours: int = 2) -> DataFrame:
+    """The runs of hours in which the service failed `min_accounts` accounts, and `min_share` of those that asked.
 
     Only no answer, 429 and server errors are the service's fault. Accounts are counted rather than
-    requests, so one busy account can neither cause nor hide an outage. An hour without requests
-    doesn't end a run, and a run counts if it hit `min_accounts` accounts in some hour.
+    requests, so one busy account can neither cause, stretch nor hide an outage. An hour in which too
+    few asked and failed to tell is quiet. A healthy hour ends a run, as do over `max_quiet_hours`.
     """
     status = F.col("status")
     is_fault = status.isNull() | (status == HTTP_TOO_MANY_REQUESTS) | (status >= HTTP_SERVER_ERROR)
@@ -67,9 +67,12 @@ def outages(responses: DataFrame, min_share: float = 0.5, min_accounts: int = 2)
     )
     is_down = F.col("hit") >= min_share * F.col("asked")
     # The calendar bounds this window: it has one row per hour.
-    healthy_hours = F.count_if(~is_down).over(Window.partitionBy("endpoint").orderBy("hour"))
+    in_order = Window.partitionBy("endpoint").orderBy("hour")
+    quiet_before = F.col("hour") - F.lag("hour").over(in_order) - 1
     return (
-        hours.withColumn("run", healthy_hours)
+        hours.where(~is_down | (F.col("hit") >= min_accounts))
+        .withColumn("breaks_run", ~is_down | (quiet_before > max_quiet_hours))
+        .withColumn("run", F.count_if("breaks_run").over(in_order))
         .where(is_down)
         .groupBy("endpoint", "run")
         .agg(
@@ -78,7 +81,6 @@ def outages(responses: DataFrame, min_share: float = 0.5, min_accounts: int = 2)
             F.sum("faults").alias("failed_requests"),
             F.max("hit").alias("peak_accounts"),
         )
-        .where(F.col("peak_accounts") >= min_accounts)
         .drop("run")
     )
 

@@ -39,22 +39,23 @@ def plan_types(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def needed_widenings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per column: the type inferred for `stored`, and the one it needs to take `incoming` as well."""
-    new_rows = incoming.select(*map(column, stored.columns))
-    profiles = profile_columns(
-        stored.withColumn("_side", F.explode(F.lit(["stored", "needed"]))).unionByName(
-            new_rows.withColumn("_side", F.lit("needed"))
-        ),
-        by=["_side"],
-    )
-    sides = profiles.groupBy("column_name", "ordinal").pivot("_side", ["stored", "needed"])
-    return sides.agg(F.max(sql_type(numeric_booleans=False))).select(
-        "column_name",
-        "ordinal",
-        F.col("stored").alias("stored_type"),
-        F.col("needed").alias("needed_type"),
-        (~F.col("stored").eqNullSafe(F.col("needed"))).alias("must_change"),
+    """Per column: the type inferred for `stored`, and the one it needs, which differs only if new values don't fit."""
+    inferred = sql_type(numeric_booleans=False)
+    old = profile_columns(stored).select("column_name", "ordinal", inferred.alias("stored_type"))
+    new = profile_columns(incoming.select(*map(column, stored.columns)))
+    new = new.select("ordinal", "value_count", inferred.alias("incoming_type"))
+
+    def width(sql_type_name: str) -> Column:
+        return F.regexp_substr(sql_type_name, F.lit("[0-9]+")).cast("int")
+
+    fits = (
+        (F.col("value_count") == 0)
+        | (width("incoming_type") <= width("stored_type"))
+        | ((F.col("incoming_type") == "INTEGER") & (F.col("stored_type") == "BIGINT"))
     )
+    needed = F.when(fits, F.col("stored_type")).otherwise(F.col("incoming_type"))
+    must_change = (needed != F.col("stored_type")).alias("must_change")
+    return old.join(new, "ordinal").select(*old.columns, needed.alias("needed_type"), must_change)
 
 
 def column_profile(spark: SparkSession, data_dir: str, table: str = "device_uploads") -> DataFrame:

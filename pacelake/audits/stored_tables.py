@@ -10,6 +10,7 @@ from pacelake.functions.clock import local_start
 from pacelake.functions.columns import has_text, positive, record
 from pacelake.functions.geo import Point, begin_point, end_point
 from pacelake.sources.tables import read_table
+from pacelake.workspace import stage
 
 
 def quality_rules() -> dict[str, Column]:
@@ -52,9 +53,11 @@ def count_breaches(activities: DataFrame, rules: Mapping[str, Column]) -> DataFr
 
 def link_findings(activities: DataFrame, athletes: DataFrame) -> DataFrame:
     """One row per finding and id: ids that repeat, that conflict, or that the other table lacks."""
-    per_activity = _rows_and_versions(activities, "activity_id")
-    per_owner = _rows_and_versions(activities, "athlete_id")
-    per_profile = _rows_and_versions(athletes, "athlete_id")
+    # Whole rows are shuffled once; both counts of the activities start from the ids of their versions.
+    versions = stage(_versions(activities).select("activity_id", "athlete_id", "copies"), "versions")
+    per_activity = _rows_and_versions(versions, "activity_id")
+    per_owner = _rows_and_versions(versions, "athlete_id")
+    per_profile = _rows_and_versions(_versions(athletes), "athlete_id")
 
     def duplicates(ids: DataFrame, noun: str) -> DataFrame:
         finding = F.when(F.col("version_count") == 1, f"repeated_{noun}").otherwise(f"conflicting_{noun}")
@@ -73,8 +76,11 @@ def link_findings(activities: DataFrame, athletes: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, findings)
 
 
-def _rows_and_versions(table: DataFrame, key: str) -> DataFrame:
-    versions = table.groupBy(*table.columns).agg(F.count("*").alias("copies"))
+def _versions(table: DataFrame) -> DataFrame:
+    return table.groupBy(*table.columns).agg(F.count("*").alias("copies"))
+
+
+def _rows_and_versions(versions: DataFrame, key: str) -> DataFrame:
     return versions.groupBy(F.col(key).alias("id")).agg(
         F.sum("copies").alias("row_count"), F.count("*").alias("version_count")
     )

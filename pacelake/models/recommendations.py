@@ -14,7 +14,7 @@ from pacelake.functions.clock import starts_before
 from pacelake.functions.geo import begin_point
 from pacelake.models.training_period import CUTOFF
 from pacelake.operators.activities import dated, located
-from pacelake.operators.joins import join_lookup
+from pacelake.operators.joins import join_salted
 from pacelake.operators.ordered import OrderedGroups
 from pacelake.sources.tables import read_table
 from pacelake.workspace import checkpoint
@@ -51,13 +51,13 @@ def _nearby_places(visits: DataFrame, places: DataFrame) -> DataFrame:
         .agg(F.sum(F.sqrt("count") / (1 + dy * dy + dx * dx)).alias("pull"))
     )
     score = F.col("pull") * F.pow("visitors", F.lit(0.25))
-    return join_lookup(pulls, places, _CELL).select(*_VISIT, score.alias("score"))
+    return join_salted(checkpoint(pulls), places, _CELL).select(*_VISIT, score.alias("score"))
 
 
 def _popular_places(athletes: DataFrame, places: DataFrame, picks: int) -> DataFrame:
     """Each hemisphere's top `tried + picks` places per athlete, scored below 0; enough are untried."""
-    ranking = OrderedGroups(["is_east"], ["score", *_CELL])
-    scored = places.withColumns({"is_east": F.col("cell_x") >= 0, "score": -1 / F.col("visitors")})
+    ranking = OrderedGroups(["is_east"], ["rarity", *_CELL])
+    scored = places.withColumns({"is_east": F.col("cell_x") >= 0, "rarity": 1 / F.col("visitors")})
     ranked = ranking.sum_before(ranking.split(scored), "rank", F.lit(1))
 
     # Counting in two steps keeps the arrays short, even for an athlete who has been everywhere.
@@ -67,7 +67,7 @@ def _popular_places(athletes: DataFrame, places: DataFrame, picks: int) -> DataF
         .withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, last))))
         .withColumn("is_east", F.explode(F.lit([False, True])))
     )
-    return join_lookup(wanted, ranked, ["is_east", "rank"]).select(*_VISIT, "score")
+    return join_salted(wanted, ranked, ["is_east", "rank"]).select(*_VISIT, (-F.col("rarity")).alias("score"))
 
 
 def _best(candidates: DataFrame, visits: DataFrame, picks: int) -> DataFrame:

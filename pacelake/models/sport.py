@@ -1,9 +1,12 @@
-"""Recognise the sport from an activity's measurements, to fill in missing types and question odd ones."""
+"""Recognise the sport from an activity's measurements, to fill in missing types and question odd ones.
+
+The model is a stack of ever finer grids over the measurements, with the most frequent sport of
+each cell. An activity takes that of its finest cell with enough evidence. The sports are only ever
+grouping keys, so there may be any number of them.
+"""
 
 from datetime import date
 
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,52 +14,72 @@ from pacelake.functions.clock import starts_before
 from pacelake.functions.columns import positive
 from pacelake.models.training_period import CUTOFF, NothingToLearnFrom
 from pacelake.operators.activities import dated
+from pacelake.operators.joins import join_small_lookup
 from pacelake.sources.tables import read_table
-from pacelake.workspace import cached, scratch_folder
+from pacelake.workspace import scratch_folder
+
+# For each level, the bins per doubling of speed, steepness, distance and top speed. Level 0 is a single cell.
+RESOLUTIONS = (
+    (0, 0, 0, 0),
+    (2, 0, 0, 0),
+    (2, 0.5, 0, 0),
+    (4, 1, 0.5, 0),
+    (4, 1, 1, 2),
+    (8, 2, 2, 4),
+    (32, 4, 16, 16),
+    (512, 512, 512, 512),
+)
 
-# The type is free text, and a tree's memory grows with its classes. The rarer ones are misspellings.
-MAX_SPORTS = 100
+# The activities that a cell's sport needs, except on the first level and on the last, whose cells are near-equals.
+MIN_VOTES = 3
 
-# Below every real measurement, so that the tree can split off the rows that lack one.
-_MISSING = -1e6
+_FINEST = RESOLUTIONS[-1][0]
+_CELL = ["level", "cell"]
+_MODEL = "level int, cell bigint, sport string"
 
 
 def fit_sport_model(activities: DataFrame, folder: str) -> None:
-    """Fit a decision tree on the activities that have a type, and save it to a new folder."""
-    labelled = activities.where(F.col("activity_type").isNotNull()).select("activity_type", _features())
-    with cached(labelled):
-        by_frequency = labelled.groupBy("activity_type").count().orderBy(F.desc("count"), "activity_type")
-        sports = [row.activity_type for row in by_frequency.take(MAX_SPORTS)]
-        if not sports:
-            raise NothingToLearnFrom("No activity has a type.")
-        classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(sports), 2)}}
-        label = (F.array_position(F.lit(sports), F.col("activity_type")) - 1).alias("label", metadata=classes)
-        examples = labelled.select("features", label).where(F.col("label") >= 0)
-        tree = DecisionTreeClassifier(maxDepth=7, maxBins=64, minInstancesPerNode=3, seed=0).fit(examples)
-    tree.save(f"{folder}/tree")
-    activities.sparkSession.range(1).select(F.lit(sports).alias("sports")).write.parquet(f"{folder}/sports")
+    """Learn from all activities that have a type, and save the model to a new folder."""
+    labelled = activities.where(F.col("activity_type").isNotNull()).select("activity_type", _bins())
+    if labelled.isEmpty():
+        raise NothingToLearnFrom("No activity has a type.")
+    votes = labelled.select("activity_type", _cells()).groupBy(*_CELL, "activity_type").count()
+    winners = votes.groupBy(*_CELL).agg(F.max(F.struct("count", "activity_type")).alias("best"))
+    known = winners.where((F.col("best.count") >= MIN_VOTES) | F.col("level").isin(0, len(RESOLUTIONS) - 1))
+    known.select(*_CELL, F.col("best.activity_type").alias("sport")).write.parquet(folder)
 
 
 def with_predicted_type(activities: DataFrame, folder: str) -> DataFrame:
     """Add `predicted_type` from a saved model. Rows without any measurement get one too."""
-    tree = DecisionTreeClassificationModel.load(f"{folder}/tree").setProbabilityCol("").setRawPredictionCol("")
-    sports = activities.sparkSession.read.schema("sports array<string>").parquet(f"{folder}/sports").first()[0]
-    scored = tree.transform(activities.select("*", _features()))
-    return scored.select(*activities.columns, F.lit(sports)[F.col("prediction").cast("int")].alias("predicted_type"))
+    model = activities.sparkSession.read.schema(_MODEL).parquet(folder)
+    rows = activities.select("*", _bins())
+    found = join_small_lookup(rows.select("bins").distinct().select("bins", _cells()), model, _CELL)
+    sports = found.groupBy("bins").agg(F.max_by("sport", "level").alias("predicted_type"))
+    return join_small_lookup(rows, sports, ["bins"]).drop("bins")
 
 
-def _features() -> Column:
+def _bins() -> Column:
+    """Each measurement's bin on the finest level; null if it is missing or negative."""
     distance = F.col("activity_distance")
     climb = F.abs(F.col("activity_elevation_high") - F.col("activity_elevation_low"))
     measurements = [
         F.coalesce("activity_avg_speed", distance / positive("activity_duration_seconds")),
-        F.col("activity_max_speed"),
-        distance,
-        F.col("activity_duration_seconds"),
-        climb,
         climb / positive("activity_distance"),
+        distance,
+        F.col("activity_max_speed"),
     ]
-    return array_to_vector(F.array(*[F.coalesce(m, F.lit(_MISSING)) for m in measurements])).alias("features")
+    # The small addition gives zero a bin of its own.
+    return F.array(*[F.floor(F.log2(value + 1e-6) * _FINEST) for value in measurements]).alias("bins")
+
+
+def _cells() -> Column:
+    """A generator of the `level` and hashed `cell` that hold `bins`. A missing measurement is a bin like any other."""
+
+    def cell(resolutions: tuple[float, ...]) -> Column:
+        bins = [F.floor(F.col("bins")[at] * (each / _FINEST)) for at, each in enumerate(resolutions) if each]
+        return F.xxhash64(F.lit(0), *[F.coalesce(index, F.lit(-(2**63))) for index in bins])
+
+    return F.posexplode(F.array(*map(cell, RESOLUTIONS))).alias(*_CELL)
 
 
 def classify_activity_type(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:

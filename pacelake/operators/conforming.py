@@ -54,9 +54,14 @@ def too_wide(texts: Mapping[str, Column], widths: Mapping[str, int]) -> Column:
     return F.when(names != "", F.concat(F.lit("too_wide:"), names))
 
 
+def renderings(schema: T.StructType) -> dict[str, Column]:
+    """The plain value of each column that is stored as text of the fallback width."""
+    return {f.name: plain_value(f) for f in schema if Family.of(f.dataType) is Family.OTHER}
+
+
 def overlong_renderings(schema: T.StructType) -> Column:
-    """`too_wide` for the columns that are stored as text of the fallback width."""
-    rendered = {f.name: plain_value(f) for f in schema if Family.of(f.dataType) is Family.OTHER}
+    """`too_wide` for the `renderings`."""
+    rendered = renderings(schema)
     return too_wide(rendered, dict.fromkeys(rendered, FALLBACK_WIDTH))
 
 

@@ -18,7 +18,7 @@ from pacelake.functions.clock import clock_seconds
 from pacelake.functions.geo import begin_point, point
 from pacelake.operators.activities import dated, located
 from pacelake.operators.joins import BLOCK_ROWS, join_in_blocks, join_salted, join_small_lookup
-from pacelake.workspace import checkpoint
+from pacelake.workspace import checkpoint, stage
 
 # Cell edges as multiples of the reach: larger cells mean fewer to visit, but more to compare.
 _SPACE_EDGE, _TIME_EDGE = 8, 3
@@ -49,7 +49,7 @@ def meetings(
 
     Each has `athlete_id`, `activity_id` and `start_date`. A pair may be listed more than once.
     """
-    visits = checkpoint(_in_shared_cells(_visits(activities, max_metres, max_seconds)).distinct())
+    visits = checkpoint(_in_shared_cells(stage(_visits(activities, max_metres, max_seconds), "visits")).distinct())
     per_athlete = visits.groupBy("cell", "start.athlete_id").count()
     hosts = per_athlete.groupBy("cell").agg(F.max_by("athlete_id", F.struct("count", "athlete_id")).alias("host"))
     visits = checkpoint(join_salted(visits, hosts, ["cell"]))

@@ -15,6 +15,14 @@ ERASED_ATHLETES = "erased_athletes"
 PERSONAL_TABLES = ("stored_activities", "stored_athletes", "device_uploads")
 
 
+class ErasureIncomplete(Exception):
+    """The tables are clean, but versions that earlier processes left still hold erased rows."""
+
+    def __init__(self, statements: str):
+        super().__init__(f"Earlier versions still hold erased athletes. Run this, then erase again:\n{statements}")
+        self.statements = statements
+
+
 def revoked_athletes(accounts: DataFrame) -> DataFrame:
     """The athletes none of whose accounts has a token. An expired token still counts as one."""
     owners = accounts.where(F.col("athlete_id").isNotNull()).groupBy("athlete_id")
@@ -25,12 +33,23 @@ def revoked_athletes(accounts: DataFrame) -> DataFrame:
 def erase_athletes(warehouse: Warehouse, athlete_ids: DataFrame, tables: Sequence[str]) -> DataFrame:
     """Remove the athletes' rows from each table, all or nothing, and report the counts per table.
 
-    The ids are recorded in `erased_athletes`. Versions that earlier runs wrote still hold the rows:
-    the erasure is complete once those listed by `Warehouse.superseded` are dropped.
+    The ids are recorded in `erased_athletes`. The versions that this process replaced are dropped.
+    No rows are reported as deleted while a version of an earlier process still has some: then
+    `ErasureIncomplete` is raised, with the statements that drop those versions.
     """
     warehouse.replace(ERASED_ATHLETES, athlete_ids.select("athlete_id").distinct())
     erased = warehouse.read(ERASED_ATHLETES)
-    return reduce(DataFrame.unionByName, [_erase_from(warehouse, table, erased) for table in tables])
+    reports = [_erase_from(warehouse, table, erased) for table in tables]
+    older = [version for table in tables for version in warehouse.superseded(table)]
+    if holding := [version for version in older if _holds_any(warehouse.read(version), erased)]:
+        raise ErasureIncomplete(warehouse.drop_statements(holding))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def _holds_any(rows: DataFrame, erased: DataFrame) -> bool:
+    if "athlete_id" not in rows.columns:
+        return False
+    return not rows.select("athlete_id").distinct().join(erased, "athlete_id", "left_semi").isEmpty()
 
 
 def _erase_from(warehouse: Warehouse, table: str, erased: DataFrame) -> DataFrame:
@@ -44,7 +63,7 @@ def _erase_from(warehouse: Warehouse, table: str, erased: DataFrame) -> DataFram
 
     if before.athletes_deleted:
         warehouse.replace(table, without_keys(rows, erased, "athlete_id"))
-        warehouse.drop_own_versions(table)
+    warehouse.drop_own_versions(table)
     counts = [F.lit(count or 0).cast("bigint").alias(name) for name, count in before.asDict().items()]
     return warehouse.read(table).agg(F.lit(table).alias("table_name"), *counts, F.count("*").alias("rows_after"))
 

@@ -35,7 +35,7 @@ def rewrite_month(activities: DataFrame, folder: str, month: str) -> None:
             raise ValueError(f"{month} is not a month.")
         # Unlike the filter on the derived month below, this one reaches the Parquet scan.
         activities = activities.where(F.col("activity_timestamp").startswith(month))
-    with replacing(activities.sparkSession, f"{folder}/start_month={month}") as incoming:
+    with replacing(activities.sparkSession, f"{folder}/start_month={month}", published=folder) as incoming:
         rows = _with_month(activities).where(F.col("start_month") == month)
         rows.drop("start_month").hint("rebalance").write.parquet(incoming)
 

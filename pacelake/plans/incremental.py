@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from pacelake.operators import screening
+from pacelake.operators.archive import chosen_responses
 from pacelake.payloads import ACTIVITY, Payload
 from pacelake.schemas import RESPONSES
 from pacelake.sources.batch_folders import AppendTable
@@ -31,7 +32,9 @@ class IncrementalLoad:
         """
         batch = self._runs.next_batch()
         seen = self._runs.read().where(screening.opens_response()).select("response_id")
-        screened = screening.screen(responses.join(seen, "response_id", "left_anti"), self.payload)
+        own = responses.where(F.col("endpoint") == self.payload.endpoint)
+        new = own.select("response_id", "fetched_at").join(seen, "response_id", "left_anti")
+        screened = screening.screen(chosen_responses(own, new), self.payload)
         self._runs.commit(screened.withColumn("run_number", F.lit(batch + 1)), batch)
         return batch + 1
 

@@ -2,14 +2,12 @@
 
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.functions.columns import column
-from pacelake.operators.conforming import conform, overlong_renderings, restore_types, text_width, too_wide
-from pacelake.operators.profiling import infer_types, profile_columns, sql_type
+from pacelake.operators.conforming import conform, overlong_renderings, renderings, restore_types, text_width, too_wide
+from pacelake.operators.profiling import FALLBACK_TYPE, FALLBACK_WIDTH, infer_types, profile_columns, sql_type
 from pacelake.payloads import Payload
 from pacelake.sources.database import Database
 from pacelake.sources.tables import read_table
@@ -57,19 +55,20 @@ def replace_table(
     """Replace a table's rows and schema with a frame's, all or nothing.
 
     The frame is read twice, for its types and for its rows, so cache one that is costly to compute
-    and store one that may change between reads. `LoadRefused` is raised for a value whose text
-    exceeds the fallback width, and for a frame without rows unless `allow_empty` is set.
+    and store one that may change between reads. `LoadRefused` is raised, before the store is touched,
+    for a value whose text exceeds the fallback width, and for no rows unless `allow_empty` is set.
     """
-    sql_types, row_count = infer_types(frame, numeric_booleans)
+    rendered = renderings(frame.schema)
+    measured = frame.select(*[rendered.get(name, column(name)).alias(name) for name in frame.columns])
+    sql_types, row_count = infer_types(measured, numeric_booleans)
+    if overlong := [name for name in rendered if text_width(sql_types[name]) > FALLBACK_WIDTH]:
+        raise LoadRefused(f"Values of {', '.join(overlong)} are too long for {FALLBACK_TYPE} in {table}.")
     if row_count == 0 and not allow_empty:
         raise LoadRefused(f"There are no rows to replace {table} with.")
+    sql_types |= dict.fromkeys(rendered, FALLBACK_TYPE)
     created = not store.exists(table)
-    try:
-        store.replace(table, conform(frame, sql_types), sql_types)
-    except (PySparkException, Py4JJavaError) as error:
-        if "EXCEED_LIMIT_LENGTH" in str(error):
-            raise LoadRefused(f"A value is too long for its column in {table}.") from error
-        raise
+    counted = {"row_count": row_count} if isinstance(store, Database) else {}
+    store.replace(table, conform(frame, sql_types), sql_types, **counted)
     return Load(created, row_count, sql_types)
 
 

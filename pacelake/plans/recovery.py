@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pacelake.operators import screening
 from pacelake.payloads import ACTIVITY
 from pacelake.plans.loading import quarantine_name
-from pacelake.sources.tables import read_responses
+from pacelake.sources.tables import read_table
 from pacelake.sources.warehouse import scratch_warehouse
 
 INDOOR_ACTIVITIES = "indoor_activities"
@@ -32,7 +32,7 @@ def indoor_activities(refused: DataFrame) -> DataFrame:
 
 def recover_indoor_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the indoor workouts that a refresh of the landed responses refuses."""
-    refused = screening.refused(screening.screen(read_responses(spark, data_dir), ACTIVITY), ACTIVITY)
+    refused = screening.refused(screening.screen(read_table(spark, data_dir, "responses"), ACTIVITY), ACTIVITY)
     warehouse = scratch_warehouse(spark)
     warehouse.replace(quarantine_name(ACTIVITY.table), refused)
     warehouse.replace(INDOOR_ACTIVITIES, indoor_activities(warehouse.read(quarantine_name(ACTIVITY.table))))

@@ -5,18 +5,19 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.functions.columns import column, record
 from pacelake.operators import screening
+from pacelake.operators.archive import chosen_responses
 from pacelake.operators.joins import replace_by_key
 from pacelake.operators.versions import latest_per_key
 from pacelake.payloads import ACTIVITY, ATHLETE, PAYLOADS, Payload
 from pacelake.plans.loading import LoadRefused, Store, quarantine_name, replace_table, stored_or_empty
 from pacelake.schemas import RESPONSE_ORDER
 from pacelake.sources.json_files import read_bodies
-from pacelake.sources.tables import read_responses
+from pacelake.sources.tables import read_table
 from pacelake.sources.warehouse import Warehouse, cloned_warehouse, scratch_warehouse
 from pacelake.workspace import cached, empty_frame
 
@@ -52,7 +53,12 @@ class RefreshRefused(LoadRefused):
 
 
 def refresh(
-    warehouse: Warehouse, responses: DataFrame, *, strict: bool = False, target: Store | None = None
+    warehouse: Warehouse,
+    responses: DataFrame,
+    *,
+    strict: bool = False,
+    target: Store | None = None,
+    keep_others: bool = False,
 ) -> list[TableRefresh]:
     """Replace activities and then athletes with the valid records of the good responses.
 
@@ -61,21 +67,29 @@ def refresh(
     `RefreshRefused`. After any failure, just run it again.
 
     The two tables go to `target` if there is one. The quarantine always goes to the warehouse.
+    With `keep_others`, the stored rows of athletes whom no record names stay.
     """
-    results = [refresh_table(warehouse, responses, payload, strict=strict, target=target) for payload in PAYLOADS]
+    options = {"strict": strict, "target": target, "keep_others": keep_others}
+    results = [refresh_table(warehouse, responses, payload, **options) for payload in PAYLOADS]
     if strict and not all(result.replaced for result in results):
         raise RefreshRefused(results)
     return results
 
 
 def refresh_table(
-    warehouse: Warehouse, responses: DataFrame, payload: Payload, *, strict: bool = False, target: Store | None = None
+    warehouse: Warehouse,
+    responses: DataFrame,
+    payload: Payload,
+    *,
+    strict: bool = False,
+    target: Store | None = None,
+    keep_others: bool = False,
 ) -> TableRefresh:
     """Refresh one endpoint's table and its quarantine. Bodies are screened once; no row is shuffled."""
     with cached(screening.screen(responses, payload)) as screened:
         bad, invalid = _quarantine(warehouse, screened, payload)
         is_acceptable = not strict or bad + invalid == 0
-        replaced = is_acceptable and _replace(target or warehouse, screened, payload)
+        replaced = is_acceptable and _replace(target or warehouse, screened, payload, keep_others)
     result = TableRefresh(payload.table, replaced, bad, invalid)
     logger.info("%s", result)
     return result
@@ -93,10 +107,8 @@ def refresh_accounts(warehouse: Warehouse, responses: DataFrame) -> None:
     failed fetch neither erases anything nor holds up the rest.
     """
     lists = responses.where(F.col("endpoint") == ACTIVITY.endpoint)
-    # Choosing on the narrow columns keeps the bodies out of the sort.
     latest = latest_per_key(lists.select("account_id", *RESPONSE_ORDER), ["account_id"], RESPONSE_ORDER)
-    lists = lists.join(latest, "response_id", "left_semi")
-    with cached(screening.screen(lists, ACTIVITY).drop("json")) as screened:
+    with cached(screening.screen(chosen_responses(lists, latest), ACTIVITY).drop("json")) as screened:
         flaws = screened.where(F.col("verdict") != screening.VALID)
         warehouse.replace(
             REFUSED_ACCOUNTS,
@@ -132,16 +144,21 @@ def describe_stored(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
 
 def _quarantine(warehouse: Warehouse, screened: DataFrame, payload: Payload) -> tuple[int, int]:
     """Store the refused rows; return the numbers of bad responses and of invalid records."""
-    table = quarantine_name(payload.table)
-    warehouse.replace(table, screening.refused(screened, payload))
-    is_response = F.col("verdict") == screening.BAD_RESPONSE
-    return tuple(warehouse.read(table).agg(F.count_if(is_response), F.count_if(~is_response)).first())
-
-
-def _replace(store: Store, screened: DataFrame, payload: Payload) -> bool:
+    counts, is_response = Observation(), F.col("verdict") == screening.BAD_RESPONSE
+    measures = F.count_if(is_response).alias("responses"), F.count_if(~is_response).alias("records")
+    warehouse.replace(quarantine_name(payload.table), screening.refused(screened, payload).observe(counts, *measures))
+    return counts.get["responses"], counts.get["records"]
+
+
+def _replace(store: Store, screened: DataFrame, payload: Payload, keep_others: bool) -> bool:
+    rows = screening.accepted(screened, payload)
+    if keep_others:
+        if rows.isEmpty():
+            return False
+        rows = replace_by_key(stored_or_empty(store, payload), rows, "athlete_id")
     try:
         # An id of 1 or a day of zero distances must not turn a column into a boolean.
-        replace_table(store, payload.table, screening.accepted(screened, payload), numeric_booleans=False)
+        replace_table(store, payload.table, rows, numeric_booleans=False)
     except LoadRefused:
         return False
     return True
@@ -149,7 +166,7 @@ def _replace(store: Store, screened: DataFrame, payload: Payload) -> bool:
 
 def _refreshed(spark: SparkSession, data_dir: str, payload: Payload) -> DataFrame:
     warehouse = cloned_warehouse(spark, data_dir, **{payload.table: f"stored_{payload.table}"})
-    refresh_table(warehouse, read_responses(spark, data_dir), payload)
+    refresh_table(warehouse, read_table(spark, data_dir, "responses"), payload)
     return stored_or_empty(warehouse, payload)
 
 
@@ -160,7 +177,7 @@ def full_refresh(spark: SparkSession, data_dir: str, database: str | None = None
     tables go to `database`, or to a scratch one.
     """
     warehouse = Warehouse(spark, database) if database else scratch_warehouse(spark)
-    results = refresh(warehouse, read_responses(spark, data_dir))
+    results = refresh(warehouse, read_table(spark, data_dir, "responses"))
     return describe_stored(warehouse, [result.table for result in results])
 
 
@@ -186,5 +203,5 @@ def refresh_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
     An older list never stands in for a failed one, because it could bring deleted activities back.
     """
     warehouse = cloned_warehouse(spark, data_dir, activities="stored_activities")
-    refresh_accounts(warehouse, read_responses(spark, data_dir))
+    refresh_accounts(warehouse, read_table(spark, data_dir, "responses"))
     return warehouse.read(ACTIVITY.table)

@@ -69,6 +69,21 @@ RESPONSES = _struct(
     body=StringType(),
     fetched_at=TimestampNTZType(),
 )
+REFRESH_TOKENS = _struct(account_id=LongType(), refresh_token=StringType())
+
+# Recordings of the token endpoint and of paged histories, for dry runs.
+TOKEN_ANSWERS = _struct(
+    answer_id=LongType(), refresh_token=StringType(), valid_from=LongType(), status=IntegerType(), body=StringType()
+)
+HISTORY_PAGES = _struct(
+    answer_id=LongType(),
+    account_id=LongType(),
+    page=IntegerType(),
+    attempt=IntegerType(),
+    status=IntegerType(),
+    body=StringType(),
+    retry_after_ms=IntegerType(),
+)
 
 DELIVERY = _struct(delivery_id=LongType(), fetched_at=TimestampNTZType())
 ACTIVITY_FEED = StructType(DELIVERY.fields + ACTIVITY_PAYLOAD.fields)

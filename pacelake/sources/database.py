@@ -9,8 +9,10 @@ from typing import ClassVar, NamedTuple
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pacelake.operators.conforming import text_width
+from pacelake.functions.columns import column
+from pacelake.operators.conforming import text_width, too_wide
 from pacelake.sources.folders import qualified
 from pacelake.workspace import is_local, scratch_folder
 
@@ -44,7 +46,7 @@ class Dialect:
         return [f"ALTER TABLE {self.table(staging)} RENAME TO {self.quote(target.rpartition('.')[2])}"]
 
     def _create(self, name: str, sql_types: Mapping[str, str]) -> str:
-        columns = ", ".join(f"{self.quote(column)} {sql_type}" for column, sql_type in sql_types.items())
+        columns = ", ".join(f"{self.quote(key)} {sql_type}" for key, sql_type in sql_types.items())
         return f"CREATE TABLE {self.table(name)} ({columns})"
 
 
@@ -68,7 +70,7 @@ class DerbyDialect(Dialect):
         """A rename if there is no text, else a copy into a table of the declared types."""
         if not any(map(text_width, sql_types.values())):
             return [f"RENAME TABLE {self.table(staging)} TO {self.quote(target.rpartition('.')[2])}"]
-        declared = {column: self._declared(sql_type) for column, sql_type in sql_types.items()}
+        declared = {name: self._declared(sql_type) for name, sql_type in sql_types.items()}
         values = ", ".join(f"CAST({self.quote(c)} AS {t})" for c, t in declared.items())
         return [
             self._create(target, declared),
@@ -81,11 +83,14 @@ class DerbyDialect(Dialect):
         if width is None:
             return sql_type
         # Derby measures text in UTF-16 units, of which a code point takes up to two.
-        return f"VARCHAR({2 * width})" if 2 * width <= self._MAX_VARCHAR else "CLOB"
+        return f"VARCHAR({2 * width})" if 2 * width <= self._MAX_VARCHAR else f"CLOB({2 * width})"
 
 
 class Split(NamedTuple):
-    """A numeric column along which a result is read in parallel. Rows beyond the bounds are kept."""
+    """A numeric column along which a result is read in parallel. Rows beyond the bounds are kept.
+
+    Each part is a query of its own, so index the column, and split only what isn't being changed.
+    """
 
     column: str
     lower: int
@@ -113,8 +118,16 @@ class Database:
         return {"postgresql": PostgresDialect, "derby": DerbyDialect}.get(self.url.split(":")[1], Dialect)()
 
     def query(self, select: str, split: Split | None = None) -> DataFrame:
-        """The database's own answer to a SELECT. It runs as a subquery, which can't be DML or DDL."""
-        return self._read(f"(\n{select.strip().rstrip(';')}\n) answer", split)
+        """The database's own answer to a SELECT, under its own column names, even if they repeat.
+
+        It runs as a subquery, which can't be DML or DDL, and whose columns are numbered on the way.
+        """
+        select = select.strip().rstrip(";")
+        names = self._column_names(select)
+        numbered = [f"c{position}" for position in range(len(names))]
+        split = split and split._replace(column=numbered[names.index(split.column)])
+        source = f"(\n{select}\n) answer ({', '.join(map(self.dialect.quote, numbered))})"
+        return self._read(source, split).toDF(*names)
 
     def read(self, table: str, split: Split | None = None) -> DataFrame:
         """A table. Filters and projections are pushed down to the database."""
@@ -132,14 +145,16 @@ class Database:
                         return True
         return False
 
-    def replace(self, table: str, frame: DataFrame, sql_types: Mapping[str, str]) -> None:
+    def replace(self, table: str, frame: DataFrame, sql_types: Mapping[str, str], row_count: int | None = None) -> None:
         """Make `frame` the table's rows and schema, or raise and leave the table as it was.
 
         The executors fill a staging table, and one transaction puts it in the target's place. A
         task that is lost just after its commit inserts its rows twice, so the staging table must
-        hold as many rows as the frame, or it is built again.
+        hold as many rows as the frame, or it is built again. A known `row_count` spares counting
+        them. Text that exceeds its declared width fails the load, whatever the database would do.
         """
-        dialect, table, row_count = self.dialect, self._qualified(table), frame.count()
+        row_count = frame.count() if row_count is None else row_count
+        dialect, table, frame = self.dialect, self._qualified(table), _within_widths(frame, sql_types)
         schema, dot, _ = table.rpartition(".")
         for _ in range(_STAGING_ATTEMPTS):
             staging = f"{schema}{dot}staging_{uuid.uuid4().hex}"
@@ -156,12 +171,25 @@ class Database:
                     self._transaction([f"DROP TABLE {dialect.table(staging)}"])
         raise RuntimeError(f"Could not stage exactly {row_count} rows for {table}; it is unchanged.")
 
+    def create_index(self, table: str, key: str) -> None:
+        """Index a column, so that each part of a read that is split along it touches only its own rows."""
+        name, quote = f"index_{uuid.uuid4().hex}", self.dialect.quote
+        self._transaction([f"CREATE INDEX {quote(name)} ON {self.dialect.table(self._qualified(table))} ({quote(key)})"])
+
     def _qualified(self, table: str) -> str:
         return f"{self.schema}.{table}" if self.schema and "." not in table else table
 
     def _insert(self, table: str, frame: DataFrame) -> None:
-        options = self._options(self.dialect.table(table), batchsize=self.batch_rows, numPartitions=self.connections)
-        frame.write.format("jdbc").options(**self.dialect.write_properties | options).mode("append").save()
+        options = self.dialect.write_properties | self._options(self.dialect.table(table), batchsize=self.batch_rows)
+        # The source's own limit on connections would coalesce, and so also narrow the scan before the write.
+        frame.repartition(self.connections).write.format("jdbc").options(**options).mode("append").save()
+
+    def _column_names(self, select: str) -> list[str]:
+        """The labels of a statement's result. It is only prepared, never run."""
+        with self._connection() as connection, closing(connection.prepareStatement(select)) as statement:
+            if (columns := statement.getMetaData()) is None:
+                raise ValueError("The statement is not a query.")
+            return [columns.getColumnLabel(position + 1) for position in range(columns.getColumnCount())]
 
     def _count(self, table: str) -> int:
         with self._connection() as connection, closing(connection.createStatement()) as statement:
@@ -200,6 +228,9 @@ class Database:
     def _connection(self) -> Iterator:
         """A plain JDBC connection, for the statements that Spark's data source can't send."""
         jvm = self.spark._jvm
+        if "driver" in self.properties:
+            # A class from --jars or --packages is only visible to Spark's class loader.
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self.properties["driver"])
         properties = jvm.java.util.Properties()
         for key, value in self.properties.items():
             properties.setProperty(key, value)
@@ -207,6 +238,13 @@ class Database:
             yield connection
 
 
+def _within_widths(frame: DataFrame, sql_types: Mapping[str, str]) -> DataFrame:
+    """The same rows, but reading one with an overlong text raises. Databases may cut text, or its trailing spaces."""
+    widths = {name: text_width(sql_type) for name, sql_type in sql_types.items() if text_width(sql_type)}
+    reason = too_wide({name: column(name) for name in widths}, widths)
+    return frame.where(F.assert_true(reason.isNull(), reason).isNull())
+
+
 def embedded_database(spark: SparkSession) -> Database:
     """A new Derby database inside this JVM. No other process sees it, so it serves local sessions only."""
     if not is_local(spark):

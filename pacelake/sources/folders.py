@@ -31,6 +31,17 @@ def size_of(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def empty_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files below a folder that have no bytes, which Spark's readers pass over in silence."""
+    file_system, path = _resolve(spark, folder)
+    found, files = [], file_system.listFiles(path, True)
+    while files.hasNext():
+        if (status := files.next()).getLen() == 0:
+            found.append(status.getPath().toString())
+    depth = qualified(spark, folder).count("/") + 1
+    return [file for file in found if not any(part.startswith(("_", ".")) for part in file.split("/")[depth:])]
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, path = _resolve(spark, folder)
@@ -45,14 +56,15 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 @contextmanager
-def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+def replacing(spark: SparkSession, folder: str, published: str | None = None) -> Iterator[str]:
     """Give a path to write to, which takes the folder's place once the write has succeeded.
 
     Spark's `overwrite` would delete first. Here a failed write changes nothing, and the earlier
-    contents are kept under `_replaced` beside the folder, where Spark's readers don't look.
+    contents are kept under `_replaced` beside the folder. If it is part of a larger `published`
+    folder, the new and the earlier contents are kept beside that, so it never holds a row twice.
     """
     file_system, path = _resolve(spark, folder)
-    parent = qualified(spark, folder).rpartition("/")[0]
+    parent = qualified(spark, published or folder).rpartition("/")[0]
     name = f"{path.getName()}-{uuid.uuid4().hex}"
     yield f"{parent}/_incoming/{name}"
     if file_system.exists(path):

@@ -9,16 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.payloads import HTTP_OK, Payload
+from pacelake.sources.folders import empty_files
 
 RECORD_SEPARATOR = "\x1e"
 _SUBSTITUTE = "\x1a"
 
 
 def read_bodies(spark: SparkSession, folder: str, payload: Payload) -> DataFrame:
-    """The bodies in a folder as responses of one endpoint, each with its `file_name`."""
+    """The bodies in a folder as responses of one endpoint, each with its `file_name`. An empty file is one too."""
     texts = spark.read.text(folder, lineSep=RECORD_SEPARATOR, recursiveFileLookup=True)
-    return texts.where(F.col("value") != "").select(
-        F.col("_metadata.file_path").alias("file_name"),
+    bodies = texts.where(F.col("value") != "").select(F.col("_metadata.file_path").alias("file_name"), "value")
+    if empty := empty_files(spark, folder):
+        bodies = bodies.union(spark.createDataFrame([(file, "") for file in empty], bodies.schema))
+    return bodies.select(
+        "file_name",
         F.lit(payload.endpoint).alias("endpoint"),
         F.lit(HTTP_OK).alias("status"),
         F.col("value").alias("body"),

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pacelake import schemas
-from pacelake.sources.folders import size_of
 
 DECLARED_SCHEMAS = {
     "accounts": schemas.ACCOUNTS,
@@ -12,11 +11,11 @@ DECLARED_SCHEMAS = {
     "stored_athletes": schemas.ATHLETES,
     "activity_feed": schemas.ACTIVITY_FEED,
     "athlete_feed": schemas.ATHLETE_FEED,
+    "refresh_tokens": schemas.REFRESH_TOKENS,
+    "token_answers": schemas.TOKEN_ANSWERS,
+    "history_pages": schemas.HISTORY_PAGES,
 }
 
-_BYTES_WORTH_A_TASK = 2**18
-_SMALL_BYTES_PER_CORE = 2**23
-
 
 def table_path(data_dir: str, name: str) -> str:
     """The file or folder that holds a table."""
@@ -29,18 +28,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in DECLARED_SCHEMAS:
         reader = reader.schema(DECLARED_SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
-
-
-def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed responses, for jobs that parse their bodies.
-
-    Spark sizes tasks by compressed bytes, and a few megabytes of compressed JSON take seconds to
-    parse. A table too small to give every core a task is therefore dealt out; no larger one is.
-    """
-    responses = read_table(spark, data_dir, "responses")
-    cores = spark.sparkContext.defaultParallelism
-    size = size_of(spark, table_path(data_dir, "responses"))
-    tasks = min(size // _BYTES_WORTH_A_TASK, cores)
-    if tasks > 1 and size < cores * _SMALL_BYTES_PER_CORE:
-        return responses.repartition(tasks, "response_id")
-    return responses

@@ -1,9 +1,13 @@
-"""Catalog tables that are replaced all or nothing.
+"""Catalog tables that are replaced and appended to all or nothing.
 
 Spark's `overwrite` deletes the old rows before it writes the new ones, so a failed job loses the
 table. Here every load writes a new Parquet table, a *version*, and the name that readers use is a
 view that one catalog update points at it. Readers see the old rows or the new ones, never a mix.
-Each table has one writer at a time.
+An append writes a version with only the new rows, and the view becomes a union. Each table has one
+writer at a time.
+
+Dropping a version deletes its files, so a process drops only versions that it wrote itself. Those
+of earlier processes are listed, with the statements that drop them, for whoever owns the data.
 """
 
 import json
@@ -11,20 +15,25 @@ import logging
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from pacelake.functions.columns import column, quoted
-from pacelake.operators.conforming import spark_type, sql_label
+from pacelake.operators.conforming import spark_type, sql_label, text_width
 from pacelake.sources.tables import table_path
 from pacelake.workspace import scratch_folder
 
 logger = logging.getLogger(__name__)
 
-_VERSION_SUFFIX = r"__v[0-9a-f]{32}"
+# A version is named after its table, the process that wrote it and itself, and carries this comment.
+_VERSION = re.compile(r"(?P<table>.+)__v(?P<process>[0-9a-f]{16})[0-9a-f]{16}")
+_VERSION_MARK = "A table version written by pacelake"
+_PROCESS = uuid.uuid4().hex[-16:]
+
+_SELECT, _UNION = "SELECT * FROM ", "\nUNION ALL\n"
 
 
 class Warehouse:
@@ -33,7 +42,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str | None = None, location: str | None = None):
         self.spark = spark
         self.database = database or spark.catalog.currentDatabase()
-        self._own_versions: dict[str, list[str]] = defaultdict(list)
+        self._written: dict[str, set[str]] = defaultdict(set)
         if not spark.catalog.databaseExists(quoted(self.database)):
             place = f" LOCATION {_literal(location)}" if location else ""
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)}{place}")
@@ -52,8 +61,7 @@ class Warehouse:
         previous = catalog.currentDatabase()
         catalog.setCurrentDatabase(quoted(self.database))
         try:
-            # Only a query parses in parentheses, so a statement that changes something never runs.
-            return self.spark.sql(f"(\n{select.strip().rstrip(';')}\n)", args=dict(parameters or {}))
+            return self.spark.sql(read_only(select), args=dict(parameters or {}))
         finally:
             catalog.setCurrentDatabase(quoted(previous))
 
@@ -61,75 +69,97 @@ class Warehouse:
         """Make `frame` the table's rows and schema, or raise and leave the table as it was.
 
         `sql_types` declares column types in place of the frame's own. The table enforces a
-        declared VARCHAR width. `frame` may read the table that it replaces.
+        declared VARCHAR width. `frame` may read the table that it replaces. The rows before the
+        switch stay, so that running queries can finish; older ones that this object wrote go.
         """
-        existed = self.exists(name)
-        if existed and self._describe(name)["type"] != "VIEW":
-            raise ValueError(f"{name} is a plain table, which can't be replaced in one step; rename it first.")
-
-        declared = {field.name: field.dataType for field in frame.schema.toNullable()}
-        declared.update({key: spark_type(sql_type) for key, sql_type in (sql_types or {}).items()})
-        schema = StructType([StructField(key, data_type) for key, data_type in declared.items()])
-        version = self._qualified(f"{name}__v{uuid.uuid4().hex}")
-        self.spark.catalog.createTable(version, source="parquet", schema=schema)
-        try:
-            frame.write.insertInto(version)
-        except Exception:
-            self.spark.sql(f"DROP TABLE {version}")
-            raise
-        self._point(name, version, existed)
-        logger.info("Published %s as %s", version, name)
-
-        self._own_versions[name].append(version)
-        self.drop_own_versions(name, keep=2)
+        previous = self._sources(name)
+        version = self._publish(name, frame, frame.schema, sql_types or {}, exists=bool(previous))
+        needed = {version, *previous}
+        self._drop(self._written[name.lower()] - needed)
+        self._written[name.lower()] &= needed
 
     def attach(self, name: str, path: str) -> None:
         """Start a table as a zero-copy clone of existing Parquet data, which no load will change."""
-        self._point(name, f"parquet.{quoted(path)}", self.exists(name))
+        self._point(name, [f"parquet.{quoted(path)}"], self.exists(name))
 
     def append(self, name: str, frame: DataFrame) -> None:
-        """Add rows to the table's current version, matching columns by name."""
-        version = self._qualified(self._current_version(name))
-        columns = self.spark.table(version).columns
-        if sorted(frame.columns) != sorted(columns):
-            raise ValueError(f"{name} has the columns {columns}, but the rows have {frame.columns}.")
-        frame.select(*map(column, columns)).write.insertInto(version)
-
-    def declared_types(self, name: str) -> dict[str, str]:
-        """The SQL type of each column of the current version, as the catalog has it."""
-        described = self.spark.sql(f"DESCRIBE TABLE {self._qualified(self._current_version(name))}")
-        return {row.col_name: sql_label(row.data_type) for row in described.collect()}
-
-    def superseded(self, name: str) -> list[str]:
-        """The table's versions other than the current one.
+        """Add all the rows, matching columns by name, or raise and add none. No stored row is rewritten.
 
-        A run only drops versions that it wrote itself. Drop these once their readers are done.
+        Each append adds a branch to the view; replacing the table with its own rows merges them.
         """
-        view_text = self._describe(name).get("view_text", "").lower()
-        is_version = re.compile(re.escape(name.lower()) + _VERSION_SUFFIX).fullmatch
-        tables = [row.tableName for row in self.spark.sql(f"SHOW TABLES IN {quoted(self.database)}").collect()]
-        return [table for table in tables if is_version(table) and table not in view_text]
+        schema = self.read(name).schema
+        if sorted(frame.columns) != sorted(schema.names):
+            raise ValueError(f"{name} has the columns {schema.names}, but the rows have {frame.columns}.")
+        widths = {key: sql_type for key, sql_type in self.declared_types(name).items() if text_width(sql_type)}
+        rows = frame.select(*map(column, schema.names))
+        self._publish(name, rows, schema, widths, exists=True, beside=self._sources(name))
 
-    def drop_own_versions(self, name: str, keep: int = 1) -> None:
-        """Drop the versions that this object wrote, but for the newest `keep`.
+    def declared_types(self, name: str) -> dict[str, str]:
+        """The SQL type of each column, as the catalog has it."""
+        first = self._sources(name)[0]
+        described = self.spark.sql(f"DESCRIBE TABLE {self._qualified(name) if first.startswith('parquet.') else first}")
+        return {row.col_name: sql_label(row.data_type) for row in described.collect()}
 
-        `replace` keeps two, so that a query that began before the switch can finish.
-        """
-        versions = self._own_versions[name]
-        while len(versions) > max(keep, 1):
-            self.spark.sql(f"DROP TABLE IF EXISTS {versions.pop(0)}")
+    def superseded(self, name: str | None = None) -> list[str]:
+        """The versions that replaced and failed loads of any process have left, of one table or of all."""
+        listed = [row.tableName for row in self.spark.sql(f"SHOW TABLES IN {quoted(self.database)}").collect()]
+        versions = [v for v in map(_VERSION.fullmatch, listed) if v and (name is None or v["table"] == name.lower())]
+        in_use = {source.lower() for table in {v["table"] for v in versions} for source in self._sources(table)}
+        unused = [v[0] for v in versions if self._qualified(v[0]).lower() not in in_use]
+        return [table for table in unused if self._describe(table).get("comment") == _VERSION_MARK]
+
+    def drop_own_versions(self, name: str | None = None) -> None:
+        """Drop the `superseded` versions that this process wrote, through whichever object."""
+        own = [table for table in self.superseded(name) if _VERSION.fullmatch(table)["process"] == _PROCESS]
+        self._drop(map(self._qualified, own))
+
+    def drop_statements(self, versions: Iterable[str]) -> str:
+        """A SQL script that drops these versions. It is only written here, not run."""
+        return "\n".join(f"DROP TABLE {self._qualified(version)};" for version in versions)
+
+    def _publish(
+        self,
+        name: str,
+        rows: DataFrame,
+        schema: StructType,
+        sql_types: Mapping[str, str],
+        exists: bool,
+        beside: Sequence[str] = (),
+    ) -> str:
+        """Write a new version and point the view at it and at those `beside` it."""
+        declared = {field.name: field.dataType for field in schema.toNullable()}
+        declared.update({key: spark_type(sql_type) for key, sql_type in sql_types.items()})
+        columns = StructType([StructField(key, data_type) for key, data_type in declared.items()])
+        version = self._qualified(f"{name}__v{_PROCESS}{uuid.uuid4().hex[-16:]}")
+        self.spark.catalog.createTable(version, source="parquet", schema=columns, description=_VERSION_MARK)
+        try:
+            rows.write.insertInto(version)
+            self._point(name, [*beside, version], exists)
+        except Exception:
+            # The catalog may have made the switch although its answer was lost.
+            if version not in self._sources(name):
+                self._drop([version])
+            raise
+        logger.info("Published %s as %s", version, name)
+        self._written[name.lower()].add(version)
+        return version
 
-    def _point(self, name: str, source: str, exists: bool) -> None:
+    def _point(self, name: str, sources: Sequence[str], exists: bool) -> None:
         # CREATE OR REPLACE would drop the view first, and a reader could find nothing.
         verb = "ALTER" if exists else "CREATE"
-        self.spark.sql(f"{verb} VIEW {self._qualified(name)} AS SELECT * FROM {source}")
+        self.spark.sql(f"{verb} VIEW {self._qualified(name)} AS {_UNION.join(_SELECT + source for source in sources)}")
+
+    def _sources(self, name: str) -> list[str]:
+        """What the table's view reads, as SQL; nothing if there is no such table."""
+        if not self.exists(name):
+            return []
+        if (description := self._describe(name))["type"] != "VIEW":
+            raise ValueError(f"{name} is a plain table, which can't be changed in one step; rename it first.")
+        return [branch.removeprefix(_SELECT) for branch in description["view_text"].split(_UNION)]
 
-    def _current_version(self, name: str) -> str:
-        view_text = self._describe(name).get("view_text", "")
-        found = re.search(f"`({re.escape(name)}{_VERSION_SUFFIX})`$", view_text, re.IGNORECASE)
-        if found is None:
-            raise ValueError(f"{name} has no version of its own; load it first.")
-        return found.group(1)
+    def _drop(self, versions: Iterable[str]) -> None:
+        for version in versions:
+            self.spark.sql(f"DROP TABLE IF EXISTS {version}")
 
     def _describe(self, name: str) -> dict[str, Any]:
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self._qualified(name)} AS JSON").first()[0])
@@ -138,6 +168,11 @@ class Warehouse:
         return f"{quoted(self.database)}.{quoted(name)}"
 
 
+def read_only(select: str) -> str:
+    """A statement in parentheses, where only a query parses, so that one that changes something never runs."""
+    return f"(\n{select.strip().rstrip(';')}\n)"
+
+
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """A new, empty database in the shared scratch folder."""
     return Warehouse(spark, f"pacelake_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
