@@ -157,11 +157,11 @@ class _Encoder:
         alternatives, margins = [], paths.margins[index]
         for score, first, end in zip(scores.tolist(), text_offsets.tolist(), text_offsets[1:].tolist()):
             places = sorted((first + _smallest(margins[first:end], self._n_best - 1)).tolist())
-            close = index[places].tolist()
+            close, starts = index[places].tolist(), (id_offsets[places] - id_offsets[first]).tolist()
             found = self._runners_up(
                 [segments[at].as_py() for at in close],
                 [paths.scores[offsets[at] : offsets[at + 1]].tolist() for at in close],
-                [(int(id_offsets[place]), segment_ids[at].values.to_numpy().tolist()) for place, at in zip(places, close)],
+                [(start, segment_ids[at].values.to_numpy().tolist()) for start, at in zip(starts, close)],
             )
             alternatives.append([((score - loss) / SCORE_UNIT, edits) for loss, edits in islice(found, self._n_best - 1)])
         return as_structs(
