@@ -2,19 +2,24 @@
 
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterable, Sequence
 from itertools import groupby, pairwise
 
 Match = tuple[int, int]
 
 
 def common_blocks(earlier: Sequence[Hashable], later: Sequence[Hashable]) -> list[range]:
-    """The runs of positions in `later` that are aligned with a run in `earlier`."""
-    blocks = []
-    for _, run in groupby(enumerate(aligned(earlier, later)), lambda found: [at - found[0] for at in found[1]]):
-        positions = [j for _, (_, j) in run]
-        blocks.append(range(positions[0], positions[-1] + 1))
-    return blocks
+    """The runs of positions in `later` that are aligned with a run in `earlier`, and then those that moved or recur.
+
+    One alignment keeps the order, so what it leaves over is looked up in `earlier` and followed from there.
+    """
+    in_order = [(j, i) for i, j in aligned(earlier, later)]
+    taken, places, moved = dict(in_order), _places(earlier, 0, len(earlier)), {}
+    for j, line in enumerate(later):
+        if j not in taken and line in places:
+            following = moved.get(j - 1, len(earlier)) + 1
+            moved[j] = following if following < len(earlier) and earlier[following] == line else places[line][0]
+    return _runs(in_order) + _runs(moved.items())
 
 
 def aligned(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[Match]:
@@ -35,6 +40,15 @@ def aligned(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[Match]:
     return sorted(matches)
 
 
+def _runs(matches: Iterable[Match]) -> list[range]:
+    """The ranges of first positions over which both positions rise by one."""
+    blocks = []
+    for _, run in groupby(enumerate(matches), lambda found: [at - found[0] for at in found[1]]):
+        positions = [j for _, (j, _) in run]
+        blocks.append(range(positions[0], positions[-1] + 1))
+    return blocks
+
+
 def _places(lines: Sequence[Hashable], start: int, end: int) -> dict[Hashable, list[int]]:
     places = defaultdict(list)
     for at in range(start, end):

@@ -37,8 +37,8 @@ def delete_repeated_lines(docs: DataFrame, rule: OverlapRule = OverlapRule()) ->
     """For each row its `doc_id`, the remaining `text`, the `deleted_lines`, numbered from 0, and their `source_ids`.
 
     The earlier document is the one with the smaller id. Lines compare without the white space
-    around them. Blank lines are ignored and stay, as do repeats within one document, and a rare
-    line that is out of order with a longer alignment of its pair.
+    around them. A block goes wherever it was moved to, and as often as it recurs. Blank lines are
+    ignored and stay, as do repeats that no earlier document has.
 
     A null text counts as empty. A row without an id is left as it is. Rows that share an id are
     not compared with each other, and repeated rows get the same answer. No rows give no rows.
