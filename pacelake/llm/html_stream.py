@@ -49,10 +49,12 @@ class PageStream:
     """A page's `tokens`, their `lengths` in words, where a tag is one, and its `blocks` outside furniture and forms.
 
     Any string is accepted. As in a browser, an end tag closes what is open inside its element, a
-    stray one is ignored, and a comment, script or tag that is cut off reaches to the end.
+    stray one is ignored, and a comment, script or tag that is cut off reaches to the end. Without
+    `zones`, all of the page counts as BODY.
     """
 
-    def __init__(self, page: str):
+    def __init__(self, page: str, zones: bool = True):
+        self._zones = zones
         self.tokens: list[str] = []
         self.lengths: list[int] = []
         self.blocks: list[Block] = []
@@ -80,7 +82,7 @@ class PageStream:
         elif name not in _VOID_TAGS and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
             if name in _SIBLING_TAGS and self._stack[-1][0] == name:
                 self._close(name)
-            self._stack.append((name, _zone(self._stack[-1][1], name, attributes)))
+            self._stack.append((name, _zone(self._stack[-1][1], name, attributes) if self._zones else BODY))
             self._open[name] += 1
 
     def _close(self, name: str) -> None:

@@ -45,6 +45,7 @@ class TemplateRule:
 
     Inside a declared article it takes `article_percent`, and at least `article_pages`. Pages with
     the same text count as one. `slice_tokens` bounds a suffix array and never changes the result.
+    Without `heed_markup`, repetition alone decides.
     """
 
     min_words: int = 8
@@ -53,6 +54,7 @@ class TemplateRule:
     article_pages: int = 5
     article_percent: int = 80
     slice_tokens: int = 2**15
+    heed_markup: bool = True
 
 
 def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
@@ -65,7 +67,7 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     url = F.col("url").cast("string")
     host = F.regexp_extract(F.lower(F.coalesce(url, F.lit(""))), _HOST, 1)
     raw = pages.select(F.col("page_id").cast("long"), url, host.alias("host"), text_or_empty("html"))
-    streams = stage(map_chunks(raw, _streams, _STREAMS), "streams", compression="zstd")
+    streams = stage(map_chunks(raw, lambda chunk: _streams(chunk, rule), _STREAMS), "streams", compression="zstd")
     marked = attach(streams, _templates(streams, rule), ["host"], "left", payload_bytes=16 * F.size("template"))
     return map_chunks(marked, lambda chunk: _unique_runs(chunk, rule), "page_id long, url string, text string")
 
@@ -99,14 +101,14 @@ def _templates(streams: DataFrame, rule: TemplateRule) -> DataFrame:
     )
 
 
-def _streams(chunk: pa.RecordBatch) -> Columns:
+def _streams(chunk: pa.RecordBatch, rule: TemplateRule) -> Columns:
     """Each page's hashed tokens, and the blocks that its markup doesn't rule out. Hashes differ between hosts."""
     rows = []
     for host, page in zip(chunk["host"].to_pylist(), chunk["html"].to_pylist()):
-        stream, seed = PageStream(page), xxhash.xxh3_64_intdigest(host.encode())
+        stream, seed = PageStream(page, rule.heed_markup), xxhash.xxh3_64_intdigest(host.encode())
         zone = max((block.zone for block in stream.blocks), default=None)
         blocks = [block for block in stream.blocks if block.zone == zone]
-        if zone != ARTICLE:
+        if rule.heed_markup and zone != ARTICLE:
             blocks = [block for block in blocks if block.linked < _MENU_LINK_SHARE * len(block.text)]
         texts = [block.text for block in blocks]
         content, *tokens = [xxhash.xxh3_64_intdigest(t.encode(), seed) >> 1 for t in ["\n".join(texts), *stream.tokens]]
