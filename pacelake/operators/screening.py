@@ -2,12 +2,16 @@
 
 A response is *good* if its status is exactly 200 and its body is one whole JSON value of the
 endpoint's shape. A record is *valid* if it has every key of the payload schema, with the right
-JSON type. Screening is a single pass without a shuffle, so it works on streams as well.
+JSON type. Screening is a single pass without a shuffle, so it works on streams as well. A body is
+parsed once, into a VARIANT; only the rare one with a number that a VARIANT blurs is read again.
 
 A body that Spark's parser refuses counts as `not_json`. That includes one with the same key twice in
 an object, with over 1,000 levels of nesting, or with a string of over 20 million characters.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,12 +66,14 @@ def screen(responses: DataFrame, payload: Payload) -> DataFrame:
         .when(reason != "", INVALID_RECORD)
         .otherwise(VALID)
     )
-    refused_json = F.when(reason == _NO_OBJECT, F.to_json(record)).when(reason != "", F.col("json"))
+    values = F.try_variant_get(record, "$", payload.record_schema.simpleString())
+    as_sent = F.when(reason != _NO_OBJECT, F.col("json"))
+    refused_json = F.when(reason != "", F.coalesce(as_sent, F.to_json(record)))
     return (
         records.select(
             "*",
             F.when(record.isNotNull(), _record_problems(payload)).otherwise(F.col("fault")).alias("reason"),
-            F.when(record.isNotNull(), decoded(payload)).alias("decoded"),
+            F.when(F.col("json").isNull(), values).when(record.isNotNull(), decoded(payload)).alias("decoded"),
         )
         .select(
             *envelope,
@@ -116,22 +122,28 @@ def decoded(payload: Payload) -> Column:
     return F.from_json("json", T.StructType(lenient)).try_cast(schema)
 
 
+def _is_blurred(payload: Payload) -> Column:
+    """Whether `body` may hold a number that a VARIANT changes: -0.0, or 12.0 where it would hide a refusal as 12."""
+    leaves = [leaf for field in payload.record_schema for leaf in _leaves(field).items()]
+    integer_keys = sorted({path.rpartition(".")[2] for path, kind in leaves if kind == T.LongType()})
+    patterns = [r"-0\.0++(?!\d)", *(rf'"{key}"\s*+:\s*+-?\d++\.' for key in integer_keys)]
+    return reduce(or_, map(F.col("body").rlike, patterns))
+
+
 def _split_records(responses: DataFrame, payload: Payload) -> DataFrame:
     """One row per record of an endpoint's responses, and one for each response without any.
 
-    `body` gives way to `fault`, `record_index`, `record` (a VARIANT) and `json`, the text of the
-    record or of a bad response's body. `record` is null exactly if the row stands for no record.
+    `body` gives way to `fault`, `record_index`, `record` (a VARIANT) and `json`, the text of a bad
+    response's body or of a record in a blurred one. `record` is null exactly if the row stands for no record.
     """
     sealed, is_good = F.col("sealed"), F.col("fault").isNull()
     if payload.is_list:
-        records = json_values.unseal(sealed, "array<variant>")
-        # A VARIANT prints 12.0 as 12, which would hide why such a record was refused.
-        texts = F.from_json("body", "array<string>")
+        records, texts = json_values.unseal(sealed, "array<variant>"), F.from_json("body", "array<string>")
     else:
         records, texts = F.array(json_values.unseal(sealed)), F.array("body")
     elements = F.arrays_zip(
         F.when(is_good, records).otherwise(F.array()).alias("record"),
-        F.when(is_good, texts).otherwise(F.array("body")).alias("json"),
+        F.when(~is_good, F.array("body")).when(_is_blurred(payload), texts).otherwise(F.array()).alias("json"),
     )
     envelope = [name for name in responses.columns if name != "body"]
     return (
