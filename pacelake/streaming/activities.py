@@ -17,6 +17,7 @@ from pacelake.schemas import ACTIVITIES, DELIVERY, DELIVERY_ORDER
 from pacelake.sources.batch_folders import AppendTable, MergedTable
 from pacelake.sources.tables import read_table
 from pacelake.streaming.job import LARGE_STATE, StreamingJob, replay
+from pacelake.streaming.state import thinned, version_changes
 from pacelake.workspace import cached, stage
 
 
@@ -54,8 +55,9 @@ class CurrentActivities(StreamingJob):
         return deliveries.flatten_activity_deliveries(stream).writeStream.foreachBatch(self._merge_batch)
 
     def _merge_batch(self, rows: DataFrame, batch: int) -> None:
-        self._refused.commit(deliveries.incomplete(rows), batch)
-        self._current.commit(_current_versions(deliveries.complete(rows)), batch)
+        with cached(rows):
+            self._refused.commit(deliveries.incomplete(rows), batch)
+            self._current.commit(_current_versions(deliveries.complete(rows)), batch)
 
 
 class NamedDeliveries(StreamingJob):
@@ -66,7 +68,6 @@ class NamedDeliveries(StreamingJob):
 
     settings = LARGE_STATE
 
-    _SALTS = 256
     _SCHEMA = (
         "delivery_id bigint, fetched_at timestamp_ntz, activity_id bigint, athlete_id bigint, "
         "activity_name string, athlete_full_name string"
@@ -84,9 +85,8 @@ class NamedDeliveries(StreamingJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         flat = deliveries.flatten_activity_deliveries(stream).select(*self._named.schema.names[:-1])
-        # A stream drops duplicates only after the shuffle, so a flood of copies is thinned out first.
-        thinned = flat.withColumn("salt", F.spark_partition_id() % self._SALTS).dropDuplicates(["delivery_id", "salt"])
-        return thinned.dropDuplicates(["delivery_id"]).writeStream.foreachBatch(self._name_batch)
+        once = thinned(flat, "delivery_id", "fetched_at").dropDuplicates(["delivery_id"])
+        return once.writeStream.foreachBatch(self._name_batch)
 
     def _name_batch(self, rows: DataFrame, batch: int) -> None:
         # The join reads the rows twice, and the cache spares a second pass through the state.
@@ -98,9 +98,11 @@ class WeeklyTotals(StreamingJob):
     """Keeps totals per athlete, sport and week over the latest version of each activity.
 
     A batch adds the versions that it makes current and subtracts the ones that they replace, so an
-    edit moves an activity between groups and nothing is summed twice.
+    edit moves an activity between groups, nothing is summed twice, and no stored total is read.
     """
 
+    settings = LARGE_STATE
+
     _GROUP = ("athlete_id", "activity_type", "week_start")
     _MEASURES = ("activity_count", "total_metres", "total_seconds")
     _TOTALS = (
@@ -112,11 +114,6 @@ class WeeklyTotals(StreamingJob):
         """The totals of every group that has an activity."""
         return self._totals.read()
 
-    @cached_property
-    def _versions(self) -> MergedTable:
-        schema = f"activity_id bigint, delivery_id bigint, fetched_at timestamp_ntz, {self._TOTALS}"
-        return MergedTable(self.spark, f"{self.folder}/versions", schema, _current_versions)
-
     @cached_property
     def _totals(self) -> MergedTable:
         return MergedTable(self.spark, f"{self.folder}/totals", self._TOTALS, self._net_totals)
@@ -132,15 +129,12 @@ class WeeklyTotals(StreamingJob):
             F.coalesce(F.floor(positive("activity_distance")), F.lit(0)).alias("total_metres"),
             F.coalesce(positive("activity_duration_seconds"), F.lit(0)).alias("total_seconds"),
         )
-        return contributions.writeStream.foreachBatch(self._apply_batch)
-
-    def _apply_batch(self, rows: DataFrame, batch: int) -> None:
-        touched = rows.select("activity_id").distinct()
-        earlier = self._versions.changes_before(batch).join(touched, "activity_id", "left_semi")
-        with cached(_current_versions(earlier)) as replaced:
-            self._versions.commit(_current_versions(replaced.unionByName(rows)), batch)
-            taken_out = replaced.withColumns({name: -F.col(name) for name in self._MEASURES})
-            self._totals.commit(self._net_totals(self._versions.read_batch(batch).unionByName(taken_out)), batch)
+        changes = version_changes(contributions, "activity_id")
+        signed = changes.withColumns({name: F.col("sign") * F.col(name) for name in self._MEASURES})
+        return signed.writeStream.outputMode("update").foreachBatch(self._apply_batch)
+
+    def _apply_batch(self, changes: DataFrame, batch: int) -> None:
+        self._totals.commit(self._net_totals(changes), batch)
 
     def _net_totals(self, changes: DataFrame) -> DataFrame:
         """Sum changes per group, leaving out those that count nowhere or cancel each other."""

@@ -8,13 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pacelake.functions.clock import clock_seconds
 from pacelake.operators import screening
-from pacelake.operators.joins import HotKeys
 from pacelake.operators.versions import latest_per_key
 from pacelake.payloads import ACTIVITY, ATHLETE, HTTP_OK, HTTP_TOO_MANY_REQUESTS
 from pacelake.schemas import RESPONSES
 from pacelake.sources.batch_folders import AppendTable, MergedTable
 from pacelake.sources.tables import read_table
-from pacelake.streaming.job import StreamingJob, replay
+from pacelake.streaming.job import LARGE_STATE, StreamingJob, replay
 
 
 class ActivityIngest(StreamingJob):
@@ -75,13 +74,15 @@ class ResponsePairs(StreamingJob):
     """Matches each fetched activity list with the account's first profile within ten minutes of it.
 
     An outer join of two streams needs a watermark, and would pair a busy account's lists with all
-    its profiles. This job keeps the times of both streams instead. A batch matches again only the
-    ten-minute slots that its rows can affect, whichever side arrives first and however late.
+    its profiles. This job's state is instead the ids and times of both streams, keyed by account and
+    ten-minute slot. A batch reads and matches again only the slots that its rows can affect,
+    whichever side arrives first and however late.
     """
 
+    settings = LARGE_STATE
+
     MAX_DELAY_SECONDS = 600
 
-    _FETCHES = "response_id bigint, account_id bigint, fetched_at timestamp_ntz, is_list boolean, slot bigint"
     _PAIRS = (
         "response_id bigint, account_id bigint, fetched_at timestamp_ntz, "
         "profile struct<fetched_at: timestamp_ntz, response_id: bigint>"
@@ -97,13 +98,6 @@ class ResponsePairs(StreamingJob):
             F.col("profile.fetched_at").alias("profile_fetched_at"),
         )
 
-    @cached_property
-    def _fetches(self) -> MergedTable:
-        def in_time_order(fetches: DataFrame) -> DataFrame:
-            return fetches.orderBy("slot", "response_id")
-
-        return MergedTable(self.spark, f"{self.folder}/fetches", self._FETCHES, in_time_order)
-
     @cached_property
     def _pairs(self) -> MergedTable:
         def earliest_profile(pairs: DataFrame) -> DataFrame:
@@ -120,31 +114,17 @@ class ResponsePairs(StreamingJob):
             "slot", F.explode(F.array(slot, slot - 1))
         )
         is_list = (F.col("endpoint") == ACTIVITY.endpoint).alias("is_list")
-        both = lists.unionByName(profiles).select("response_id", "account_id", "fetched_at", is_list, "slot")
-        return both.writeStream.foreachBatch(self._match_batch)
-
-    def _match_batch(self, rows: DataFrame, batch: int) -> None:
-        self._fetches.commit(rows, batch)
-        arrived = self._fetches.read_batch(batch)
-        first, last = arrived.agg(F.min("slot"), F.max("slot")).first()
-        # The range lets the scan skip the files of older fetches when nothing is that late.
-        nearby = self._fetches.changes_before(batch + 1).where(F.col("slot").between(first, last))
-        keys = ["account_id", "slot"]
-        affected = HotKeys(nearby, keys).join(nearby, arrived.select(*keys).distinct(), "left_semi")
-        self._pairs.commit(self._match(affected, HotKeys(nearby, [*keys, "fetched_at"])), batch)
-
-    def _match(self, fetches: DataFrame, hot_instants: HotKeys) -> DataFrame:
-        instant = ["account_id", "slot", "fetched_at"]
-        first_profile = F.min(F.when(~F.col("is_list"), F.col("response_id")))
-        instants = fetches.groupBy(*instant).agg(first_profile.alias("response_id"))
+        slots = lists.unionByName(profiles).groupBy("account_id", "slot")
+        touched = slots.agg(F.collect_list(F.struct("response_id", "fetched_at", is_list)).alias("fetches"))
+        return touched.writeStream.outputMode("update").foreachBatch(self._match_batch)
 
+    def _match_batch(self, slots: DataFrame, batch: int) -> None:
         from_the_end = Window.partitionBy("account_id", "slot").orderBy(F.desc("fetched_at"))
-        profile = F.when(F.col("response_id").isNotNull(), F.struct("fetched_at", "response_id"))
-        in_time = F.col("profile.fetched_at") <= F.col("fetched_at") + F.make_dt_interval(
-            secs=F.lit(self.MAX_DELAY_SECONDS)
-        )
-        matches = instants.select(*instant, F.min(profile).over(from_the_end).alias("profile")).where(in_time)
-        return hot_instants.join(fetches.where("is_list"), matches, "left").drop("is_list", "slot")
+        next_profile = F.min(F.when(~F.col("is_list"), F.struct("fetched_at", "response_id"))).over(from_the_end)
+        deadline = F.col("fetched_at") + F.make_dt_interval(secs=F.lit(self.MAX_DELAY_SECONDS))
+        fetches = slots.select("account_id", "slot", F.inline("fetches")).withColumn("profile", next_profile)
+        in_time = F.when(F.col("profile.fetched_at") <= deadline, F.col("profile"))
+        self._pairs.commit(fetches.where("is_list").withColumn("profile", in_time), batch)
 
 
 def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pacelake.sources.batch_folders import AppendTable, MergedTable
 from pacelake.streaming.activities import CurrentActivities, NamedDeliveries, WeeklyTotals
 from pacelake.streaming.column_types import ColumnTypes
 from pacelake.streaming.responses import ActivityIngest, FetchErrorWindows, ResponsePairs
+from pacelake.streaming.state import thinned
 from tests.made_up import NOON, activity, delivery, response
 from tests.support import frame, rows_of
 
@@ -70,7 +71,7 @@ def test_a_repeat_is_dropped_even_after_a_crash(spark, deliver):
     assert rows_of(job.read().select("delivery_id", "athlete_full_name")) == [(1, "Sam O'Neil"), (2, None)]
 
 
-@pytest.mark.parametrize("crash_after", [1, 2])
+@pytest.mark.parametrize("crash_after", [None, 1])
 def test_an_edit_moves_an_activity_between_weekly_totals(deliver, crash_after):
     send, monday = partial(deliver, WeeklyTotals, ACTIVITY_FEED), date(2024, 3, 4)
     job = send([delivery(1, id=1), delivery(2, id=2)])
@@ -97,7 +98,7 @@ def test_a_list_gets_its_earliest_profile_whichever_arrives_first(deliver):
     assert pairs([profile(10, seconds=1100), response(1, None, seconds=499)]) == [(1, None)]
     assert pairs([response(2, None, seconds=500)], crash_after=1) == [(1, None), (2, 10)]
     assert pairs([profile(12, seconds=500, status=500)]) == [(1, None), (2, 10)]
-    assert pairs([profile(11, seconds=700)], crash_after=2) == [(1, 11), (2, 11)]
+    assert pairs([profile(11, seconds=700)], crash_after=1) == [(1, 11), (2, 11)]
 
 
 def test_types_widen_as_values_arrive(deliver):
@@ -114,3 +115,25 @@ def test_snapshots_bound_what_a_read_merges_and_change_nothing(spark, tmp_path):
     assert rows_of(table.read()) == [(1_111_111,)]
     assert rows_of(table.changes_before(7)) == [(111_111,), (1_000_000,)]
     assert rows_of(table.changes_before(5)) == [(111,), (1000,), (10_000,)]
+
+
+@pytest.mark.parametrize(
+    ("make_job", "schema", "rows"),
+    [
+        (WeeklyTotals, ACTIVITY_FEED, [delivery(n, n, id=n % 50) for n in range(51)]),
+        (ResponsePairs, RESPONSES, [response(n, None, seconds=n % 50 * 3600) for n in range(51)]),
+    ],
+)
+def test_a_late_one_row_batch_touches_one_key_and_reads_no_stored_table(spark, deliver, tmp_path, monkeypatch, make_job, schema, rows):
+    deliver(make_job, schema, rows[:-1])
+    frame(spark, rows[-1:], schema).write.mode("append").parquet(f"{tmp_path}/inbox")
+    monkeypatch.delattr(AppendTable, "_read")
+    query = make_job(spark, f"{tmp_path}/job").start(spark.readStream.schema(schema).parquet(f"{tmp_path}/inbox"), availableNow=True)
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.numRowsTotal) == (1, 50)
+
+
+def test_a_flood_under_one_key_is_thinned_before_the_shuffle(spark):
+    flood = spark.range(5000, numPartitions=1).withColumn("key", F.least("id", F.lit(1)))
+    assert rows_of(thinned(flood, "key", "id")) == [(0, 0), (4999, 1)]
