@@ -7,26 +7,30 @@ import os
 import sys
 import time
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pacelake.jobs import all_jobs
-from pacelake.payloads import ACTIVITY
-from pacelake.plans.backfill import Backfill
+from pacelake.plans.backfill import Backfill, load_histories
 from pacelake.plans.loading import LoadRefused, Store, replace_table
-from pacelake.plans.refresh import RefreshRefused, TableRefresh, refresh, refresh_table
-from pacelake.plans.sync import sync
-from pacelake.plans.tokens import renew_tokens
+from pacelake.plans.maintenance import clean_up, compact_responses
+from pacelake.plans.refresh import RefreshRefused, TableRefresh, refresh
+from pacelake.plans.sync import renew_and_sync, sync
+from pacelake.plans.tokens import NO_TOKEN, Renewal, ready_to_fetch
 from pacelake.sources.database import Database
-from pacelake.sources.service import FetchLimits, HttpService, RecordedService, TokenService
+from pacelake.sources.recordings import RecordedService
+from pacelake.sources.service import FetchLimits, HttpService, TokenService
 from pacelake.sources.warehouse import Warehouse
 
 _JDBC_VARIABLES = {"user": "PACELAKE_JDBC_USER", "password": "PACELAKE_JDBC_PASSWORD"}
 _INPUT_HELP = "a Parquet path, or table:NAME for a catalog table"
+_TOKEN_HELP = "the OAuth token endpoint, at which PACELAKE_CLIENT_ID with PACELAKE_CLIENT_SECRET renews tokens"
+_DEFAULT_RATE = 10.0
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status, which is 1 if a table was not replaced."""
+    """Run one command and return the exit status, which is 1 if a table was not replaced or a history is missing."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("pacelake").setLevel(logging.INFO)
@@ -39,13 +43,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _sync(options: argparse.Namespace) -> None:
-    """Fetch for all accounts, and replace the activity and athlete tables."""
+    """Fetch for all accounts and replace both tables; with --token-url, renew first and keep unfetched athletes."""
     if options.service_url:
         service = HttpService(options.service_url, _limits(options))
     else:
         service = RecordedService(_read(options.recorded))
-    accounts = _read(options.accounts)
-    _report(sync(_warehouse(options), accounts, service, strict=options.strict, target=_store(options)))
+    run = partial(renew_and_sync, renewal=_renewal(options)) if options.token_url else sync
+    _report(run(_warehouse(options), _read(options.accounts), service, strict=options.strict, target=_store(options)))
 
 
 def _refresh(options: argparse.Namespace) -> None:
@@ -56,20 +60,33 @@ def _refresh(options: argparse.Namespace) -> None:
 
 def _backfill(options: argparse.Namespace) -> None:
     """Page through all accounts' histories; run it again to resume."""
-    accounts = _read(options.accounts)
+    accounts, renewal = _read(options.accounts), _renewal(options)
     backfill = Backfill(_session(), options.folder, HttpService(options.service_url, _limits(options)))
-    backfill.run(accounts)
-    backfill.report(accounts).groupBy("outcome").count().show()
     if options.load:
-        _report([refresh_table(_warehouse(options), backfill.pages(), ACTIVITY, target=_store(options))])
+        unfinished = load_histories(_warehouse(options), backfill, accounts, renewal=renewal, target=_store(options))
+    else:
+        accounts = ready_to_fetch(accounts, renewal)
+        backfill.run(accounts)
+        unfinished = backfill.unfinished(accounts)
+    reasons = dict(unfinished.groupBy("reason").count().collect())
+    print(f"Accounts that have withdrawn access: {reasons.pop(NO_TOKEN, 0)}")
+    if reasons:
+        raise LoadRefused(f"Some histories are unfinished, and none of them was loaded: {reasons}")
 
 
 def _renew(options: argparse.Namespace) -> None:
-    """Renew expired tokens, as PACELAKE_CLIENT_ID with PACELAKE_CLIENT_SECRET."""
-    application = os.environ["PACELAKE_CLIENT_ID"], os.environ["PACELAKE_CLIENT_SECRET"]
-    service = TokenService(options.token_url, *application, _limits(options))
-    accounts = renew_tokens(_warehouse(options), _read(options.accounts), service, int(time.time()))
-    accounts.groupBy("renewal").count().show()
+    """Renew expired tokens, and keep all accounts in the vault."""
+    ready_to_fetch(_read(options.accounts), _renewal(options)).groupBy("renewal").count().show()
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Merge the small files of a table of landed responses, by endpoint and month."""
+    print(f"Months rewritten: {len(compact_responses(_warehouse(options), options.table))}")
+
+
+def _clean(options: argparse.Namespace) -> None:
+    """Print the SQL that drops what replaced and failed loads have left in the database."""
+    print(clean_up(_warehouse(options)))
 
 
 def _load(options: argparse.Namespace) -> None:
@@ -102,7 +119,8 @@ def _parser() -> argparse.ArgumentParser:
     jdbc.add_argument("--jdbc-url", help="keep the tables in this relational database instead")
     jdbc.add_argument("--jdbc-schema", help="the tables' schema there")
     fetch.add_argument("accounts", help=_INPUT_HELP)
-    fetch.add_argument("--rate", type=float, help="the most requests per second, over the whole cluster")
+    fetch.add_argument("--rate", type=float, default=_DEFAULT_RATE, help="the most requests per second, over the cluster")
+    fetch.add_argument("--vault", help="the catalog database for renewed tokens; by default that of --database")
     fetch.add_argument("--timeout", type=float, default=FetchLimits.timeout_seconds, help="seconds per request")
     strict.add_argument("--strict", action="store_true", help="keep a table whose input has any flaw")
     output.add_argument("--output", help="a new Parquet folder for the result; without it, its first rows are shown")
@@ -115,15 +133,20 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(command=function)
         return command
 
-    source = add("sync", _sync, fetch, catalog, jdbc, strict).add_mutually_exclusive_group(required=True)
+    syncing = add("sync", _sync, fetch, catalog, jdbc, strict)
+    syncing.add_argument("--token-url", help=_TOKEN_HELP)
+    source = syncing.add_mutually_exclusive_group(required=True)
     source.add_argument("--service-url", help="the live service's base URL")
     source.add_argument("--recorded", help=f"landed responses to answer from, for a dry run: {_INPUT_HELP}")
     add("refresh", _refresh, catalog, jdbc, strict).add_argument("responses", help=_INPUT_HELP)
     backfill = add("backfill", _backfill, fetch, catalog, jdbc)
     backfill.add_argument("folder", help="where the pages and the progress are kept")
     backfill.add_argument("--service-url", required=True, help="the live service's base URL")
-    backfill.add_argument("--load", action="store_true", help="then replace the activity table with all pages")
-    add("renew", _renew, fetch, catalog).add_argument("--token-url", required=True, help="the OAuth token endpoint")
+    backfill.add_argument("--token-url", help=_TOKEN_HELP)
+    backfill.add_argument("--load", action="store_true", help="then replace the activities of the complete histories")
+    add("renew", _renew, fetch, catalog).add_argument("--token-url", required=True, help=_TOKEN_HELP)
+    add("compact", _compact, catalog).add_argument("table")
+    add("clean", _clean, catalog)
     load = add("load", _load, catalog, jdbc)
     load.add_argument("input", help=_INPUT_HELP)
     load.add_argument("table")
@@ -160,6 +183,14 @@ def _limits(options: argparse.Namespace) -> FetchLimits:
     return FetchLimits(timeout_seconds=options.timeout, requests_per_second=options.rate)
 
 
+def _renewal(options: argparse.Namespace) -> Renewal | None:
+    if not options.token_url:
+        return None
+    application = os.environ["PACELAKE_CLIENT_ID"], os.environ["PACELAKE_CLIENT_SECRET"]
+    service = TokenService(options.token_url, *application, _limits(options))
+    return Renewal(Warehouse(_session(), options.vault or options.database), service, int(time.time()))
+
+
 def _report(results: Sequence[TableRefresh]) -> None:
     """Print what a refresh did. A table that got no record is stale, which a scheduler should notice."""
     print(*results, sep="\n")

@@ -1,51 +1,49 @@
-"""Page through the whole activity history of every account."""
+"""Page through the whole activity history of every account, and load the histories that arrive in full."""
 
 import itertools
 import logging
-import time
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pacelake.audits.accounts import START_OF_2025
 from pacelake.functions.columns import has_text
 from pacelake.operators import screening
-from pacelake.operators.joins import join_lookup
-from pacelake.payloads import ACTIVITY, HTTP_REQUEST_TIMEOUT, HTTP_TOO_MANY_REQUESTS
+from pacelake.operators.joins import join_small_lookup, replace_by_key
+from pacelake.operators.versions import latest_per_key
+from pacelake.payloads import ACTIVITY
+from pacelake.plans.loading import Store, quarantine_name, replace_table, stored_or_empty
+from pacelake.plans.tokens import Renewal, ready_to_fetch, recorded_renewal
 from pacelake.sources.batch_folders import AppendTable
-from pacelake.sources.service import Service
-from pacelake.workspace import checkpoint
+from pacelake.sources.recordings import RecordedHistoryService
+from pacelake.sources.service import FetchLimits, Paging, Service
+from pacelake.sources.tables import read_table
+from pacelake.sources.transport import DENIED, END, FAILED, FILLED, SKIPPED
+from pacelake.sources.warehouse import Warehouse, cloned_warehouse
+from pacelake.workspace import cached, scratch_folder, stage
 
 logger = logging.getLogger(__name__)
 
-# What an answer means for its page: it has records, it lies past the end of the history, it may
-# come with another try, or the service won't give it.
-FILLED, END, RETRY, DENIED = "filled", "end", "retry", "denied"
+COMPLETE = "complete"
+UNFINISHED_ACCOUNTS = "unfinished_accounts"
+
+# A wave takes an account this many times as far as it has come, but by no more than the second number of stretches.
+_GROWTH = 4
+_MOST_NEW_STRETCHES = 1024
 
-_FIRST_PAGES = 2
-_REQUEST_KEYS = ["account_id", "endpoint", "page", "attempt"]
 _ANSWERS = (
-    "account_id bigint, endpoint string, page bigint, attempt int, status int, body string, "
-    "fetched_at timestamp_ntz, state string, record_count int, wave int"
+    "account_id bigint, endpoint string, last_page bigint, page bigint, attempts int, outcome string, status int, "
+    "body string, fetched_at timestamp_ntz, record_count int, wave int"
 )
 
 
-@dataclass(frozen=True)
-class Paging:
-    """The page size, the most pages of one account to ask for at once, and one run's retry policy."""
-
-    per_page: int = 200
-    max_pages_ahead: int = 4096
-    max_attempts: int = 5
-    retry_delay_seconds: float = 30.0
-
-
 class Backfill:
     """A backfill whose answers, and so its progress, are kept in a folder.
 
-    It works in waves. A wave asks for failed pages again, and for new ones up to four times as far
-    as an account's last full page. A long history thus takes few waves and is spread over all
-    tasks. The service's `FetchLimits` set the request rate.
+    A history ends at its first empty page. A task walks through a stretch of pages in order and
+    stops there, so a short history costs no needless request. A long one is fetched in waves of
+    ever more stretches side by side, of which each that lies past the end costs one request.
+    The service's `FetchLimits` set the request rate.
     """
 
     def __init__(self, spark: SparkSession, folder: str, service: Service, paging: Paging = Paging()):
@@ -55,99 +53,154 @@ class Backfill:
     def run(self, accounts: DataFrame, max_waves: int | None = None) -> bool:
         """Fetch until nothing is left to try, or for `max_waves`; tell whether nothing was left.
 
-        Whatever stops a run, the next one goes on after the last stored wave. It also tries anew
-        the pages that were given up or denied, as the service or the token may be back.
+        An account is given up at a page that is denied, or that fails on every attempt. Whatever stops
+        a run, the next one goes on after the last stored wave, and tries those pages anew.
         """
         tokens = accounts.where(has_text("access_token")).select("account_id", "access_token")
-        first_wave = self._answers.next_batch()
+        first_wave, size = self._answers.next_batch(), self.paging.stretch_pages
         for wave in itertools.islice(itertools.count(first_wave), max_waves):
-            # Tokens are joined only afterwards, so that none is written to the checkpoint.
-            requests = checkpoint(self._next_requests(tokens.select("account_id"), first_wave))
-            failures = requests.agg(F.max("tries_this_run")).first()[0]
-            if failures is None:
+            # Tokens are joined only afterwards, so that none is written to the scratch folder.
+            wanted = stage(self._next_pages(tokens.select("account_id"), first_wave), "stretches")
+            if wanted.isEmpty():
                 return True
-            if failures:
-                time.sleep(self.paging.retry_delay_seconds * 2 ** (failures - 1))
-            answers = self.service.send(requests.join(tokens, "account_id"), _REQUEST_KEYS)
-            self._answers.commit(_with_state(answers).withColumn("wave", F.lit(wave)), wave)
+            stretches = wanted.join(tokens, "account_id").withColumn("first_page", F.explode("starts")).drop("starts")
+            stretches = stretches.withColumns(
+                {"endpoint": F.lit(ACTIVITY.endpoint), "last_page": F.ceil(F.col("first_page") / size) * size}
+            )
+            answers = self.service.page(stretches, ["account_id", "endpoint", "last_page"], self.paging)
+            self._answers.commit(_counted(answers).withColumn("wave", F.lit(wave)), wave)
             logger.info("Stored wave %d", wave)
         return False
 
     def pages(self) -> DataFrame:
-        """The pages that have records, each once, as responses that a refresh can load."""
-        return self._answers.read().where(F.col("state") == FILLED).drop("state", "record_count")
+        """The pages of the complete histories, each once, as responses that a refresh can load."""
+        ends = self._progress().where(F.col("stop.outcome") == END).select("account_id", F.col("stop.page").alias("end"))
+        filled = join_small_lookup(self._answers.read().where(F.col("outcome") == FILLED), ends, ["account_id"])
+        return filled.where(F.col("page") < F.col("end")).select("account_id", "endpoint", "page", "status", "body", "fetched_at")
 
     def report(self, accounts: DataFrame) -> DataFrame:
-        """Per account: its `outcome` so far, and its numbers of pages and records."""
-        outcome = (
-            F.when(F.col("gap.state") == DENIED, "denied")
-            .when(F.col("gap.state") == RETRY, "failed")
-            .when(F.col("end_page").isNotNull(), "complete")
-            .when(has_text("access_token"), "unfinished")
-            .otherwise("skipped")
-        )
-        report = accounts.join(_progress(self._page_states()), "account_id", "left")
-        return report.select("account_id", outcome.alias("outcome"), "pages", "records").fillna(0)
-
-    def _page_states(self, first_wave: int = 0) -> DataFrame:
-        """What became of each page that was asked for."""
-        pages = self._answers.read().groupBy("account_id", "page")
-        return pages.agg(
-            F.max_by("state", "attempt").alias("state"),
-            F.max("record_count").alias("record_count"),
-            F.max("attempt").alias("attempts"),
-            F.count_if(F.col("wave") >= first_wave).alias("tries_this_run"),
-        )
-
-    def _next_requests(self, account_ids: DataFrame, first_wave: int) -> DataFrame:
-        paging, pages = self.paging, self._page_states(first_wave)
-        progress = account_ids.join(_progress(pages), "account_id", "left")
-        asked, filled, end_page = F.coalesce("last_page", F.lit(0)), F.col("last_filled.page"), F.col("end_page")
+        """Per account its `outcome` so far, the `last_page` where that came about, and what was fetched.
 
-        # Only an empty page proves the end, but after a short one it is likely to be the next.
-        ahead = F.when(F.col("last_filled.record_count") < paging.per_page, 1).otherwise(3 * filled)
-        horizon = F.coalesce(filled + F.least(ahead, F.lit(paging.max_pages_ahead)), F.lit(_FIRST_PAGES))
-        new_pages = progress.where(end_page.isNull() & (asked < horizon)).select(
-            "account_id", F.explode(F.sequence(asked + 1, horizon)).alias("page")
+        The outcome is complete, denied, failed, unfinished or, without a token, skipped.
+        """
+        outcome = F.when(F.col("stop.outcome") == END, COMPLETE).otherwise(F.col("stop.outcome"))
+        outcome = F.coalesce(outcome, F.when(has_text("access_token"), "unfinished").otherwise(SKIPPED))
+        totals = ["pages", "records", "requests"]
+        report = accounts.select("account_id", "access_token").join(self._progress(), "account_id", "left")
+        report = report.select("account_id", outcome.alias("outcome"), F.col("stop.page").alias("last_page"), *totals)
+        return report.fillna(0, totals)
+
+    def unfinished(self, accounts: DataFrame) -> DataFrame:
+        """The `reason` and `last_page` of each account that isn't complete. `accounts` are from `ready_to_fetch`."""
+        report = self.report(accounts).where(F.col("outcome") != COMPLETE)
+        report = report.join(accounts.select("account_id", "refusal"), "account_id")
+        return report.select("account_id", F.coalesce("refusal", "outcome").alias("reason"), "last_page")
+
+    def _progress(self) -> DataFrame:
+        """Per account: its totals, how far it has `asked`, its first `stop`, and the `gaps` that failures left.
+
+        No new stretch is begun while there is a gap, so the gaps are at most those of one wave.
+        """
+        totals = {"pages": (F.col("outcome") == FILLED).cast("int"), "records": "record_count", "requests": "attempts"}
+        stretches = self._answers.read().groupBy("account_id", "last_page").agg(
+            *[F.sum(value).alias(name) for name, value in totals.items()],
+            F.max(F.struct("page", "wave", "outcome")).alias("last"),
         )
 
-        allowance = F.when(F.col("state") == RETRY, paging.max_attempts).when(F.col("state") == DENIED, 1)
-        retries = (
-            join_lookup(pages.where(F.col("tries_this_run") < allowance), progress, ["account_id"])
-            .where(end_page.isNull() | (F.col("page") < end_page))
-            .select("account_id", "page", "attempts", "tries_this_run")
-        )
-        requests = new_pages.unionByName(retries, allowMissingColumns=True).fillna(0)
-        return requests.withColumns(
-            {"attempt": F.col("attempts") + 1, "endpoint": F.lit(ACTIVITY.endpoint), "per_page": F.lit(paging.per_page)}
-        )
+        def last_if(*outcomes: str) -> Column:
+            return F.when(F.col("last.outcome").isin(*outcomes), F.col("last"))
 
+        return stretches.groupBy("account_id").agg(
+            *[F.sum(name).alias(name) for name in totals],
+            F.max("last_page").alias("asked"),
+            F.min(last_if(END, DENIED, FAILED)).alias("stop"),
+            F.min(last_if(END))["page"].alias("end"),
+            F.collect_list(last_if(DENIED, FAILED)).alias("gaps"),
+        )
 
-def _progress(pages: DataFrame) -> DataFrame:
-    """Per account: its totals, its last pages, its first empty page, and the first `gap` before that."""
-    state = F.col("state")
-    progress = pages.groupBy("account_id").agg(
-        F.count_if(state == FILLED).alias("pages"),
-        F.sum("record_count").alias("records"),
-        F.max("page").alias("last_page"),
-        F.max(F.when(state == FILLED, F.struct("page", "record_count"))).alias("last_filled"),
-        F.min(F.when(state == END, F.col("page"))).alias("end_page"),
-        F.min(F.when(state.isin(RETRY, DENIED), F.struct("page", "state"))).alias("gap"),
-    )
-    return progress.withColumn("gap", F.when(F.col("gap.page") > F.col("end_page"), None).otherwise(F.col("gap")))
-
-
-def _with_state(answers: DataFrame) -> DataFrame:
-    status = F.col("status")
-    is_temporary = status.isin(HTTP_REQUEST_TIMEOUT, HTTP_TOO_MANY_REQUESTS)
-    state = (
-        F.when(F.col("record_count") > 0, FILLED)
-        .when(F.col("record_count") == 0, END)
-        .when(status.between(400, 499) & ~is_temporary, DENIED)
-        .otherwise(RETRY)
-    )
-    return (
-        screening.judge_responses(answers)
-        .withColumn("record_count", F.when(F.col("fault").isNull(), F.json_array_length("body")))
-        .withColumn("state", state)
-    )
+    def _next_pages(self, account_ids: DataFrame, first_wave: int) -> DataFrame:
+        """The accounts that have something left to ask in this run, with the pages at which their stretches `start`."""
+        size, asked = self.paging.stretch_pages, F.coalesce("asked", F.lit(0))
+        horizon = F.greatest(F.least(asked * _GROWTH, asked + _MOST_NEW_STRETCHES * size), F.lit(size))
+        before_end = F.filter("gaps", lambda gap: F.col("end").isNull() | (gap["page"] < F.col("end")))
+        untried = F.filter(before_end, lambda gap: gap["wave"] < first_wave)
+        starts = F.when(F.col("stop").isNull(), F.sequence(asked + 1, horizon, F.lit(size))).otherwise(untried["page"])
+        wanted = account_ids.join(self._progress(), "account_id", "left").select("account_id", starts.alias("starts"))
+        return wanted.where(F.size("starts") > 0)
+
+
+def load_histories(
+    warehouse: Warehouse,
+    backfill: Backfill,
+    accounts: DataFrame,
+    *,
+    renewal: Renewal | None = None,
+    target: Store | None = None,
+) -> DataFrame:
+    """Renew tokens if asked, run the backfill, and replace the activities of the athletes in complete histories.
+
+    Pages overlap, so of each activity the record with the greatest account, page and position stays.
+    Invalid records and those with a null id go to quarantine. An unfinished account or an empty
+    history neither adds nor erases a row. The result, also stored as `unfinished_accounts`, has a
+    `reason` for each account that isn't complete.
+    """
+    accounts, store = ready_to_fetch(accounts, renewal), target or warehouse
+    backfill.run(accounts)
+    with cached(_requiring_ids(screening.screen(backfill.pages(), ACTIVITY))) as screened:
+        warehouse.replace(quarantine_name(ACTIVITY.table), screening.refused(screened, ACTIVITY))
+        place = ["account_id", "page", "record_index"]
+        latest = latest_per_key(screening.accepted(screened, ACTIVITY, *place), ["activity_id"], place)
+        kept = stage(latest.drop(*place), "histories")
+    if not kept.isEmpty():
+        rows = replace_by_key(stored_or_empty(store, ACTIVITY), kept, "athlete_id")
+        replace_table(store, ACTIVITY.table, rows, numeric_booleans=False)
+    warehouse.replace(UNFINISHED_ACCOUNTS, backfill.unfinished(accounts))
+    return warehouse.read(UNFINISHED_ACCOUNTS)
+
+
+def _requiring_ids(screened: DataFrame) -> DataFrame:
+    """Refuse the otherwise valid records that name no activity or no athlete."""
+    reason = F.when(F.col("activity_id").isNull(), "id:null").when(F.col("athlete_id").isNull(), "athlete:null")
+    is_refused = (F.col("verdict") == screening.VALID) & reason.isNotNull()
+    flat = F.to_json(F.struct(*ACTIVITY.table_schema.names))
+    refusal = {"verdict": screening.INVALID_RECORD, "reason": reason, "json": flat}
+    return screened.withColumns({key: F.when(is_refused, new).otherwise(F.col(key)) for key, new in refusal.items()})
+
+
+def _counted(answers: DataFrame) -> DataFrame:
+    """Add `record_count`. A page that the loader's stricter parser refuses has failed after all."""
+    is_bad = F.col("fault").isNotNull()
+    outcome = F.when(is_bad & (F.col("outcome") != DENIED), FAILED).otherwise(F.col("outcome"))
+    changes = {"record_count": F.when(~is_bad, F.json_array_length("body")), "outcome": outcome}
+    return screening.judge_responses(answers).withColumns(changes)
+
+
+def _dry_run(spark: SparkSession, data_dir: str, folder: str, requests_per_second: float) -> Backfill:
+    limits = FetchLimits(requests_per_second=requests_per_second, threads=2)
+    service = RecordedHistoryService(read_table(spark, data_dir, "history_pages"), limits)
+    return Backfill(spark, folder, service, Paging(retry_delay_seconds=0))
+
+
+def fetch_history_backfill(
+    spark: SparkSession, data_dir: str, folder: str | None = None, requests_per_second: float = 2000
+) -> DataFrame:
+    """Page through the recorded histories of all accounts with a token, and report how far each got.
+
+    A page is tried up to three times. `last_page` is the empty page that ends a history, or the page
+    that was denied or kept failing. Given the `folder` of an earlier run, it goes on from there.
+    """
+    accounts = read_table(spark, data_dir, "accounts")
+    backfill = _dry_run(spark, data_dir, folder or scratch_folder(spark, "backfill"), requests_per_second)
+    backfill.run(accounts)
+    return backfill.report(accounts).select("account_id", "outcome", "last_page")
+
+
+def backfill_activity_table(
+    spark: SparkSession, data_dir: str, now: int = START_OF_2025, requests_per_second: float = 2000
+) -> DataFrame:
+    """The activity table after renewing tokens and loading every recorded history that arrives in full."""
+    accounts, renewal, _ = recorded_renewal(spark, data_dir, now)
+    warehouse = cloned_warehouse(spark, data_dir, activities="stored_activities")
+    backfill = _dry_run(spark, data_dir, scratch_folder(spark, "backfill"), requests_per_second)
+    load_histories(warehouse, backfill, accounts, renewal=renewal)
+    return stored_or_empty(warehouse, ACTIVITY)

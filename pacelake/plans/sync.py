@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacelake.payloads import ACTIVITY, ATHLETE, ENDPOINTS
+from pacelake.audits.accounts import START_OF_2025
+from pacelake.operators.joins import join_lookup
+from pacelake.payloads import ACTIVITY, ATHLETE, ENDPOINTS, HTTP_OK
 from pacelake.plans.loading import Store, stored_or_empty
 from pacelake.plans.refresh import TableRefresh, refresh
-from pacelake.sources.service import RecordedService, Service
+from pacelake.plans.tokens import ACCOUNTS_TABLE, RENEWED, Renewal, ready_to_fetch, recorded_renewal
+from pacelake.sources.recordings import RecordedService
+from pacelake.sources.service import Service
 from pacelake.sources.tables import read_table
 from pacelake.sources.transport import SKIPPED
-from pacelake.sources.warehouse import Warehouse, scratch_warehouse
+from pacelake.sources.warehouse import Warehouse, cloned_warehouse, scratch_warehouse
 
-LANDED_ANSWERS = "landed_answers"
+LANDED_ANSWERS, UNFETCHED_ACCOUNTS = "landed_answers", "unfetched_accounts"
 
 
 def land_answers(warehouse: Warehouse, accounts: DataFrame, service: Service) -> DataFrame:
@@ -29,6 +33,28 @@ def sync(
     return refresh(warehouse, answers.where(F.col("outcome") != SKIPPED), strict=strict, target=target)
 
 
+def renew_and_sync(
+    warehouse: Warehouse,
+    accounts: DataFrame,
+    service: Service,
+    renewal: Renewal,
+    *,
+    strict: bool = False,
+    target: Store | None = None,
+) -> list[TableRefresh]:
+    """The unattended run: renew and store the tokens, fetch, and replace the rows of the athletes who were fetched.
+
+    All other rows stay. `unfetched_accounts` gets a `reason` for each account and endpoint that had no
+    working token or no status 200.
+    """
+    accounts = ready_to_fetch(accounts, renewal)
+    answers = land_answers(warehouse, accounts, service)
+    missed = answers.where(~F.col("status").eqNullSafe(HTTP_OK)).join(accounts.select("account_id", "refusal"), "account_id")
+    reason = F.coalesce("refusal", F.concat(F.lit("status_"), F.col("status").cast("string")), F.lit("no_response"))
+    warehouse.replace(UNFETCHED_ACCOUNTS, missed.select("account_id", "endpoint", reason.alias("reason")))
+    return refresh(warehouse, answers.where(F.col("outcome") != SKIPPED), strict=strict, target=target, keep_others=True)
+
+
 def loaded_per_athlete(warehouse: Warehouse) -> DataFrame:
     """Each athlete's rows in either table, and their total distance and time."""
     profiles = stored_or_empty(warehouse, ATHLETE).withColumn("is_profile", F.lit(True))
@@ -69,3 +95,18 @@ def sync_accounts(spark: SparkSession, data_dir: str, service: Service | None =
     warehouse = scratch_warehouse(spark)
     sync(warehouse, read_table(spark, data_dir, "accounts"), service or _recorded(spark, data_dir))
     return loaded_per_athlete(warehouse)
+
+
+def sync_with_token_renewal(spark: SparkSession, data_dir: str, now: int = START_OF_2025) -> DataFrame:
+    """Renew, fetch and load from the recordings into clones of the stored tables, and sum them up per athlete.
+
+    An athlete who couldn't be fetched keeps their rows. `renewed_accounts` counts those of their
+    accounts that got a new token.
+    """
+    accounts, renewal, logins = recorded_renewal(spark, data_dir, now)
+    warehouse = cloned_warehouse(spark, data_dir, activities="stored_activities", athletes="stored_athletes")
+    renew_and_sync(warehouse, accounts, RecordedService(read_table(spark, data_dir, "responses"), logins), renewal)
+    renewed = renewal.vault.read(ACCOUNTS_TABLE).where((F.col("renewal") == RENEWED) & F.col("athlete_id").isNotNull())
+    counts = renewed.groupBy("athlete_id").agg(F.count("*").alias("renewed_accounts"))
+    totals = join_lookup(loaded_per_athlete(warehouse).drop("total_distance"), counts, ["athlete_id"], "left")
+    return totals.fillna(0, "renewed_accounts")

@@ -1,44 +1,121 @@
-"""Renew the access tokens that have run out, before a fetch needs them."""
+"""Renew the access tokens that have run out, before a fetch needs them.
 
-from pyspark.sql import DataFrame
+The service may retire a refresh token the moment it hands out the next. Its answers are therefore
+landed in the vault by a job that does nothing else, and only then applied. A run that fails after
+that loses nothing: the next one finds the grants, as does one that is given the old accounts again.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacelake.functions.columns import has_text
+from pacelake.audits.accounts import START_OF_2025
+from pacelake.functions.columns import has_text, record
+from pacelake.functions.json_values import is_whole, parse_sealed, unseal
+from pacelake.operators.joins import join_salted
+from pacelake.operators.versions import latest_per_key
 from pacelake.payloads import HTTP_OK
+from pacelake.sources.recordings import RecordedTokenService
 from pacelake.sources.service import Service
+from pacelake.sources.tables import read_table
 from pacelake.sources.transport import ANSWERED
-from pacelake.sources.warehouse import Warehouse
+from pacelake.sources.warehouse import Warehouse, scratch_warehouse
+
+ACCOUNTS_TABLE, GRANTS_TABLE = "accounts", "token_grants"
+RENEWED, NOT_DUE, NO_TOKEN = "renewed", "not_due", "no_token"
+
+_CREDENTIALS = ("access_token", "expires_at", "refresh_token")
 
-ACCOUNTS_TABLE = "accounts"
 
-_GRANT = "access_token string, refresh_token string, expires_at bigint, expires_in bigint"
+@dataclass(frozen=True)
+class Renewal:
+    """How to renew the tokens that ended before `now`, in epoch seconds.
+
+    The `vault` gets the only tables with tokens, so restrict access to it.
+    """
+
+    vault: Warehouse
+    service: Service
+    now: int
 
 
 def renew_tokens(vault: Warehouse, accounts: DataFrame, service: Service, now: int) -> DataFrame:
-    """Renew the tokens that ended before `now`, in epoch seconds; store and return all accounts.
+    """Renew the tokens that ended before `now` or have no known end; store and return all accounts.
 
     `accounts` needs a `refresh_token` column. `renewal` tells what happened to each: not_due,
-    renewed, refused, failed, or skipped for want of a refresh token. Only a renewal changes a row.
-
-    The service may hand out a new refresh token and retire the old one, so the result is stored
-    before anything uses it. It is the only table with tokens: give `vault` restricted access.
+    renewed, refused, failed, or skipped for want of a refresh token. Only a grant changes a row. An
+    account without an access token has withdrawn access, and is never due.
     """
-    due = accounts.where(has_text("access_token") & (F.col("expires_at") < now))
-    answers = service.send(due.select("account_id", "refresh_token"), ["account_id"]).select(
-        "account_id", "outcome", F.when(F.col("status") == HTTP_OK, F.from_json("body", _GRANT)).alias("grant")
+    given = accounts.drop("renewal").withColumn("login", F.sha2(F.to_json(F.struct(*_CREDENTIALS)), 256))
+    is_first = not vault.exists(GRANTS_TABLE)
+    current = given if is_first else _updated(given, vault.read(GRANTS_TABLE))
+    keys = ["account_id", "login", "refresh_token"]
+    answers = service.send(current.where(_is_due(now)).select(*keys), keys)
+    land = vault.replace if is_first else vault.append
+    land(GRANTS_TABLE, answers.withColumns({"asked_at": F.lit(now).cast("bigint"), "is_new": F.lit(True)}))
+
+    landed = vault.read(GRANTS_TABLE)
+    vault.replace(ACCOUNTS_TABLE, _updated(given, landed).drop("login"))
+    grants = latest_per_key(_with_grant(landed).where(F.col("grant").isNotNull()), ["account_id"], ["fetched_at"])
+    vault.replace(GRANTS_TABLE, grants.drop("grant").withColumn("is_new", F.lit(False)))
+    return vault.read(ACCOUNTS_TABLE)
+
+
+def ready_to_fetch(accounts: DataFrame, renewal: Renewal | None) -> DataFrame:
+    """The accounts after any renewal, with a `refusal` and no token if they have none that works."""
+    refusal = F.when(~has_text("access_token"), NO_TOKEN)
+    if renewal:
+        accounts = renew_tokens(renewal.vault, accounts, renewal.service, renewal.now)
+        refusal = refusal.when(~F.col("renewal").isin(RENEWED, NOT_DUE), F.concat(F.lit("renewal_"), "renewal"))
+    return accounts.withColumns({"refusal": refusal, "access_token": F.when(refusal.isNull(), F.col("access_token"))})
+
+
+def recorded_renewal(spark: SparkSession, data_dir: str, now: int) -> tuple[DataFrame, Renewal, DataFrame]:
+    """For a dry run: a data folder's credentials, their renewal from its recordings, and the tokens that then work."""
+    accounts = read_table(spark, data_dir, "accounts")
+    accounts = accounts.join(read_table(spark, data_dir, "refresh_tokens"), "account_id", "left")
+    service = RecordedTokenService(read_table(spark, data_dir, "token_answers"), now)
+    grants = _with_grant(service.answers.withColumn("asked_at", F.lit(now))).select("refresh_token", "grant")
+    token = F.coalesce(F.when(_is_due(now), F.col("grant.access_token")), "access_token")
+    logins = join_salted(accounts, grants, ["refresh_token"], "left").select("account_id", token.alias("access_token"))
+    return accounts, Renewal(scratch_warehouse(spark), service, now), logins
+
+
+def _is_due(now: int) -> Column:
+    return has_text("access_token") & (F.col("expires_at").isNull() | (F.col("expires_at") < now))
+
+
+def _with_grant(answers: DataFrame) -> DataFrame:
+    """Add the credentials that each answer grants, or null. A grant is one whole JSON object with an access token."""
+    sealed = F.col("sealed")
+
+    def value(key: str, kind: str) -> Column:
+        return F.when(F.schema_of_variant(unseal(sealed, path=f".{key}")) == kind, unseal(sealed, kind, f".{key}"))
+
+    grant = record(
+        access_token=value("access_token", "STRING"),
+        expires_at=F.coalesce(value("expires_at", "BIGINT"), F.try_add("asked_at", value("expires_in", "BIGINT"))),
+        refresh_token=F.coalesce(F.nullif(value("refresh_token", "STRING"), F.lit("")), "refresh_token"),
     )
-    granted = {
-        "access_token": F.col("grant.access_token"),
-        "refresh_token": F.coalesce("grant.refresh_token", "refresh_token"),
-        "expires_at": F.coalesce("grant.expires_at", now + F.col("grant.expires_in")),
-    }
-    is_renewed = has_text("grant.access_token")
-    renewal = (
-        F.when(is_renewed, "renewed")
-        .when(F.col("outcome") == ANSWERED, "refused")
-        .otherwise(F.coalesce("outcome", F.lit("not_due")))
+    is_grant = (F.col("status") == HTTP_OK) & is_whole(sealed, F.col("body")) & (grant["access_token"] != "")
+    return answers.withColumn("sealed", parse_sealed(F.col("body"))).withColumn("grant", F.when(is_grant, grant)).drop("sealed")
+
+
+def _updated(accounts: DataFrame, landed: DataFrame) -> DataFrame:
+    """The accounts with the latest grant that goes back to their `login`, and with their `renewal`."""
+    is_granted = F.col("grant").isNotNull()
+    renewal = F.when(is_granted, RENEWED).when(F.col("outcome") == ANSWERED, "refused").otherwise(F.col("outcome"))
+    latest = _with_grant(landed).groupBy("account_id", "login").agg(
+        F.max_by("grant", F.when(is_granted, F.col("fetched_at"))).alias("grant"),
+        F.max_by(renewal, F.when(F.col("is_new"), F.col("fetched_at"))).alias("renewal"),
     )
-    changes = {name: F.when(is_renewed, value).otherwise(F.col(name)) for name, value in granted.items()}
-    updated = accounts.join(answers, "account_id", "left").withColumns({**changes, "renewal": renewal})
-    vault.replace(ACCOUNTS_TABLE, updated.drop("outcome", "grant"))
-    return vault.read(ACCOUNTS_TABLE)
+    changes = {name: F.when(is_granted, F.col("grant")[name]).otherwise(F.col(name)) for name in _CREDENTIALS}
+    updated = accounts.join(latest, ["account_id", "login"], "left").withColumns(changes)
+    return updated.select(*accounts.columns, F.coalesce("renewal", F.lit(NOT_DUE)).alias("renewal"))
+
+
+def renew_expired_tokens(spark: SparkSession, data_dir: str, now: int = START_OF_2025) -> DataFrame:
+    """Renew the expired tokens from the recorded token answers, and tell what became of each account."""
+    accounts, renewal, _ = recorded_renewal(spark, data_dir, now)
+    return renew_tokens(renewal.vault, accounts, renewal.service, now).select("account_id", "renewal", "expires_at")

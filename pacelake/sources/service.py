@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from pacelake.operators.versions import latest_per_key
-from pacelake.schemas import RESPONSE_ORDER
 from pacelake.sources import transport
 
 # The executors then need no installation of this package.
@@ -22,7 +20,8 @@ class FetchLimits:
     """How hard a fetch may press the service.
 
     `requests_per_second` holds for the whole cluster: each of the `tasks` keeps to its share.
-    `tasks` defaults to the cluster's cores, and each has up to `threads` requests under way.
+    `tasks` defaults to the cluster's cores, and each has up to `threads` requests under way. A task
+    also pauses for as long as an answer's Retry-After asks, up to an hour.
     """
 
     timeout_seconds: float = 30.0
@@ -31,6 +30,16 @@ class FetchLimits:
     threads: int = 8
 
 
+@dataclass(frozen=True)
+class Paging:
+    """The page size, the pages in a *stretch*, which one task walks through in order, and the retries of a page."""
+
+    per_page: int = 200
+    stretch_pages: int = 32
+    max_attempts: int = 3
+    retry_delay_seconds: float = 2.0
+
+
 class Service:
     """Answers request rows through a `transport.Client`. `token` names their credential column."""
 
@@ -43,13 +52,19 @@ class Service:
         A request has `account_id` and what the client needs, and is skipped if it has no token.
         Every action on the result sends the requests again, so write it once and read that.
         """
+        return self._run(transport.Sender, requests, keys)
+
+    def page(self, stretches: DataFrame, keys: Sequence[str], paging: Paging) -> DataFrame:
+        """Like `send`, with a row per `page` that a `transport.Pager` asks for, and its `attempts`."""
+        requests = stretches.withColumn("per_page", F.lit(paging.per_page))
+        return self._run(transport.Pager, requests, keys, paging.max_attempts, paging.retry_delay_seconds)
+
+    def _run(self, kind: type[transport.Sender], requests: DataFrame, keys: Sequence[str], *options: float) -> DataFrame:
         limits = self.limits
         tasks = limits.tasks or requests.sparkSession.sparkContext.defaultParallelism
         interval = tasks / limits.requests_per_second if limits.requests_per_second else 0.0
-        sender = transport.Sender(
-            self.client, tuple(keys), self.token, limits.timeout_seconds, limits.threads, interval
-        )
-        answer = from_arrow_schema(transport.ANSWER_SCHEMA, prefer_timestamp_ntz=True)
+        sender = kind(self.client, tuple(keys), self.token, limits.timeout_seconds, limits.threads, interval, *options)
+        answer = from_arrow_schema(kind.SCHEMA, prefer_timestamp_ntz=True)
         schema = StructType([requests.schema[key] for key in keys] + answer.fields)
         return self._dispatch(requests, keys, tasks).mapInArrow(sender, schema)
 
@@ -70,19 +85,3 @@ class TokenService(Service):
 
     def __init__(self, token_url: str, client_id: str, client_secret: str, limits: FetchLimits = FetchLimits()):
         super().__init__(transport.RenewalClient(token_url, client_id, client_secret), limits, "refresh_token")
-
-
-class RecordedService(Service):
-    """A stand-in for dry runs, which repeats the latest landed response per account and endpoint."""
-
-    def __init__(self, responses: DataFrame):
-        super().__init__(transport.recorded_client, FetchLimits(threads=1))
-        self._responses = responses
-
-    def _dispatch(self, requests: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
-        """Each request with its recording. The join has spread them, so no body is shuffled twice."""
-        address = ["account_id", "endpoint"]
-        recordings = latest_per_key(self._responses, address, RESPONSE_ORDER).select(
-            *address, F.struct("status", "body").alias("recording")
-        )
-        return requests.join(recordings, address, "left")

@@ -3,7 +3,9 @@
 This module imports nothing else from the package, so it can be shipped with the tasks.
 """
 
+import email.utils
 import http.client
+import json
 import logging
 import threading
 import time
@@ -14,27 +16,37 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from typing import Any
+from typing import Any, ClassVar, NamedTuple
 
 import pyarrow as pa
 
 logger = logging.getLogger(__name__)
 
-# A client takes a request row and a time limit in seconds, and returns the status and the body.
+Request = Mapping[str, Any]
+
+# A client takes a request row and a time limit in seconds, and returns the fields of an `Answer`.
 # It raises OSError if no answer comes.
-Client = Callable[[Mapping[str, Any], float], tuple[int, str | None]]
+Client = Callable[[Request, float], tuple]
 
 ANSWERED, FAILED, SKIPPED = "answered", "failed", "skipped"
 
-ANSWER_SCHEMA = pa.schema(
-    {"outcome": pa.string(), "status": pa.int32(), "body": pa.string(), "fetched_at": pa.timestamp("us")}
-)
+# What became of a page, unless it FAILED: it has records, it lies past the end, or the service won't give it.
+FILLED, END, DENIED = "filled", "end", "denied"
 
 # The endpoints' paths below the service's base URL.
 ENDPOINT_PATHS = {"activities": "/athlete/activities", "athlete": "/athlete"}
 
 _ANSWERS_IN_MEMORY = 512
 _READ_BYTES = 65_536
+_LONGEST_PAUSE_SECONDS = 3600.0
+
+
+class Answer(NamedTuple):
+    """What the service sent, and the seconds that it asks to be left alone. Without a status, nothing came."""
+
+    status: int | None = None
+    body: str | None = None
+    retry_after: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -43,7 +55,7 @@ class HttpClient:
 
     base_url: str
 
-    def __call__(self, request: Mapping[str, Any], timeout: float) -> tuple[int, str]:
+    def __call__(self, request: Request, timeout: float) -> Answer:
         url = self.base_url.rstrip("/") + ENDPOINT_PATHS[request["endpoint"]]
         if paging := {key: request[key] for key in ("page", "per_page") if key in request}:
             url += "?" + urllib.parse.urlencode(paging)
@@ -61,7 +73,7 @@ class RenewalClient:
     client_id: str
     client_secret: str = field(repr=False)
 
-    def __call__(self, request: Mapping[str, Any], timeout: float) -> tuple[int, str]:
+    def __call__(self, request: Request, timeout: float) -> Answer:
         form = {
             "grant_type": "refresh_token",
             "refresh_token": request["refresh_token"],
@@ -71,8 +83,8 @@ class RenewalClient:
         return exchange(urllib.request.Request(self.token_url, urllib.parse.urlencode(form).encode()), timeout)
 
 
-def exchange(message: urllib.request.Request, timeout: float) -> tuple[int, str]:
-    """The status and body of an HTTP request. A body that trickles in past the limit times out."""
+def exchange(message: urllib.request.Request, timeout: float) -> Answer:
+    """The answer to an HTTP request. A body that trickles in past the limit times out."""
     deadline = time.monotonic() + timeout
     try:
         response = urllib.request.urlopen(message, timeout=timeout)
@@ -84,37 +96,54 @@ def exchange(message: urllib.request.Request, timeout: float) -> tuple[int, str]
             body += chunk
             if time.monotonic() > deadline:
                 raise TimeoutError("The answer took too long.")
-        return response.status, body.decode("utf-8", errors="replace")
+        pause = _seconds_until(response.headers.get("Retry-After", ""))
+        return Answer(response.status, body.decode("utf-8", errors="replace"), pause)
 
 
-def recorded_client(request: Mapping[str, Any], timeout: float) -> tuple[int, str | None]:
-    """Gives the answer that travels with the request in `recording`, or 404 if there is none."""
+def recorded_client(request: Request, timeout: float) -> Answer:
+    """Gives the answer that travels with the request in `recording`. A null status is a broken connection."""
     recording = request["recording"]
-    if recording is None:
-        return http.HTTPStatus.NOT_FOUND.value, None
     if recording["status"] is None:
         raise ConnectionError("The recorded request got no answer.")
-    return recording["status"], recording["body"]
+    return Answer(recording["status"], recording["body"], (recording.get("retry_after_ms") or 0) / 1000)
+
+
+def recorded_pages_client(request: Request, timeout: float) -> Answer:
+    """Gives the latest of the request's `recordings` that holds for its page and attempt, or an empty page."""
+    own = [r for r in request["recordings"] or () if r["page"] == request["page"] and r["attempt"] <= request["attempt"]]
+    latest = max(own, key=lambda recording: recording["attempt"], default={"status": 200, "body": "[]"})
+    return recorded_client({"recording": latest}, timeout)
 
 
 class Pacer:
-    """Lets the threads of one task through at most once per interval."""
+    """Lets the threads of one task through at most once per interval, and none during a pause."""
 
     def __init__(self, interval: float):
-        self._interval = interval
+        self._interval, self._paused_until = interval, 0.0
         self._lock = threading.Lock()
 
     def wait(self) -> None:
         """Block until it is this thread's turn."""
-        if self._interval > 0:
-            with self._lock:
+        with self._lock:
+            if self._interval > 0:
                 time.sleep(self._interval)
+            while (left := self._paused_until - time.monotonic()) > 0:
+                time.sleep(left)
+
+    def pause(self, seconds: float) -> None:
+        """Hold back all further requests for a while."""
+        if seconds > 0:
+            self._paused_until = max(self._paused_until, time.monotonic() + min(seconds, _LONGEST_PAUSE_SECONDS))
 
 
 @dataclass(frozen=True)
 class Sender:
     """A `mapInArrow` function from request rows to their `keys` columns and their answers."""
 
+    SCHEMA: ClassVar[pa.Schema] = pa.schema(
+        {"outcome": pa.string(), "status": pa.int32(), "body": pa.string(), "fetched_at": pa.timestamp("us")}
+    )
+
     client: Client
     keys: tuple[str, ...]
     token: str
@@ -123,26 +152,85 @@ class Sender:
     interval: float
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pacer = Pacer(self.interval)
+        pacer, step = Pacer(self.interval), self._requests_at_once()
         with ThreadPoolExecutor(self.threads) as pool:
             for batch in batches:
-                for offset in range(0, batch.num_rows, _ANSWERS_IN_MEMORY):
-                    requests = batch.slice(offset, _ANSWERS_IN_MEMORY)
-                    sent = pool.map(lambda request: self._send(request, pacer), requests.to_pylist())
-                    answers = pa.RecordBatch.from_pylist(list(sent), ANSWER_SCHEMA)
-                    columns = requests.select(self.keys).columns + answers.columns
-                    yield pa.RecordBatch.from_arrays(columns, [*self.keys, *ANSWER_SCHEMA.names])
-
-    def _send(self, request: Mapping[str, Any], pacer: Pacer) -> dict[str, Any]:
-        outcome, status, body = SKIPPED, None, None
+                for offset in range(0, batch.num_rows, step):
+                    requests = batch.slice(offset, step)
+                    sent = list(pool.map(lambda request: self._answers(request, pacer), requests.to_pylist()))
+                    asked = pa.array([at for at, rows in enumerate(sent) for _ in rows], pa.int64())
+                    answers = pa.RecordBatch.from_pylist([row for rows in sent for row in rows], self.SCHEMA)
+                    columns = requests.select(self.keys).take(asked).columns + answers.columns
+                    yield pa.RecordBatch.from_arrays(columns, [*self.keys, *self.SCHEMA.names])
+
+    def _requests_at_once(self) -> int:
+        return _ANSWERS_IN_MEMORY
+
+    def _answers(self, request: Request, pacer: Pacer) -> list[dict[str, Any]]:
+        return [self._send(request, pacer)]
+
+    def _send(self, request: Request, pacer: Pacer) -> dict[str, Any]:
+        outcome, answer = SKIPPED, Answer()
         if request[self.token]:
             pacer.wait()
             try:
-                status, body = self.client(request, self.timeout)
-                outcome = ANSWERED
+                outcome, answer = ANSWERED, Answer(*self.client(request, self.timeout))
             except (OSError, ValueError, http.client.HTTPException) as error:
                 # Only the error's type is logged, because its message may quote the token.
                 logger.info("No answer for account %s: %s", request["account_id"], type(error).__name__)
                 outcome = FAILED
+            pacer.pause(answer.retry_after)
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        return {"outcome": outcome, "status": status, "body": body, "fetched_at": now}
+        return {"outcome": outcome, "status": answer.status, "body": answer.body, "fetched_at": now}
+
+
+@dataclass(frozen=True)
+class Pager(Sender):
+    """Walks from each request's `first_page` to its `last_page`, and stops at the first page that isn't FILLED.
+
+    A page is tried up to `max_attempts` times, with a doubling delay, and gives one row: its last answer.
+    """
+
+    SCHEMA: ClassVar[pa.Schema] = pa.schema([("page", pa.int64()), ("attempts", pa.int32()), *Sender.SCHEMA])
+
+    max_attempts: int
+    retry_delay: float
+
+    def _requests_at_once(self) -> int:
+        return 4 * self.threads
+
+    def _answers(self, request: Request, pacer: Pacer) -> list[dict[str, Any]]:
+        rows = []
+        for page in range(request["first_page"], request["last_page"] + 1):
+            rows.append(self._page({**request, "page": page}, pacer))
+            if rows[-1]["outcome"] != FILLED:
+                break
+        return rows
+
+    def _page(self, request: Request, pacer: Pacer, attempt: int = 1) -> dict[str, Any]:
+        row = self._send({**request, "attempt": attempt}, pacer)
+        outcome = _page_outcome(row["status"], row["body"])
+        if outcome != FAILED or attempt >= self.max_attempts:
+            return row | {"page": request["page"], "attempts": attempt, "outcome": outcome}
+        time.sleep(self.retry_delay * 2 ** (attempt - 1))
+        return self._page(request, pacer, attempt + 1)
+
+
+def _page_outcome(status: int | None, body: str | None) -> str:
+    passing = (http.HTTPStatus.REQUEST_TIMEOUT, http.HTTPStatus.TOO_MANY_REQUESTS)
+    if status != http.HTTPStatus.OK:
+        return DENIED if status in range(400, 500) and status not in passing else FAILED
+    try:
+        # NaN and Infinity are not JSON, and `int` refuses them.
+        records = json.loads(body or "", parse_constant=int)
+    except (ValueError, RecursionError):
+        return FAILED
+    return FAILED if not isinstance(records, list) else FILLED if records else END
+
+
+def _seconds_until(retry_after: str) -> float:
+    """The wait that a Retry-After header asks for, be it a number of seconds or a date."""
+    if retry_after.strip().isdecimal():
+        return float(retry_after)
+    date = email.utils.parsedate_tz(retry_after)
+    return max(email.utils.mktime_tz(date) - time.time(), 0.0) if date else 0.0

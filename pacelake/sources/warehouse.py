@@ -16,6 +16,7 @@ import re
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,7 @@ _VERSION_MARK = "A table version written by pacelake"
 _PROCESS = uuid.uuid4().hex[-16:]
 
 _SELECT, _UNION = "SELECT * FROM ", "\nUNION ALL\n"
+_WRITES_AT_ONCE = 8
 
 
 class Warehouse:
@@ -73,8 +75,7 @@ class Warehouse:
         switch stay, so that running queries can finish; older ones that this object wrote go.
         """
         previous = self._sources(name)
-        version = self._publish(name, frame, frame.schema, sql_types or {}, exists=bool(previous))
-        needed = {version, *previous}
+        needed = {*self._publish(name, [frame], frame.schema, sql_types or {}, exists=bool(previous)), *previous}
         self._drop(self._written[name.lower()] - needed)
         self._written[name.lower()] &= needed
 
@@ -87,12 +88,21 @@ class Warehouse:
 
         Each append adds a branch to the view; replacing the table with its own rows merges them.
         """
+        self.regroup(name, self._sources(name), [frame])
+
+    def parts(self, name: str) -> dict[str, DataFrame]:
+        """The versions whose union is the table: one from its last replacement, and one from each append."""
+        return {source: self.spark.sql(_SELECT + source) for source in self._sources(name)}
+
+    def regroup(self, name: str, kept: Sequence[str], frames: Sequence[DataFrame]) -> None:
+        """Make the table the `kept` ones of its `parts` and a new part per frame, or raise and leave it as it was."""
         schema = self.read(name).schema
-        if sorted(frame.columns) != sorted(schema.names):
-            raise ValueError(f"{name} has the columns {schema.names}, but the rows have {frame.columns}.")
+        for frame in frames:
+            if sorted(frame.columns) != sorted(schema.names):
+                raise ValueError(f"{name} has the columns {schema.names}, but the rows have {frame.columns}.")
         widths = {key: sql_type for key, sql_type in self.declared_types(name).items() if text_width(sql_type)}
-        rows = frame.select(*map(column, schema.names))
-        self._publish(name, rows, schema, widths, exists=True, beside=self._sources(name))
+        ordered = [frame.select(*map(column, schema.names)) for frame in frames]
+        self._publish(name, ordered, schema, widths, exists=True, beside=kept)
 
     def declared_types(self, name: str) -> dict[str, str]:
         """The SQL type of each column, as the catalog has it."""
@@ -120,29 +130,35 @@ class Warehouse:
     def _publish(
         self,
         name: str,
-        rows: DataFrame,
+        frames: Sequence[DataFrame],
         schema: StructType,
         sql_types: Mapping[str, str],
         exists: bool,
         beside: Sequence[str] = (),
-    ) -> str:
-        """Write a new version and point the view at it and at those `beside` it."""
+    ) -> list[str]:
+        """Write each frame as a new version, and point the view at these and at those `beside` them."""
         declared = {field.name: field.dataType for field in schema.toNullable()}
         declared.update({key: spark_type(sql_type) for key, sql_type in sql_types.items()})
         columns = StructType([StructField(key, data_type) for key, data_type in declared.items()])
-        version = self._qualified(f"{name}__v{_PROCESS}{uuid.uuid4().hex[-16:]}")
-        self.spark.catalog.createTable(version, source="parquet", schema=columns, description=_VERSION_MARK)
-        try:
+        versions = [self._qualified(f"{name}__v{_PROCESS}{uuid.uuid4().hex[-16:]}") for _ in frames]
+
+        def write(version: str, rows: DataFrame) -> None:
+            self.spark.catalog.createTable(version, source="parquet", schema=columns, description=_VERSION_MARK)
             rows.write.insertInto(version)
-            self._point(name, [*beside, version], exists)
+
+        try:
+            with ThreadPoolExecutor(_WRITES_AT_ONCE) as pool:
+                others = pool.map(write, versions[1:], frames[1:])
+                write(versions[0], frames[0])
+                list(others)
+            self._point(name, [*beside, *versions], exists)
         except Exception:
             # The catalog may have made the switch although its answer was lost.
-            if version not in self._sources(name):
-                self._drop([version])
+            self._drop(set(versions) - set(self._sources(name)))
             raise
-        logger.info("Published %s as %s", version, name)
-        self._written[name.lower()].add(version)
-        return version
+        logger.info("Published %s as %s", ", ".join(versions), name)
+        self._written[name.lower()].update(versions)
+        return versions
 
     def _point(self, name: str, sources: Sequence[str], exists: bool) -> None:
         # CREATE OR REPLACE would drop the view first, and a reader could find nothing.

@@ -46,6 +46,7 @@ PLACES = [
 ]
 BREAKS = [ABSENT, None, "7", 7, 7.0, 2**63, True, [], [1], [1, "x"], [None, 2, "x"], {}, {"id": "7"}, {"id": None}]
 BODIES = [None, "", " ", "null", "[]", "{}", "7", '"[]"', "[null, 7, [], {}]", '{"message": 7}', '{"message": "a\\nb"}']
+REFRESH_TOKENS = ["", "made-up", "made-up ", "MADE-UP", *(f"made-up-{n}" for n in range(8))]
 
 
 def write_awkward_tables(folder: Path, seed: int = 0) -> None:
@@ -59,9 +60,14 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
         "activity_feed": _with_copies(rng, [_activity_delivery(rng, n) for n in range(400)]),
         "athlete_feed": _with_copies(rng, [_athlete_delivery(rng, n) for n in range(120)]),
     }
+    pq.write_table(_uploads(rng, 60), folder / "device_uploads.parquet")
+    tables |= {
+        "refresh_tokens": [{"account_id": n, "refresh_token": rng.choice([*REFRESH_TOKENS, None])} for n in range(3, 45)],
+        "token_answers": [_token_answer(rng, n) for n in range(25)],
+        "history_pages": [_history_page(rng, n) for n in range(260)] + [_long_history_page(n) for n in range(1, 71)],
+    }
     for name, rows in tables.items():
         pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(DECLARED_SCHEMAS[name])), folder / f"{name}.parquet")
-    pq.write_table(_uploads(rng, 60), folder / "device_uploads.parquet")
 
 
 def _with_copies(rng, rows):
@@ -115,6 +121,41 @@ def _response(rng, response_id):
     }
 
 
+def _token_answer(rng, answer_id):
+    grant = {
+        "access_token": rng.choice(["made-up-renewed"] * 8 + ["", 7, None]),
+        "expires_at": rng.choice([1_800_000_000, 1_800_000_000, 7.5, "7", None]),
+        "refresh_token": rng.choice(["made-up-next", "", 7]),
+    }
+    return {
+        "answer_id": answer_id,
+        "refresh_token": rng.choice(REFRESH_TOKENS),
+        "valid_from": rng.choice([0, 1_735_689_600, 1_735_689_601]),
+        "status": rng.choice([200] * 9 + [201, 400, None]),
+        "body": rng.choice([json.dumps(grant)] * 9 + [json.dumps(grant) + "}", json.dumps([grant]), None]),
+    }
+
+
+def _history_page(rng, answer_id):
+    owner = {"id": rng.choice([*ATHLETES[9:], None])}
+    records = [activity(id=rng.choice([*range(60), None]), athlete=owner, name=rng.choice([*TEXTS, 7])) for _ in range(3)]
+    return {
+        "answer_id": answer_id,
+        "account_id": rng.randrange(6, 45),
+        "page": rng.choice([1, 1, 1, 2, 2, 3, 5]),
+        "attempt": rng.choice([1, 1, 1, 1, 2, 3, 4]),
+        "status": rng.choice([200] * 12 + [201, 401, 429, None]),
+        "body": rng.choice([json.dumps(records)] * 30 + BODIES),
+        "retry_after_ms": rng.choice([None, -1, 0, 1]),
+    }
+
+
+def _long_history_page(page):
+    """One of the pages of a history that an empty page ends early."""
+    body = json.dumps([] if page == 40 else [activity(id=page, athlete={"id": 7})])
+    return {"answer_id": -page, "account_id": 3, "page": page, "attempt": 1, "status": 200, "body": body}
+
+
 def _stored_activity(rng):
     begin = rng.choice(PLACES)
     end = rng.choice([begin, begin, rng.choice(PLACES)])

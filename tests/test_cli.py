@@ -5,10 +5,11 @@ import pytest
 from pacelake.cli import main
 from pacelake.jobs import all_jobs
 from pacelake.plain_sql import plain_sql_statements
+from pacelake.schemas import ACCOUNTS, ACTIVITIES
 from pacelake.sources.database import embedded_database
 from pacelake.sources.service import Service
-from tests.made_up import activity
-from tests.support import assert_same_rows, sample_dir
+from tests.made_up import activity, stored
+from tests.support import assert_same_rows, frame, rows_of, sample_dir
 
 
 def table(name):
@@ -45,17 +46,23 @@ def test_a_sync_that_gets_nothing_does_not_report_success(spark, warehouse, tmp_
     assert main(["sync", table("accounts"), "--recorded", f"{tmp_path}/down", "--database", warehouse.database]) == 1
 
 
-def test_a_backfill_can_load_its_pages(spark, warehouse, tmp_path, monkeypatch):
-    body = json.dumps([activity()])
+def test_a_backfill_loads_complete_histories_and_keeps_the_rows_of_a_denied_account(spark, warehouse, tmp_path, monkeypatch):
+    bodies = {owner: json.dumps([activity(id=10 * owner, athlete={"id": owner})]) for owner in (1, 2)}
 
-    def one_page(request, timeout):
-        return 200, body if request["page"] == 1 else "[]"
+    def backfill(denied):
+        def one_page(request, timeout):
+            owner = request["account_id"]
+            return (200, bodies[owner]) if request["page"] == 1 else (401 if owner == denied else 200, "[]")
 
-    monkeypatch.setattr("pacelake.cli.HttpService", lambda url, limits: Service(one_page, limits))
-    options = ["--service-url", "https://fitness.example", "--load", "--database", warehouse.database]
-    assert main(["backfill", table("accounts"), str(tmp_path), *options]) == 0
-    with_token = spark.read.parquet(table("accounts")).where("access_token <> ''")
-    assert warehouse.read("activities").count() == with_token.count()
+        monkeypatch.setattr("pacelake.cli.HttpService", lambda url, limits: Service(one_page))
+        options = ["--service-url", "https://fitness.example", "--load", "--database", warehouse.database]
+        status = main(["backfill", f"table:{warehouse.database}.logins", str(tmp_path), *options])
+        return status, rows_of(warehouse.read("activities").select("athlete_id", "activity_id"))
+
+    warehouse.replace("logins", frame(spark, [(1, 1, "made-up", 0), (2, 2, "made-up", 0), (3, 3, None, 0)], ACCOUNTS))
+    warehouse.replace("activities", frame(spark, [stored(owner, owner) for owner in (1, 2, 3)], ACTIVITIES))
+    assert backfill(denied=2) == (1, [(1, 10), (2, 2), (3, 3)])
+    assert backfill(denied=None) == (0, [(1, 10), (2, 20), (3, 3)])
 
 
 def test_a_catalog_table_can_be_loaded_into_a_database(spark, warehouse):

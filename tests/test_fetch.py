@@ -6,18 +6,20 @@ import sys
 import time
 import urllib.error
 import urllib.request
+from itertools import pairwise
 from urllib.response import addinfourl
 
 import pytest
 from pyspark import cloudpickle
 
-from pacelake.plans.backfill import Backfill, Paging
+from pacelake.plans.backfill import Backfill
 from pacelake.plans.refresh import refresh
-from pacelake.plans.sync import land_answers, loaded_per_athlete, sync
-from pacelake.plans.tokens import renew_tokens
+from pacelake.plans.sync import UNFETCHED_ACCOUNTS, land_answers, loaded_per_athlete, renew_and_sync, sync
+from pacelake.plans.tokens import ACCOUNTS_TABLE, Renewal, renew_tokens
 from pacelake.schemas import ACCOUNTS
-from pacelake.sources.service import FetchLimits, Service
+from pacelake.sources.service import FetchLimits, Paging, Service
 from pacelake.sources.transport import HttpClient, RenewalClient
+from pacelake.sources.warehouse import Warehouse
 from tests import made_up
 from tests.made_up import activity, profile
 from tests.support import frame, rows_of
@@ -26,6 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(made_up)
 
 REQUEST = {"account_id": 1, "endpoint": "activities", "access_token": "made-up"}
+LOGINS = "account_id bigint, access_token string, expires_at bigint, refresh_token string"
 
 
 def accounts(spark, *tokens):
@@ -38,17 +41,20 @@ def test_the_http_client_sends_the_token_the_page_and_the_time_limit(monkeypatch
         return addinfourl(io.BytesIO(json.dumps(sent, ensure_ascii=False).encode()), {}, message.full_url, 200)
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    status, body = HttpClient("https://fitness.example/api/")(REQUEST | {"page": 2, "per_page": 50}, 7.0)
+    status, body, _ = HttpClient("https://fitness.example/api/")(REQUEST | {"page": 2, "per_page": 50}, 7.0)
     url = "https://fitness.example/api/athlete/activities?page=2&per_page=50"
     assert (status, json.loads(body)) == (200, ["GET", url, "Bearer made-up", 7.0, "é"])
 
 
-def test_an_error_status_is_an_answer(monkeypatch):
+@pytest.mark.parametrize(("header", "seconds"), [("120", 120), ("soon", 0), ("Thu, 01 Jan 1970 00:01:00 GMT", 50)])
+def test_an_error_status_is_an_answer_and_may_ask_for_a_pause(monkeypatch, header, seconds):
     def urlopen(message, timeout):
-        raise urllib.error.HTTPError(message.full_url, 429, "slow down", {}, io.BytesIO(b"wait"))
+        raise urllib.error.HTTPError(message.full_url, 429, "slow down", {"Retry-After": header}, io.BytesIO(b"wait"))
 
-    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    assert HttpClient("https://fitness.example")(REQUEST, 1.0) == (429, "wait")
+    with monkeypatch.context() as patch:
+        patch.setattr(urllib.request, "urlopen", urlopen)
+        patch.setattr(time, "time", lambda: 10)
+        assert HttpClient("https://fitness.example")(REQUEST, 1.0) == (429, "wait", seconds)
 
 
 def test_an_endless_body_runs_into_the_time_limit(monkeypatch):
@@ -105,7 +111,7 @@ def test_the_renewal_client_posts_the_refresh_grant(monkeypatch):
     monkeypatch.setattr(urllib.request, "urlopen", lambda sent, timeout: addinfourl(io.BytesIO(sent.data), {}, "", 200))
     client = RenewalClient("https://fitness.example/token", "app", "s&cret")
     form = "grant_type=refresh_token&refresh_token=made-up&client_id=app&client_secret=s%26cret"
-    assert client({"refresh_token": "made-up"}, 1.0) == (200, form)
+    assert client({"refresh_token": "made-up"}, 1.0) == (200, form, 0)
     assert "cret" not in repr(client)
 
 
@@ -121,11 +127,7 @@ def test_only_a_granted_renewal_changes_an_account(spark, warehouse):
         return answers[request["refresh_token"]]
 
     expired = [(n, "old", 99, token) for n, token in enumerate(["rotating", "lasting", "revoked", "cut", None])]
-    logins = frame(
-        spark,
-        [*expired, (5, "old", 100, "lasting"), (6, "", 99, "lasting")],
-        "account_id bigint, access_token string, expires_at bigint, refresh_token string",
-    )
+    logins = frame(spark, [*expired, (5, "old", 100, "lasting"), (6, "", 99, "lasting")], LOGINS)
     assert rows_of(renew_tokens(warehouse, logins, Service(client, token="refresh_token"), now=100)) == [
         (0, "new", 900, "next", "renewed"),
         (1, "new", 160, "lasting", "renewed"),
@@ -137,6 +139,39 @@ def test_only_a_granted_renewal_changes_an_account(spark, warehouse):
     ]
 
 
+def test_a_rotated_token_survives_a_failed_write_and_a_grant_without_an_end_is_due(spark, warehouse, monkeypatch):
+    def rotating(request, timeout):
+        following = request["refresh_token"] + "+"
+        return 200, json.dumps({"access_token": following.upper(), "refresh_token": following})
+
+    def replace_or_fail(self, name, *arguments, replace=Warehouse.replace):
+        if name == ACCOUNTS_TABLE:
+            raise OSError("disk full")
+        replace(self, name, *arguments)
+
+    logins, service = frame(spark, [(1, "old", 0, "r")], LOGINS), Service(rotating, token="refresh_token")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(Warehouse, "replace", replace_or_fail)
+        renew_tokens(warehouse, logins, service, now=100)
+    assert rows_of(renew_tokens(warehouse, logins, service, now=100)) == [(1, "R++", None, "r++", "renewed")]
+    assert rows_of(renew_tokens(warehouse, warehouse.read(ACCOUNTS_TABLE), service, now=100))[0][3] == "r+++"
+
+
+def test_an_unattended_sync_fetches_with_renewed_tokens_and_keeps_whom_it_cannot_fetch(spark, warehouse):
+    def granting(request, timeout):
+        return (200 if request["refresh_token"] == "good" else 400), '{"access_token": "new"}'
+
+    def client(request, timeout):
+        owner, name = request["account_id"], request["access_token"]
+        return 200, json.dumps({"athlete": profile(id=owner, lastname=name), "activities": []}[request["endpoint"]])
+
+    logins = frame(spark, [(1, "old", 0, "good"), (2, "old", 0, "revoked"), (3, None, 0, "good")], LOGINS)
+    sync(warehouse, logins, Service(client))
+    renew_and_sync(warehouse, logins, Service(client), Renewal(warehouse, Service(granting, token="refresh_token"), 100))
+    assert rows_of(warehouse.read("athletes")) == [(1, "Sam new"), (2, "Sam old")]
+    assert rows_of(warehouse.read(UNFETCHED_ACCOUNTS).drop("endpoint").distinct()) == [(2, "renewal_refused"), (3, "no_token")]
+
+
 def paging_client(request, timeout):
     """The token says how the account behaves; each has a history of 21 activities."""
     token, page, size = request["access_token"], request["page"], request["per_page"]
@@ -148,28 +183,28 @@ def paging_client(request, timeout):
     return 200, json.dumps([activity(id=n) for n in history[(page - 1) * size : page * size]])
 
 
-def test_a_backfill_retries_resumes_and_lands_each_page_once(spark, warehouse, tmp_path):
+def test_a_backfill_retries_resumes_and_offers_only_whole_histories(spark, warehouse, tmp_path):
     def backfill():
-        paging = Paging(per_page=2, max_attempts=3, retry_delay_seconds=0)
+        paging = Paging(per_page=2, stretch_pages=4, retry_delay_seconds=0)
         return Backfill(spark, str(tmp_path), Service(paging_client), paging)
 
     logins = accounts(spark, "steady", "flaky", "stuck", "withdrawn", "new", None)
     assert not backfill().run(logins, max_waves=1)
-    assert rows_of(backfill().report(logins))[0] == (1, "unfinished", 2, 4)
+    assert rows_of(backfill().report(logins))[0] == (1, "unfinished", None, 4, 8, 4)
     assert backfill().run(logins)
-    assert rows_of(backfill().report(logins)) == [
-        (1, "complete", 11, 21),
-        (2, "complete", 11, 21),
-        (3, "failed", 10, 19),
-        (4, "denied", 0, 0),
-        (5, "complete", 0, 0),
-        (6, "skipped", 0, 0),
+    assert rows_of(backfill().report(logins).select("outcome", "last_page", "pages", "records", "requests")) == [
+        ("complete", 1, 0, 0, 1),
+        ("complete", 12, 11, 21, 13),
+        ("complete", 12, 11, 21, 15),
+        ("denied", 1, 0, 0, 2),
+        ("failed", 2, 1, 2, 7),
+        ("skipped", None, 0, 0, 0),
     ]
     refresh(warehouse, backfill().pages())
-    assert warehouse.read("activities").count() == 21 + 21 + 19
+    assert warehouse.read("activities").count() == 21 + 21
 
 
-@pytest.mark.parametrize(("status", "outcome", "requests"), [(503, "failed", 4), (401, "denied", 2)])
+@pytest.mark.parametrize(("status", "outcome", "requests"), [(503, "failed", 2), (401, "denied", 1)])
 def test_a_backfill_stops_when_nothing_works_and_goes_on_when_it_does(spark, tmp_path, status, outcome, requests):
     sent = spark.sparkContext.accumulator(0)
 
@@ -180,7 +215,31 @@ def test_a_backfill_stops_when_nothing_works_and_goes_on_when_it_does(spark, tmp
     logins, paging = accounts(spark, "steady"), Paging(per_page=50, max_attempts=2, retry_delay_seconds=0)
     during = Backfill(spark, str(tmp_path), Service(unavailable, FetchLimits(threads=1)), paging)
     assert during.run(logins, max_waves=5)
-    assert (rows_of(during.report(logins)), sent.value) == ([(1, outcome, 0, 0)], requests)
+    assert (rows_of(during.report(logins)), sent.value) == ([(1, outcome, 1, 0, 0, requests)], requests)
     after = Backfill(spark, str(tmp_path), Service(paging_client), paging)
     assert after.run(logins)
-    assert rows_of(after.report(logins)) == [(1, "complete", 1, 21)]
+    assert rows_of(after.report(logins)) == [(1, "complete", 2, 1, 21, requests + 2)]
+
+
+def test_at_worst_a_tenth_of_the_requests_for_a_long_history_is_needless(spark, tmp_path):
+    def client(request, timeout):
+        return 200, "[{}]" if request["page"] <= 512 else "[]"
+
+    backfill, logins = Backfill(spark, str(tmp_path), Service(client)), accounts(spark, "made-up")
+    assert backfill.run(logins, max_waves=5)
+    report = backfill.report(logins).first()
+    assert (report.pages, report.requests) == (512, 513 + 47)
+
+
+def test_a_backfill_keeps_to_the_rate_and_waits_as_long_as_it_is_asked(spark, tmp_path):
+    def client(request, timeout):
+        if (request["page"], request["attempt"]) == (4, 1):
+            return 429, None, 0.5
+        return 200, "[{}]" if request["page"] <= 4 else "[]"
+
+    service = Service(client, FetchLimits(requests_per_second=20, tasks=1))
+    backfill = Backfill(spark, str(tmp_path), service, Paging(retry_delay_seconds=0))
+    backfill.run(accounts(spark, "made-up"))
+    times = [row[0] for row in rows_of(backfill.pages().select("fetched_at"))]
+    waits = [(later - earlier).total_seconds() for earlier, later in pairwise(times)]
+    assert min(waits) >= 0.05 and waits[-1] >= 0.5
