@@ -2,6 +2,7 @@
 
 import html
 import re
+import zlib
 from collections import Counter
 from typing import NamedTuple
 
@@ -34,15 +35,20 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_FIRST_CLASS = re.compile(r"""\bclass\s*+=[\s"']*+([a-z_-]*+)""", re.IGNORECASE)
 
 
 class Block(NamedTuple):
-    """The text of the token at `position`, without any furniture in it; `linked` of its characters are in links."""
+    """The text of the token at `position`, without any furniture in it; `linked` of its characters are in links.
+
+    Its `slot` in the page's layout is a hash of the block elements around it and of their classes.
+    """
 
     position: int
     text: str
     zone: int
     linked: int
+    slot: int
 
 
 class PageStream:
@@ -58,7 +64,7 @@ class PageStream:
         self.tokens: list[str] = []
         self.lengths: list[int] = []
         self.blocks: list[Block] = []
-        self._stack, self._open, self._pieces = [("", BODY)], Counter(), []
+        self._stack, self._open, self._pieces = [("", BODY, 1)], Counter(), []
 
         parts = _MARKUP.split(page)
         self._text(parts[0])
@@ -82,7 +88,10 @@ class PageStream:
         elif name not in _VOID_TAGS and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
             if name in _SIBLING_TAGS and self._stack[-1][0] == name:
                 self._close(name)
-            self._stack.append((name, _zone(self._stack[-1][1], name, attributes) if self._zones else BODY))
+            _, zone, slot = self._stack[-1]
+            if name in _BLOCK_TAGS:
+                slot = zlib.crc32(" ".join([name, *_FIRST_CLASS.findall(attributes)]).encode(), slot)
+            self._stack.append((name, _zone(zone, name, attributes) if self._zones else BODY, slot))
             self._open[name] += 1
 
     def _close(self, name: str) -> None:
@@ -101,7 +110,7 @@ class PageStream:
             text = " ".join(words)
             if content:
                 linked = sum([len(piece) for piece, _, in_link in content if in_link])
-                self.blocks.append(Block(len(self.tokens), text, content[0][1], linked))
+                self.blocks.append(Block(len(self.tokens), text, content[0][1], linked, self._stack[-1][2]))
             self.tokens.append(text)
             self.lengths.append(len(words))
 

@@ -1,12 +1,13 @@
 """Extract the main text of web pages by removing what the pages of a host have in common.
 
 Pages become token streams. A suffix array over the concatenated streams of a host finds the long
-substrings that many different pages repeat: the host's template. Blocks that it covers are removed,
-and the unique runs stay.
+substrings that different pages repeat. Those on many pages are the host's template, and the blocks
+that they cover are removed. So is a whole slot of the layout if repeats cover most of its text, as
+where adverts or teasers rotate. The unique runs stay.
 
 A large host is cut into slices, each with its own suffix array. What is on a share of the host's
-pages is on that share in some slice, so the slices miss nothing; their finds are then counted over
-the whole host. Only hashes of tokens are shuffled for this.
+pages is on that share in some slice, so the slices miss no template; their finds are then counted
+over the whole host. Only hashes of tokens are shuffled for this.
 
 Repetition alone can't tell a one-off advert or comment from an article, nor a quoted paragraph
 from a template, so the markup is heeded as well where a page has it: parts that it names as
@@ -35,16 +36,23 @@ _MENU_LINK_SHARE = 0.8
 
 _STREAMS = (
     "page_id long, url string, host string, content long, tokens array<long>, lengths array<int>, "
-    "declared boolean, positions array<int>, blocks array<string>"
+    "slots array<long>, declared boolean, positions array<int>, blocks array<string>"
 )
+_SLICES = (
+    "host string, host_pages long, substrings array<long>, "
+    "slots array<struct<slot: long, pages: long, words: long, covered: long>>"
+)
+_FINDINGS = ("template", "in_articles", "rotating")
+_NO_SLOT = -1
 
 
 @dataclass(frozen=True)
 class TemplateRule:
     """A substring of `min_words` words and tags is boilerplate on `percent` of a host's pages, at least `pages`.
 
-    Inside a declared article it takes `article_percent`, and at least `article_pages`. Pages with
-    the same text count as one. `slice_tokens` bounds a suffix array and never changes the result.
+    Inside a declared article it takes `article_percent`, and at least `article_pages`. Elsewhere a
+    slot that is on as many pages goes if repeats cover `slot_percent` of its words, unless it is the
+    host's largest. Pages with the same text count as one. `slice_tokens` bounds a suffix array.
     Without `heed_markup`, repetition alone decides.
     """
 
@@ -53,6 +61,7 @@ class TemplateRule:
     percent: int = 20
     article_pages: int = 5
     article_percent: int = 80
+    slot_percent: int = 60
     slice_tokens: int = 2**15
     heed_markup: bool = True
 
@@ -68,36 +77,40 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     host = F.regexp_extract(F.lower(F.coalesce(url, F.lit(""))), _HOST, 1)
     raw = pages.select(F.col("page_id").cast("long"), url, host.alias("host"), text_or_empty("html"))
     streams = stage(map_chunks(raw, lambda chunk: _streams(chunk, rule), _STREAMS), "streams", compression="zstd")
-    marked = attach(streams, _templates(streams, rule), ["host"], "left", payload_bytes=16 * F.size("template"))
+    marked = attach(streams, _templates(streams, rule), ["host"], "left", payload_bytes=8 * F.size(F.concat(*_FINDINGS)))
     return map_chunks(marked, lambda chunk: _unique_runs(chunk, rule), "page_id long, url string, text string")
 
 
 def _templates(streams: DataFrame, rule: TemplateRule) -> DataFrame:
-    """By `host`, the hashes of its boilerplate substrings outside articles and in them.
+    """By `host`, the hashes of its boilerplate substrings outside articles and in them, and its rotating slots.
 
     Each is on a fixed share of the pages, so a template is at most a few times as long as an average page.
     """
-    stream = F.min(F.struct("tokens", "lengths")).alias("stream")
+    stream = F.min(F.struct("tokens", "lengths", "slots")).alias("stream")
     distinct = streams.where(F.col("host") != "").groupBy("host", "content").agg(stream)
     distinct = stage(distinct.select("host", "content", "stream.*"), "distinct-pages", compression="zstd")
     slices = F.ceil(F.sum(F.size("tokens") + 1) / rule.slice_tokens)
     hosts = distinct.groupBy("host").agg(F.count("*").alias("host_pages"), slices.alias("slices"))
     sliced = attach(distinct, hosts.where(F.col("host_pages") >= rule.pages), ["host"], payload_bytes=F.length("host"))
     sliced = sliced.withColumn("slice", F.pmod("content", "slices"))
-    schema = "host string, host_pages long, substring long"
-    proposed = map_groups(sliced, ["host", "slice"], lambda pages: _repeats(pages, rule), schema).distinct()
+    finds = stage(map_groups(sliced, ["host", "slice"], lambda pages: _repeats(pages, rule), _SLICES), "slices")
 
+    proposed = finds.select("host", "host_pages", F.explode("substrings").alias("substring")).distinct()
     held = map_chunks(distinct.select("tokens", "lengths"), lambda c: _count_substrings(c, rule), "substring long, pages long")
-    counted = attach(held, proposed, ["substring"], payload_bytes=F.length("host"))
-    counted = counted.groupBy("host", "host_pages", "substring").agg(F.sum("pages").alias("pages"))
-
-    def on_at_least(pages: int, percent: int) -> Column:
-        often = (F.col("pages") >= pages) & (100 * F.col("pages") >= percent * F.col("host_pages"))
-        return F.collect_list(F.when(often, F.col("substring")))
-
-    return counted.groupBy("host").agg(
-        on_at_least(rule.pages, rule.percent).alias("template"),
-        on_at_least(max(rule.pages, rule.article_pages), max(rule.percent, rule.article_percent)).alias("in_articles"),
+    substrings = attach(held, proposed, ["substring"], payload_bytes=F.length("host"))
+    counted = substrings.unionByName(finds.select("host", "host_pages", F.inline("slots")), allowMissingColumns=True)
+    counted = counted.groupBy("host", "host_pages", "substring", "slot")
+    counted = counted.agg(*[F.sum(name).alias(name) for name in ("pages", "words", "covered")])
+
+    def often(pages: int = rule.pages, percent: int = rule.percent) -> Column:
+        return F.col("pages") >= F.greatest(F.lit(pages), percent * F.col("host_pages") / 100)
+
+    is_covered = 100 * F.col("covered") >= rule.slot_percent * F.col("words")
+    largest = F.array(F.max_by("slot", F.struct("words", "slot")))
+    return counted.where(often()).groupBy("host").agg(
+        F.collect_list("substring").alias("template"),
+        F.collect_list(F.when(often(rule.article_pages, rule.article_percent), F.col("substring"))).alias("in_articles"),
+        F.array_except(F.collect_list(F.when(is_covered, F.col("slot"))), largest).alias("rotating"),
     )
 
 
@@ -112,8 +125,12 @@ def _streams(chunk: pa.RecordBatch, rule: TemplateRule) -> Columns:
             blocks = [block for block in blocks if block.linked < _MENU_LINK_SHARE * len(block.text)]
         texts = [block.text for block in blocks]
         content, *tokens = [xxhash.xxh3_64_intdigest(t.encode(), seed) >> 1 for t in ["\n".join(texts), *stream.tokens]]
-        rows.append((content, tokens, stream.lengths, zone == ARTICLE, [block.position for block in blocks], texts))
-    parsed = dict(zip(("content", "tokens", "lengths", "declared", "positions", "blocks"), zip(*rows)))
+        slots = [_NO_SLOT] * len(tokens)
+        for block in blocks if zone != ARTICLE else ():
+            slots[block.position] = block.slot ^ seed >> 1
+        positions = [block.position for block in blocks]
+        rows.append((content, tokens, stream.lengths, slots, zone == ARTICLE, positions, texts))
+    parsed = dict(zip(("content", "tokens", "lengths", "slots", "declared", "positions", "blocks"), zip(*rows)))
     return {name: chunk[name] for name in ("page_id", "url", "host")} | parsed
 
 
@@ -133,14 +150,27 @@ class _LongSubstrings:
         self.page, self.starts, self.ends = page[inside], starts[inside], ends[inside]
         self.hashes = hash_windows(self.tokens.view(np.uint64), self.starts, self.ends).view(np.int64)
 
+    def covering(self, chosen: np.ndarray) -> np.ndarray:
+        """Whether each token is in one of the chosen substrings."""
+        covered = np.zeros(len(self.tokens), bool)
+        covered[ranges(self.starts[chosen], (self.ends - self.starts)[chosen])] = True
+        return covered
+
 
 def _repeats(pages: pa.RecordBatch, rule: TemplateRule) -> Columns:
-    """The long substrings that are on enough pages of a slice."""
+    """One row for a slice: the long substrings that are on enough of its pages, and how much of each slot repeats."""
     long = _LongSubstrings(pages, rule.min_words)
     holders = pages_holding(long.tokens, long.offsets, long.starts, long.ends)
     least = rule.pages if pages["slices"][0].as_py() == 1 else 1
     found = np.unique(long.hashes[(holders >= least) & (100 * holders >= rule.percent * len(pages))])
-    return {name: pa.repeat(pages[name][0], len(found)) for name in ("host", "host_pages")} | {"substring": found}
+
+    words = flattened(pages["lengths"])[0]
+    covered = words * long.covering(holders >= rule.pages)
+    tokens = pa.table({"slot": pages["slots"].flatten(), "page": owners(long.offsets), "words": words, "covered": covered})
+    totals = tokens.filter(pc.field("slot") != _NO_SLOT).group_by("slot", use_threads=False)
+    totals = totals.aggregate([("page", "count_distinct"), ("words", "sum"), ("covered", "sum")])
+    slots = totals.rename_columns({"page_count_distinct": "pages", "words_sum": "words", "covered_sum": "covered"})
+    return {name: pages[name][:1] for name in ("host", "host_pages")} | {"substrings": [found], "slots": [slots.to_pylist()]}
 
 
 def _count_substrings(pages: pa.RecordBatch, rule: TemplateRule) -> Columns:
@@ -152,12 +182,13 @@ def _count_substrings(pages: pa.RecordBatch, rule: TemplateRule) -> Columns:
 
 def _unique_runs(pages: pa.RecordBatch, rule: TemplateRule) -> Columns:
     long = _LongSubstrings(pages, rule.min_words)
-    outside, inside = (
-        pc.is_in(long.hashes, pages[name].flatten()).to_numpy(zero_copy_only=False) for name in ("template", "in_articles")
-    )
-    repeated = np.where(pages["declared"].to_numpy(zero_copy_only=False)[long.page], inside, outside)
-    unique = np.ones(len(long.tokens), bool)
-    unique[ranges(long.starts[repeated], (long.ends - long.starts)[repeated])] = False
+
+    def among(hashes: np.ndarray, finding: str) -> np.ndarray:
+        return pc.is_in(hashes, pages[finding].flatten()).to_numpy(zero_copy_only=False)
+
+    declared = pages["declared"].to_numpy(zero_copy_only=False)[long.page]
+    repeated = np.where(declared, among(long.hashes, "in_articles"), among(long.hashes, "template"))
+    unique = ~long.covering(repeated) & ~among(flattened(pages["slots"])[0], "rotating")
 
     positions, offsets = flattened(pages["positions"])
     kept = unique[long.offsets[owners(offsets)] + positions]

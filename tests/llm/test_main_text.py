@@ -48,6 +48,13 @@ def test_a_template_without_telling_markup_goes_but_only_on_its_own_host(spark,
     assert texts_of(spark, pages, TemplateRule(slice_tokens=slice_tokens)) == expected
 
 
+def test_a_slot_of_rotating_adverts_goes_whole_but_articles_that_are_published_twice_stay(spark):
+    adverts = [prose(f"advert {n % 12}", 9) for n in range(39)] + [prose("seen once", 9)]
+    articles = [prose(n // 2, 30) for n in range(40)]
+    pages = [("//a.example", f'<div class="a{n}">{adverts[n]}</div><div class="b">{articles[n]}</div>') for n in range(40)]
+    assert texts_of(spark, pages) == articles
+
+
 def test_repetition_alone_finds_the_article_where_the_markup_misleads(spark):
     pages = [("//a.example", f"<article>{prose('teaser', 9)}</article><aside>{prose(n, 20)}</aside>") for n in range(3)]
     assert texts_of(spark, pages, TemplateRule(heed_markup=False)) == [prose(n, 20) for n in range(3)]
