@@ -128,7 +128,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, of which at least `min_score` is in one learned language."""
+    """The rows, with all their columns, of which at least `min_score` is in one learned language.
+
+    A model that learned no language can reject only the texts without a letter.
+    """
+    if not model.languages:
+        return docs.where(text_or_empty().rlike(r"\p{L}"))
     found = language_of(F.col("text"), model)
     return docs.where((found["lang"] != UNDETERMINED) & (found["score"] >= min_score))
 

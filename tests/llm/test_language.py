@@ -77,3 +77,4 @@ def test_no_rows_give_no_rows_and_no_labels_no_language(spark, model):
     assert identify_languages(documents(spark, []), model).isEmpty()
     ignorant = train_language_model(frame(spark, [], "doc_id bigint, text string, lang string"))
     assert rows_of(identify_languages(documents(spark, ["words"]), ignorant)) == [(0, "und", 0.0, [])]
+    assert rows_of(keep_identified(documents(spark, ["words", "404", None]), ignorant)) == [(0, "words")]
