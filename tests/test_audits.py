@@ -9,20 +9,25 @@ from tests.made_up import NOON, response
 from tests.support import frame, rows_of
 
 
-def test_an_outage_spans_quiet_hours_and_no_single_account_makes_one(spark):
+def test_no_single_account_makes_or_stretches_an_outage_and_long_silence_ends_one(spark):
     statuses_by_hour = {
         0: {1: 503, 2: 429, 3: 200},
-        5: {1: None},
-        6: {1: 401, 2: 401},
-        7: {1: 500},
+        3: {1: None, 2: 500},
+        4: {1: 500},
+        7: {1: 500, 2: 500},
+        8: {1: 401, 2: 401},
+        9: {1: 500, 2: 500},
+        30 * 24: {1: None},
     }
     rows = [
         response(0, None, account_id=account, status=status, seconds=3600 * hour)
         for hour, statuses in statuses_by_hour.items()
         for account, status in statuses.items()
     ]
-    found = outages(frame(spark, rows + rows[-1:] * 50, RESPONSES))
-    assert rows_of(found) == [("activities", NOON, NOON + timedelta(hours=6), 3, 2)]
+    assert rows_of(outages(frame(spark, rows + rows[-1:] * 50, RESPONSES))) == [
+        ("activities", NOON + timedelta(hours=start), NOON + timedelta(hours=end), failures, 2)
+        for start, end, failures in [(0, 4, 4), (7, 8, 2), (9, 10, 2)]
+    ]
 
 
 def test_an_upload_may_fit_any_version_of_its_activity(spark):
@@ -48,3 +53,8 @@ def test_a_column_must_change_only_if_new_values_outgrow_it(spark):
         ("id", 1, "INTEGER", "BIGINT", True),
         ("shrinks", 3, "VARCHAR(3)", "VARCHAR(3)", False),
     ]
+
+
+def test_a_column_without_values_is_never_told_to_narrow(spark):
+    stored, incoming = frame(spark, [(None,)], "sport string"), frame(spark, [("Run",)], "sport string")
+    assert rows_of(needed_widenings(stored, incoming)) == [("sport", 1, "VARCHAR(255)", "VARCHAR(255)", False)]

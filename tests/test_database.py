@@ -4,7 +4,6 @@ import dataclasses
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pacelake.plans.loading import LoadRefused, replace_table
@@ -90,7 +89,7 @@ def test_rows_of_a_task_that_ran_twice_are_not_published(database, old, monkeypa
 def test_a_query_keeps_the_database_s_names_and_changes_nothing(database, old):
     answer = database.query('SELECT COUNT(*) AS "Rows", MAX("id") AS top FROM "sport"."log";')
     assert (answer.columns, rows_of(answer)) == (["Rows", "TOP"], [(2, 5)])
-    with pytest.raises((Py4JJavaError, PySparkException)):
+    with pytest.raises(ValueError, match="not a query"):
         database.query('DELETE FROM "sport"."log"').collect()
     assert_untouched(database, old)
 
@@ -105,3 +104,21 @@ def test_postgresql_stages_with_final_types_and_renames(spark):
 def test_credentials_are_not_shown(spark):
     # A made-up password.
     assert "hunter2" not in repr(Database(spark, "jdbc:postgresql://db/x?password=hunter2", {"password": "hunter2"}))
+
+
+@pytest.mark.parametrize("characters", [300, 600])
+def test_an_overlong_rendering_is_refused_before_the_database_is_called(spark, characters):
+    unreachable = Database(spark, "jdbc:derby:no-such-database")
+    with pytest.raises(LoadRefused, match="laps"):
+        replace_table(unreachable, "log", frame(spark, [([1] * (characters // 2),)], "laps array<int>"))
+
+
+def test_text_over_a_declared_width_fails_the_load(spark, database, old):
+    with pytest.raises(Exception, match="too_wide:note"):
+        database.replace("sport.log", frame(spark, [("abc ",)], "note string"), {"note": "VARCHAR(3)"})
+    assert_untouched(database, old)
+
+
+def test_an_answer_may_repeat_a_column_name(database):
+    answer = database.query('SELECT * FROM "sport"."log" a JOIN "sport"."log" b ON a."id" = b."id"', Split("id", 0, 9))
+    assert (answer.columns, rows_of(answer.toDF(*"abcd"))) == (["id", "amount"] * 2, [(5, 0.1 + 0.2) * 2])

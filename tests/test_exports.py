@@ -61,6 +61,7 @@ def test_rewriting_a_month_leaves_the_other_folders_untouched(spark, tmp_path):
     rewrite_month(frame(spark, rows, ACTIVITIES), folder, "2024-03")
     assert len(before) == 2
     assert other_files() == before
+    assert all(path.name.startswith("start_month=") for path in (tmp_path / "months").iterdir() if path.is_dir())
     assert rows_of(read_months(spark, folder).select("activity_id", "start_month", "start_time")) == [
         (1, "2024-03", skipped_hour),
         (2, "2024-04", datetime(2024, 4, 1)),

@@ -93,8 +93,9 @@ def test_a_concurrent_reader_always_finds_one_whole_version(spark, warehouse):
     assert set(counts) <= {100, 200, 300, 400, 500}
 
 
-def test_versions_of_an_earlier_run_are_listed_but_not_dropped(spark, warehouse, labels):
+def test_versions_of_an_earlier_run_are_listed_but_not_dropped(spark, warehouse, labels, monkeypatch):
     warehouse.replace("t", labels)
+    monkeypatch.setattr("pacelake.sources.warehouse._PROCESS", "0" * 16)
     later_run = Warehouse(spark, warehouse.database)
     for _ in range(3):
         later_run.replace("t", labels.limit(1))
@@ -111,8 +112,8 @@ def test_a_plain_table_and_attached_files_are_never_written_to(warehouse, labels
     labels.write.parquet(f"{tmp_path}/files")
     files = sorted(tmp_path.rglob("*"))
     warehouse.attach("t", f"{tmp_path}/files")
-    with pytest.raises(ValueError, match="no version"):
-        warehouse.append("t", labels)
+    warehouse.append("t", labels)
+    assert warehouse.read("t").count() == 6
     for _ in range(3):
         warehouse.replace("t", labels.limit(1))
     assert sorted(tmp_path.rglob("*")) == files

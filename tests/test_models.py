@@ -205,3 +205,18 @@ def test_every_activity_gets_one_score_and_few_are_suspect(spark, data_dir):
     assert values.between(0, 1).all()
     if is_realistic(data_dir):
         assert 0 < (values > 0.5).mean() < 0.05
+
+
+def test_without_places_nearby_the_most_visited_are_recommended(spark):
+    visits = [stored(0, athlete, begin_latitude=float(n), begin_longitude=5.0) for n in range(1, 21) for athlete in range(n)]
+    loner = stored(0, 99, begin_latitude=-50.0, begin_longitude=5.0)
+    picks = recommendations.recommend(frame(spark, [*visits, loner], ACTIVITIES)).where("athlete_id = 99")
+    assert [row[2] // 100 for row in rows_of(picks)] == [20, 19, 18, 17, 16]
+
+
+def test_the_rarest_of_over_a_hundred_sports_is_learned(spark, tmp_path):
+    common = [stored(n, 1, type=f"sport {n}", avg_speed=3.0, distance=100.0 * n) for n in range(1, 101)]
+    rare = stored(0, 1, type="Luge", avg_speed=40.0, distance=1500.0)
+    sport.fit_sport_model(frame(spark, common * 4 + [rare] * 3, ACTIVITIES), f"{tmp_path}/model")
+    similar = frame(spark, [rare | {"activity_avg_speed": 41.0}], ACTIVITIES)
+    assert sport.with_predicted_type(similar, f"{tmp_path}/model").first().predicted_type == "Luge"

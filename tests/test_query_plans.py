@@ -8,8 +8,11 @@ from pacelake.analytics.community import leaderboard
 from pacelake.analytics.search import activity_search
 from pacelake.analytics.timeline import overlaps
 from pacelake.analytics.training import fitness_and_fatigue, streaks
+from pacelake.audits.stored_tables import link_findings
+from pacelake.models.recommendations import recommend
 from pacelake.operators import screening
-from pacelake.operators.joins import join_small_lookup
+from pacelake.operators.archive import chosen_responses
+from pacelake.operators.joins import HOT_KEY_ROWS_SETTING, join_small_lookup
 from pacelake.operators.profiling import profile_columns
 from pacelake.operators.versions import latest_per_key
 from pacelake.payloads import ACTIVITY
@@ -69,3 +72,21 @@ def test_a_small_lookup_is_broadcast_only_if_it_measures_small(table, configure,
     sports = activities.groupBy("activity_type").count()
     joined = join_small_lookup(activities, sports, ["activity_type"], "left", broadcast_rows)
     assert shuffles(physical_plan(joined)) == expected_shuffles
+
+
+def test_bodies_of_responses_that_are_not_chosen_reach_no_shuffle(table, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    archive = table("responses")
+    newest = archive.orderBy(archive.response_id.desc()).limit(1)
+    assert shuffles(physical_plan(chosen_responses(archive, newest))) == 0
+    too_many_to_broadcast = physical_plan(chosen_responses(archive, newest, broadcast_rows=0))
+    assert f"GreaterThanOrEqual(response_id,{newest.first().response_id})" in too_many_to_broadcast
+
+
+def test_the_link_audit_needs_no_whole_activity_after_its_one_pass(table):
+    assert "activity_name" not in physical_plan(link_findings(table("stored_activities"), table("stored_athletes")))
+
+
+def test_the_places_that_everybody_falls_back_on_are_salted(table, configure):
+    configure({HOT_KEY_ROWS_SETTING: 2, "spark.sql.autoBroadcastJoinThreshold": -1})
+    assert re.search(r"hashpartitioning\(.*is_east.*_salt", physical_plan(recommend(table("stored_activities"), picks=500)))

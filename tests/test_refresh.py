@@ -7,6 +7,7 @@ from pacelake.plans.incremental import IncrementalLoad
 from pacelake.plans.refresh import REFUSED_ACCOUNTS, RefreshRefused, refresh, refresh_accounts, refresh_from_folder
 from pacelake.schemas import ACTIVITIES, RESPONSES
 from pacelake.sources.json_files import write_bodies
+from pacelake.sources.warehouse import Warehouse
 from tests.made_up import ABSENT, activity, profile, response, stored
 from tests.support import frame, rows_of
 
@@ -93,3 +94,27 @@ def test_an_incremental_load_takes_late_responses_once_and_survives_a_failure(sp
     load = IncrementalLoad(spark, str(tmp_path))
     assert [row[:4] for row in rows_of(load.records())] == [(2, 0, 2, 2), (8, 1, 1, 1)]
     assert rows_of(load.quarantine().select("response_id", "reason")) == [(8, "record:wrong_type"), (9, "not_json")]
+
+
+def test_a_refresh_that_stopped_between_the_tables_is_finished_by_running_it_again(spark, warehouse, monkeypatch):
+    def both(number):
+        return landed(spark, response(1, [activity(id=number)]), response(2, profile(id=number), endpoint="athlete"))
+
+    def point_or_fail(self, name, *arguments, point=Warehouse._point):
+        if name == "athletes":
+            raise ConnectionError("catalog down")
+        point(self, name, *arguments)
+
+    refresh(warehouse, both(5))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Warehouse, "_point", point_or_fail)
+        refresh(warehouse, both(6))
+    assert (ids(warehouse), ids(warehouse, "athletes")) == ([6], [5])
+    refresh(Warehouse(spark, warehouse.database), both(6))
+    assert (ids(warehouse), ids(warehouse, "athletes")) == ([6], [6])
+
+
+def test_an_empty_file_is_quarantined(warehouse, tmp_path):
+    (tmp_path / "good.json").write_text(json.dumps([activity(id=5)]))
+    (tmp_path / "empty.json").touch()
+    assert refresh_from_folder(warehouse, str(tmp_path)) == ("activities", True, 1, 0)
