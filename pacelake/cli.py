@@ -119,7 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     jdbc.add_argument("--jdbc-url", help="keep the tables in this relational database instead")
     jdbc.add_argument("--jdbc-schema", help="the tables' schema there")
     fetch.add_argument("accounts", help=_INPUT_HELP)
-    fetch.add_argument("--rate", type=float, default=_DEFAULT_RATE, help="the most requests per second, over the cluster")
+    fetch.add_argument("--rate", type=float, default=_DEFAULT_RATE, help="requests per second over the whole cluster")
     fetch.add_argument("--vault", help="the catalog database for renewed tokens; by default that of --database")
     fetch.add_argument("--timeout", type=float, default=FetchLimits.timeout_seconds, help="seconds per request")
     strict.add_argument("--strict", action="store_true", help="keep a table whose input has any flaw")

@@ -46,16 +46,17 @@ class HotKeys:
             salts = F.ceil(F.col("_rows") * partitions / sum(hot["_rows"].to_pylist()))
             self.frame = F.broadcast(spark.createDataFrame(hot, sizes.schema).select(*keys, salts.alias("_salts")))
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", more_keys: Sequence[str] = ()) -> DataFrame:
         """Join a lookup, spreading each hot key over a share of the partitions that fits its size."""
+        keys = [*self.keys, *more_keys]
         if self.frame is None:
-            return join_lookup(rows, lookup, self.keys, how)
+            return join_lookup(rows, lookup, keys, how)
         salts = F.coalesce("_salts", F.lit(1))
         rows, lookup = (join_lookup(side, self.frame, self.keys, "left") for side in (rows, lookup))
         # Copies have no column to tell them apart, and a random salt could differ when a task is retried.
         rows = rows.withColumn("_salt", F.spark_partition_id() % salts).drop("_salts")
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
-        return join_lookup(rows, lookup, [*self.keys, "_salt"], how).drop("_salt")
+        return join_lookup(rows, lookup, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -74,9 +74,10 @@ class Backfill:
 
     def pages(self) -> DataFrame:
         """The pages of the complete histories, each once, as responses that a refresh can load."""
-        ends = self._progress().where(F.col("stop.outcome") == END).select("account_id", F.col("stop.page").alias("end"))
+        ends = self._progress().where(F.col("stop.outcome") == END).select("account_id", "end")
         filled = join_small_lookup(self._answers.read().where(F.col("outcome") == FILLED), ends, ["account_id"])
-        return filled.where(F.col("page") < F.col("end")).select("account_id", "endpoint", "page", "status", "body", "fetched_at")
+        before_end = filled.where(F.col("page") < F.col("end"))
+        return before_end.select("account_id", "endpoint", "page", "status", "body", "fetched_at")
 
     def report(self, accounts: DataFrame) -> DataFrame:
         """Per account its `outcome` so far, the `last_page` where that came about, and what was fetched.

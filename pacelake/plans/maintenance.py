@@ -1,9 +1,10 @@
 """Keep a warehouse in shape: merge the small files of the response archive, and clear away old versions."""
 
+from collections import Counter
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pacelake.functions.clock import month_start
@@ -23,21 +24,19 @@ def compact_responses(warehouse: Warehouse, table: str, file_bytes: int = FILE_B
     """
     parts = warehouse.parts(table)
     months = _census(parts).collect()
-    held = [part for month in months for part in month.parts]
-    loose = [
-        month
-        for month in months
-        if len(month.parts) > 1 or held.count(month.parts[0]) > 1 or month.files > 1 + _SLACK * month.bytes // file_bytes
-    ]
-    if not loose:
-        return []
+    months_in = Counter(part for month in months for part in month.parts)
+
+    def is_compact(month: Row) -> bool:
+        has_own_part = len(month.parts) == 1 == months_in[month.parts[0]]
+        return has_own_part and month.files <= 1 + _SLACK * month.bytes // file_bytes
 
-    def merged(month) -> DataFrame:
-        rows = reduce(DataFrame.union, [parts[part] for part in month.parts]).where(_within(month.endpoint, month.month))
-        return rows.repartitionByRange(1 + month.bytes // file_bytes, "fetched_at").sortWithinPartitions("fetched_at")
+    def merged(month: Row) -> DataFrame:
+        rows = reduce(DataFrame.union, map(parts.get, month.parts)).where(_within(month.endpoint, month.month))
+        in_files = rows.repartitionByRange(1 + month.bytes // file_bytes, "fetched_at", "account_id")
+        return in_files.sortWithinPartitions("fetched_at")
 
-    untouched = [month.parts[0] for month in months if month not in loose]
-    warehouse.regroup(table, untouched, [merged(month) for month in loose])
+    if loose := [month for month in months if not is_compact(month)]:
+        warehouse.regroup(table, [month.parts[0] for month in months if is_compact(month)], list(map(merged, loose)))
     warehouse.drop_own_versions(table)
     return [(month.endpoint, month.month) for month in loose]
 

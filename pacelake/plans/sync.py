@@ -49,10 +49,12 @@ def renew_and_sync(
     """
     accounts = ready_to_fetch(accounts, renewal)
     answers = land_answers(warehouse, accounts, service)
-    missed = answers.where(~F.col("status").eqNullSafe(HTTP_OK)).join(accounts.select("account_id", "refusal"), "account_id")
+    refusals = accounts.select("account_id", "refusal")
+    missed = answers.where(~F.col("status").eqNullSafe(HTTP_OK)).join(refusals, "account_id")
     reason = F.coalesce("refusal", F.concat(F.lit("status_"), F.col("status").cast("string")), F.lit("no_response"))
     warehouse.replace(UNFETCHED_ACCOUNTS, missed.select("account_id", "endpoint", reason.alias("reason")))
-    return refresh(warehouse, answers.where(F.col("outcome") != SKIPPED), strict=strict, target=target, keep_others=True)
+    sent = answers.where(F.col("outcome") != SKIPPED)
+    return refresh(warehouse, sent, strict=strict, target=target, keep_others=True)
 
 
 def loaded_per_athlete(warehouse: Warehouse) -> DataFrame:

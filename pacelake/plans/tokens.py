@@ -99,7 +99,8 @@ def _with_grant(answers: DataFrame) -> DataFrame:
         refresh_token=F.coalesce(F.nullif(value("refresh_token", "STRING"), F.lit("")), "refresh_token"),
     )
     is_grant = (F.col("status") == HTTP_OK) & is_whole(sealed, F.col("body")) & (grant["access_token"] != "")
-    return answers.withColumn("sealed", parse_sealed(F.col("body"))).withColumn("grant", F.when(is_grant, grant)).drop("sealed")
+    parsed = answers.withColumn("sealed", parse_sealed(F.col("body")))
+    return parsed.withColumn("grant", F.when(is_grant, grant)).drop("sealed")
 
 
 def _updated(accounts: DataFrame, landed: DataFrame) -> DataFrame:

@@ -173,8 +173,8 @@ class Database:
 
     def create_index(self, table: str, key: str) -> None:
         """Index a column, so that each part of a read that is split along it touches only its own rows."""
-        name, quote = f"index_{uuid.uuid4().hex}", self.dialect.quote
-        self._transaction([f"CREATE INDEX {quote(name)} ON {self.dialect.table(self._qualified(table))} ({quote(key)})"])
+        name, target = self.dialect.quote(f"index_{uuid.uuid4().hex}"), self.dialect.table(self._qualified(table))
+        self._transaction([f"CREATE INDEX {name} ON {target} ({self.dialect.quote(key)})"])
 
     def _qualified(self, table: str) -> str:
         return f"{self.schema}.{table}" if self.schema and "." not in table else table

@@ -59,7 +59,9 @@ class Service:
         requests = stretches.withColumn("per_page", F.lit(paging.per_page))
         return self._run(transport.Pager, requests, keys, paging.max_attempts, paging.retry_delay_seconds)
 
-    def _run(self, kind: type[transport.Sender], requests: DataFrame, keys: Sequence[str], *options: float) -> DataFrame:
+    def _run(
+        self, kind: type[transport.Sender], requests: DataFrame, keys: Sequence[str], *options: float
+    ) -> DataFrame:
         limits = self.limits
         tasks = limits.tasks or requests.sparkSession.sparkContext.defaultParallelism
         interval = tasks / limits.requests_per_second if limits.requests_per_second else 0.0

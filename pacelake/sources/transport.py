@@ -110,7 +110,8 @@ def recorded_client(request: Request, timeout: float) -> Answer:
 
 def recorded_pages_client(request: Request, timeout: float) -> Answer:
     """Gives the latest of the request's `recordings` that holds for its page and attempt, or an empty page."""
-    own = [r for r in request["recordings"] or () if r["page"] == request["page"] and r["attempt"] <= request["attempt"]]
+    page, attempt = request["page"], request["attempt"]
+    own = [each for each in request["recordings"] or () if each["page"] == page and each["attempt"] <= attempt]
     latest = max(own, key=lambda recording: recording["attempt"], default={"status": 200, "body": "[]"})
     return recorded_client({"recording": latest}, timeout)
 

@@ -37,8 +37,9 @@ def version_changes(deliveries: DataFrame, key: str) -> DataFrame:
             yield pd.DataFrame({"old": [old], "new": [new]})
 
     versions = deliveries.select(key, F.concat(_delivery_order(), F.to_json(F.struct("*"))).alias("version"))
-    changes = thinned(versions, key, "version").groupBy(key)
-    changes = changes.applyInPandasWithState(replace, "old string, new string", "version string", "update", GroupStateTimeout.NoTimeout)
+    changes = thinned(versions, key, "version").groupBy(key).applyInPandasWithState(
+        replace, "old string, new string", "version string", "update", GroupStateTimeout.NoTimeout
+    )
     signed = changes.select(F.stack(F.lit(2), F.lit(-1), "old", F.lit(1), "new").alias("sign", "version")).dropna()
     row = F.from_json(F.substr("version", F.instr("version", "{")), deliveries.schema)
     return signed.select("sign", row.alias("row")).select("sign", "row.*")
@@ -47,4 +48,5 @@ def version_changes(deliveries: DataFrame, key: str) -> DataFrame:
 def _delivery_order() -> Column:
     """A text of fixed length that sorts as `fetched_at` and then `delivery_id` do."""
     unsigned_id = F.col("delivery_id").bitwiseXOR(F.lit(-(2**63)))
-    return F.concat(F.rpad(F.regexp_replace(F.col("fetched_at").cast("string"), r"\D", ""), 20, "0"), F.lpad(F.hex(unsigned_id), 16, "0"))
+    digits = F.regexp_replace(F.col("fetched_at").cast("string"), r"\D", "")
+    return F.concat(F.rpad(digits, len("yyyyMMddHHmmssSSSSSS"), "0"), F.lpad(F.hex(unsigned_id), 16, "0"))

@@ -61,8 +61,9 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
         "athlete_feed": _with_copies(rng, [_athlete_delivery(rng, n) for n in range(120)]),
     }
     pq.write_table(_uploads(rng, 60), folder / "device_uploads.parquet")
+    kept_tokens = [*REFRESH_TOKENS, None]
     tables |= {
-        "refresh_tokens": [{"account_id": n, "refresh_token": rng.choice([*REFRESH_TOKENS, None])} for n in range(3, 45)],
+        "refresh_tokens": [{"account_id": n, "refresh_token": rng.choice(kept_tokens)} for n in range(3, 45)],
         "token_answers": [_token_answer(rng, n) for n in range(25)],
         "history_pages": [_history_page(rng, n) for n in range(260)] + [_long_history_page(n) for n in range(1, 71)],
     }
@@ -138,7 +139,8 @@ def _token_answer(rng, answer_id):
 
 def _history_page(rng, answer_id):
     owner = {"id": rng.choice([*ATHLETES[9:], None])}
-    records = [activity(id=rng.choice([*range(60), None]), athlete=owner, name=rng.choice([*TEXTS, 7])) for _ in range(3)]
+    ids, names = [*range(60), None], [*TEXTS, 7]
+    records = [activity(id=rng.choice(ids), athlete=owner, name=rng.choice(names)) for _ in range(3)]
     return {
         "answer_id": answer_id,
         "account_id": rng.randrange(6, 45),

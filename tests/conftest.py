@@ -4,6 +4,15 @@ from pyspark.sql import SparkSession
 from pacelake.sources.warehouse import scratch_warehouse
 from tests.awkward_tables import write_awkward_tables
 
+# These lower the fixed cost of planning and compiling a query, and change no plan.
+_MANY_SMALL_QUERIES = {
+    "spark.driver.memory": "3g",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,6 +25,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "20")
+        .config(map=_MANY_SMALL_QUERIES)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

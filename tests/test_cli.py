@@ -46,7 +46,7 @@ def test_a_sync_that_gets_nothing_does_not_report_success(spark, warehouse, tmp_
     assert main(["sync", table("accounts"), "--recorded", f"{tmp_path}/down", "--database", warehouse.database]) == 1
 
 
-def test_a_backfill_loads_complete_histories_and_keeps_the_rows_of_a_denied_account(spark, warehouse, tmp_path, monkeypatch):
+def test_a_backfill_keeps_the_stored_rows_of_a_denied_account(spark, warehouse, tmp_path, monkeypatch):
     bodies = {owner: json.dumps([activity(id=10 * owner, athlete={"id": owner})]) for owner in (1, 2)}
 
     def backfill(denied):

@@ -167,9 +167,11 @@ def test_an_unattended_sync_fetches_with_renewed_tokens_and_keeps_whom_it_cannot
 
     logins = frame(spark, [(1, "old", 0, "good"), (2, "old", 0, "revoked"), (3, None, 0, "good")], LOGINS)
     sync(warehouse, logins, Service(client))
-    renew_and_sync(warehouse, logins, Service(client), Renewal(warehouse, Service(granting, token="refresh_token"), 100))
+    renewal = Renewal(warehouse, Service(granting, token="refresh_token"), now=100)
+    renew_and_sync(warehouse, logins, Service(client), renewal)
     assert rows_of(warehouse.read("athletes")) == [(1, "Sam new"), (2, "Sam old")]
-    assert rows_of(warehouse.read(UNFETCHED_ACCOUNTS).drop("endpoint").distinct()) == [(2, "renewal_refused"), (3, "no_token")]
+    unfetched = warehouse.read(UNFETCHED_ACCOUNTS).drop("endpoint").distinct()
+    assert rows_of(unfetched) == [(2, "renewal_refused"), (3, "no_token")]
 
 
 def paging_client(request, timeout):

@@ -31,7 +31,7 @@ def test_a_failed_append_adds_nothing_and_a_good_one_rewrites_nothing(spark, war
     warehouse.replace("t", spark.range(3))
     files = set(warehouse.read("t").inputFiles())
     with pytest.raises(Exception, match="disk full"):
-        warehouse.append("t", spark.range(9, numPartitions=3).where(F.assert_true(F.col("id") < 8, "disk full").isNull()))
+        warehouse.append("t", spark.range(9).where(F.assert_true(F.col("id") < 8, "disk full").isNull()))
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Warehouse, "_point", fail)
         warehouse.append("t", spark.range(9))

@@ -208,7 +208,8 @@ def test_every_activity_gets_one_score_and_few_are_suspect(spark, data_dir):
 
 
 def test_without_places_nearby_the_most_visited_are_recommended(spark):
-    visits = [stored(0, athlete, begin_latitude=float(n), begin_longitude=5.0) for n in range(1, 21) for athlete in range(n)]
+    visitors = [(athlete, float(place)) for place in range(1, 21) for athlete in range(place)]
+    visits = [stored(0, athlete, begin_latitude=place, begin_longitude=5.0) for athlete, place in visitors]
     loner = stored(0, 99, begin_latitude=-50.0, begin_longitude=5.0)
     picks = recommendations.recommend(frame(spark, [*visits, loner], ACTIVITIES)).where("athlete_id = 99")
     assert [row[2] // 100 for row in rows_of(picks)] == [20, 19, 18, 17, 16]

@@ -89,4 +89,5 @@ def test_the_link_audit_needs_no_whole_activity_after_its_one_pass(table):
 
 def test_the_places_that_everybody_falls_back_on_are_salted(table, configure):
     configure({HOT_KEY_ROWS_SETTING: 2, "spark.sql.autoBroadcastJoinThreshold": -1})
-    assert re.search(r"hashpartitioning\(.*is_east.*_salt", physical_plan(recommend(table("stored_activities"), picks=500)))
+    plan = physical_plan(recommend(table("stored_activities"), picks=500))
+    assert re.search(r"hashpartitioning\(.*is_east.*_salt", plan)

@@ -123,7 +123,8 @@ def test_an_hour_that_daylight_saving_skips_keeps_its_place_and_its_even_median(
 
 
 def test_a_best_may_be_negative_or_undated_and_ties_count_activities(run):
-    rows = [*[stored(7, 1, None, distance=5.0)] * 2, stored(3, 1, distance=5.0), stored(1, 1, distance=4.0, max_speed=-1.0)]
+    tied = [*[stored(7, 1, None, distance=5.0)] * 2, stored(3, 1, distance=5.0)]
+    rows = [*tied, stored(1, 1, distance=4.0, max_speed=-1.0)]
     bests = run("personal_bests", stored_activities=rows)
     assert bests == [(1, None, "distance", 5.0, 3, 2), (1, None, "max_speed", -1.0, 1, 1)]
 
@@ -160,7 +161,8 @@ def test_hotspots_join_at_corners_but_not_through_a_quiet_cell(run):
 
 
 def test_responses_at_one_instant_are_ordered_by_id_and_a_token_lives_to_its_last_second(run):
-    accounts = [(1, 1, "made-up", 1_735_689_600), (2, 1, "made-up", 1_735_689_599), (3, 1, "made-up", None), (4, 1, "", None)]
+    tokens = [("made-up", 1_735_689_600), ("made-up", 1_735_689_599), ("made-up", None), ("", None)]
+    accounts = [(account, 1, *token) for account, token in enumerate(tokens, start=1)]
     answers = [response(n, None, status=status) for n, status in enumerate([500, 200, 429, None])]
     status = run("account_sync_status", accounts=accounts, responses=[*answers, response(9, None, account_id=5)])
     assert status[0] == (1, "activities", 4, None, NOON, 2, "live")
@@ -169,8 +171,10 @@ def test_responses_at_one_instant_are_ordered_by_id_and_a_token_lives_to_its_las
 
 
 def test_quality_rules_hold_at_their_boundaries(run):
-    sound = stored(1, 1, type=" ", distance=0.0, duration_seconds=1, elevation_high=2.0, elevation_low=2.0, avg_speed=3.0)
-    flawed = stored(5, 2, "2024-02-30T00:00:00Z", type="", duration_seconds=0, end_latitude=1.0, avg_speed=2.0, max_speed=1.0)
+    level = {"elevation_high": 2.0, "elevation_low": 2.0}
+    sound = stored(1, 1, type=" ", distance=0.0, duration_seconds=1, avg_speed=3.0, **level)
+    inverted = {"avg_speed": 2.0, "max_speed": 1.0}
+    flawed = stored(5, 2, "2024-02-30T00:00:00Z", type="", duration_seconds=0, end_latitude=1.0, **inverted)
     audit = run("activity_quality_audit", stored_activities=[sound, flawed, flawed])
     unbroken = ["bad_begin_point", "elevation_inverted"]
     broken = ["bad_distance", "bad_duration", "bad_end_point", "no_type", "speed_inverted", "undated"]
@@ -179,7 +183,8 @@ def test_quality_rules_hold_at_their_boundaries(run):
 
 def test_an_id_is_either_repeated_or_conflicting_and_null_differs_from_empty(run):
     rows = [*[stored(1, 1)] * 2, *[stored(2, 3)] * 2, stored(2, 3, name="")]
-    assert run("table_link_audit", stored_activities=rows, stored_athletes=[(1, "a"), (1, "a"), (2, "b"), (2, "b ")]) == [
+    names = [(1, "a"), (1, "a"), (2, "b"), (2, "b ")]
+    assert run("table_link_audit", stored_activities=rows, stored_athletes=names) == [
         ("conflicting_activity", 2, 3, 2),
         ("conflicting_athlete", 2, 2, 2),
         ("idle_athlete", 2, 2, 2),

@@ -124,11 +124,12 @@ def test_snapshots_bound_what_a_read_merges_and_change_nothing(spark, tmp_path):
         (ResponsePairs, RESPONSES, [response(n, None, seconds=n % 50 * 3600) for n in range(51)]),
     ],
 )
-def test_a_late_one_row_batch_touches_one_key_and_reads_no_stored_table(spark, deliver, tmp_path, monkeypatch, make_job, schema, rows):
+def test_a_late_row_touches_one_key_and_reads_no_table(spark, deliver, tmp_path, monkeypatch, make_job, schema, rows):
     deliver(make_job, schema, rows[:-1])
     frame(spark, rows[-1:], schema).write.mode("append").parquet(f"{tmp_path}/inbox")
     monkeypatch.delattr(AppendTable, "_read")
-    query = make_job(spark, f"{tmp_path}/job").start(spark.readStream.schema(schema).parquet(f"{tmp_path}/inbox"), availableNow=True)
+    stream = spark.readStream.schema(schema).parquet(f"{tmp_path}/inbox")
+    query = make_job(spark, f"{tmp_path}/job").start(stream, availableNow=True)
     query.awaitTermination()
     [state] = query.lastProgress.stateOperators
     assert (state.numRowsUpdated, state.numRowsTotal) == (1, 50)
