@@ -40,7 +40,7 @@ class Similarity:
 
     def holds(self, common, size, other_size):
         """Whether sets of these sizes and `common` members are similar; for Spark columns or NumPy arrays."""
-        return 100 * common >= self.percent * (size + other_size - common)
+        return (100 + self.percent) * common >= self.percent * (size + other_size)
 
 
 def signed(texts: DataFrame, shingle_words: int, coordinates: int, with_sets: bool = False) -> DataFrame:
@@ -61,7 +61,8 @@ def signed(texts: DataFrame, shingle_words: int, coordinates: int, with_sets: bo
             "shingles": as_lists(shingles, offsets),
         }
 
-    schema = "doc_id long, text_hash long, n_shingles long, set_hash struct<low: long, high: long>, signature array<long>"
+    schema = "doc_id long, text_hash long, n_shingles long, set_hash struct<low: long, high: long>, "
+    schema += "signature array<long>"
     return map_chunks(texts, sign, schema + (", shingles array<long>" if with_sets else ""))
 
 

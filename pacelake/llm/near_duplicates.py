@@ -8,13 +8,15 @@ candidates if they collide in at least T lists, and are linked if their full set
   merely probed to finish a count (Li, Lu and Lu, "Efficient Merging and Filtering Algorithms for
   Approximate String Searches", 2008).
 - **Skip merging.** A list is first merged with one *pivot* member, which connects a flood of near
-  copies in linear time. After that, pairs that are already connected are skipped. What is left is
-  merged in tiles of bounded size, so no list is capped and none is expanded into its pairs.
+  copies in linear time. After that, pairs that are already connected are skipped, and so are the
+  members of a crowded list whose own shingles rule out every partner, as in a flood of pages made
+  from one template. What is left is merged in tiles of bounded size, so no list is capped and none
+  is expanded into its pairs.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.llm.chunks import Columns, map_groups
@@ -22,13 +24,16 @@ from pacelake.llm.corpus import IDENTITY, attach, identified, without_documents
 from pacelake.llm.minhash import Similarity, signed
 from pacelake.llm.ragged import as_lists, flattened, offsets_of, owners, ranges
 from pacelake.operators.graphs import connected_components
-from pacelake.operators.joins import join_lookup, join_salted
+from pacelake.operators.joins import HotKeys, join_lookup, join_salted
 from pacelake.workspace import stage
 
 # A side of a tile holds about this many shingles; a document counts as at least the second number.
 TILE_SHINGLES = 2**19
 _LEAST_WEIGHT = 2**10
 
+# A list whose members would be copied to more tiles than this is crowded: counting their shingles costs less.
+_FEW_TILES = 3
+
 _TILE = ["token", "left_block", "right_block"]
 
 
@@ -54,9 +59,9 @@ def find_near_duplicates(
     profiles = stage(signed(suspects, similarity.shingle_words, similarity.coordinates, with_sets=True), "profiles")
 
     components = _components(profiles, similarity, tile_shingles)
-    labels = _with_component(classes.select("set_hash", "doc_id"), components, "doc_id", "component_id")
+    labels = _with_component(classes.select("set_hash", "doc_id"), components)
     labelled = join_salted(everyone.drop("signature"), labels.drop("doc_id"), ["set_hash"], "left")
-    component = F.coalesce("component_id", "doc_id")
+    component = F.coalesce("component", "doc_id")
     kept = component == F.col("doc_id")
     return labelled.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
 
@@ -85,76 +90,110 @@ def _components(profiles: DataFrame, similarity: Similarity, tile_shingles: int)
     index = _shared_postings(profiles).groupBy("doc_id").agg(ordered.alias("lists"), F.sum("length").alias("reach"))
     index = index.where(F.size("lists") >= needed).join(profiles.select("doc_id", "n_shingles"), "doc_id")
     index = stage(index.withColumn("tokens", F.col("lists.token")), "index")
-    postings = index.select("doc_id", "n_shingles", "reach", F.inline(F.slice("lists", 1, F.size("lists") - needed + 1)))
+    prefix = F.slice("lists", 1, F.size("lists") - needed + 1)
+    postings = index.select("doc_id", "n_shingles", "reach", F.inline(prefix))
 
     # The member that collides most is the likeliest original of the others.
-    pivots = postings.groupBy("token").agg(F.max(F.struct("reach", "doc_id"))["doc_id"].alias("pivot"))
+    best = F.max(F.struct("reach", "doc_id", "n_shingles"))
+    pivots = postings.groupBy("token").agg(best["doc_id"].alias("pivot"), best["n_shingles"].alias("pivot_shingles"))
     entries = join_salted(postings.drop("reach"), pivots, ["token"]).where(F.col("doc_id") != F.col("pivot"))
     entries = stage(entries, "entries")
     tokens, sets = index.select("doc_id", "tokens"), profiles.select("doc_id", "shingles")
-    pairs = stage(entries.select("doc_id", "pivot").distinct(), "pivot-pairs")
-    components = stage(connected_components(_pivot_links(pairs, tokens.join(sets, "doc_id"), similarity)), "components")
-
-    pairs = _with_component(_with_component(pairs, components, "doc_id", "component"), components, "pivot", "centre")
-    tiles = stage(_open_tiles(entries.join(pairs, ["doc_id", "pivot"]), tile_shingles), "tiles")
-    if tiles.isEmpty():
+    hot_pivots = HotKeys(entries, ["pivot"])
+    links = _pivot_links(entries, hot_pivots, tokens, sets, similarity)
+    components = stage(connected_components(links), "components")
+
+    centred = hot_pivots.join(_with_component(entries, components), components.toDF("pivot", "centre"), "left")
+    members = centred.withColumn("stray", F.col("component") != F.coalesce("centre", "pivot"))
+    members = stage(_in_open_lists(members, tile_shingles), "open-lists")
+    most_blocks = members.agg(F.max("stray_blocks")).first()[0]
+    if most_blocks is None:
         return components
+    if most_blocks > _FEW_TILES:
+        members = _in_open_lists(stage(_hopeful(members, sets, similarity), "hopeful"), tile_shingles)
+
     schema = "token long, left_block long, right_block long, doc_id long, component long, partners array<long>"
-    candidates = map_groups(join_lookup(tiles, tokens, ["doc_id"]), _TILE, lambda t: _merge_tile(t, needed), schema)
+    tiles = join_lookup(_tiled(members), tokens, ["doc_id"])
+    candidates = map_groups(tiles, _TILE, lambda tile: _merge_tile(tile, similarity), schema)
     candidates = join_lookup(candidates, sets, ["doc_id"])
     links = map_groups(candidates, _TILE, lambda tile: _confirm_tile(tile, similarity), "a long, b long")
-    return connected_components(links.union(components.select("node", "component")))
-
-
-def _with_component(rows: DataFrame, components: DataFrame, key: str, name: str) -> DataFrame:
-    lookup = components.select(F.col("node").alias(key), F.col("component").alias(name))
-    return join_salted(rows, lookup, [key], "left").withColumn(name, F.coalesce(name, key))
-
+    return connected_components(links.union(components))
 
-def _pivot_links(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of member and pivot that collide often enough and whose sets are similar, as `a` and `b`."""
-    pivots = profiles.toDF("pivot", "pivot_tokens", "pivot_shingles")
-    compared = join_salted(pairs, pivots, ["pivot"]).join(profiles, "doc_id")
 
-    def count(values: Column | str) -> Column:
-        return F.size(values).cast("long")
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    labelled = rows.join(components.toDF("doc_id", "component"), "doc_id", "left")
+    return labelled.withColumn("component", F.coalesce("component", "doc_id"))
 
-    collide = count(F.array_intersect("tokens", "pivot_tokens")) >= similarity.required_collisions(similarity.coordinates)
-    common = count(F.array_intersect("shingles", "pivot_shingles"))
-    linked = compared.where(collide & similarity.holds(common, count("shingles"), count("pivot_shingles")))
-    return linked.select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
 
-
-def _open_tiles(entries: DataFrame, tile_shingles: int) -> DataFrame:
-    """Deal the members of the lists that still span several components to tiles.
-
-    A *stray* is a member that is not connected to its list's pivot. The strays form the first
-    blocks of a list and the others the rest. Each block of strays meets itself and all later ones.
+def _pivot_links(
+    entries: DataFrame, hot_pivots: HotKeys, tokens: DataFrame, sets: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The similar pairs of member `a` and pivot `b`. Sizes are tested first, then collisions, then full sets."""
+    sizes = F.col("n_shingles"), F.col("pivot_shingles")
+    common = F.size(F.array_intersect("ours", "theirs")).cast("long")
+    tests = [
+        (tokens, common >= similarity.required_collisions(similarity.coordinates)),
+        (sets, similarity.holds(common, *sizes)),
+    ]
+    pairs = entries.where(similarity.holds(F.least(*sizes), *sizes)).select("doc_id", "pivot", *sizes).distinct()
+    for values, test in tests:
+        with_pivot = hot_pivots.join(pairs, values.toDF("pivot", "theirs"))
+        pairs = join_lookup(with_pivot, values.toDF("doc_id", "ours"), ["doc_id"]).where(test).drop("ours", "theirs")
+    return pairs.select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
+
+
+def _in_open_lists(members: DataFrame, tile_shingles: int) -> DataFrame:
+    """The members of the lists that still span several components, with their list's numbers of blocks.
+
+    A *stray* is a member that is not connected to its list's pivot.
     """
-    stray = F.col("component") != F.col("centre")
-    share = F.least(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)), F.lit(tile_shingles))
-    lists = entries.groupBy("token", "length", "pivot").agg(
+    members = members.select("token", "length", "pivot", "doc_id", "n_shingles", "component", "stray")
+    weight = F.least(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)), F.lit(tile_shingles))
+    lists = members.groupBy("token", "length", "pivot").agg(
         (F.min("component") != F.max("component")).alias("open"),
         F.bit_xor(F.xxhash64("doc_id")).alias("members"),
-        F.ceil(F.sum(F.when(stray, share).otherwise(0)) / tile_shingles).alias("stray_blocks"),
-        F.ceil(F.sum(F.when(stray, 0).otherwise(share)) / tile_shingles).alias("other_blocks"),
+        F.ceil(F.sum(F.when(F.col("stray"), weight).otherwise(0)) / tile_shingles).alias("stray_blocks"),
+        F.ceil(F.sum(F.when(F.col("stray"), 0).otherwise(weight)) / tile_shingles).alias("other_blocks"),
     )
     # Of lists with the same members, only the first can be where a pair meets first.
     first = F.min(F.struct("length", "token", "stray_blocks", "other_blocks")).alias("first")
     lists = lists.where("open").groupBy("pivot", "members").agg(first).select("first.*").drop("length")
+    return attach(members, lists, ["token"])
 
-    strays, others, spread = F.col("stray_blocks"), F.col("other_blocks"), F.xxhash64("doc_id")
-    block = F.when(stray, F.pmod(spread, strays)).otherwise(strays + F.pmod(spread, others))
+
+def _hopeful(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members, but for those of crowded lists that provably have no partner there.
+
+    A shingle that only one document of the crowds has is in every union and in no intersection.
+    """
+    is_crowded = F.col("stray_blocks") > _FEW_TILES
+    crowds = members.where(is_crowded)
+    held = sets.join(crowds.select("doc_id").distinct(), "doc_id").withColumn("shingle", F.explode("shingles"))
+    holders = held.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+    owned = holders.where(F.col("holders") == 1).groupBy("doc_id").agg(F.count("*").alias("own"))
+
+    size, own = F.col("n_shingles"), F.coalesce("own", F.lit(0))
+    crowds = stage(crowds.join(owned, "doc_id", "left").where(similarity.holds(size - own, size, size - own)), "crowds")
+    least = crowds.groupBy("token").agg(F.min(size).alias("least_size"), F.min(own).alias("least_own"))
+    best_partner = F.greatest("least_size", size - own + F.col("least_own"))
+    hopeful = join_salted(crowds, least, ["token"]).where(similarity.holds(size - own, size, best_partner))
+    return members.where(~is_crowded).union(hopeful.select(*members.columns))
+
+
+def _tiled(members: DataFrame) -> DataFrame:
+    """Deal a list's strays to its first blocks, each of which meets itself and all later blocks in a tile."""
+    stray, strays, others, lot = F.col("stray"), F.col("stray_blocks"), F.col("other_blocks"), F.xxhash64("doc_id")
+    block = F.when(stray, F.pmod(lot, strays)).otherwise(strays + F.pmod(lot, others))
     met = F.sequence(F.lit(0), F.when(stray, strays + others).otherwise(strays) - 1)
-    dealt = attach(entries, lists, ["token"]).withColumn("block", block).withColumn("met", F.explode(met))
+    dealt = members.withColumn("block", block).withColumn("met", F.explode(met))
     sides = F.least("block", "met").alias("left_block"), F.greatest("block", "met").alias("right_block")
-    return dealt.select("token", *sides, "block", "doc_id", "component")
+    return dealt.select("token", *sides, "block", "doc_id", "n_shingles", "component")
 
 
-def _merge_tile(tile: pa.RecordBatch, needed: int) -> Columns:
+def _merge_tile(tile: pa.RecordBatch, similarity: Similarity) -> Columns:
     """The tile's documents that are in a candidate pair; the left one of a pair lists the other as a partner."""
     token, left_block, right_block = (tile[name][0].as_py() for name in _TILE)
-    ids, component, block = (tile[name].to_numpy() for name in ("doc_id", "component", "block"))
+    ids, sizes, component, block = (tile[name].to_numpy() for name in ("doc_id", "n_shingles", "component", "block"))
     tokens, offsets = flattened(tile["tokens"])
     member = owners(offsets)
     earlier = np.arange(len(tokens)) < np.flatnonzero(tokens == token)[member]
@@ -167,8 +206,9 @@ def _merge_tile(tile: pa.RecordBatch, needed: int) -> Columns:
         posted[member[counted], column[counted]] = 1
         return posted[left] @ posted[right].T
 
-    wanted = (collisions(shared) >= needed) & (collisions(shared & earlier) == 0)
-    wanted &= component[left, None] != component[right]
+    wanted = collisions(shared) >= similarity.required_collisions(similarity.coordinates)
+    wanted &= (collisions(shared & earlier) == 0) & (component[left, None] != component[right])
+    wanted &= similarity.holds(np.minimum(sizes[left, None], sizes[right]), sizes[left, None], sizes[right])
     rows, columns = np.nonzero(np.triu(wanted) if left_block == right_block else wanted)
     partners = as_lists(ids[right[columns]], offsets_of(np.bincount(left[rows], minlength=len(ids))))
     involved = tile.append_column("partners", partners).take(np.union1d(left[rows], right[columns]))
