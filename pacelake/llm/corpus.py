@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacelake.operators.joins import join_lookup, join_salted
+from pacelake.operators.joins import HotKeys, join_lookup
 from pacelake.workspace import stage
 
 # An id may be null or repeated. Rows that agree in both of these columns are the same document.
@@ -41,12 +41,18 @@ def whole_row() -> Column:
 
 
 def attach(
-    rows: DataFrame, findings: DataFrame, keys: Sequence[str], how: str = "inner", payload_bytes: Column | int = 0
+    rows: DataFrame,
+    findings: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    payload_bytes: Column | int = 0,
+    salted: bool = True,
 ) -> DataFrame:
     """Join findings, which have few rows per key, without shuffling `rows` if that can be avoided.
 
     The findings are stored and measured; `payload_bytes` is the size of a row's arrays and texts.
-    They are broadcast if they fit BROADCAST_BYTES_SETTING, and else joined with hot keys salted.
+    They are broadcast if they fit BROADCAST_BYTES_SETTING. Otherwise both sides are shuffled, and hot
+    values of the first key are `salted`, which rows that were summed up per chunk don't need.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     findings = stage(findings, "findings")
@@ -55,7 +61,9 @@ def attach(
         return join_lookup(rows, findings.limit(0), keys, how)
     if size <= limit:
         return join_lookup(rows, F.broadcast(findings), keys, how)
-    return join_salted(rows, findings, keys, how)
+    if salted:
+        return HotKeys(rows, keys[:1]).join(rows, findings, how, keys[1:])
+    return join_lookup(rows, findings, keys, how)
 
 
 def without_documents(docs: DataFrame, dropped: DataFrame, keys: Sequence[str] = IDENTITY) -> DataFrame:

@@ -28,7 +28,6 @@ from pacelake.llm.corpus import attach, text_or_empty
 from pacelake.llm.html_stream import ARTICLE, PageStream
 from pacelake.llm.ragged import as_lists, flattened, hash_windows, offsets_of, owners, ranges
 from pacelake.llm.suffix_array import pages_holding
-from pacelake.operators.joins import join_salted
 from pacelake.workspace import stage
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
@@ -77,7 +76,7 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     host = F.regexp_extract(F.lower(F.coalesce(url, F.lit(""))), _HOST, 1)
     raw = pages.select(F.col("page_id").cast("long"), url, host.alias("host"), text_or_empty("html"))
     streams = stage(map_chunks(raw, lambda chunk: _streams(chunk, rule), _STREAMS), "streams", compression="zstd")
-    marked = attach(streams, _templates(streams, rule), ["host"], "left", payload_bytes=8 * F.size(F.concat(*_FINDINGS)))
+    marked = attach(streams, _templates(streams, rule), ["host"], "left", 8 * F.size(F.concat(*_FINDINGS)))
     return map_chunks(marked, lambda chunk: _unique_runs(chunk, rule), "page_id long, url string, text string")
 
 
@@ -96,8 +95,9 @@ def _templates(streams: DataFrame, rule: TemplateRule) -> DataFrame:
     finds = stage(map_groups(sliced, ["host", "slice"], lambda pages: _repeats(pages, rule), _SLICES), "slices")
 
     proposed = finds.select("host", "host_pages", F.explode("substrings").alias("substring")).distinct()
-    held = map_chunks(distinct.select("tokens", "lengths"), lambda c: _count_substrings(c, rule), "substring long, pages long")
-    substrings = attach(held, proposed, ["substring"], payload_bytes=F.length("host"))
+    tokens = distinct.select("tokens", "lengths")
+    held = map_chunks(tokens, lambda chunk: _count_substrings(chunk, rule), "substring long, pages long")
+    substrings = attach(held, proposed, ["substring"], payload_bytes=F.length("host"), salted=False)
     counted = substrings.unionByName(finds.select("host", "host_pages", F.inline("slots")), allowMissingColumns=True)
     counted = counted.groupBy("host", "host_pages", "substring", "slot")
     counted = counted.agg(*[F.sum(name).alias(name) for name in ("pages", "words", "covered")])
@@ -106,10 +106,11 @@ def _templates(streams: DataFrame, rule: TemplateRule) -> DataFrame:
         return F.col("pages") >= F.greatest(F.lit(pages), percent * F.col("host_pages") / 100)
 
     is_covered = 100 * F.col("covered") >= rule.slot_percent * F.col("words")
+    is_everywhere = often(rule.article_pages, rule.article_percent)
     largest = F.array(F.max_by("slot", F.struct("words", "slot")))
     return counted.where(often()).groupBy("host").agg(
         F.collect_list("substring").alias("template"),
-        F.collect_list(F.when(often(rule.article_pages, rule.article_percent), F.col("substring"))).alias("in_articles"),
+        F.collect_list(F.when(is_everywhere, F.col("substring"))).alias("in_articles"),
         F.array_except(F.collect_list(F.when(is_covered, F.col("slot"))), largest).alias("rotating"),
     )
 
@@ -163,14 +164,17 @@ def _repeats(pages: pa.RecordBatch, rule: TemplateRule) -> Columns:
     holders = pages_holding(long.tokens, long.offsets, long.starts, long.ends)
     least = rule.pages if pages["slices"][0].as_py() == 1 else 1
     found = np.unique(long.hashes[(holders >= least) & (100 * holders >= rule.percent * len(pages))])
+    slots = _slot_totals(pages, long.covering(holders >= rule.pages))
+    return {name: pages[name][:1] for name in ("host", "host_pages")} | {"substrings": [found], "slots": [slots]}
 
-    words = flattened(pages["lengths"])[0]
-    covered = words * long.covering(holders >= rule.pages)
-    tokens = pa.table({"slot": pages["slots"].flatten(), "page": owners(long.offsets), "words": words, "covered": covered})
-    totals = tokens.filter(pc.field("slot") != _NO_SLOT).group_by("slot", use_threads=False)
-    totals = totals.aggregate([("page", "count_distinct"), ("words", "sum"), ("covered", "sum")])
-    slots = totals.rename_columns({"page_count_distinct": "pages", "words_sum": "words", "covered_sum": "covered"})
-    return {name: pages[name][:1] for name in ("host", "host_pages")} | {"substrings": [found], "slots": [slots.to_pylist()]}
+
+def _slot_totals(pages: pa.RecordBatch, covered: np.ndarray) -> list[dict[str, int]]:
+    """For each `slot`, the `pages` that have it, its `words`, and those of them in `covered` tokens."""
+    words, offsets = flattened(pages["lengths"])
+    tokens = {"slot": pages["slots"].flatten(), "page": owners(offsets), "words": words, "covered": words * covered}
+    slots = pa.table(tokens).filter(pc.field("slot") != _NO_SLOT).group_by("slot", use_threads=False)
+    totals = slots.aggregate([("page", "count_distinct"), ("words", "sum"), ("covered", "sum")])
+    return totals.rename_columns(["slot", "pages", "words", "covered"]).to_pylist()
 
 
 def _count_substrings(pages: pa.RecordBatch, rule: TemplateRule) -> Columns:

@@ -2,6 +2,7 @@
 
 import html
 import re
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -43,7 +44,8 @@ def test_a_template_without_telling_markup_goes_but_only_on_its_own_host(spark,
     def page(paragraphs):
         return f"<div>Home</div><div>{top}</div><div><p>{'<p>'.join(paragraphs)}</div><div>{bottom}</div>"
 
-    pages = [(f"https://A.example:{8000 + n}/", page(own)) for n, own in enumerate(articles)] + [("//b.example", page(["Hi"]))]
+    pages = [(f"https://A.example:{8000 + n}/", page(own)) for n, own in enumerate(articles)]
+    pages.append(("//b.example", page(["Hi"])))
     expected = ["\n".join(own) for own in articles] + [f"Home\n{top}\nHi\n{bottom}"]
     assert texts_of(spark, pages, TemplateRule(slice_tokens=slice_tokens)) == expected
 
@@ -51,7 +53,8 @@ def test_a_template_without_telling_markup_goes_but_only_on_its_own_host(spark,
 def test_a_slot_of_rotating_adverts_goes_whole_but_articles_that_are_published_twice_stay(spark):
     adverts = [prose(f"advert {n % 12}", 9) for n in range(39)] + [prose("seen once", 9)]
     articles = [prose(n // 2, 30) for n in range(40)]
-    pages = [("//a.example", f'<div class="a{n}">{adverts[n]}</div><div class="b">{articles[n]}</div>') for n in range(40)]
+    layout = '<div class="a{}">{}</div><div class="b">{}</div>'
+    pages = [("//a.example", layout.format(n, adverts[n], articles[n])) for n in range(40)]
     assert texts_of(spark, pages) == articles
 
 
@@ -61,19 +64,21 @@ def test_repetition_alone_finds_the_article_where_the_markup_misleads(spark):
 
 
 def test_markup_removes_what_is_on_one_page_only_and_references_are_decoded(spark):
-    page = """<title>Tab</title><header>Site</header><nav><a href=/>Home</a></nav><div class="cookie-notice">Accept</div>
+    page = """<title>Tab</title><header>Site</header><nav><a href=/>Home</a></nav>
+        <div class="cookie-notice">Accept</div>
         <article><header><h1>Tea &amp;\n cake</h1></header><script>write("</p>")</script><!-- <p>draft -->
         <p title="a > b">Un<b>believ</b>able: 1 &lt; 2&nbsp;&#x1F3C3; &amp;lt;<br>Next line<div class=ad>Buy</div>
         <ul><li>one<li>two</ul><form>Sign up</form><section id=comments><article>First!</article></section></article>
         <aside>Related</aside><footer>Imprint"""
-    assert texts_of(spark, [("https://a.example", page)]) == ["Tea & cake\nUnbelievable: 1 < 2 🏃 &lt;\nNext line\none\ntwo"]
+    [text] = texts_of(spark, [("https://a.example", page)])
+    assert text == "Tea & cake\nUnbelievable: 1 < 2 🏃 &lt;\nNext line\none\ntwo"
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text("ab", max_size=9), min_size=1, max_size=5))
 def test_the_suffix_array_counts_the_pages_of_every_substring(pages):
     offsets, stream = offsets_of([len(page) for page in pages]), "".join(pages)
-    spans = [(i, j) for start, end in zip(offsets, offsets[1:]) for i in range(start, end) for j in range(i + 1, end + 1)]
+    spans = [span for start, end in pairwise(offsets) for span in combinations(range(start, end + 1), 2)]
     starts, ends = np.array(spans, np.int64).reshape(-1, 2).T
     counts = pages_holding(np.array(list(map(ord, stream)), np.int64), offsets, starts, ends)
     assert counts.tolist() == [sum(stream[i:j] in page for page in pages) for i, j in spans]
@@ -86,8 +91,10 @@ def test_deliberately_corrupted_markup_is_read_in_linear_time(unit):
 
 def test_odd_rows(spark):
     long = "<p>" + LONG_TEXT.replace("\n", "<p>")
-    rows = [(None, "", "plain"), (1, None, None), (2, "//a.example", ""), (3, "//a.example", long), *[(4, "?", "<p>x")] * 2]
-    found = extract_main_text(with_clashing_columns(frame(spark, rows, PAGES)).selectExpr("*", "1 AS text", "2 AS host"))
+    rows = [(None, "", "plain"), (1, None, None), (2, "//a.example", ""), (3, "//a.example", long)]
+    rows += [(4, "?", "<p>x")] * 2
+    pages = with_clashing_columns(frame(spark, rows, PAGES)).selectExpr("*", "1 AS text", "2 AS host")
+    found = extract_main_text(pages)
     assert rows_of(found) == [(*row[:2], text) for row, text in zip(rows, ["plain", "", "", LONG_TEXT, "x", "x"])]
 
 
