@@ -30,13 +30,16 @@ def plainly_found(text):
         luhn = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
         if kind == "ip":
             return max(map(int, written.split("."))) <= 255
-        return {"email": True, "card": 12 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 12 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
 
-    found = [(kind, *m.span()) for kind, pattern in PATTERNS.items() for m in re.finditer(pattern, text) if is_valid(kind, m[0])]
+    matches = [(kind, match) for kind, pattern in PATTERNS.items() for match in re.finditer(pattern, text)]
+    found = [(kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])]
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
-FRAGMENTS = ["a", "é", "🏃", "@", "@b.c", ".", "-", " ", "(", "+", "+1", "0", "0255", "256", ".1.2", "555 010", "4111 1111 1111 1111"]
+FRAGMENTS = [*"aé🏃@.- (+0", "@b.c", "+1", "0255", "256", ".1.2", "555 010", "4111 1111 1111 1111"]
 
 
 @settings(max_examples=3000, deadline=None, database=None, derandomize=True)
