@@ -56,7 +56,9 @@ def map_chunks(
     return fold_chunks(frame, lambda each: map(function, each), schema, chunk_bytes)
 
 
-def map_groups(frame: DataFrame, keys: list[str], function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_groups(
+    frame: DataFrame, keys: list[str], function: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
     """Apply a function to each group, whose size the caller has bounded."""
     fields = to_arrow_schema(DataType.fromDDL(schema))
 

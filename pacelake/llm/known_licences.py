@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Kinds of terms, from the freest to the strictest.
-FAMILIES = ("public-domain", "permissive", "weak-copyleft", "copyleft", "no-derivatives", "non-commercial", "proprietary")
+FAMILIES = (
+    "public-domain",
+    "permissive",
+    "weak-copyleft",
+    "copyleft",
+    "no-derivatives",
+    "non-commercial",
+    "proprietary",
+)
 
 # By SPDX identifier: the family, and the names that notices use beside the identifier.
 LICENCES = {
@@ -132,5 +140,7 @@ def known_licences(spark: SparkSession) -> DataFrame:
             titles = ["", *(f"{name} License {tag}" for name in names for tag in ("", licence))]
             texts += [f"{title}\n{wording}" for title in titles] + [wording.partition("\n\n")[0]]
         entries += [(licence, family, text) for text in texts]
-    rows = spark.range(1, numPartitions=1).select(F.explode(F.from_json(F.lit(json.dumps(entries)), "array<array<string>>")))
+    # As a literal, the catalogue needs no Python on the executors.
+    literal = F.from_json(F.lit(json.dumps(entries)), "array<array<string>>")
+    rows = spark.range(1, numPartitions=1).select(F.explode(literal))
     return rows.select(*[F.col("col")[at].alias(name) for at, name in enumerate(["licence", "family", "text"])])

@@ -124,7 +124,8 @@ def language_of(text: Column, model: LanguageModel, switch_penalty: float = SWIT
 
 def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float = SWITCH_PENALTY) -> DataFrame:
     """The `doc_id` and the fields of `language_of` for each row, be its id null or repeated."""
-    return docs.select(doc_id(), language_of(F.col("text"), model, switch_penalty).alias("found")).select("doc_id", "found.*")
+    found = language_of(F.col("text"), model, switch_penalty)
+    return docs.select(doc_id(), found.alias("found")).select("doc_id", "found.*")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
@@ -168,7 +169,7 @@ def best_spans(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> tuple
 
 
 def _features(words: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """For each character of the words, set in spaces: the hashes of the n-grams from there, and its script. And offsets."""
+    """The hashes of the n-grams from each character of the words, set in spaces; its script; and the offsets."""
     codes, offsets = characters_of(surrounded(words, " ", " "))
     left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(codes))
     grams, rolling = [], np.zeros(len(codes), np.uint64)

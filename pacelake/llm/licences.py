@@ -106,7 +106,8 @@ def _without_copyright(lower_case: Column) -> Column:
 
 def _canonical(lower_case: Column) -> Column:
     """The words and numbers of a text in their usual spelling, joined by spaces."""
-    plain = F.regexp_replace(F.replace(lower_case, F.lit("&"), F.lit(" and ")), f"{_LIST_MARK}|{_VERSION_DRESSING}", " ")
+    spelled_out = F.replace(lower_case, F.lit("&"), F.lit(" and "))
+    plain = F.regexp_replace(spelled_out, f"{_LIST_MARK}|{_VERSION_DRESSING}", " ")
     # With a space of its own on either side, a word can be replaced right after another.
     words = F.concat(F.lit(" "), F.regexp_replace(plain, r"[^\p{L}\p{N}]++", "  "), F.lit(" "))
     for spellings in EQUIVALENT_SPELLINGS.items():

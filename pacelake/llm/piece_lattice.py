@@ -60,7 +60,8 @@ class Lattice:
         beginnings = sorted({piece[:end] for piece in ids for end in range(1, len(piece) + 1)})
         state = {"": -1} | {beginning: at for at, beginning in enumerate(beginnings)}
         self._steps = pd.Index([state[text[:-1]] << _CODE_BITS | ord(text[-1]) for text in beginnings], dtype="int64")
-        self._edges = np.array([_packed(scores[ids[text]], ids[text]) if text in ids else NO_PATH for text in beginnings])
+        edges = {piece: _packed(scores[id_], id_) for piece, id_ in ids.items()}
+        self._edges = np.array([edges.get(text, NO_PATH) for text in beginnings])
         self._widths = np.ones(len(scores) + 1, np.int64)
         self._widths[list(ids.values())] = list(map(len, ids))
 

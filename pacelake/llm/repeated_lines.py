@@ -27,7 +27,7 @@ _PADDING = " \t\r\f\v"
 
 @dataclass(frozen=True)
 class OverlapRule:
-    """A line is rare in up to `rare_holders` documents. Common blocks of under `min_characters` are chance, and stay."""
+    """A line is rare in up to `rare_holders` documents. A common block under `min_characters` is chance, and stays."""
 
     rare_holders: int = 32
     min_characters: int = 20
@@ -72,8 +72,11 @@ def delete_repeated_lines(docs: DataFrame, rule: OverlapRule = OverlapRule()) ->
 
 def _outline(text: Column) -> Column:
     """The `number`, `hash` and `length` of each line that isn't blank."""
-    trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
-    lines = F.transform(trimmed, lambda line, number: record(number=number, hash=F.xxhash64(line), length=F.length(line)))
+
+    def described(line: Column, number: Column) -> Column:
+        return record(number=number, hash=F.xxhash64(line), length=F.length(line))
+
+    lines = F.transform(F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_PADDING))), described)
     return F.filter(lines, lambda line: line["length"] > 0)
 
 
@@ -93,5 +96,6 @@ def _delete(chunk: pa.RecordBatch) -> Columns:
     texts = chunk["text"].cast(pa.large_binary()).to_pylist()
     for row, deleted in enumerate(map(set, columns["deleted_lines"])):
         if deleted:
-            texts[row] = b"\n".join(line for number, line in enumerate(texts[row].split(b"\n")) if number not in deleted)
+            lines = texts[row].split(b"\n")
+            texts[row] = b"\n".join(line for number, line in enumerate(lines) if number not in deleted)
     return {"doc_id": chunk["doc_id"], "text": texts} | columns

@@ -8,8 +8,10 @@ those, and its cost doesn't grow with the text. Nothing is shuffled.
 
 import math
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +45,7 @@ _ENCODING = (
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """By id, the bytes that a piece stands for and its score; the `ids` of the text pieces, and those of the 256 bytes."""
+    """By id, the bytes that a piece stands for and its score; the `ids` of the text pieces and of the 256 bytes."""
 
     surfaces: tuple[bytes, ...]
     scores: tuple[int, ...]
@@ -109,7 +111,8 @@ def segmentation(ids: Column, alternative: Column) -> Column:
     """All ids of an alternative to the best segmentation; null if the alternative is."""
 
     def applied(so_far: Column, edit: Column) -> Column:
-        return F.concat(F.slice(so_far, 1, edit["start"]), edit["ids"], F.slice(so_far, edit["end"] + 1, F.size(so_far)))
+        before, after = F.slice(so_far, 1, edit["start"]), F.slice(so_far, edit["end"] + 1, F.size(so_far))
+        return F.concat(before, edit["ids"], after)
 
     return F.aggregate(F.reverse(alternative["edits"]), ids, applied)
 
@@ -131,6 +134,15 @@ def _decode(ids: pa.Array, surfaces: pa.Array) -> pa.Array:
     return pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, ""), joined)
 
 
+class _Segment(NamedTuple):
+    """A segment with the forward `scores` of its nodes, its best `ids`, and where those `start` in its text's ids."""
+
+    text: str
+    scores: list[int]
+    ids: list[int]
+    start: int
+
+
 class _Encoder:
     """Encodes a chunk of texts."""
 
@@ -157,13 +169,17 @@ class _Encoder:
         alternatives, margins = [], paths.margins[index]
         for score, first, end in zip(scores.tolist(), text_offsets.tolist(), text_offsets[1:].tolist()):
             places = sorted((first + _smallest(margins[first:end], self._n_best - 1)).tolist())
-            close, starts = index[places].tolist(), (id_offsets[places] - id_offsets[first]).tolist()
-            found = self._runners_up(
-                [segments[at].as_py() for at in close],
-                [paths.scores[offsets[at] : offsets[at + 1]].tolist() for at in close],
-                [(start, segment_ids[at].values.to_numpy().tolist()) for start, at in zip(starts, close)],
-            )
-            alternatives.append([((score - loss) / SCORE_UNIT, edits) for loss, edits in islice(found, self._n_best - 1)])
+            close = [
+                _Segment(
+                    text=segments[at].as_py(),
+                    scores=paths.scores[offsets[at] : offsets[at + 1]].tolist(),
+                    ids=segment_ids[at].values.to_numpy().tolist(),
+                    start=start,
+                )
+                for at, start in zip(index[places].tolist(), (id_offsets[places] - id_offsets[first]).tolist())
+            ]
+            found = islice(self._runners_up(close), self._n_best - 1)
+            alternatives.append([((score - loss) / SCORE_UNIT, edits) for loss, edits in found])
         return as_structs(
             ids=ids,
             score=scores / SCORE_UNIT,
@@ -192,16 +208,17 @@ class _Encoder:
         ids[ranges(id_offsets[unknown], counts[unknown])] = np.array(self._byte_ids)[spelled]
         return as_lists(ids, id_offsets[offsets_of(paths.chosen)[offsets]])
 
-    def _runners_up(self, segments: list[str], scores: list[list[int]], best: list[tuple[int, list[int]]]):
-        """The loss and the edits of the other paths, in order. `best` has each segment's place in the text's ids, and its ids."""
-        text = "".join(segments)
-        segment_at = [number for number, segment in enumerate(segments) for _ in segment]
-        for loss, path in self._lattice.backward(segments, scores):
+    def _runners_up(self, segments: list[_Segment]) -> Iterator[tuple[int, list[tuple]]]:
+        """The loss and the edits of the other paths through some segments of a text, best first."""
+        texts = [segment.text for segment in segments]
+        characters = [(number, character) for number, text in enumerate(texts) for character in text]
+        for loss, path in self._lattice.backward(texts, [segment.scores for segment in segments]):
             ids = [[] for _ in segments]
             for start, _, piece in path:
-                ids[segment_at[start]] += [self._byte_ids[b] for b in text[start].encode()] if piece == UNKNOWN else [piece]
-            if edits := [(at, at + len(old), new) for (at, old), new in zip(best, ids) if new != old]:
-                yield loss, edits
+                number, character = characters[start]
+                ids[number] += [self._byte_ids[byte] for byte in character.encode()] if piece == UNKNOWN else [piece]
+            if changed := [(old, new) for old, new in zip(segments, ids) if new != old.ids]:
+                yield loss, [(old.start, old.start + len(old.ids), new) for old, new in changed]
 
 
 def _smallest(values: np.ndarray, count: int) -> np.ndarray:

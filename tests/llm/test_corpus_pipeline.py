@@ -11,7 +11,8 @@ QUESTION = prose("question", 30)
 
 @pytest.fixture
 def data_dir(spark, tmp_path):
-    frame(spark, [(1, QUESTION), (None, None)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    items = frame(spark, [(1, QUESTION), (None, None)], "item_id bigint, text string")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 

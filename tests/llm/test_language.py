@@ -21,7 +21,8 @@ LETTERS = {"aa": "aeioklmn", "bb": "aeuyrstü", "cc": "абвгдежз"}
 def model(spark):
     rows = [(n, prose(n, 200, letters), lang) for lang, letters in LETTERS.items() for n in range(10)]
     odd = [(None, None, "aa"), (1, "", "aa"), (2, "unlabelled", None)]
-    return train_language_model(with_clashing_columns(frame(spark, rows + odd, "doc_id bigint, text string, lang string")))
+    labelled = frame(spark, rows + odd, "doc_id bigint, text string, lang string")
+    return train_language_model(with_clashing_columns(labelled))
 
 
 def test_held_out_documents_are_recognised(spark):
@@ -48,7 +49,8 @@ SCORES = st.lists(st.lists(st.tuples(*[st.integers(-5, 0)] * 3), max_size=5), mi
 @given(SCORES, st.integers(0, 6))
 def test_viterbi_finds_the_best_of_all_labellings(texts, penalty):
     def total(words, labels):
-        return sum(word[label] for word, label in zip(words, labels)) - penalty * sum(a != b for a, b in pairwise(labels))
+        switches = sum(before != after for before, after in pairwise(labels))
+        return sum(word[label] for word, label in zip(words, labels)) - penalty * switches
 
     offsets = offsets_of([len(text) for text in texts])
     starts, labels = best_spans(np.array(sum(texts, []), np.float32).reshape(-1, 3), offsets, penalty)

@@ -11,11 +11,13 @@ from tests.support import frame, physical_plan, rows_of, sample_dir
 
 def test_every_known_wording_is_recognised_whatever_its_case_layout_spelling_and_holder(spark):
     def dressed(wording):
-        respelled = wording.replace("icense", "icence").replace(" and ", " & ").replace("http:", "https:").replace('"', "“")
-        return "/* Copyright (c) 2020-2024 Pat Example\r\n" + "".join(f" * {line}\r\n" for line in respelled.upper().split("\n"))
+        for usual, other in {"icense": "icence", " and ": " & ", "http:": "https:", '"': "“"}.items():
+            wording = wording.replace(usual, other)
+        return "\r\n * ".join(["/* Copyright (c) 2020-2024 Pat Example", *wording.upper().split("\n")])
 
     found = by_id(scan_licences(documents(spark, list(map(dressed, WORDINGS.values())))))
-    assert [(found[n]["licences"], found[n]["is_licence_text"]) for n in sorted(found)] == [([name], True) for name in WORDINGS]
+    assert [found[number]["licences"] for number in sorted(found)] == [[name] for name in WORDINGS]
+    assert all(row["is_licence_text"] for row in found.values())
 
 
 def test_notices_are_found_inside_a_text_but_a_changed_word_makes_no_match(spark):
