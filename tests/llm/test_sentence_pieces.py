@@ -1,5 +1,6 @@
 import os
 import random
+import struct
 
 import pytest
 import sentencepiece
@@ -31,6 +32,23 @@ def every_segmentation(text, vocabulary):
         yield from ((score + more, ids + rest) for more, rest in every_segmentation(text[end:], vocabulary))
 
 
+def unigram_model(vocabulary):
+    """The protocol buffer of a unigram model with these pieces and scores, byte fallback and no normalisation."""
+
+    def field(number, payload):
+        return bytes([number << 3 | 2, len(payload)]) + payload
+
+    def piece(text, score, kind):
+        return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
+
+    normal, unknown, byte = 1, 2, 6
+    pieces = [piece("<unk>", 0, unknown), *[piece(f"<0x{value:02X}>", 0, byte) for value in range(256)]]
+    for text, id_ in vocabulary.ids.items():
+        pieces.append(piece(text.replace(" ", "▁"), vocabulary.scores[id_] / SCORE_UNIT, normal))
+    byte_fallback, keep_spaces = b"\x98\x02\x01", b"\x20\x00"
+    return b"".join(pieces) + field(2, byte_fallback) + field(3, keep_spaces)
+
+
 def with_all_ids(encoded):
     return encoded.withColumn("others", F.transform("alternatives", lambda other: segmentation(F.col("ids"), other)))
 
@@ -55,6 +73,20 @@ def test_the_sentencepiece_library_decodes_every_segmentation_of_the_job_to_its_
         assert set(library.decode([found[doc_id]["ids"], *found[doc_id]["others"]])) == {doc["text"]}
 
 
+def test_with_a_unigram_model_the_n_best_score_as_those_of_the_sentencepiece_library(spark, vocabulary, tmp_path):
+    path = tmp_path / "unigram.model"
+    path.write_bytes(unigram_model(vocabulary))
+    library = sentencepiece.SentencePieceProcessor(model_file=str(path))
+    docs = read_table(spark, sample_dir("sf0.001"), "documents").collect()
+    # The library adds scores in single precision, which is only exact for short texts.
+    lines = [line for doc in docs for line in doc.text.split("\n") if 0 < len(line) < 200]
+    for number, row in by_id(encode(documents(spark, lines), load_vocabulary(str(path)))).items():
+        expected = library.nbest_encode(lines[number], nbest_size=4)
+        scores = [row["score"], *[other["score"] for other in row["alternatives"]]]
+        assert scores == [sum(library.get_score(ids)) for ids in expected]
+        assert row["ids"] == expected[0] or scores[0] == scores[1]
+
+
 def test_odd_rows_make_the_round_trip(spark, vocabulary):
     rows = [*ODD_ROWS, (6, " <s>▁\x00\r\n🏃 "), (7, "a" * 20_000)]
     encoded = encode(with_clashing_columns(documents(spark, rows)), vocabulary)
