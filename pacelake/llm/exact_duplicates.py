@@ -26,8 +26,9 @@ def find_exact_duplicates(docs: DataFrame, hash_bytes: int = 16) -> DataFrame:
     Of equal texts the smallest id stays. The hash is the first `hash_bytes` of the SHA-256; fewer
     bytes mean more comparisons and never another result.
 
-    A null text counts as empty. Repeated rows all count and get the same answer. A row without an
-    id stays only if no equal text has one. No rows give no rows.
+    A null text counts as empty. Repeated rows all count and get the same answer. A row without an id
+    stays only if no equal text has one. No rows give no rows. A text of any length is read whole, and
+    other columns are ignored.
     """
     texts = identified(docs)
     digests = stage(_hashed(texts, hash_bytes).drop("text"), "digests")

@@ -123,7 +123,11 @@ def language_of(text: Column, model: LanguageModel, switch_penalty: float = SWIT
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float = SWITCH_PENALTY) -> DataFrame:
-    """The `doc_id` and the fields of `language_of` for each row, be its id null or repeated."""
+    """The `doc_id` and the fields of `language_of` for each row, be its id null or repeated.
+
+    Of languages that tie, the first by name wins. No rows give no rows. A text of any length is read
+    whole, and other columns are ignored.
+    """
     found = language_of(F.col("text"), model, switch_penalty)
     return docs.select(doc_id(), found.alias("found")).select("doc_id", "found.*")
 

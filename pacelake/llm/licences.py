@@ -67,8 +67,9 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     That last column says that the whole document is a licence or notice. `catalogue` has the
     columns `licence`, `family` and `text`; a family that is not in FAMILIES counts as the strictest.
 
-    Without a match, as for a null or empty text, the list is empty and the family null. Rows that
-    agree in id and text give one row, also if the id is null. No rows give no rows.
+    Without a match, as for a null or empty text, the list is empty and the family null. Rows that agree
+    in id and text give one row, also if the id is null. No rows give no rows. A text of any length is
+    read whole, and other columns are ignored.
     """
     catalogue = known_licences(docs.sparkSession) if catalogue is None else catalogue
     wording = _canonical(_without_copyright(F.lower(text_or_empty())))

@@ -68,9 +68,10 @@ class TemplateRule:
 def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
     """For each row of `page_id`, `url` and `html`, the first two and the main `text`, a line per block.
 
-    Character references are decoded, and white space inside a block becomes one space. Null or
-    empty HTML gives an empty text. A page whose URL has no host is judged by its markup alone.
-    Rows with null or repeated ids are treated like all others. No rows give no rows.
+    Character references are decoded, and white space inside a block becomes one space. Null or empty
+    HTML gives an empty text. A page whose URL has no host is judged by its markup alone. Rows with null
+    or repeated ids are treated like all others. No rows give no rows. A page of any length is read
+    whole, and other columns are ignored.
     """
     url = F.col("url").cast("string")
     host = F.regexp_extract(F.lower(F.coalesce(url, F.lit(""))), _HOST, 1)

@@ -61,7 +61,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     document that mentions none is returned as it is.
 
     A null text counts as empty. Rows with null or repeated ids are treated like all others, and
-    repeated rows add no contexts. No rows give no rows.
+    repeated rows add no contexts. No rows give no rows. A text of any length is read whole, and other
+    columns are ignored.
     """
     texts = identified(docs)
     schema = "doc_id long, text_hash long, terms array<long>, "

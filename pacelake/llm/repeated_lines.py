@@ -40,8 +40,9 @@ def delete_repeated_lines(docs: DataFrame, rule: OverlapRule = OverlapRule()) ->
     around them. A block goes wherever it was moved to, and as often as it recurs. Blank lines are
     ignored and stay, as do repeats that no earlier document has.
 
-    A null text counts as empty. A row without an id is left as it is. Rows that share an id are
-    not compared with each other, and repeated rows get the same answer. No rows give no rows.
+    A null text counts as empty. A row without an id is left as it is. Rows that share an id are not
+    compared with each other, and repeated rows get the same answer. No rows give no rows. A text of any
+    length is read whole, and other columns are ignored.
     """
     texts = identified(docs)
     outlines = texts.where(F.col("doc_id").isNotNull()).select(*IDENTITY, _outline(F.col("text")).alias("lines"))

@@ -102,7 +102,11 @@ def encoding_of(text: Column, vocabulary: Vocabulary, n_best: int = 4) -> Column
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> DataFrame:
-    """The `doc_id`, `n_pieces` and the fields of `encoding_of` for each row, be its id null or repeated."""
+    """The `doc_id`, `n_pieces` and the fields of `encoding_of` for each row, be its id null or repeated.
+
+    Segmentations that tie come in an order that depends on the text alone. No rows give no rows. A
+    text of any length is encoded whole, and other columns are ignored.
+    """
     encoded = docs.select(doc_id(), encoding_of(F.col("text"), vocabulary, n_best).alias("encoding"))
     return encoded.select("doc_id", F.size("encoding.ids").cast("long").alias("n_pieces"), "encoding.*")
 
