@@ -1,8 +1,9 @@
 """Turn raw documents into token ids for training: identify, deduplicate, decontaminate, encode.
 
 Each stage takes all rows that the one before it kept. All but the last return them with the columns
-of `documents`. Results are written to the shared folder between stages, so a lost executor costs
-at most a part of one stage.
+of `documents`, and with any further ones, whatever their names and however many nulls they hold.
+Every stage reads texts whole, and gives no rows for no rows. Results are written to the shared
+folder between stages, so a lost executor costs at most a part of one stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +18,37 @@ from pacelake.workspace import stage
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that are mostly in one of the languages learned from their own labels."""
+    """The documents that are mostly in one of the languages learned from their own labels.
+
+    A text that is null, empty or without letters goes. A row without a label is judged like the rest,
+    and repeated rows stay or go together. Without any label, all texts with a letter stay.
+    """
     return keep_identified(docs, train_language_model(docs))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document with each text."""
+    """The document with the smallest id for each text. Null counts as empty, and of repeated rows one stays."""
     return drop_exact_duplicates(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first of each group of documents linked by having 80% of their 5-word shingles in common."""
+    """The first of each group of documents linked by having 80% of their 5-word shingles in common.
+
+    A document without words or without an id stays. Rows that share an id stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no item of the folder's `benchmark` table, not even an edited one."""
+    """The documents that hold no item of the folder's `benchmark` table, not even an edited one.
+
+    Null and empty texts and items match nothing. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The best SentencePiece segmentations of each document, checked by decoding."""
+    """The best SentencePiece segmentations of each row, checked by decoding. A null or empty text has no pieces."""
     return encode(docs, load_vocabulary())
 
 
