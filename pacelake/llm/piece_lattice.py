@@ -8,7 +8,8 @@ exact estimate of what is left, so it finds whole paths in order of score withou
 Scores are integers, so ties are exact and don't depend on the order of additions.
 """
 
-import heapq
+from array import array
+from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -25,12 +26,15 @@ NO_PATH = -(2**62)
 _PIECE_BITS = 20
 _CODE_BITS = 21
 
+# A step over all strings has a fixed cost, so the few that are longer than this are taken one at a time.
+_LONGEST_IN_STEP = 256
+
 
 class Edge(NamedTuple):
-    """A piece over the characters `start` to `end`."""
+    """A piece of a path, with the number of the `string` that it is in and its first `character`."""
 
-    start: int
-    end: int
+    string: int
+    character: str
     piece: int
 
 
@@ -66,31 +70,11 @@ class Lattice:
         self._widths[list(ids.values())] = list(map(len, ids))
 
     def forward(self, codes: np.ndarray, offsets: np.ndarray) -> BestPaths:
-        """Viterbi for all strings at once, one character a step. None of the strings is empty."""
-        lengths = np.diff(offsets)
-        longest_first = np.argsort(-lengths, kind="stable")
-        firsts = offsets[longest_first]
-        unfinished = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
-        best, second = np.empty(len(codes), np.int64), np.empty(len(codes), np.int64)
-
-        # A walker follows the trie from some earlier node of its string, and carries that node's score.
-        string, state, base = np.empty((3, 0), np.int64)
-        reached = np.zeros(len(lengths), np.int64)
-        for step, count in enumerate(unfinished.tolist()):
-            nodes, going = firsts[:count] + step, np.flatnonzero((string < count) & (state >= 0))
-            string = np.concatenate([np.arange(count), string[going]])
-            base = np.concatenate([reached[:count] & ~UNKNOWN, base[going]])
-            state = np.concatenate([np.full(count, -1), state[going]])
-            state = self._steps.get_indexer(state << _CODE_BITS | codes[nodes][string])
-
-            edges = np.where(state >= 0, self._edges[state], NO_PATH)
-            edges[:count][edges[:count] == NO_PATH] = _packed(self._unknown_score, UNKNOWN)
-            arriving = np.flatnonzero(edges != NO_PATH)
-            target, offers = string[arriving], base[arriving] + edges[arriving]
-            reached, runner_up = np.full((2, count), NO_PATH)
-            np.maximum.at(reached, target, offers)
-            np.maximum.at(runner_up, target, np.where(offers == reached[target], NO_PATH, offers))
-            best[nodes], second[nodes] = reached, runner_up
+        """Viterbi for many strings, none of which is empty."""
+        is_long = np.diff(offsets) > _LONGEST_IN_STEP
+        best, second = self._arrivals_in_step(codes, offsets[:-1][~is_long], np.diff(offsets)[~is_long])
+        for start, end in zip(offsets[:-1][is_long], offsets[1:][is_long]):
+            best[start:end], second[start:end] = self._arrivals(codes[start:end].tobytes().decode("utf-32-le"))
 
         pieces, scores, chosen = best & UNKNOWN, best >> _PIECE_BITS, np.zeros(len(codes), bool)
         nodes, floors = offsets[1:] - 1, offsets[:-1]
@@ -102,36 +86,88 @@ class Lattice:
         losses = scores[chosen] - (second[chosen] >> _PIECE_BITS)
         return BestPaths(scores, pieces, chosen, np.minimum.reduceat(losses, offsets_of(chosen)[offsets[:-1]]))
 
-    def backward(self, strings: Sequence[str], scores: Sequence[Sequence[int]]) -> Iterator[tuple[int, list[Edge]]]:
-        """All paths through some strings laid end to end, best first, each with its loss against the best.
+    def backward(
+        self, strings: Sequence[str], scores: Sequence[np.ndarray], paths: int
+    ) -> Iterator[tuple[int, list[Edge]]]:
+        """The best `paths` through some strings laid end to end, best first, each with its loss against the best.
 
         `scores` are those of the forward pass. No piece reaches from one string into the next.
         """
-        text, ahead, floors = "".join(strings), [0], [0]
+        text, ahead, floors = "".join(strings), array("q", [0]), []
         for own in scores:
-            floors += [len(ahead) - 1] * len(own)
-            ahead += [ahead[-1] + score for score in own]
+            floors.append(len(ahead) - 1)
+            ahead.frombytes((own + ahead[-1]).tobytes())
 
         # Of equal estimates the one nearest to the start goes first, so ties don't multiply the work.
         queue, pushed = [(0, len(text), 0, None)], 0
         while queue:
-            loss, end, _, tail = heapq.heappop(queue)
+            loss, end, _, tail = queue.pop(0)
             if end == 0:
-                path = []
-                while tail:
-                    *edge, tail = tail
-                    path.append(Edge(*edge))
-                yield loss, path
-                continue
-            for start in range(end - 1, floors[end] - 1, -1):
-                entry = self._endings.get(text[start:end], False)
-                if entry or start == end - 1:
-                    piece, score = entry or (UNKNOWN, self._unknown_score)
+                paths -= 1
+                yield loss, _unlinked(tail)
+            else:
+                string = bisect_left(floors, end) - 1
+                for start, piece, score in self._edges_into(text, end, floors[string]):
                     pushed += 1
                     detour = ahead[end] - score - ahead[start]
-                    heapq.heappush(queue, (loss + detour, start, pushed, (start, end, piece, tail)))
-                if entry is False:
-                    break
+                    insort(queue, (loss + detour, start, pushed, (string, text[start], piece, tail)))
+            # The estimates are exact, so each entry leads to a path with just that loss, and no more are needed.
+            del queue[paths:]
+
+    def _edges_into(self, text: str, end: int, floor: int) -> Iterator[tuple[int, int, int]]:
+        """The start, piece and score of each edge that ends at a node and doesn't start before `floor`."""
+        for start in range(end - 1, floor - 1, -1):
+            entry = self._endings.get(text[start:end], False)
+            if entry or start == end - 1:
+                yield start, *(entry or (UNKNOWN, self._unknown_score))
+            if entry is False:
+                return
+
+    def _arrivals(self, text: str) -> tuple[Sequence[int], Sequence[int]]:
+        """For each node after the first, the packed score and last piece of its best and its second best way in."""
+        best, second = array("q", [0]), array("q")
+        for end in range(1, len(text) + 1):
+            edges = self._edges_into(text, end, 0)
+            offers = [(best[start] & ~UNKNOWN) + _packed(score, piece) for start, piece, score in edges]
+            *_, runner_up, winner = sorted([NO_PATH, *offers])
+            best.append(winner)
+            second.append(runner_up)
+        return best[1:], second
+
+    def _arrivals_in_step(self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The same for many strings at once, one character a step."""
+        longest_first = np.argsort(-lengths, kind="stable")
+        firsts = starts[longest_first]
+        unfinished = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
+        arrivals = np.empty((2, len(codes)), np.int64)
+
+        # A walker follows the trie from some earlier node of its string, and carries that node's score.
+        string, state, base = np.empty((3, 0), np.int64)
+        reached = np.zeros(len(lengths), np.int64)
+        for step, count in enumerate(unfinished.tolist()):
+            nodes, going = firsts[:count] + step, np.flatnonzero((string < count) & (state >= 0))
+            string = np.concatenate([np.arange(count), string[going]])
+            base = np.concatenate([reached[:count] & ~UNKNOWN, base[going]])
+            state = np.concatenate([np.full(count, -1), state[going]])
+            state = self._steps.get_indexer(state << _CODE_BITS | codes[nodes][string])
+
+            edges = np.where(state >= 0, self._edges[state], NO_PATH)
+            edges[:count][edges[:count] == NO_PATH] = _packed(self._unknown_score, UNKNOWN)
+            arriving = np.flatnonzero(edges != NO_PATH)
+            target, offers = string[arriving], base[arriving] + edges[arriving]
+            reached, runner_up = np.full((2, count), NO_PATH)
+            np.maximum.at(reached, target, offers)
+            np.maximum.at(runner_up, target, np.where(offers == reached[target], NO_PATH, offers))
+            arrivals[:, nodes] = reached, runner_up
+        return arrivals
+
+
+def _unlinked(tail: tuple | None) -> list[Edge]:
+    path = []
+    while tail:
+        *edge, tail = tail
+        path.append(Edge(*edge))
+    return path
 
 
 def _packed(score: int, piece: int) -> int:

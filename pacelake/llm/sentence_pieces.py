@@ -142,7 +142,7 @@ class _Segment(NamedTuple):
     """A segment with the forward `scores` of its nodes, its best `ids`, and where those `start` in its text's ids."""
 
     text: str
-    scores: list[int]
+    scores: np.ndarray
     ids: list[int]
     start: int
 
@@ -176,7 +176,7 @@ class _Encoder:
             close = [
                 _Segment(
                     text=segments[at].as_py(),
-                    scores=paths.scores[offsets[at] : offsets[at + 1]].tolist(),
+                    scores=paths.scores[offsets[at] : offsets[at + 1]],
                     ids=segment_ids[at].values.to_numpy().tolist(),
                     start=start,
                 )
@@ -214,12 +214,10 @@ class _Encoder:
 
     def _runners_up(self, segments: list[_Segment]) -> Iterator[tuple[int, list[tuple]]]:
         """The loss and the edits of the other paths through some segments of a text, best first."""
-        texts = [segment.text for segment in segments]
-        characters = [(number, character) for number, text in enumerate(texts) for character in text]
-        for loss, path in self._lattice.backward(texts, [segment.scores for segment in segments]):
+        texts, scores = [segment.text for segment in segments], [segment.scores for segment in segments]
+        for loss, path in self._lattice.backward(texts, scores, self._n_best):
             ids = [[] for _ in segments]
-            for start, _, piece in path:
-                number, character = characters[start]
+            for number, character, piece in path:
                 ids[number] += [self._byte_ids[byte] for byte in character.encode()] if piece == UNKNOWN else [piece]
             if changed := [(old, new) for old, new in zip(segments, ids) if new != old.ids]:
                 yield loss, [(old.start, old.start + len(old.ids), new) for old, new in changed]

@@ -80,6 +80,7 @@ def test_with_a_unigram_model_the_n_best_score_as_those_of_the_sentencepiece_lib
     docs = read_table(spark, sample_dir("sf0.001"), "documents").collect()
     # The library adds scores in single precision, which is only exact for short texts.
     lines = [line for doc in docs for line in doc.text.split("\n") if 0 < len(line) < 200]
+    lines += ["there" * 60, " " * 500 + "and" + "-" * 300]
     for number, row in by_id(encode(documents(spark, lines), load_vocabulary(str(path)))).items():
         expected = library.nbest_encode(lines[number], nbest_size=4)
         scores = [row["score"], *[other["score"] for other in row["alternatives"]]]
@@ -88,7 +89,7 @@ def test_with_a_unigram_model_the_n_best_score_as_those_of_the_sentencepiece_lib
 
 
 def test_odd_rows_make_the_round_trip(spark, vocabulary):
-    rows = [*ODD_ROWS, (6, " <s>▁\x00\r\n🏃 "), (7, "a" * 20_000)]
+    rows = [*ODD_ROWS, (6, " <s>▁\x00\r\n🏃 "), (7, "a" * 200_000)]
     encoded = encode(with_clashing_columns(documents(spark, rows)), vocabulary)
     decoded = encoded.where("round_trip").select("doc_id", text_of(F.col("ids"), vocabulary))
     assert rows_of(decoded) == rows_of(documents(spark, [(doc_id, text or "") for doc_id, text in rows]))
