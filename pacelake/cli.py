@@ -80,8 +80,10 @@ def _renew(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Merge the small files of a table of landed responses, by endpoint and month."""
-    print(f"Months rewritten: {len(compact_responses(_warehouse(options), options.table))}")
+    """Merge the small files of a table of landed responses, and print the SQL that drops the replaced ones."""
+    warehouse = _warehouse(options)
+    print(f"-- Months rewritten: {len(compact_responses(warehouse, options.table))}")
+    print(warehouse.drop_statements(warehouse.superseded(options.table)))
 
 
 def _clean(options: argparse.Namespace) -> None:
