@@ -6,23 +6,26 @@ are set so that no shard exceeds its capacity, and the documents that gain most
 without links cut no edge wherever they go, so they are dealt last, into the room that is left.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacelake.functions.columns import record
 from pacelake.llm.corpus import doc_id, text_or_empty, whole_row
 from pacelake.operators.graphs import both_ways
-from pacelake.operators.joins import HotKeys, join_lookup, join_salted
+from pacelake.operators.joins import HotKeys, join_salted
 from pacelake.workspace import stage
 
 # The quotas have a cell for each pair of shards, and are worked out in the application's memory.
-MAX_SHARDS = 1024
+MAX_SHARDS = 512
+
+# Wishes are served in order of gain and then of the crowd around the neighbour, each in this many classes.
+_CLASSES = 4
+_WISH = ["turn", "shard", "target"]
 
-_RANKING_BUCKETS = 1024
+_RANKING_BUCKETS = 2**16
 
 
 def equal_text_links(docs: DataFrame) -> DataFrame:
@@ -36,38 +39,27 @@ def equal_text_links(docs: DataFrame) -> DataFrame:
 def assign_shards(docs: DataFrame, links: DataFrame, shards: int, iterations: int = 12) -> DataFrame:
     """Each `doc_id` with its `shard` and its `slot` there, both gapless from 0.
 
-    The shards' numbers of documents are at most one apart. `links` has pairs of ids `a` and `b`;
-    loops, repeats and links to unknown or null ids are ignored. The result depends on the ids and
-    links alone, not on their order or partitioning.
+    The shards' numbers of documents are at most one apart. `links` has pairs of ids `a` and `b`. A
+    repeated link weighs more; loops and links to unknown or null ids draw nobody. The result depends
+    on the ids and links alone, not on their order or partitioning.
 
     Rows that share an id are one document, and so are all rows without one. No rows give no rows.
+    No column but the id is read.
     """
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"The number of shards must be from 1 to {MAX_SHARDS}.")
-    nodes = stage(docs.select(doc_id().alias("node")).distinct(), "nodes")
-    capacity = _even_split(nodes.count(), shards)
-    arcs = _arcs(links, nodes)
-    linked = stage(arcs.select("node").distinct(), "linked")
-    labels = stage(_ranked(linked).select("node", (F.col("rank") % shards).cast("int").alias("shard")), "labels")
-    room = capacity - _even_split(linked.count(), shards)
-
-    hubs = HotKeys(arcs, ["neighbour"])
-    for iteration in range(iterations):
-        # Neighbours that move at once may pass each other. So at first all follow smaller ids, and later half wait.
-        followed = arcs if iteration else arcs.where(F.col("neighbour") < F.col("node"))
-        ready = F.xxhash64("node", F.lit(iteration)) > 0 if iteration else F.lit(True)
-        wishes = stage(_wishes(followed, labels, hubs).withColumn("ready", ready), "wishes")
-        waiting, demand = _demand(wishes, shards)
-        if iteration and not move_quotas(waiting + demand, room).any():
-            break
-        if (quotas := move_quotas(demand, room)).any():
-            labels = stage(_moved(labels, wishes.where("ready"), quotas), "labels")
-            room = room + quotas.sum(axis=1) - quotas.sum(axis=0)
+    arcs = stage(both_ways(links.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a <> b")), "arcs")
+    # Dealing the best connected first gives the largest groups different shards to gather in.
+    deal = _Queues(stage(_nodes(docs, arcs), "nodes"), [], ["tier"], _RANKING_BUCKETS // 16)
+    dealt = stage(deal.ranked(), "dealt")
+    total, linked = deal.sizes["count"].sum(), deal.sizes.query("tier <= 0")["count"].sum()
 
-    loose = _ranked(stage(join_lookup(nodes, linked, ["node"], "left_anti"), "loose"))
-    filled_before = F.size(F.filter(F.lit(np.cumsum(room).tolist()), lambda end: end <= F.col("rank")))
-    placed = stage(labels.union(loose.select("node", filled_before)), "placed")
-    return _ranked(placed, ["shard"], seed=1).select(F.col("node").alias("doc_id"), "shard", F.col("rank").alias("slot"))
+    labels = dealt.where(F.col("tier") <= 0).select("node", "tier", (F.col("rank") % shards).cast("int").alias("shard"))
+    labels, room = _propagate(labels, arcs, _even_split(total, shards) - _even_split(linked, shards), iterations)
+    filled_before = F.size(F.filter(F.lit((linked + np.cumsum(room)).tolist()), lambda end: end <= F.col("rank")))
+    placed = labels.select("node", "shard").union(dealt.where(F.col("tier") > 0).select("node", filled_before))
+    slots = _Queues(placed, ["shard"], [], _RANKING_BUCKETS // shards).ranked()
+    return slots.select(F.col("node").alias("doc_id"), "shard", F.col("rank").alias("slot"))
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
@@ -76,15 +68,17 @@ def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
     A large shard becomes several files, each with a range of slots in order.
     """
     placed = join_salted(docs.select(doc_id(), whole_row()), assignment, ["doc_id"]).select("shard", "slot", "row")
-    placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.parquet(folder, partitionBy="shard")
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.parquet(folder, partitionBy="shard")
 
 
 def move_quotas(demand: np.ndarray, room: np.ndarray) -> np.ndarray:
     """How many of the `demand[source, target]` documents may move, given each shard's free `room`.
 
-    Exchanges need no room. The other wishes get what is free, or is freed by granted moves.
+    Exchanges and rings need no room. The other wishes get what is free, or is freed by granted moves.
     """
     quotas, room = np.minimum(demand, demand.T), room.copy()
+    quotas += _rings(demand - quotas)
     for _ in range(len(room)):
         targets = np.flatnonzero((room > 0) & (demand > quotas).any(axis=0))
         if not len(targets):
@@ -98,58 +92,112 @@ def move_quotas(demand: np.ndarray, room: np.ndarray) -> np.ndarray:
     return quotas
 
 
+def _rings(demand: np.ndarray) -> np.ndarray:
+    """The part of the demand that goes round in circles, found by a depth-first walk."""
+    left, dead_end = demand.copy(), np.zeros(len(demand), bool)
+    for start in range(len(demand)):
+        path = [start]
+        while path:
+            onward = np.flatnonzero((left[path[-1]] > 0) & ~dead_end)
+            if not len(onward):
+                dead_end[path.pop()] = True
+            elif onward[0] in path:
+                ring = path[path.index(onward[0]) :]
+                left[ring, np.roll(ring, -1)] -= left[ring, np.roll(ring, -1)].min()
+                del path[len(path) - len(ring) + 1 :]
+            else:
+                path.append(onward[0])
+    return demand - left
+
+
 def _even_split(total: int, shards: int) -> np.ndarray:
     return total // shards + (np.arange(shards) < total % shards)
 
 
-def _arcs(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each link between two different known documents from both ends, as `node` and `neighbour`."""
-    a, b = F.col("a").cast("long"), F.col("b").cast("long")
-    edges = known = stage(links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct(), "edges")
-    for end in ("a", "b"):
-        known = HotKeys(edges, [end]).join(known, nodes.toDF(end), "left_semi")
-    return stage(both_ways(known), "arcs")
+class _Queues:
+    """Nodes in one queue per value of `groups`, ordered by `first_by`, which has few values, and then as if shuffled.
 
+    No task sees a whole queue. Nodes are numbered within hash `buckets`, and only the `sizes` of
+    those, whose number doesn't depend on the data, are collected and added up.
+    """
 
-def _wishes(arcs: DataFrame, labels: DataFrame, hubs: HotKeys) -> DataFrame:
-    """Each `node` that would cut fewer edges in a `target` shard; a lower `priority` is a greater gain."""
-    heard = hubs.join(arcs, labels.toDF("neighbour", "target"))
-    votes = heard.groupBy("node", "target").agg(F.count("*").alias("votes")).join(labels, "node")
-    tallied = votes.groupBy("node", "shard").agg(
-        F.max(record(votes="votes", lot=F.xxhash64("node", "target"), target="target")).alias("best"),
-        F.sum(F.when(F.col("target") == F.col("shard"), F.col("votes")).otherwise(0)).alias("at_home"),
-    )
-    gain = F.col("best.votes") - F.col("at_home")
-    return tallied.where(gain > 0).select("node", "shard", "best.target", (-F.floor(F.log2(gain))).alias("priority"))
+    def __init__(self, nodes: DataFrame, groups: list[str], first_by: list[str], buckets: int):
+        self._groups, self._cell = groups, [*groups, *first_by, "bucket"]
+        bucket = F.pmod(F.xxhash64("node", F.lit(buckets)), max(buckets, 1))
+        self._nodes = nodes.withColumn("bucket", bucket.cast("int"))
+        self.sizes = self._nodes.groupBy(*self._cell).count().toArrow().to_pandas().sort_values(self._cell)
+
+    def ranked(self, **of_queue: np.ndarray) -> DataFrame:
+        """The nodes with their gapless `rank`, and with further columns from arrays that `groups` index."""
+        counts, keys = self.sizes["count"], [self.sizes[name].to_numpy() for name in self._groups]
+        cells = self.sizes[self._cell].assign(before=(counts.groupby(keys) if keys else counts).cumsum() - counts)
+        cells = cells.assign(**{name: values[tuple(keys)] for name, values in of_queue.items()})
+        lookup = self._nodes.sparkSession.createDataFrame(pa.Table.from_pandas(cells, preserve_index=False))
+        in_cell = Window.partitionBy(*self._cell).orderBy("node")
+        numbered = self._nodes.withColumn("number", F.row_number().over(in_cell)).join(F.broadcast(lookup), self._cell)
+        return numbered.withColumn("rank", F.col("before") + F.col("number") - 1).drop("bucket", "before", "number")
+
+
+def _nodes(docs: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Each document as a `node` with its `tier`: 1 without links, 0 with one, and one less with each doubling."""
+    ends = docs.select(doc_id().alias("node"), F.lit(0).alias("links")).union(arcs.select("node", F.lit(1)))
+    degrees = ends.groupBy("node").agg(F.sum("links").alias("degree"), (F.min("links") == 0).alias("is_known"))
+    return degrees.where("is_known").select("node", F.coalesce(-F.floor(F.log2("degree")), F.lit(1)).alias("tier"))
+
+
+def _propagate(labels: DataFrame, arcs: DataFrame, room: np.ndarray, iterations: int) -> tuple[DataFrame, np.ndarray]:
+    """The labels once no more wish can be granted, and the room that they leave in each shard."""
+    hubs, shards = HotKeys(arcs, ["neighbour"]), len(room)
+    for iteration in range(iterations):
+        labels = stage(_with_wishes(labels, arcs, hubs), "wishes")
+        wishing = F.col("target").isNotNull()
+        queues = _Queues(labels.where(wishing), _WISH, ["priority"], _RANKING_BUCKETS // shards**2)
+        quotas = np.zeros((2, shards, shards), np.int64)
+        for turn in (iteration % 2, 1 - iteration % 2):
+            if not quotas.any():
+                quotas[turn], room = _quotas_by_priority(queues.sizes[queues.sizes["turn"] == turn], room)
+        if not quotas.any():
+            break
+        granted = F.when(F.col("rank") < F.col("quota"), F.col("target")).otherwise(F.col("shard"))
+        moved = queues.ranked(quota=quotas).select("node", "tier", granted)
+        labels = labels.where(~wishing).select("node", "tier", "shard").union(moved)
+    return labels, room
 
 
-def _demand(wishes: DataFrame, shards: int) -> np.ndarray:
-    """The number of wishes by readiness, source and target."""
-    counts = wishes.groupBy(F.col("ready").cast("int"), "shard", "target").count().toArrow()
-    *cell, count = (column.to_numpy() for column in counts.columns)
-    demand = np.zeros((2, shards, shards), np.int64)
-    demand[tuple(cell)] = count
-    return demand
+def _with_wishes(labels: DataFrame, arcs: DataFrame, hubs: HotKeys) -> DataFrame:
+    """The labels, with the `target` shard in which a node would cut fewer edges; a lower `priority` is served first.
 
+    Neighbours that move at once may pass each other, so those who follow a smaller id have a `turn` of their own.
+    """
+    heard = hubs.join(arcs, labels.toDF("neighbour", "neighbour_tier", "target"))
+    own = labels.withColumn("target", F.col("shard"))
+    votes = heard.unionByName(own, allowMissingColumns=True).groupBy("node", "target").agg(
+        F.count("neighbour").alias("votes"),
+        *[F.min(name).alias(name) for name in ("neighbour", "neighbour_tier", "tier", "shard")],
+    )
+    tallied = votes.groupBy("node").agg(
+        *[F.min(name).alias(name) for name in ("tier", "shard")],
+        F.max(F.when(F.col("shard").isNotNull(), F.col("votes"))).alias("at_home"),
+        F.min(record(lack=-F.col("votes"), lead="neighbour", tier="neighbour_tier", target="target")).alias("best"),
+    )
 
-def _moved(labels: DataFrame, wishes: DataFrame, quotas: np.ndarray) -> DataFrame:
-    """The labels after the best wishes of each pair of shards, up to its quota, are granted."""
-    source, target = np.nonzero(quotas)
-    table = pa.table({"shard": source.astype("i4"), "target": target.astype("i4"), "quota": quotas[source, target]})
-    queued = wishes.join(F.broadcast(labels.sparkSession.createDataFrame(table)), ["shard", "target"])
-    moves = _ranked(queued, ["shard", "target"], ["priority"]).where(F.col("rank") < F.col("quota"))
-    moved = labels.join(moves.select("node", "target"), "node", "left")
-    return moved.select("node", F.coalesce("target", "shard").alias("shard"))
+    def class_of(value: Column) -> Column:
+        return F.least(F.floor(value), F.lit(_CLASSES - 1))
 
+    gain = -F.col("best.lack") - F.col("at_home")
+    return tallied.where(F.col("shard").isNotNull()).select(
+        *labels.columns,
+        F.when(gain > 0, F.col("best.target")).alias("target"),
+        (F.col("best.lead") > F.col("node")).cast("int").alias("turn"),
+        (class_of(-F.col("best.tier") / 3) - _CLASSES * class_of(F.log2(gain))).cast("int").alias("priority"),
+    )
 
-def _ranked(nodes: DataFrame, groups: Sequence[str] = (), first_by: Sequence[str] = (), seed: int = 0) -> DataFrame:
-    """Add a gapless `rank` in each group: by `first_by`, which has few values, and then as if shuffled.
 
-    No task sees a whole group. Nodes are numbered in hash buckets, and the buckets' sizes are added up.
-    """
-    cell = [*groups, *first_by, "bucket"]
-    bucketed = nodes.withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), "node"), _RANKING_BUCKETS))
-    running = F.sum("count").over(Window.partitionBy(*groups).orderBy(*first_by, "bucket"))
-    before = bucketed.groupBy(*cell).count().select(*cell, (running - F.col("count")).alias("before"))
-    numbered = bucketed.withColumn("number", F.row_number().over(Window.partitionBy(*cell).orderBy("node")))
-    return numbered.join(before, cell).select(*nodes.columns, (F.col("before") + F.col("number") - 1).alias("rank"))
+def _quotas_by_priority(wishes: pd.DataFrame, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The quotas for counted wishes, each priority getting the room that the better ones leave; and the room left."""
+    demand, quotas = np.zeros((2, len(room), len(room)), np.int64)
+    for _, equal in wishes.groupby("priority"):
+        np.add.at(demand, (equal["shard"], equal["target"]), equal["count"])
+        granted = move_quotas(demand - quotas, room)
+        quotas, room = quotas + granted, room + granted.sum(axis=1) - granted.sum(axis=0)
+    return quotas, room
