@@ -2,7 +2,9 @@
 
 import logging
 from collections.abc import Sequence
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -69,30 +71,15 @@ def refresh(
     The two tables go to `target` if there is one. The quarantine always goes to the warehouse.
     With `keep_others`, the stored rows of athletes whom no record names stay.
     """
-    options = {"strict": strict, "target": target, "keep_others": keep_others}
-    results = [refresh_table(warehouse, responses, payload, **options) for payload in PAYLOADS]
+    results = _refresh(warehouse, responses, PAYLOADS, strict, target, keep_others)
     if strict and not all(result.replaced for result in results):
         raise RefreshRefused(results)
     return results
 
 
-def refresh_table(
-    warehouse: Warehouse,
-    responses: DataFrame,
-    payload: Payload,
-    *,
-    strict: bool = False,
-    target: Store | None = None,
-    keep_others: bool = False,
-) -> TableRefresh:
+def refresh_table(warehouse: Warehouse, responses: DataFrame, payload: Payload) -> TableRefresh:
     """Refresh one endpoint's table and its quarantine. Bodies are screened once; no row is shuffled."""
-    with cached(screening.screen(responses, payload)) as screened:
-        bad, invalid = _quarantine(warehouse, screened, payload)
-        is_acceptable = not strict or bad + invalid == 0
-        replaced = is_acceptable and _replace(target or warehouse, screened, payload, keep_others)
-    result = TableRefresh(payload.table, replaced, bad, invalid)
-    logger.info("%s", result)
-    return result
+    return _refresh(warehouse, responses, [payload])[0]
 
 
 def refresh_from_folder(warehouse: Warehouse, folder: str, payload: Payload = ACTIVITY) -> TableRefresh:
@@ -142,6 +129,27 @@ def describe_stored(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, reports, empty_frame(warehouse.spark, _STORED_COLUMNS))
 
 
+def _refresh(
+    warehouse: Warehouse,
+    responses: DataFrame,
+    payloads: Sequence[Payload],
+    strict: bool = False,
+    target: Store | None = None,
+    keep_others: bool = False,
+) -> list[TableRefresh]:
+    """Screen the endpoints side by side, and replace their tables one after the other."""
+    results = []
+    with ExitStack() as caches, ThreadPoolExecutor() as pool:
+        frames = [caches.enter_context(cached(screening.screen(responses, payload))) for payload in payloads]
+        flaws = pool.map(partial(_quarantine, warehouse), frames, payloads)
+        for screened, payload, (bad, invalid) in zip(frames, payloads, flaws, strict=True):
+            is_acceptable = not strict or bad + invalid == 0
+            replaced = is_acceptable and _replace(target or warehouse, screened, payload, keep_others)
+            results.append(TableRefresh(payload.table, replaced, bad, invalid))
+            logger.info("%s", results[-1])
+    return results
+
+
 def _quarantine(warehouse: Warehouse, screened: DataFrame, payload: Payload) -> tuple[int, int]:
     """Store the refused rows; return the numbers of bad responses and of invalid records."""
     counts, is_response = Observation(), F.col("verdict") == screening.BAD_RESPONSE
