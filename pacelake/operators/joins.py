@@ -9,6 +9,7 @@ matches a null key. There are three ways to join it:
 - `join_small_lookup` counts the lookup first, and shuffles nothing if it is small.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -31,16 +32,21 @@ class HotKeys:
 
     There is at most one per shuffle partition, so they are safe to broadcast, and no key left out
     has more rows than an average partition. Which keys are found never changes a result.
+
+    `hot_rows` lowers the session's threshold. A key's rows are spread by the partition that they come
+    from, or more finely by a column `spread_by` in which they differ.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], hot_rows: float = math.inf, spread_by: str | None = None):
         spark, partitions = rows.sparkSession, shuffle_partitions(rows.sparkSession)
-        threshold = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        threshold = min(int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))), hot_rows)
         fraction = min(_SAMPLED_ROWS_OF_A_HOT_KEY / threshold, 1.0)
         sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
         hot = sizes.where(F.col("_rows") > fraction * threshold).orderBy(F.desc("_rows")).limit(partitions).toArrow()
 
         self.keys = keys
+        # Copies have no column to tell them apart, and a random salt could differ when a task is retried.
+        self._lot = F.xxhash64(spread_by) if spread_by else F.spark_partition_id()
         self.frame: DataFrame | None = None
         if hot.num_rows:
             salts = F.ceil(F.col("_rows") * partitions / sum(hot["_rows"].to_pylist()))
@@ -53,8 +59,7 @@ class HotKeys:
             return join_lookup(rows, lookup, keys, how)
         salts = F.coalesce("_salts", F.lit(1))
         rows, lookup = (join_lookup(side, self.frame, self.keys, "left") for side in (rows, lookup))
-        # Copies have no column to tell them apart, and a random salt could differ when a task is retried.
-        rows = rows.withColumn("_salt", F.spark_partition_id() % salts).drop("_salts")
+        rows = rows.withColumn("_salt", F.pmod(self._lot, salts)).drop("_salts")
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
         return join_lookup(rows, lookup, [*keys, "_salt"], how).drop("_salt")
 
