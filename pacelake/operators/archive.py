@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.functions.clock import clock_seconds, clock_time
-from pacelake.operators.joins import BROADCAST_ROWS, join_lookup
+from pacelake.operators.joins import BROADCAST_ROWS
 from pacelake.workspace import stage
 
 _PERIODS = 32
@@ -19,7 +19,7 @@ def chosen_responses(archive: DataFrame, chosen: DataFrame, broadcast_rows: int
     The chosen ones' time span is cut into periods, and the ranges of times and ids in each become
     a filter on the scan, which skips the files and row groups outside them. A late row therefore
     adds its own little range, not everything since. Up to `broadcast_rows` ids are then broadcast,
-    and no body is shuffled at all; beyond that, only those within the ranges are.
+    and no body is shuffled at all. Beyond that, a bitmap of bounded size sifts them before the shuffle.
     """
     chosen = stage(chosen.select("response_id", clock_seconds("fetched_at").alias("second")), "chosen")
     count, first, last = chosen.agg(F.count("*"), F.min("second"), F.max("second")).first()
@@ -33,6 +33,16 @@ def chosen_responses(archive: DataFrame, chosen: DataFrame, broadcast_rows: int
             F.min("second"), F.max("second"), F.min("response_id"), F.max("response_id")
         ).collect()
     ]
-    ids = chosen.select("response_id")
-    ids = F.broadcast(ids) if count <= broadcast_rows else ids
-    return join_lookup(archive.where(reduce(or_, ranges)), ids, ["response_id"], "left_semi")
+    ids, nearby = chosen.select("response_id"), archive.where(reduce(or_, ranges))
+    if count <= broadcast_rows:
+        return nearby.join(F.broadcast(ids), "response_id", "left_semi")
+    return _sifted(nearby, ids).join(ids, "response_id", "left_semi")
+
+
+def _sifted(responses: DataFrame, ids: DataFrame) -> DataFrame:
+    """The responses with one of these ids, and the few others whose id falls on the same bit of a bitmap."""
+    cell = F.pmod(F.xxhash64(F.shiftright("response_id", 6)), BROADCAST_ROWS)
+    bit = F.expr("shiftleft(1L, int(response_id & 63))")
+    bitmap = ids.groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (cell == F.col("_cell")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return responses.join(F.broadcast(bitmap), is_set, "left_semi")

@@ -79,8 +79,10 @@ def test_bodies_of_responses_that_are_not_chosen_reach_no_shuffle(table, configu
     archive = table("responses")
     newest = archive.orderBy(archive.response_id.desc()).limit(1)
     assert shuffles(physical_plan(chosen_responses(archive, newest))) == 0
-    too_many_to_broadcast = physical_plan(chosen_responses(archive, newest, broadcast_rows=0))
-    assert f"GreaterThanOrEqual(response_id,{newest.first().response_id})" in too_many_to_broadcast
+    too_many_to_broadcast = chosen_responses(archive, newest, broadcast_rows=0)
+    sifted_scan = rf"BroadcastHashJoin .*_cell.*GreaterThanOrEqual\(response_id,{newest.first()[0]}\)"
+    assert re.search(sifted_scan, physical_plan(too_many_to_broadcast), re.DOTALL)
+    assert too_many_to_broadcast.collect() == newest.collect()
 
 
 def test_the_link_audit_needs_no_whole_activity_after_its_one_pass(table):
