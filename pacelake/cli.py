@@ -119,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     catalog, jdbc, fetch, strict, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     catalog.add_argument("--database", help="the catalog database; by default the current one")
     jdbc.add_argument("--jdbc-url", help="keep the tables in this relational database instead")
+    jdbc.add_argument("--jdbc-class", help="the JDBC class to connect with, if its jar comes from --jars or --packages")
     jdbc.add_argument("--jdbc-schema", help="the tables' schema there")
     fetch.add_argument("accounts", help=_INPUT_HELP)
     fetch.add_argument("--rate", type=float, default=_DEFAULT_RATE, help="requests per second over the whole cluster")
@@ -178,7 +179,8 @@ def _store(options: argparse.Namespace) -> Store:
     if not options.jdbc_url:
         return _warehouse(options)
     login = {key: os.environ[variable] for key, variable in _JDBC_VARIABLES.items() if variable in os.environ}
-    return Database(_session(), options.jdbc_url, login, options.jdbc_schema)
+    jdbc_class = {"driver": options.jdbc_class} if options.jdbc_class else {}
+    return Database(_session(), options.jdbc_url, login | jdbc_class, options.jdbc_schema)
 
 
 def _limits(options: argparse.Namespace) -> FetchLimits:
