@@ -2,6 +2,9 @@
 
 Spark's Arrow batches are too large for code that needs dozens of bytes per byte of text, so they
 are cut again here. A row is never cut; one that is larger than a chunk ends its chunk.
+
+The batches themselves are held several times, outside the heap. Unless the session has its own
+BATCH_BYTES_SETTING, it therefore gets a smaller one than Spark's default.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -11,13 +14,15 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 CHUNK_BYTES = 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+_BATCH_BYTES = 2**22
 _ROW_BYTES = 64
 
 Columns = Mapping[str, Any]
@@ -30,6 +35,8 @@ def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) ->
         cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // chunk_bytes)) + 1
         for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
             yield batch.slice(start, end - start)
+    # The worker process outlives the task.
+    pa.default_memory_pool().release_unused()
 
 
 def fold_chunks(
@@ -45,6 +52,7 @@ def fold_chunks(
         for columns in function(chunks(batches, chunk_bytes)):
             yield pa.RecordBatch.from_pydict(columns, fields)
 
+    _limit_batches(frame.sparkSession)
     readable = [F.make_valid_utf8(name).alias(name) if kind == "string" else name for name, kind in frame.dtypes]
     return frame.select(*readable).mapInArrow(apply, schema)
 
@@ -78,9 +86,15 @@ def map_values(
         for chunk in chunks((pa.record_batch({"value": array}) for array in arrays), chunk_bytes):
             yield function(chunk["value"]).cast(kind)
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)(values)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def _sizes(values: pa.Array) -> np.ndarray | int:
     """The rough size of each value of a text or list column."""
     if pa.types.is_list(values.type):

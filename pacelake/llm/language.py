@@ -65,7 +65,7 @@ _WORD_EVIDENCE = 6.0
 SWITCH_PENALTY = 10.0
 
 # A chunk of text takes memory for each language, so this is divided by their number.
-_SCORING_BYTES = 2**24
+_SCORING_BYTES = 2**23
 
 _RESULT = "struct<lang: string, score: double, spans: array<struct<lang: string, start: long, end: long>>>"
 
@@ -94,7 +94,7 @@ def train_language_model(labelled: DataFrame, sample_per_language: int = 5000) -
         rows = rows.withColumn("label", (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int"))
         lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(list(sizes.values()))[F.col("label")])
         sample, shape = rows.where(lot < sample_per_language).select("label", "text"), counts.shape
-        seen = fold_chunks(sample, lambda chunks: _count_features(chunks, shape), "cell long, count double", 2**22)
+        seen = fold_chunks(sample, lambda chunks: _count_features(chunks, shape), "cell long, count double")
         totals = seen.groupBy("cell").sum("count").toArrow()
         counts.flat[totals[0].to_numpy()] = totals[1].to_numpy()
 

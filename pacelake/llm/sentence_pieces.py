@@ -32,8 +32,6 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 SCORE_UNIT = 2**12
 _UNKNOWN_PENALTY = 10
 
-_CHUNK_BYTES = 2**22
-
 _EDIT = pa.struct({"start": pa.int32(), "end": pa.int32(), "ids": pa.list_(pa.int32())})
 _ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(_EDIT)}))
 _ENCODING = (
@@ -98,7 +96,7 @@ def encoding_of(text: Column, vocabulary: Vocabulary, n_best: int = 4) -> Column
     if n_best < 1:
         raise ValueError("n_best must be at least 1.")
     readable = F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
-    return map_values(readable, _Encoder(vocabulary, n_best), _ENCODING, _CHUNK_BYTES)
+    return map_values(readable, _Encoder(vocabulary, n_best), _ENCODING)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> DataFrame:
