@@ -8,10 +8,10 @@ candidates if they collide in at least T lists, and are linked if their full set
   merely probed to finish a count (Li, Lu and Lu, "Efficient Merging and Filtering Algorithms for
   Approximate String Searches", 2008).
 - **Skip merging.** A list is first merged with one *pivot* member, which connects a flood of near
-  copies in linear time. After that, pairs that are already connected are skipped, and so are the
-  members of a crowded list whose own shingles rule out every partner, as in a flood of pages made
-  from one template. What is left is merged in tiles of bounded size, so no list is capped and none
-  is expanded into its pairs.
+  copies in linear time. The lists that share a pivot are then merged as one *circle*. There, pairs
+  that are already connected are skipped, and so are the members of a crowd whose own shingles rule
+  out every partner, as in a flood of pages from one template. What is left is merged in tiles of
+  bounded size, so no list is capped and none is expanded into its pairs.
 """
 
 import numpy as np
@@ -31,10 +31,10 @@ from pacelake.workspace import stage
 TILE_SHINGLES = 2**19
 _LEAST_WEIGHT = 2**10
 
-# A list whose members would be copied to more tiles than this is crowded: counting their shingles costs less.
+# A circle whose members would be copied to more tiles than this is a crowd: counting their shingles costs less.
 _FEW_TILES = 3
 
-_TILE = ["token", "left_block", "right_block"]
+_TILE = ["pivot", "left_block", "right_block"]
 
 
 def find_near_duplicates(
@@ -42,9 +42,10 @@ def find_near_duplicates(
 ) -> DataFrame:
     """Each `doc_id` with `n_shingles`, `component_id`, the smallest id that links lead to, and `kept`.
 
-    Words are the runs between ASCII white space, with A to Z in lower case. A null or blank text
-    has no shingles and no links. Rows that share an id are one document, judged by the one of
-    their texts with the least hash. Rows without an id are left out. No rows give no rows.
+    Words are the runs between ASCII white space, with A to Z in lower case. A null or blank text has no
+    shingles and no links. Rows that share an id are one document, judged by the one of their texts with
+    the least hash. Rows without an id are left out. No rows give no rows. A text of any length is read
+    whole, and other columns are ignored.
     """
     texts = identified(docs).where(F.col("doc_id").isNotNull())
     everyone = signed(texts, similarity.shingle_words, similarity.screening_coordinates)
@@ -83,38 +84,45 @@ def _shared_postings(signatures: DataFrame) -> DataFrame:
     return join_salted(postings, lists, ["token"])
 
 
-def _components(profiles: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
-    """The `component` of each linked `node`."""
-    needed = similarity.required_collisions(similarity.coordinates)
+def _index(profiles: DataFrame, needed: int) -> DataFrame:
+    """The documents that are in enough shared `lists`, with those, shortest first; `reach` sums their lengths."""
     ordered = F.sort_array(F.collect_list(F.struct("length", "token")))
     index = _shared_postings(profiles).groupBy("doc_id").agg(ordered.alias("lists"), F.sum("length").alias("reach"))
-    index = index.where(F.size("lists") >= needed).join(profiles.select("doc_id", "n_shingles"), "doc_id")
-    index = stage(index.withColumn("tokens", F.col("lists.token")), "index")
-    prefix = F.slice("lists", 1, F.size("lists") - needed + 1)
-    postings = index.select("doc_id", "n_shingles", "reach", F.inline(prefix))
+    return index.where(F.size("lists") >= needed).join(profiles.select("doc_id", "n_shingles"), "doc_id")
 
+
+def _circles(index: DataFrame, needed: int) -> DataFrame:
+    """Each document once per `pivot` of the lists in its prefix, with the `place` of the first such list."""
+    prefix = F.posexplode(F.slice("lists.token", 1, F.size("lists") - needed + 1)).alias("place", "token")
+    postings = index.select("doc_id", "n_shingles", "reach", prefix)
     # The member that collides most is the likeliest original of the others.
     best = F.max(F.struct("reach", "doc_id", "n_shingles"))
     pivots = postings.groupBy("token").agg(best["doc_id"].alias("pivot"), best["n_shingles"].alias("pivot_shingles"))
-    entries = join_salted(postings.drop("reach"), pivots, ["token"]).where(F.col("doc_id") != F.col("pivot"))
-    entries = stage(entries, "entries")
-    tokens, sets = index.select("doc_id", "tokens"), profiles.select("doc_id", "shingles")
-    hot_pivots = HotKeys(entries, ["pivot"])
-    links = _pivot_links(entries, hot_pivots, tokens, sets, similarity)
-    components = stage(connected_components(links), "components")
-
-    centred = hot_pivots.join(_with_component(entries, components), components.toDF("pivot", "centre"), "left")
+    members = join_salted(postings.drop("reach"), pivots, ["token"]).where(F.col("doc_id") != F.col("pivot"))
+    return members.groupBy("pivot", "pivot_shingles", "doc_id", "n_shingles").agg(F.min("place").alias("place"))
+
+
+def _components(profiles: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
+    """The `component` of each linked `node`."""
+    needed = similarity.required_collisions(similarity.coordinates)
+    index = stage(_index(profiles, needed), "index")
+    circles = stage(_circles(index, needed), "circles")
+    tokens, sets = index.select("doc_id", F.col("lists.token").alias("tokens")), profiles.select("doc_id", "shingles")
+    hot_pivots = HotKeys(circles, ["pivot"])
+    components = stage(connected_components(_pivot_links(circles, hot_pivots, tokens, sets, similarity)), "components")
+
+    centred = hot_pivots.join(_with_component(circles, components), components.toDF("pivot", "centre"), "left")
     members = centred.withColumn("stray", F.col("component") != F.coalesce("centre", "pivot"))
-    members = stage(_in_open_lists(members, tile_shingles), "open-lists")
+    members = stage(_in_open_circles(members, tile_shingles), "open-circles")
     most_blocks = members.agg(F.max("stray_blocks")).first()[0]
     if most_blocks is None:
         return components
     if most_blocks > _FEW_TILES:
-        members = _in_open_lists(stage(_hopeful(members, sets, similarity), "hopeful"), tile_shingles)
+        members = _in_open_circles(stage(_hopeful(members, sets, similarity), "hopeful"), tile_shingles)
 
-    schema = "token long, left_block long, right_block long, doc_id long, component long, partners array<long>"
+    schema = "pivot long, left_block long, right_block long, doc_id long, component long, partners array<long>"
     tiles = join_lookup(_tiled(members), tokens, ["doc_id"])
-    candidates = map_groups(tiles, _TILE, lambda tile: _merge_tile(tile, similarity), schema)
+    candidates = map_groups(tiles, _TILE, lambda tile: _merge_tile(tile, similarity, needed), schema)
     candidates = join_lookup(candidates, sets, ["doc_id"])
     links = map_groups(candidates, _TILE, lambda tile: _confirm_tile(tile, similarity), "a long, b long")
     return connected_components(links.union(components))
@@ -126,7 +134,7 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _pivot_links(
-    entries: DataFrame, hot_pivots: HotKeys, tokens: DataFrame, sets: DataFrame, similarity: Similarity
+    circles: DataFrame, hot_pivots: HotKeys, tokens: DataFrame, sets: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """The similar pairs of member `a` and pivot `b`. Sizes are tested first, then collisions, then full sets."""
     sizes = F.col("n_shingles"), F.col("pivot_shingles")
@@ -135,34 +143,30 @@ def _pivot_links(
         (tokens, common >= similarity.required_collisions(similarity.coordinates)),
         (sets, similarity.holds(common, *sizes)),
     ]
-    pairs = entries.where(similarity.holds(F.least(*sizes), *sizes)).select("doc_id", "pivot", *sizes).distinct()
+    pairs = circles.where(similarity.holds(F.least(*sizes), *sizes))
     for values, test in tests:
         with_pivot = hot_pivots.join(pairs, values.toDF("pivot", "theirs"))
         pairs = join_lookup(with_pivot, values.toDF("doc_id", "ours"), ["doc_id"]).where(test).drop("ours", "theirs")
     return pairs.select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
 
 
-def _in_open_lists(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """The members of the lists that still span several components, with their list's numbers of blocks.
+def _in_open_circles(members: DataFrame, tile_shingles: int) -> DataFrame:
+    """The members of the circles that still span several components, with their circle's numbers of blocks.
 
-    A *stray* is a member that is not connected to its list's pivot.
+    A *stray* is a member that is not connected to the pivot.
     """
-    members = members.select("token", "length", "pivot", "doc_id", "n_shingles", "component", "stray")
+    members = members.select("pivot", "doc_id", "n_shingles", "place", "component", "stray")
     weight = F.least(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)), F.lit(tile_shingles))
-    lists = members.groupBy("token", "length", "pivot").agg(
+    circles = members.groupBy("pivot").agg(
         (F.min("component") != F.max("component")).alias("open"),
-        F.bit_xor(F.xxhash64("doc_id")).alias("members"),
         F.ceil(F.sum(F.when(F.col("stray"), weight).otherwise(0)) / tile_shingles).alias("stray_blocks"),
         F.ceil(F.sum(F.when(F.col("stray"), 0).otherwise(weight)) / tile_shingles).alias("other_blocks"),
     )
-    # Of lists with the same members, only the first can be where a pair meets first.
-    first = F.min(F.struct("length", "token", "stray_blocks", "other_blocks")).alias("first")
-    lists = lists.where("open").groupBy("pivot", "members").agg(first).select("first.*").drop("length")
-    return attach(members, lists, ["token"])
+    return attach(members, circles.where("open").drop("open"), ["pivot"])
 
 
 def _hopeful(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members, but for those of crowded lists that provably have no partner there.
+    """The members, but for those of crowds that provably have no partner there.
 
     A shingle that only one document of the crowds has is in every union and in no intersection.
     """
@@ -174,29 +178,32 @@ def _hopeful(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
 
     size, own = F.col("n_shingles"), F.coalesce("own", F.lit(0))
     crowds = stage(crowds.join(owned, "doc_id", "left").where(similarity.holds(size - own, size, size - own)), "crowds")
-    least = crowds.groupBy("token").agg(F.min(size).alias("least_size"), F.min(own).alias("least_own"))
+    least = crowds.groupBy("pivot").agg(F.min(size).alias("least_size"), F.min(own).alias("least_own"))
     best_partner = F.greatest("least_size", size - own + F.col("least_own"))
-    hopeful = join_salted(crowds, least, ["token"]).where(similarity.holds(size - own, size, best_partner))
+    hopeful = join_salted(crowds, least, ["pivot"]).where(similarity.holds(size - own, size, best_partner))
     return members.where(~is_crowded).union(hopeful.select(*members.columns))
 
 
 def _tiled(members: DataFrame) -> DataFrame:
-    """Deal a list's strays to its first blocks, each of which meets itself and all later blocks in a tile."""
+    """Deal a circle's strays to its first blocks, each of which meets itself and all later blocks in a tile."""
     stray, strays, others, lot = F.col("stray"), F.col("stray_blocks"), F.col("other_blocks"), F.xxhash64("doc_id")
     block = F.when(stray, F.pmod(lot, strays)).otherwise(strays + F.pmod(lot, others))
     met = F.sequence(F.lit(0), F.when(stray, strays + others).otherwise(strays) - 1)
     dealt = members.withColumn("block", block).withColumn("met", F.explode(met))
     sides = F.least("block", "met").alias("left_block"), F.greatest("block", "met").alias("right_block")
-    return dealt.select("token", *sides, "block", "doc_id", "n_shingles", "component")
+    return dealt.select("pivot", *sides, "block", "doc_id", "n_shingles", "place", "component")
+
 
+def _merge_tile(tile: pa.RecordBatch, similarity: Similarity, needed: int) -> Columns:
+    """The tile's documents that are in a candidate pair; the left one of a pair lists the other as a partner.
 
-def _merge_tile(tile: pa.RecordBatch, similarity: Similarity) -> Columns:
-    """The tile's documents that are in a candidate pair; the left one of a pair lists the other as a partner."""
-    token, left_block, right_block = (tile[name][0].as_py() for name in _TILE)
+    A pair that shares a list before those of this circle is left to that list's circle.
+    """
+    _, left_block, right_block = (tile[name][0].as_py() for name in _TILE)
     ids, sizes, component, block = (tile[name].to_numpy() for name in ("doc_id", "n_shingles", "component", "block"))
     tokens, offsets = flattened(tile["tokens"])
     member = owners(offsets)
-    earlier = np.arange(len(tokens)) < np.flatnonzero(tokens == token)[member]
+    earlier = np.arange(len(tokens)) < (offsets[:-1] + tile["place"].to_numpy())[member]
     _, column, lengths = np.unique(tokens, return_inverse=True, return_counts=True)
     shared, column = lengths[column] > 1, np.cumsum(lengths > 1)[column] - 1
     left, right = np.flatnonzero(block == left_block), np.flatnonzero(block == right_block)
@@ -206,8 +213,8 @@ def _merge_tile(tile: pa.RecordBatch, similarity: Similarity) -> Columns:
         posted[member[counted], column[counted]] = 1
         return posted[left] @ posted[right].T
 
-    wanted = collisions(shared) >= similarity.required_collisions(similarity.coordinates)
-    wanted &= (collisions(shared & earlier) == 0) & (component[left, None] != component[right])
+    wanted = (collisions(shared) >= needed) & (collisions(shared & earlier) == 0)
+    wanted &= component[left, None] != component[right]
     wanted &= similarity.holds(np.minimum(sizes[left, None], sizes[right]), sizes[left, None], sizes[right])
     rows, columns = np.nonzero(np.triu(wanted) if left_block == right_block else wanted)
     partners = as_lists(ids[right[columns]], offsets_of(np.bincount(left[rows], minlength=len(ids))))
