@@ -5,7 +5,8 @@ that is rare, judged by the word counts of the whole corpus: two unusual words,
 Documents and items are joined on their seeds. The passage around each hit is then aligned with the
 item by Smith and Waterman's algorithm, which allows for replaced, added and dropped words.
 
-A bit set of fixed size filters the corpus's seeds before the join, so almost none is shuffled.
+A Bloom filter of bounded size sifts the corpus's seeds before the join. Only texts with a seed that
+passes are kept for it, so the others are never shuffled, however large the corpus is.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pacelake.llm.chunks import Columns, fold_chunks, map_chunks
 from pacelake.llm.corpus import IDENTITY, attach, identified, text_or_empty, without_documents
-from pacelake.llm.ragged import as_lists, flattened, hash_windows, offsets_of, owners
+from pacelake.llm.ragged import as_lists, as_structs, flattened, hash_windows, offsets_of, owners
 from pacelake.llm.words import split_terms
 from pacelake.operators.joins import join_salted
 from pacelake.workspace import stage
@@ -27,8 +28,12 @@ from pacelake.workspace import stage
 MATCH, MISMATCH, GAP = 2, 1, 1
 
 _WORD_BUCKETS = 2**16
-_FILTER_BITS = 2**25
 
+# The Bloom filter's 64-bit cells. Six bits of a seed at each shift pick one of its bits in its cell.
+_CELLS_PER_SEED, _MOST_CELLS = 16, 2**22
+_BIT_SHIFTS = (40, 46, 52)
+
+_SIFTED = "doc_id long, text_hash long, text string, hits array<struct<seed: long, at: long>>"
 _LEAKS = "doc_id long, text_hash long, item_id long, score long, similarity double, start long, end long"
 
 
@@ -61,43 +66,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     The columns are the IDENTITY, `item_id`, `score`, `similarity`, which is the share of the item's
     own score, and `start` and `end` in code points. Words are runs of letters and digits in any case.
 
-    Null and empty texts match nothing. Items with the same words count as the one with the least
-    id. Rows that agree in id and text count once, also if the id is null. No rows give no rows.
+    Null and empty texts match nothing. Items with the same words count as the one with the least id.
+    Rows that agree in id and text count once, also if the id is null. No rows give no rows. A text of
+    any length is read whole, and other columns are ignored.
     """
-    texts = identified(docs)
-    bits = _information(texts)
-    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty())
-    items = map_chunks(items, _item_words, "item_id long, words array<long>")
-    items = items.groupBy("words").agg(F.min("item_id").alias("item_id"))
-    items = stage(items.withColumn("item", F.xxhash64("words")), "items")
-    seeds = stage(_rare_seeds(items, bits, rule), "seeds")
-    wanted = _bit_set(seeds)
-
-    def probe(chunk: pa.RecordBatch) -> Columns:
-        words = split_terms(chunk["text"])
-        starts, found = _seeds(words.hashes(), words.offsets, bits, rule)
-        slots = found & (_FILTER_BITS - 1)
-        hit = wanted[slots >> 6] >> (slots & 63) & 1 == 1
-        rows = np.searchsorted(words.offsets, starts[hit], side="right") - 1
-        return {key: chunk[key].take(rows) for key in IDENTITY} | {"seed": found[hit], "at": starts[hit] - words.offsets[rows]}
-
-    hits = stage(map_chunks(texts, probe, "doc_id long, text_hash long, seed long, at long"), "hits")
-    pairs = attach(hits, seeds, ["seed"]).groupBy(*IDENTITY, "item")
-    pairs = pairs.agg(F.sort_array(F.collect_set(F.col("at") - F.col("offset"))).alias("diagonals"))
-    pairs = attach(pairs, items, ["item"], payload_bytes=8 * F.size("words"))
-    suspects = pairs.groupBy(*IDENTITY).agg(
-        F.collect_list(F.struct("item_id", "words", "diagonals")).alias("items"),
-        F.sum(64 + 8 * (F.size("words") + F.size("diagonals"))).alias("bytes"),
-    )
-    suspects = attach(texts, suspects, IDENTITY, payload_bytes=F.col("bytes"))
-    return map_chunks(suspects, lambda chunk: _extend(chunk, rule), _LEAKS).distinct()
+    return _search(docs, benchmark, rule)[1]
 
 
 def mark_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """For each row its `doc_id`, `contaminated`, the greatest `similarity` or 0, and its `leaks` by item."""
     leak = F.struct("item_id", "score", "similarity", "start", "end")
-    found = find_leaks(docs, benchmark, rule).groupBy(*IDENTITY).agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
-    return attach(identified(docs).drop("text"), found, IDENTITY, "left", 64 * F.size("leaks")).select(
+    rows, leaks = _search(docs, benchmark, rule)
+    found = leaks.groupBy(*IDENTITY).agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
+    return attach(rows, found, IDENTITY, "left", 64 * F.size("leaks")).select(
         "doc_id",
         F.col("leaks").isNotNull().alias("contaminated"),
         F.coalesce(F.array_max("leaks.similarity"), F.lit(0.0)).alias("similarity"),
@@ -122,6 +103,26 @@ def local_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return int(best.max()), int(best.argmax())
 
 
+def _search(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> tuple[DataFrame, DataFrame]:
+    """The IDENTITY of every row, and the leaks."""
+    texts = identified(docs)
+    bits = _information(texts)
+    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty())
+    items = map_chunks(items, _item_words, "item_id long, words array<long>")
+    items = items.groupBy("words").agg(F.min("item_id").alias("item_id"))
+    items = stage(items.withColumn("item", F.xxhash64("words")), "items")
+    seeds = stage(_rare_seeds(items, bits, rule), "seeds")
+    cells = _bloom_filter(seeds)
+    sifted = stage(map_chunks(texts, lambda chunk: _sift(chunk, bits, cells, rule), _SIFTED), "sifted")
+
+    pairs = attach(sifted.select(*IDENTITY, F.inline("hits")), seeds, ["seed"]).groupBy(*IDENTITY, "item")
+    pairs = pairs.agg(F.sort_array(F.collect_set(F.col("at") - F.col("offset"))).alias("diagonals"))
+    pairs = attach(pairs, items, ["item"], payload_bytes=8 * F.size("words"))
+    met = pairs.groupBy(*IDENTITY).agg(F.collect_list(F.struct("item_id", "words", "diagonals")).alias("items"))
+    suspects = join_salted(sifted.where(F.col("text").isNotNull()).drop("hits"), met, IDENTITY)
+    return sifted.select(*IDENTITY), map_chunks(suspects, lambda chunk: _extend(chunk, rule), _LEAKS).distinct()
+
+
 def _information(texts: DataFrame) -> np.ndarray:
     """The bits of information of a word, by hash bucket, from the word counts of all texts."""
 
@@ -131,7 +132,8 @@ def _information(texts: DataFrame) -> np.ndarray:
             counts += np.bincount(_buckets(split_terms(chunk["text"]).hashes()), minlength=_WORD_BUCKETS)
         yield {"bucket": np.flatnonzero(counts), "words": counts[counts > 0]}
 
-    totals = fold_chunks(texts.select("text"), count, "bucket long, words long").groupBy("bucket").sum("words").toArrow()
+    per_task = fold_chunks(texts.select("text"), count, "bucket long, words long")
+    totals = per_task.groupBy("bucket").sum("words").toArrow()
     counts = np.ones(_WORD_BUCKETS)
     counts[totals[0].to_numpy()] += totals[1].to_numpy()
     return np.rint(np.log2(counts.sum() / counts)).astype(np.int16)
@@ -174,13 +176,27 @@ def _rare_seeds(items: DataFrame, bits: np.ndarray, rule: LeakRule) -> DataFrame
     return counted.withColumn("rare", F.col("count") <= allowed).where("rare").select("item", "seed", "offset")
 
 
-def _bit_set(seeds: DataFrame) -> np.ndarray:
-    """A bit for each value of a seed's low bits. More seeds make it pass more, never larger."""
-    slot = f"pmod(seed, {_FILTER_BITS})"
-    cells = seeds.groupBy(F.expr(f"{slot} div 64")).agg(F.expr(f"bit_or(shiftleft(1L, int({slot} % 64)))")).toArrow()
-    wanted = np.zeros(_FILTER_BITS // 64, np.int64)
-    wanted[cells[0].to_numpy()] = cells[1].to_numpy()
-    return wanted
+def _bloom_filter(seeds: DataFrame) -> np.ndarray:
+    """The cells of a blocked Bloom filter. Beyond its bound, more seeds make it pass more, never larger."""
+    cells = np.zeros(min(_CELLS_PER_SEED * 2 ** seeds.count().bit_length(), _MOST_CELLS), np.int64)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in _BIT_SHIFTS)
+    filled = seeds.groupBy(F.pmod("seed", len(cells))).agg(F.expr(f"bit_or({bits})")).toArrow()
+    cells[filled[0].to_numpy()] = filled[1].to_numpy()
+    return cells
+
+
+def _sift(chunk: pa.RecordBatch, bits: np.ndarray, cells: np.ndarray, rule: LeakRule) -> Columns:
+    """Each row with the `hits` among its seeds, which pass the filter, and with its text only if there are any."""
+    words = split_terms(chunk["text"])
+    starts, seeds = _seeds(words.hashes(), words.offsets, bits, rule)
+    for shift in _BIT_SHIFTS:
+        passes = cells[seeds & (len(cells) - 1)] >> (seeds >> shift & 63) & 1 == 1
+        starts, seeds = starts[passes], seeds[passes]
+    offsets = np.searchsorted(starts, words.offsets)
+    return {key: chunk[key] for key in IDENTITY} | {
+        "text": chunk["text"].take(pa.array(np.arange(len(chunk)), mask=np.diff(offsets) == 0)),
+        "hits": as_lists(as_structs(seed=seeds, at=starts - words.offsets[owners(offsets)]), offsets),
+    }
 
 
 def _extend(chunk: pa.RecordBatch, rule: LeakRule) -> Columns:

@@ -11,7 +11,16 @@ from hypothesis import strategies as st
 from pacelake.llm import queries
 from pacelake.llm.decontamination import GAP, MATCH, MISMATCH, drop_contaminated, local_alignment, mark_leaks
 from pacelake.sources.tables import read_table
-from tests.llm.support import CLASHING, LARGE_CORPUS, LONG_TEXT, ODD_ROWS, by_id, documents, prose, with_clashing_columns
+from tests.llm.support import (
+    CLASHING,
+    LARGE_CORPUS,
+    LONG_TEXT,
+    ODD_ROWS,
+    by_id,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import frame, rows_of, sample_dir
 
 ITEMS = "item_id bigint, text string"
@@ -39,7 +48,8 @@ def test_the_job_flags_all_that_share_thirteen_words_with_an_item_and_none_that_
     known = {width: set().union(*[grams(item, width) for item in items]) for width in (5, 13)}
     found = by_id(queries.benchmark_leaks(spark, folder))
     for doc_id, doc in by_id(read_table(spark, folder, "documents")).items():
-        assert bool(grams(doc["text"], 13) & known[13]) <= found[doc_id]["contaminated"] <= bool(grams(doc["text"], 5) & known[5])
+        shares = {width: bool(grams(doc["text"], width) & known[width]) for width in known}
+        assert shares[13] <= found[doc_id]["contaminated"] <= shares[5]
     assert any(row["contaminated"] for row in found.values())
 
 
@@ -64,8 +74,10 @@ def test_edited_copies_are_found_but_not_a_phrase_a_template_or_the_same_words_i
 
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (6, f"{LONG_TEXT} {QUESTION}"), (None, QUESTION)]))
-    items = with_clashing_columns(frame(spark, [(1, None), (2, ""), (None, QUESTION), (4, QUESTION), (3, QUESTION)], ITEMS))
-    assert rows_of(mark_leaks(docs, items).where("contaminated").select("doc_id", "leaks.item_id")) == [(None, [3]), (6, [3])]
+    rows = [(1, None), (2, ""), (None, QUESTION), (4, QUESTION), (3, QUESTION)]
+    items = with_clashing_columns(frame(spark, rows, ITEMS))
+    flagged = mark_leaks(docs, items).where("contaminated")
+    assert rows_of(flagged.select("doc_id", "leaks.item_id")) == [(None, [3]), (6, [3])]
     assert rows_of(drop_contaminated(docs, items).drop("text")) == [(n, *CLASHING) for n in (None, 1, 2, 3, 4, 5, 5)]
 
 
