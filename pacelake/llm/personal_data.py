@@ -7,6 +7,7 @@ redaction and sanitization", 2016). The probabilities are document counts over t
 
 A term co-occurs with an entity if it stands near a mention, which keeps the pairs linear in the
 text. All counts are partial aggregates of hashes, so a very common entity or term is no burden.
+A text that mentions no entity is never shuffled.
 """
 
 import re
@@ -65,7 +66,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     columns are ignored.
     """
     texts = identified(docs)
-    schema = "doc_id long, text_hash long, terms array<long>, "
+    schema = "doc_id long, text_hash long, text string, terms array<long>, "
     schema += "mentions array<struct<entity: long, context: long, near: array<long>>>"
     exposed = stage(map_chunks(texts, lambda chunk: _mentions(chunk, policy), schema), "mentions")
 
@@ -75,9 +76,10 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     risks = join_salted(present.distinct(), mentioned, [*IDENTITY, "entity"], "left_semi")
     risks = risks.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set(F.struct("disclosure", "term"))).alias("risks"))
 
-    marked = attach(texts, risks, IDENTITY, "left", payload_bytes=32 * F.size("risks"))
+    marked = attach(exposed.select(*texts.columns), risks, IDENTITY, "left", payload_bytes=32 * F.size("risks"))
     schema = "doc_id long, text string, spans array<struct<kind: string, start: long, end: long>>"
-    return map_chunks(marked, lambda chunk: _rewrite(chunk, policy), schema)
+    rewritten = map_chunks(marked, lambda chunk: _rewrite(chunk, policy), schema)
+    return rewritten.union(map_chunks(texts, lambda chunk: _unexposed(chunk, policy), schema))
 
 
 def _disclosures(texts: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
@@ -145,7 +147,8 @@ def _mentions(chunk: pa.RecordBatch, policy: Policy) -> Columns:
         return xxhash.xxh3_64_intdigest(value) - 2**63
 
     found = _entity_spans(chunk["text"], policy)
-    columns = {name: chunk[name].take(pa.array(found, pa.int64())) for name in IDENTITY} | {"terms": [], "mentions": []}
+    rows = pa.array(found, pa.int64())
+    columns = {name: chunk[name].take(rows) for name in chunk.column_names} | {"terms": [], "mentions": []}
     for (text, spans), (terms, starts, _) in zip(found.values(), _terms_beside(found)):
         entities = {}
         for span, at in zip(spans, np.searchsorted(starts, [span.start for span in spans]).tolist()):
@@ -157,7 +160,14 @@ def _mentions(chunk: pa.RecordBatch, policy: Policy) -> Columns:
     return columns
 
 
+def _unexposed(chunk: pa.RecordBatch, policy: Policy) -> Columns:
+    """The rows that mention no entity, as they are."""
+    rows = chunk.take(np.delete(np.arange(len(chunk)), list(_entity_spans(chunk["text"], policy))))
+    return {"doc_id": rows["doc_id"], "text": rows["text"], "spans": [[]] * len(rows)}
+
+
 def _rewrite(chunk: pa.RecordBatch, policy: Policy) -> Columns:
+    """Sanitise rows that all mention an entity, given the `risks` among their terms."""
     found = _entity_spans(chunk["text"], policy)
     edits = {row: [(span, f"[{span.kind}]") for span in spans] for row, (_, spans) in found.items()}
     risky = {row: mentions for row, mentions in found.items() if chunk["risks"][row].is_valid}
@@ -171,11 +181,10 @@ def _rewrite(chunk: pa.RecordBatch, policy: Policy) -> Columns:
                 edits[row].append((Span(GENERALISED, start, end), _broader(text[start:end], policy)))
         edits[row].sort(key=lambda edit: edit[0].start)
 
-    rewritten = pa.array([_replaced(text, edits[row]) for row, (text, _) in found.items()], chunk["text"].type)
     return {
         "doc_id": chunk["doc_id"],
-        "text": pc.replace_with_mask(chunk["text"], [row in found for row in range(len(chunk))], rewritten),
-        "spans": [[tuple(span) for span, _ in edits.get(row, ())] for row in range(len(chunk))],
+        "text": [_replaced(text, edits[row]) for row, (text, _) in found.items()],
+        "spans": [[tuple(span) for span, _ in edits[row]] for row in found],
     }
 
 
