@@ -25,6 +25,9 @@ MAX_SHARDS = 512
 _CLASSES = 4
 _WISH = ["turn", "shard", "target"]
 
+# Hubs are found once and joined in every iteration, so it pays to spread even modest ones.
+_HUB_LINKS = 500
+
 _RANKING_BUCKETS = 2**16
 
 
@@ -147,7 +150,7 @@ def _nodes(docs: DataFrame, arcs: DataFrame) -> DataFrame:
 
 def _propagate(labels: DataFrame, arcs: DataFrame, room: np.ndarray, iterations: int) -> tuple[DataFrame, np.ndarray]:
     """The labels once no more wish can be granted, and the room that they leave in each shard."""
-    hubs, shards = HotKeys(arcs, ["neighbour"]), len(room)
+    hubs, shards = HotKeys(arcs, ["neighbour"], _HUB_LINKS, spread_by="node"), len(room)
     for iteration in range(iterations):
         labels = stage(_with_wishes(labels, arcs, hubs), "wishes")
         wishing = F.col("target").isNotNull()
