@@ -98,7 +98,6 @@ def _disclosures(texts: DataFrame, exposed: DataFrame, policy: Policy) -> DataFr
         return pairs.select("entity", "term", F.lit(0.0).alias("disclosure"))
 
     counts = map_chunks(texts.select("text"), _count_terms, "term long, documents long", _COUNTING_CHUNK_BYTES)
-    counts = attach(counts, pairs.select("term").distinct(), ["term"], "left_semi", salted=False)
     counts = counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
     # One more document than there are, so that an entity that is in all of them still has some information.
     prior = F.col("with_entity") / (texts.count() + 1)
