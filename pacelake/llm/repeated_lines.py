@@ -1,33 +1,43 @@
 """Delete from each document the blocks of lines that an earlier document already has.
 
-Documents that share a rare line overlap. Each is paired with the first holder of that line only,
-so there are fewer pairs than lines, however many copies there are. A pair is aligned by patience
+A *run* is the fewest adjacent lines that start, or end, at some line and are long enough to be a
+block: one long line, or several short ones. Every common block is the union of the runs inside it.
+
+Documents that share a rare run overlap. Each is paired with the first holder of that run only,
+so there are fewer pairs than runs, however many copies there are. A pair is aligned by patience
 diff, and the aligned blocks go from the later document. Only 64-bit hashes of lines are shuffled.
 
-A frequent line, such as a footer, says nothing about overlap and proposes no pair. It is deleted
-all the same, as a block of its own, from all holders but the first. A document whose shared lines
-are all frequent, as in a flood of copies, is paired through the rarest of them.
+A frequent run, such as a footer or a menu, says nothing about overlap and proposes no pair. It is
+deleted all the same from all holders but the first. So is any run of several lines, which an
+alignment could split. What goes therefore doesn't depend on how many documents hold it.
 """
 
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.functions.columns import record
 from pacelake.llm.chunks import Columns, map_chunks
 from pacelake.llm.corpus import IDENTITY, attach, identified
 from pacelake.llm.patience import common_blocks
+from pacelake.llm.ragged import as_lists, as_structs, hash_windows, offsets_of, owners, ranges
 from pacelake.operators.joins import HotKeys, join_salted
 from pacelake.workspace import stage
 
 _PADDING = " \t\r\f\v"
 
+_OUTLINES = (
+    "doc_id long, text_hash long, lines array<struct<number: int, hash: long, length: int>>, "
+    "runs array<struct<hash: long, numbers: array<int>>>"
+)
+
 
 @dataclass(frozen=True)
 class OverlapRule:
-    """A line is rare in up to `rare_holders` documents. A common block under `min_characters` is chance, and stays."""
+    """A run is rare in up to `rare_holders` documents. A common block under `min_characters` is chance, and stays."""
 
     rare_holders: int = 32
     min_characters: int = 20
@@ -46,23 +56,24 @@ def delete_repeated_lines(docs: DataFrame, rule: OverlapRule = OverlapRule()) ->
     """
     texts = identified(docs)
     outlines = texts.where(F.col("doc_id").isNotNull()).select(*IDENTITY, _outline(F.col("text")).alias("lines"))
-    outlines = stage(outlines.dropDuplicates(IDENTITY), "outlines")
+    outlines = map_chunks(outlines.dropDuplicates(IDENTITY), lambda chunk: _with_runs(chunk, rule), _OUTLINES)
+    outlines = stage(outlines, "outlines")
 
-    held = outlines.select("doc_id", F.explode(F.array_distinct("lines.hash")).alias("hash"))
+    held = outlines.select("doc_id", F.explode(F.array_distinct("runs.hash")).alias("hash"))
     shared = held.groupBy("hash").agg(F.count("*").alias("holders"), F.min("doc_id").alias("source"))
-    lines = outlines.select(*IDENTITY, F.inline("lines"))
-    copied = join_salted(lines, shared.where(F.col("holders") > 1), ["hash"]).where(F.col("source") < F.col("doc_id"))
-    copied = stage(copied.withColumn("rarest", F.min("holders").over(Window.partitionBy(*IDENTITY))), "copied-lines")
+    runs = outlines.select(*IDENTITY, F.inline("runs"))
+    copied = join_salted(runs, shared.where(F.col("holders") > 1), ["hash"]).where(F.col("source") < F.col("doc_id"))
+    copied = stage(copied, "copied-runs")
 
     is_rare = F.col("holders") <= rule.rare_holders
-    pairs = copied.where(is_rare | (F.col("holders") == F.col("rarest"))).select(*IDENTITY, "source")
+    pairs = copied.where(is_rare).select(*IDENTITY, "source")
     sources = outlines.select(F.col("doc_id").alias("source"), F.col("lines.hash").alias("source_lines"))
-    compared = HotKeys(pairs, ["source"]).join(pairs.distinct().join(outlines, IDENTITY), sources)
+    compared = HotKeys(pairs, ["source"]).join(pairs.distinct().join(outlines.drop("runs"), IDENTITY), sources)
     schema = "doc_id long, text_hash long, source long, numbers array<int>"
     aligned = map_chunks(compared, lambda chunk: _aligned_lines(chunk, rule), schema)
 
-    frequent = copied.where(~is_rare & (F.col("length") >= rule.min_characters)).select(*IDENTITY, "source", "number")
-    deletions = frequent.union(aligned.select(*IDENTITY, "source", F.explode("numbers"))).groupBy(*IDENTITY)
+    outright = copied.where(~is_rare | (F.size("numbers") > 1)).select(*aligned.columns)
+    deletions = outright.union(aligned).withColumn("number", F.explode("numbers")).groupBy(*IDENTITY)
     deletions = deletions.agg(
         F.sort_array(F.collect_set("number")).alias("deleted_lines"),
         F.sort_array(F.collect_set("source")).alias("source_ids"),
@@ -81,6 +92,24 @@ def _outline(text: Column) -> Column:
     return F.filter(lines, lambda line: line["length"] > 0)
 
 
+def _with_runs(outlines: pa.RecordBatch, rule: OverlapRule) -> Columns:
+    """Each outline with the `hash` and the line `numbers` of its `runs`."""
+    number, hashes, length = (field.to_numpy() for field in outlines["lines"].flatten().flatten())
+    offsets, characters = offsets_of(outlines["lines"].value_lengths().to_numpy()), offsets_of(length)
+    at, row, least = np.arange(len(number)), owners(offsets), max(rule.min_characters, 1)
+    ahead = np.searchsorted(characters, characters[:-1] + least)
+    behind = np.searchsorted(characters, characters[1:] - least, side="right") - 1
+    # A run that is the shortest from both of its ends is listed once.
+    listed = np.column_stack([ahead <= offsets[row + 1], (behind >= offsets[row]) & (ahead[behind] != at + 1)])
+    starts, ends = np.column_stack([at, behind])[listed], np.column_stack([ahead, at + 1])[listed]
+    runs = as_structs(
+        hash=hash_windows(hashes.view(np.uint64), starts, ends).view(np.int64),
+        numbers=as_lists(number[ranges(starts, ends - starts)], offsets_of(ends - starts)),
+    )
+    columns = {name: outlines[name] for name in outlines.column_names}
+    return columns | {"runs": as_lists(runs, offsets_of(listed.sum(axis=1))[offsets])}
+
+
 def _aligned_lines(pairs: pa.RecordBatch, rule: OverlapRule) -> Columns:
     """The numbers of the later document's lines that are in a long enough block in common with the source."""
     numbers = []

@@ -1,3 +1,4 @@
+import random
 from itertools import combinations, pairwise
 
 import pytest
@@ -48,6 +49,27 @@ def test_a_footer_and_a_flood_of_copies_stay_in_their_first_document(spark, conf
     assert remaining(spark, outlines, OverlapRule(rare_holders=3)) == list(map(text, expected))
 
 
+def test_a_frequent_block_of_short_lines_goes_also_beside_a_rarer_copied_line(spark):
+    menu, quotes = ["Home", "Routes", "Clubs", "Contact"], [prose(n, 8) for n in range(40)]
+    earlier = [*menu, *quotes, "\n".join(menu)]
+    later = ["\n".join([quote, f"own {n}", *menu]) for n, quote in enumerate(quotes)]
+    found = rows_of(delete_repeated_lines(documents(spark, earlier + later)))
+    assert [row[1] for row in found] == earlier + [f"own {n}" for n in range(40)]
+
+
+@pytest.mark.parametrize("rare_holders", [1, 1000])
+def test_exactly_the_long_enough_blocks_of_earlier_documents_go_however_many_hold_them(spark, rare_holders):
+    rng, choices = random.Random(0), [mark * size for mark, size in zip("abcdef", (1, 3, 6, 9, 14, 25))]
+    docs = [rng.choices(choices, k=rng.randint(0, 9)) for _ in range(120)]
+    rule, seen = OverlapRule(rare_holders=rare_holders), set()
+    found = by_id(delete_repeated_lines(documents(spark, list(map("\n".join, docs))), rule))
+    for doc_id, lines in enumerate(docs):
+        blocks = {range(i, j): tuple(lines[i:j]) for i, j in combinations(range(len(lines) + 1), 2)}
+        copied = {number for numbers, block in blocks.items() if block in seen for number in numbers}
+        assert found[doc_id]["deleted_lines"] == sorted(copied)
+        seen.update(block for block in blocks.values() if sum(map(len, block)) >= rule.min_characters)
+
+
 def test_the_job_deletes_only_what_an_earlier_document_has_and_leaves_no_long_repeat(spark):
     found, seen = by_id(queries.texts_without_repeats(spark, sample_dir("sf0.01"))), set()
     for doc_id, doc in sorted(by_id(read_table(spark, sample_dir("sf0.01"), "documents")).items()):
