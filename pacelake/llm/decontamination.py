@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.llm.chunks import Columns, fold_chunks, map_chunks
@@ -43,8 +43,12 @@ class LeakRule:
 
     It must also reach the score of `least_words`, or be the whole item. A seed has at least two
     words and `seed_bits` of information, or else `longest_seed` words; shorter items can't be told
-    from chance. A seed that is in more than `seed_items` items is their common template, and counts
-    only for those that have no rarer one.
+    from chance.
+
+    The words of an item that are in seeds of more than `seed_items` items are its shared part. That
+    is a mere template if it is under `template_percent` of the item and under `template_words`; its
+    seeds then count only if the item has no rarer one. A larger shared part, such as a reading text,
+    is searched like any other words, for every item that has it.
     """
 
     percent: int = 40
@@ -53,6 +57,8 @@ class LeakRule:
     seed_bits: int = 26
     longest_seed: int = 5
     seed_items: int = 16
+    template_percent: int = 50
+    template_words: int = 50
 
     def required_score(self, item_words: int) -> float:
         """The least score of a leak of an item with so many words."""
@@ -148,8 +154,8 @@ def _item_words(chunk: pa.RecordBatch) -> Columns:
     return {"item_id": chunk["item_id"], "words": as_lists(words.hashes(), words.offsets)}
 
 
-def _seeds(hashes: np.ndarray, offsets: np.ndarray, bits: np.ndarray, rule: LeakRule) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the hash of every seed. Equal passages have equal seeds, wherever they stand."""
+def _seeds(hashes: np.ndarray, offsets: np.ndarray, bits: np.ndarray, rule: LeakRule) -> tuple[np.ndarray, ...]:
+    """The first word, the end and the hash of every seed. Equal passages have equal seeds, wherever they stand."""
     information = gathered = bits[_buckets(hashes)]
     widths = np.full(len(hashes), 2, np.int16)
     for extra in range(1, rule.longest_seed - 1):
@@ -157,7 +163,7 @@ def _seeds(hashes: np.ndarray, offsets: np.ndarray, bits: np.ndarray, rule: Leak
         widths += gathered < rule.seed_bits
     ends = np.arange(len(hashes)) + widths
     starts = np.flatnonzero(ends <= np.repeat(offsets[1:], np.diff(offsets)))
-    return starts, hash_windows(hashes, starts, ends[starts]).view(np.int64)
+    return starts, ends[starts], hash_windows(hashes, starts, ends[starts]).view(np.int64)
 
 
 def _rare_seeds(items: DataFrame, bits: np.ndarray, rule: LeakRule) -> DataFrame:
@@ -165,15 +171,24 @@ def _rare_seeds(items: DataFrame, bits: np.ndarray, rule: LeakRule) -> DataFrame
 
     def listed(chunk: pa.RecordBatch) -> Columns:
         words, offsets = flattened(chunk["words"])
-        starts, seeds = _seeds(words.view(np.uint64), offsets, bits, rule)
+        starts, ends, seeds = _seeds(words.view(np.uint64), offsets, bits, rule)
         rows = owners(offsets)[starts]
-        return {"item": chunk["item"].take(rows), "seed": seeds, "offset": starts - offsets[rows]}
+        places = {"offset": starts - offsets[rows], "last": ends - 1 - offsets[rows]}
+        return {"item": chunk["item"].take(rows), "length": np.diff(offsets)[rows], "seed": seeds} | places
 
-    seeds = map_chunks(items, listed, "item long, seed long, offset long")
-    seeds = stage(seeds.groupBy("item", "seed").agg(F.min("offset").alias("offset")), "item-seeds")
+    seeds = map_chunks(items, listed, "item long, length long, seed long, offset long, last long")
+    places = F.flatten(F.collect_list(F.sequence("offset", "last"))).alias("places")
+    seeds = stage(seeds.groupBy("item", "length", "seed").agg(F.min("offset").alias("offset"), places), "item-seeds")
     counted = join_salted(seeds, seeds.groupBy("seed").count(), ["seed"])
-    allowed = F.greatest(F.min("count").over(Window.partitionBy("item")), F.lit(rule.seed_items))
-    return counted.withColumn("rare", F.col("count") <= allowed).where("rare").select("item", "seed", "offset")
+    shared = F.flatten(F.collect_list(F.when(F.col("count") > rule.seed_items, F.col("places"))))
+    by_item = counted.groupBy("item", "length").agg(
+        F.size(F.array_distinct(shared)).alias("shared"),
+        F.greatest(F.min("count"), F.lit(rule.seed_items)).alias("allowed"),
+        F.collect_list(F.struct("seed", "offset", "count")).alias("seeds"),
+    )
+    is_content = F.col("shared") >= F.least(rule.template_percent * F.col("length") / 100, F.lit(rule.template_words))
+    judged = by_item.select("item", "allowed", is_content.alias("is_content"), F.inline("seeds"))
+    return judged.where(F.col("is_content") | (F.col("count") <= F.col("allowed"))).select("item", "seed", "offset")
 
 
 def _bloom_filter(seeds: DataFrame) -> np.ndarray:
@@ -188,7 +203,7 @@ def _bloom_filter(seeds: DataFrame) -> np.ndarray:
 def _sift(chunk: pa.RecordBatch, bits: np.ndarray, cells: np.ndarray, rule: LeakRule) -> Columns:
     """Each row with the `hits` among its seeds, which pass the filter, and with its text only if there are any."""
     words = split_terms(chunk["text"])
-    starts, seeds = _seeds(words.hashes(), words.offsets, bits, rule)
+    starts, _, seeds = _seeds(words.hashes(), words.offsets, bits, rule)
     for shift in _BIT_SHIFTS:
         passes = cells[seeds & (len(cells) - 1)] >> (seeds >> shift & 63) & 1 == 1
         starts, seeds = starts[passes], seeds[passes]

@@ -72,6 +72,21 @@ def test_edited_copies_are_found_but_not_a_phrase_a_template_or_the_same_words_i
     assert (leak["similarity"], texts[0][leak["start"] : leak["end"]]) == (1.0, leaks[0])
 
 
+@pytest.mark.parametrize("paths", [{}, LARGE_CORPUS], ids=["small", "large"])
+def test_a_passage_that_many_items_share_leaks_them_all_if_it_is_long_or_most_of_each(spark, configure, paths):
+    configure(paths)
+    # For each passage its words, the further words of each item, and the number of items.
+    families = [(100, 10, 16), (100, 10, 17), (20, 5, 40), (100, 200, 17)]
+    passages = [prose(f"passage {n}", words) for n, (words, _, _) in enumerate(families)]
+    ids = [list(range(100 * n, 100 * n + count)) for n, (_, _, count) in enumerate(families)]
+    rows = [(i, f"{passages[n]} {prose(f'item {i}', own)}") for n, (_, own, _) in enumerate(families) for i in ids[n]]
+    texts = [f"{prose(n, 40)} {passage} {prose(-n - 99, 40)}" for n, passage in enumerate([*passages, ""])]
+    docs, items = documents(spark, texts), frame(spark, rows, ITEMS)
+    found = by_id(mark_leaks(docs, items))
+    assert [[leak["item_id"] for leak in found[n]["leaks"]] for n in range(5)] == [*ids, []]
+    assert list(by_id(drop_contaminated(docs, items))) == [4]
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (6, f"{LONG_TEXT} {QUESTION}"), (None, QUESTION)]))
     rows = [(1, None), (2, ""), (None, QUESTION), (4, QUESTION), (3, QUESTION)]
