@@ -5,8 +5,9 @@ log P(c | t) / P(c) of it. Their ratio is the term's *disclosure*: 0 if it is in
 entity, 1 if it occurs nowhere else (Sánchez and Batet, "C-sanitized: a privacy model for document
 redaction and sanitization", 2016). The probabilities are document counts over the whole corpus.
 
-A term co-occurs with an entity if it stands near a mention, which keeps the pairs linear in the
-text. All counts are partial aggregates of hashes, so a very common entity or term is no burden.
+A term co-occurs with an entity if one document has both, however far apart. Copies are paired once,
+and a pair is left out only if the separate counts of its two sides prove it harmless. All counts
+are partial aggregates of hashes, so a very common entity or term is no burden.
 A text that mentions no entity is never shuffled.
 """
 
@@ -18,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacelake.llm.chunks import Columns, map_chunks
@@ -27,12 +28,10 @@ from pacelake.llm.identifiers import CUE, Span, entity_of, find_identifiers
 from pacelake.llm.ragged import owners
 from pacelake.llm.words import split_terms
 from pacelake.operators.joins import join_salted
-from pacelake.workspace import stage
+from pacelake.workspace import empty_frame, stage
 
 PROTECTED, GENERALISED, REMOVED = "protected", "generalised", "removed"
 
-# Mentions with the same words on either side, up to this many, are taken for copies of one another.
-_CONTEXT_WORDS = 2
 _COUNTING_CHUNK_BYTES = 2**22
 
 
@@ -43,12 +42,12 @@ class Policy:
     The entities are the direct identifiers, and any `protected` phrases, in any case. A term is
     generalised from a disclosure of `generalise_at`, to its entry in `broader_terms` (keyed in lower
     case) or else to its class, and is removed from `remove_at`. Chance meetings don't count: the
-    term must stand within `window_words` of the entity in at least `min_contexts` different wordings.
+    term must be with the entity in at least `min_contexts` different documents. Those with the same
+    words in the same order, apart from their entities, are copies, and make one context.
     """
 
     generalise_at: float = 0.8
     remove_at: float = 0.95
-    window_words: int = 12
     min_contexts: int = 2
     protected: tuple[str, ...] = ()
     broader_terms: Mapping[str, str] = field(default_factory=dict)
@@ -66,13 +65,12 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     columns are ignored.
     """
     texts = identified(docs)
-    schema = "doc_id long, text_hash long, text string, terms array<long>, "
-    schema += "mentions array<struct<entity: long, context: long, near: array<long>>>"
+    schema = "doc_id long, text_hash long, text string, context long, terms array<long>, entities array<long>"
     exposed = stage(map_chunks(texts, lambda chunk: _mentions(chunk, policy), schema), "mentions")
 
-    revealing = _disclosures(texts, exposed, policy).where(F.col("disclosure") >= policy.generalise_at)
+    revealing = _revealing(texts, exposed, policy)
     present = attach(exposed.select(*IDENTITY, F.explode("terms").alias("term")), revealing, ["term"])
-    mentioned = exposed.select(*IDENTITY, F.explode("mentions.entity").alias("entity")).distinct()
+    mentioned = exposed.select(*IDENTITY, F.explode("entities").alias("entity")).distinct()
     risks = join_salted(present.distinct(), mentioned, [*IDENTITY, "entity"], "left_semi")
     risks = risks.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set(F.struct("disclosure", "term"))).alias("risks"))
 
@@ -82,27 +80,36 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return rewritten.union(map_chunks(texts, lambda chunk: _unexposed(chunk, policy), schema))
 
 
-def _disclosures(texts: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
-    """The `disclosure` of each `entity` by each `term` that is seen with it in enough contexts."""
+def _revealing(texts: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
+    """Each `entity` and `term` that meet in enough contexts, with their `disclosure`, if the policy acts on it."""
 
     def attested(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-        contexts = rows.groupBy(*keys, "context").count()
-        totals = contexts.groupBy(*keys).agg(F.sum("count").alias(name), F.count("*").alias("contexts"))
+        totals = rows.groupBy(*keys).agg(F.sum("copies").alias(name), F.count("*").alias("contexts"))
         return totals.where(F.col("contexts") >= policy.min_contexts).drop("contexts")
 
-    mentions = exposed.select(F.inline("mentions"))
-    mentions = attach(mentions, attested(mentions, ["entity"], "with_entity"), ["entity"])
-    pairs = attested(mentions.withColumn("term", F.explode("near")), ["entity", "with_entity", "term"], "with_both")
-    pairs = stage(pairs, "co-occurrences")
-    if pairs.isEmpty():
-        return pairs.select("entity", "term", F.lit(0.0).alias("disclosure"))
+    mentions = exposed.select("context", F.explode("entities").alias("entity"))
+    mentions = mentions.groupBy("entity", "context").agg(F.count("*").alias("copies"))
+    mentions = stage(attach(mentions, attested(mentions, ["entity"], "with_entity"), ["entity"]), "attested")
+    if mentions.isEmpty():
+        return empty_frame(texts.sparkSession, "entity long, term long, disclosure double")
 
-    counts = map_chunks(texts.select("text"), _count_terms, "term long, documents long", _COUNTING_CHUNK_BYTES)
-    counts = counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
     # One more document than there are, so that an entity that is in all of them still has some information.
     prior = F.col("with_entity") / (texts.count() + 1)
-    disclosure = F.log(F.col("with_both") / F.col("with_term") / prior) / -F.log(prior)
-    return join_salted(pairs, counts, ["term"]).select("entity", "term", disclosure.alias("disclosure"))
+
+    def disclosure(with_both: Column) -> Column:
+        return F.log(with_both / F.col("with_term") / prior) / -F.log(prior)
+
+    counts = map_chunks(texts.select("text"), _count_terms, "term long, documents long", _COUNTING_CHUNK_BYTES)
+    counts = counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
+    contexts = attach(exposed.select("context", "terms"), mentions.select("context").distinct(), ["context"])
+    terms = stage(contexts.dropDuplicates(["context"]), "contexts").select("context", F.explode("terms").alias("term"))
+    terms = join_salted(terms, counts.where(F.col("with_term") >= policy.min_contexts), ["term"])
+
+    pairs = attach(stage(terms, "counted-terms"), mentions, ["context"])
+    pairs = pairs.where(disclosure(F.least("with_entity", "with_term")) >= policy.generalise_at)
+    pairs = attested(pairs, ["entity", "with_entity", "term", "with_term"], "with_both")
+    scored = pairs.select("entity", "term", disclosure(F.col("with_both")).alias("disclosure"))
+    return scored.where(F.col("disclosure") >= policy.generalise_at)
 
 
 def _count_terms(chunk: pa.RecordBatch) -> Columns:
@@ -140,23 +147,20 @@ def _terms_beside(found: Mapping[int, tuple[str, list[Span]]]) -> list[np.ndarra
 
 
 def _mentions(chunk: pa.RecordBatch, policy: Policy) -> Columns:
-    """The rows that mention an entity, with all their terms and with those near each entity."""
+    """The rows that mention an entity, with all their `terms` and `entities`, and a `context` that copies share."""
 
     def digest(value: bytes) -> int:
         return xxhash.xxh3_64_intdigest(value) - 2**63
 
     found = _entity_spans(chunk["text"], policy)
     rows = pa.array(found, pa.int64())
-    columns = {name: chunk[name].take(rows) for name in chunk.column_names} | {"terms": [], "mentions": []}
-    for (text, spans), (terms, starts, _) in zip(found.values(), _terms_beside(found)):
-        entities = {}
-        for span, at in zip(spans, np.searchsorted(starts, [span.start for span in spans]).tolist()):
-            context = digest(terms[max(at - _CONTEXT_WORDS, 0) : at + _CONTEXT_WORDS].tobytes())
-            _, near = entities.setdefault(digest(entity_of(text, span).encode()), (context, set()))
-            near.update(terms[max(at - policy.window_words, 0) : at + policy.window_words].tolist())
-        columns["terms"].append(np.unique(terms))
-        columns["mentions"].append([(entity, context, sorted(near)) for entity, (context, near) in entities.items()])
-    return columns
+    wordings = [terms for terms, _, _ in _terms_beside(found)] if found else []
+    entities = [{digest(entity_of(text, span).encode()) for span in spans} for text, spans in found.values()]
+    return {name: chunk[name].take(rows) for name in chunk.column_names} | {
+        "context": [digest(terms.tobytes()) for terms in wordings],
+        "terms": list(map(np.unique, wordings)),
+        "entities": list(map(sorted, entities)),
+    }
 
 
 def _unexposed(chunk: pa.RecordBatch, policy: Policy) -> Columns:

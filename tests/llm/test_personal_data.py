@@ -77,6 +77,17 @@ def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark, confi
     assert [found[n + 4]["text"] for n in range(95)] == others
 
 
+@pytest.mark.parametrize("paths", [{}, LARGE_CORPUS], ids=["small", "large"])
+def test_a_name_goes_far_from_its_address_and_in_a_fixed_signature(spark, configure, paths):
+    configure(paths)
+    far = [f"Quillfeather {prose(n, 40)} q@example.org" for n in range(3)]
+    signed = [f"{prose(f'letter {n}', 40)} yours truly Dunmarrow d@example.org" for n in range(3)]
+    texts = far + signed + far[:1] * 9 + ["yours truly"] * 50
+    found = by_id(sanitise(documents(spark, texts)))
+    expected = [re.sub("Quillfeather|Dunmarrow", "", re.sub(r"\S+@\S+", "[email]", text)) for text in texts]
+    assert [found[n]["text"] for n in range(len(texts))] == expected
+
+
 def test_a_protected_phrase_is_an_entity_and_copies_prove_nothing(spark):
     cases = [f"{prose(n, 1)} Pale Fever, given zorbitol" for n in range(3)]
     copies = ["call the desk at +1 555 010 0199"] * 5
