@@ -7,7 +7,8 @@ where adverts or teasers rotate. The unique runs stay.
 
 A large host is cut into slices, each with its own suffix array. What is on a share of the host's
 pages is on that share in some slice, so the slices miss no template; their finds are then counted
-over the whole host. Only hashes of tokens are shuffled for this.
+over the whole host. So are the substrings around each block of a slot that doesn't repeat within its
+slice, so the cut changes no result. Only hashes of tokens are shuffled for this.
 
 Repetition alone can't tell a one-off advert or comment from an article, nor a quoted paragraph
 from a template, so the markup is heeded as well where a page has it: parts that it names as
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pacelake.llm.chunks import Columns, map_chunks, map_groups
 from pacelake.llm.corpus import attach, text_or_empty
 from pacelake.llm.html_stream import ARTICLE, PageStream
-from pacelake.llm.ragged import as_lists, flattened, hash_windows, offsets_of, owners, ranges
+from pacelake.llm.ragged import as_lists, as_structs, flattened, hash_windows, offsets_of, owners, ranges
 from pacelake.llm.suffix_array import pages_holding
 from pacelake.workspace import stage
 
@@ -38,8 +39,9 @@ _STREAMS = (
     "slots array<long>, declared boolean, positions array<int>, blocks array<string>"
 )
 _SLICES = (
-    "host string, host_pages long, substrings array<long>, "
-    "slots array<struct<slot: long, pages: long, words: long, covered: long>>"
+    "host string, host_pages long, slice long, substrings array<long>, "
+    "slots array<struct<slot: long, pages: long, words: long, covered: long>>, "
+    "unsettled array<struct<token: long, slot: long, words: int, substring: long>>"
 )
 _FINDINGS = ("template", "in_articles", "rotating")
 _NO_SLOT = -1
@@ -95,11 +97,19 @@ def _templates(streams: DataFrame, rule: TemplateRule) -> DataFrame:
     sliced = sliced.withColumn("slice", F.pmod("content", "slices"))
     finds = stage(map_groups(sliced, ["host", "slice"], lambda pages: _repeats(pages, rule), _SLICES), "slices")
 
-    proposed = finds.select("host", "host_pages", F.explode("substrings").alias("substring")).distinct()
+    unsettled = finds.select("host", "host_pages", "slice", F.inline("unsettled"))
+    asked = F.array_union("substrings", "unsettled.substring")
+    proposed = finds.select("host", "host_pages", F.explode(asked).alias("substring")).distinct()
     tokens = distinct.select("tokens", "lengths")
     held = map_chunks(tokens, lambda chunk: _count_substrings(chunk, rule), "substring long, pages long")
     substrings = attach(held, proposed, ["substring"], payload_bytes=F.length("host"), salted=False)
-    counted = substrings.unionByName(finds.select("host", "host_pages", F.inline("slots")), allowMissingColumns=True)
+    substrings = substrings.groupBy("host", "host_pages", "substring").agg(F.sum("pages").alias("pages"))
+    repeated = stage(substrings.where(F.col("pages") >= rule.pages), "repeated-substrings")
+    across = attach(unsettled, repeated.select("substring"), ["substring"], "left_semi").drop("substring").distinct()
+    across = across.select("host", "host_pages", "slot", F.col("words").alias("covered"))
+
+    counted = repeated.unionByName(finds.select("host", "host_pages", F.inline("slots")), allowMissingColumns=True)
+    counted = counted.unionByName(across, allowMissingColumns=True)
     counted = counted.groupBy("host", "host_pages", "substring", "slot")
     counted = counted.agg(*[F.sum(name).alias(name) for name in ("pages", "words", "covered")])
 
@@ -160,13 +170,32 @@ class _LongSubstrings:
 
 
 def _repeats(pages: pa.RecordBatch, rule: TemplateRule) -> Columns:
-    """One row for a slice: the long substrings that are on enough of its pages, and how much of each slot repeats."""
+    """One row for a slice: the long substrings that are on enough of its pages, and how much of each slot repeats.
+
+    The slots' other tokens are `unsettled` if the host has further slices, where they may repeat.
+    """
     long = _LongSubstrings(pages, rule.min_words)
     holders = pages_holding(long.tokens, long.offsets, long.starts, long.ends)
-    least = rule.pages if pages["slices"][0].as_py() == 1 else 1
+    is_whole = pages["slices"][0].as_py() == 1
+    least = rule.pages if is_whole else 1
     found = np.unique(long.hashes[(holders >= least) & (100 * holders >= rule.percent * len(pages))])
-    slots = _slot_totals(pages, long.covering(holders >= rule.pages))
-    return {name: pages[name][:1] for name in ("host", "host_pages")} | {"substrings": [found], "slots": [slots]}
+    covered = long.covering(holders >= rule.pages)
+    return {name: pages[name][:1] for name in ("host", "host_pages", "slice")} | {
+        "substrings": [found],
+        "slots": [_slot_totals(pages, covered)],
+        "unsettled": _unsettled(pages, long, covered | is_whole),
+    }
+
+
+def _unsettled(pages: pa.RecordBatch, long: _LongSubstrings, settled: np.ndarray) -> pa.Array:
+    """One list: each `token` of a `slot` that isn't settled, and its `words`, with each `substring` that it is in."""
+    slots, words = flattened(pages["slots"])[0], flattened(pages["lengths"])[0]
+    widths = long.ends - long.starts
+    tokens, hashes = ranges(long.starts, widths), np.repeat(long.hashes, widths)
+    chosen = (~settled & (slots != _NO_SLOT))[tokens]
+    tokens = tokens[chosen]
+    entries = as_structs(token=tokens, slot=slots[tokens], words=words[tokens], substring=hashes[chosen])
+    return as_lists(entries, offsets_of([len(entries)]))
 
 
 def _slot_totals(pages: pa.RecordBatch, covered: np.ndarray) -> list[dict[str, int]]:

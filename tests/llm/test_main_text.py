@@ -50,12 +50,28 @@ def test_a_template_without_telling_markup_goes_but_only_on_its_own_host(spark,
     assert texts_of(spark, pages, TemplateRule(slice_tokens=slice_tokens)) == expected
 
 
-def test_a_slot_of_rotating_adverts_goes_whole_but_articles_that_are_published_twice_stay(spark):
+@pytest.mark.parametrize(
+    ("paths", "slice_tokens"), [({}, 2**15), ({}, 40), (LARGE_CORPUS, 10)], ids=["whole", "sliced", "large"]
+)
+def test_a_slot_of_rotating_adverts_goes_whole_but_articles_that_are_published_twice_stay(
+    spark, configure, paths, slice_tokens
+):
+    configure(paths)
     adverts = [prose(f"advert {n % 12}", 9) for n in range(39)] + [prose("seen once", 9)]
     articles = [prose(n // 2, 30) for n in range(40)]
     layout = '<div class="a{}">{}</div><div class="b">{}</div>'
     pages = [("//a.example", layout.format(n, adverts[n], articles[n])) for n in range(40)]
-    assert texts_of(spark, pages) == articles
+    assert texts_of(spark, pages, TemplateRule(slice_tokens=slice_tokens)) == articles
+
+
+def test_a_block_that_repeats_across_slices_counts_once_towards_its_slot(spark):
+    pages, expected = [], []
+    for repeats in (22, 24):
+        for n in range(40):
+            note, article = prose(f"pair {n // 2}" if n < repeats else f"once {n}", 9), prose(n, 30)
+            pages.append((f"//h{repeats}.example", f'<div class="a">{note}</div><div class="b">{article}</div>'))
+            expected.append(article if 100 * repeats >= TemplateRule().slot_percent * 40 else f"{note}\n{article}")
+    assert texts_of(spark, pages, TemplateRule(slice_tokens=40)) == expected
 
 
 def test_repetition_alone_finds_the_article_where_the_markup_misleads(spark):
