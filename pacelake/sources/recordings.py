@@ -59,18 +59,28 @@ class RecordedHistoryService(Service):
         self._pages = history_pages
 
     def page(self, stretches: DataFrame, keys: Sequence[str], paging: Paging) -> DataFrame:
-        """The pages of the stretches. A stretch gets at most one recording per page and try."""
-        address, tried = ["account_id", "last_page"], ["page", "try"]
-        pages = self._pages.where((F.col("page") > 0) & (F.col("attempt") <= paging.max_attempts)).withColumns(
+        """The pages of the stretches. A stretch gets at most one recording per page and try.
+
+        The range of pages that the stretches span is looked up first and becomes a filter on the scan,
+        so a wave doesn't move the recordings of other waves. Its own are shuffled once.
+        """
+        address, tried, tasks = ["account_id", "last_page"], ["page", "try"], self._tasks(stretches)
+        first, last = stretches.agg(F.min("first_page"), F.max("last_page")).first()
+        asked = self._pages.where(F.col("page").between(first, last))
+        pages = asked.where((F.col("page") > 0) & (F.col("attempt") <= paging.max_attempts)).withColumns(
             {
                 "last_page": F.ceil(F.col("page") / paging.stretch_pages) * paging.stretch_pages,
                 "try": F.greatest("attempt", F.lit(1)),
             }
         )
-        latest = latest_per_key(pages, [*address, *tried], ["attempt", "answer_id"])
+        latest = latest_per_key(pages.repartition(tasks, *address), [*address, *tried], ["attempt", "answer_id"])
         recording = F.struct("page", "attempt", "status", "body", "retry_after_ms")
         recordings = latest.groupBy(*address).agg(F.collect_list(recording).alias("recordings"))
-        return super().page(stretches.join(recordings, address, "left"), keys, paging)
+        return super().page(stretches.repartition(tasks, *address).join(recordings, address, "left"), keys, paging)
+
+    def _dispatch(self, requests: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+        """The join has spread the stretches. However it is planned, more tasks than this would exceed the rate."""
+        return requests.coalesce(tasks)
 
 
 def _recording() -> Column:

@@ -62,14 +62,16 @@ class Service:
     def _run(
         self, kind: type[transport.Sender], requests: DataFrame, keys: Sequence[str], *options: float
     ) -> DataFrame:
-        limits = self.limits
-        tasks = limits.tasks or requests.sparkSession.sparkContext.defaultParallelism
+        limits, tasks = self.limits, self._tasks(requests)
         interval = tasks / limits.requests_per_second if limits.requests_per_second else 0.0
         sender = kind(self.client, tuple(keys), self.token, limits.timeout_seconds, limits.threads, interval, *options)
         answer = from_arrow_schema(kind.SCHEMA, prefer_timestamp_ntz=True)
         schema = StructType([requests.schema[key] for key in keys] + answer.fields)
         return self._dispatch(requests, keys, tasks).mapInArrow(sender, schema)
 
+    def _tasks(self, requests: DataFrame) -> int:
+        return self.limits.tasks or requests.sparkSession.sparkContext.defaultParallelism
+
     def _dispatch(self, requests: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
         """The rows that the client gets. Requests are small but slow, so their size must not set the tasks."""
         return requests.repartition(tasks, *keys)

@@ -11,24 +11,27 @@ from urllib.response import addinfourl
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from pacelake.plans.backfill import Backfill
 from pacelake.plans.refresh import refresh
 from pacelake.plans.sync import UNFETCHED_ACCOUNTS, land_answers, loaded_per_athlete, renew_and_sync, sync
 from pacelake.plans.tokens import ACCOUNTS_TABLE, Renewal, renew_tokens
-from pacelake.schemas import ACCOUNTS
+from pacelake.schemas import ACCOUNTS, HISTORY_PAGES
+from pacelake.sources.recordings import RecordedHistoryService
 from pacelake.sources.service import FetchLimits, Paging, Service
 from pacelake.sources.transport import HttpClient, RenewalClient
 from pacelake.sources.warehouse import Warehouse
 from tests import made_up
 from tests.made_up import activity, profile
-from tests.support import frame, rows_of
+from tests.support import frame, physical_plan, rows_of
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(made_up)
 
 REQUEST = {"account_id": 1, "endpoint": "activities", "access_token": "made-up"}
 LOGINS = "account_id bigint, access_token string, expires_at bigint, refresh_token string"
+STRETCHES = "account_id bigint, access_token string, first_page bigint, last_page bigint"
 
 
 def accounts(spark, *tokens):
@@ -245,3 +248,30 @@ def test_a_backfill_keeps_to_the_rate_and_waits_as_long_as_it_is_asked(spark, tm
     times = [row[0] for row in rows_of(backfill.pages().select("fetched_at"))]
     waits = [(later - earlier).total_seconds() for earlier, later in pairwise(times)]
     assert min(waits) >= 0.05 and waits[-1] >= 0.5
+
+
+@pytest.fixture
+def recorded_history(spark, tmp_path):
+    """Six made-up pages of one account, each of which holds its own number."""
+    rows = [(page, 1, page, 1, 200, f"[{page}]", None) for page in range(1, 7)]
+    frame(spark, rows, HISTORY_PAGES).write.parquet(f"{tmp_path}/history")
+    return spark.read.parquet(f"{tmp_path}/history")
+
+
+def second_stretch(history):
+    stretch = frame(history.sparkSession, [(1, "made-up", 3, 4)], STRETCHES)
+    service = RecordedHistoryService(history, FetchLimits(tasks=3))
+    return service.page(stretch, ["account_id", "last_page"], Paging(stretch_pages=2))
+
+
+def test_a_wave_leaves_the_recordings_of_other_waves_alone(recorded_history):
+    body = F.when(F.col("page").isin(3, 4), F.col("body")).otherwise(F.raise_error("A needless body was read."))
+    answers = second_stretch(recorded_history.withColumn("body", body))
+    assert rows_of(answers.select("page", "body")) == [(3, "[3]"), (4, "[4]")]
+
+
+def test_recordings_and_stretches_are_each_shuffled_once_to_the_tasks_that_share_the_rate(recorded_history, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    answers = second_stretch(recorded_history)
+    assert physical_plan(answers).count("Exchange ") == 2
+    assert answers.rdd.getNumPartitions() == 3
