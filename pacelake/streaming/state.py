@@ -2,15 +2,16 @@
 
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from pacelake.functions.columns import record
+from pacelake.schemas import DELIVERY_ORDER
 
-def thinned(stream: DataFrame, key: str, order: str) -> DataFrame:
+
+def thinned(stream: DataFrame, key: str, *order: str) -> DataFrame:
     """Keep per key and Arrow batch the row that is last in `order`.
 
     A stateful step has no map-side combine. With this before it, a flood under one key is never shuffled.
@@ -18,7 +19,7 @@ def thinned(stream: DataFrame, key: str, order: str) -> DataFrame:
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ordered = batch.sort_by([(order, "descending")])
+            ordered = batch.sort_by([(name, "descending") for name in order])
             yield ordered.take(pc.index_in(pc.unique(ordered[key]), ordered[key]))
 
     return stream.mapInArrow(combine, stream.schema)
@@ -27,26 +28,19 @@ def thinned(stream: DataFrame, key: str, order: str) -> DataFrame:
 def version_changes(deliveries: DataFrame, key: str) -> DataFrame:
     """Each delivery that becomes its key's latest with a `sign` of 1, and the one that it replaces with -1.
 
-    The state is one delivery per key, and a batch reads only that of its own keys.
+    The state is one row per key, and a batch reads only that of its own keys. An aggregate doesn't
+    give the value that it had before a batch, so the row lists the key's thinned deliveries, each
+    with the time of its batch. Spark keeps that time in the checkpoint, for a batch that is repeated.
     """
-
-    def replace(_: tuple, groups: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        new, old = max(max(group["version"].tolist()) for group in groups), state.get[0] if state.exists else None
-        if old is None or old < new:
-            state.update((new,))
-            yield pd.DataFrame({"old": [old], "new": [new]})
-
-    versions = deliveries.select(key, F.concat(_delivery_order(), F.to_json(F.struct("*"))).alias("version"))
-    changes = thinned(versions, key, "version").groupBy(key).applyInPandasWithState(
-        replace, "old string, new string", "version string", "update", GroupStateTimeout.NoTimeout
-    )
-    signed = changes.select(F.stack(F.lit(2), F.lit(-1), "old", F.lit(1), "new").alias("sign", "version")).dropna()
-    row = F.from_json(F.substr("version", F.instr("version", "{")), deliveries.schema)
-    return signed.select("sign", row.alias("row")).select("sign", "row.*")
-
-
-def _delivery_order() -> Column:
-    """A text of fixed length that sorts as `fetched_at` and then `delivery_id` do."""
-    unsigned_id = F.col("delivery_id").bitwiseXOR(F.lit(-(2**63)))
-    digits = F.regexp_replace(F.col("fetched_at").cast("string"), r"\D", "")
-    return F.concat(F.rpad(digits, len("yyyyMMddHHmmssSSSSSS"), "0"), F.lpad(F.hex(unsigned_id), 16, "0"))
+    others = [name for name in deliveries.columns if name not in (key, *DELIVERY_ORDER)]
+    this_batch, arrivals = F.current_timestamp(), F.col("arrivals")
+    arrival = record(version=F.struct(*DELIVERY_ORDER, *others), batch=this_batch)
+    arrived = thinned(deliveries, key, *DELIVERY_ORDER).select(key, arrival.alias("arrival"))
+    seen = arrived.groupBy(key).agg(F.collect_list("arrival").alias("arrivals"))
+
+    earlier = F.filter(arrivals, lambda each: each["batch"] != this_batch)
+    latest = seen.withColumns({"old": F.array_max(earlier["version"]), "new": F.array_max(arrivals["version"])})
+    changes = latest.where(~F.col("old").eqNullSafe(F.col("new")))
+    signed = changes.select(key, F.stack(F.lit(2), F.lit(-1), "old", F.lit(1), "new").alias("sign", "version"))
+    rows = signed.where(F.col("version").isNotNull()).select("sign", key, "version.*")
+    return rows.select("sign", *deliveries.columns)

@@ -11,7 +11,7 @@ from pacelake.sources.batch_folders import AppendTable, MergedTable
 from pacelake.streaming.activities import CurrentActivities, NamedDeliveries, WeeklyTotals
 from pacelake.streaming.column_types import ColumnTypes
 from pacelake.streaming.responses import ActivityIngest, FetchErrorWindows, ResponsePairs
-from pacelake.streaming.state import thinned
+from pacelake.streaming.state import thinned, version_changes
 from tests.made_up import NOON, activity, delivery, response
 from tests.support import frame, rows_of
 
@@ -81,6 +81,30 @@ def test_an_edit_moves_an_activity_between_weekly_totals(deliver, crash_after):
     assert rows_of(job.read()) == [(42, "Run", monday, 1, 9, 3600)]
 
 
+def test_weekly_totals_count_the_latest_version_however_the_versions_are_batched(deliver):
+    def metres(*versions, **options):
+        rows = [delivery(number, seconds, distance=100.0 + number) for number, seconds in versions]
+        job = deliver(WeeklyTotals, ACTIVITY_FEED, rows, **options)
+        return rows_of(job.read().select("activity_count", "total_metres"))
+
+    assert metres((-2, 0), (-1, 0), (9, -1), crash_after=1) == [(1, 99)]
+    assert metres((-1, 0), (8, -1)) == [(1, 99)]
+    assert metres((3, 0), (4, 0), crash_after=1) == [(1, 104)]
+    assert metres((7, -1)) == [(1, 104)]
+    assert metres((1, 0.000001), (5, 0)) == [(1, 101)]
+
+
+def test_weekly_totals_call_no_python_per_activity(spark, tmp_path, capsys):
+    frame(spark, [delivery(n, id=n) for n in range(3)], ACTIVITY_FEED).write.parquet(f"{tmp_path}/inbox")
+    changes = version_changes(spark.readStream.schema(ACTIVITY_FEED).parquet(f"{tmp_path}/inbox"), "id")
+    writer = changes.writeStream.format("noop").outputMode("update").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "InPandas" not in plan
+
+
 def test_a_late_response_corrects_its_windows(deliver):
     send = partial(deliver, FetchErrorWindows, RESPONSES)
     send([response(1, None), response(2, None, seconds=10**7)])
