@@ -117,19 +117,28 @@ def recorded_pages_client(request: Request, timeout: float) -> Answer:
 
 
 class Pacer:
-    """Lets the threads of one task through at most once per interval, and none during a pause."""
+    """Lets the threads of one task through at most once per interval, and none during a pause.
+
+    The interval runs from the task's last request, or from the thread's own last answer if that came
+    later. Work on answers therefore counts towards it, but idle time is never saved up for a burst.
+    """
 
     def __init__(self, interval: float):
         self._interval, self._paused_until = interval, 0.0
+        self._sent_at, self._thread = time.monotonic(), threading.local()
         self._lock = threading.Lock()
 
     def wait(self) -> None:
         """Block until it is this thread's turn."""
         with self._lock:
-            if self._interval > 0:
-                time.sleep(self._interval)
-            while (left := self._paused_until - time.monotonic()) > 0:
+            turn = max(self._sent_at, getattr(self._thread, "answered_at", 0.0)) + self._interval
+            while (left := max(turn, self._paused_until) - time.monotonic()) > 0:
                 time.sleep(left)
+            self._sent_at = time.monotonic()
+
+    def answered(self) -> None:
+        """Note that this thread's request is over."""
+        self._thread.answered_at = time.monotonic()
 
     def pause(self, seconds: float) -> None:
         """Hold back all further requests for a while."""
@@ -182,6 +191,7 @@ class Sender:
                 outcome = FAILED
             pacer.pause(answer.retry_after)
         now = datetime.now(timezone.utc).replace(tzinfo=None)
+        pacer.answered()
         return {"outcome": outcome, "status": answer.status, "body": answer.body, "fetched_at": now}
 
 

@@ -6,9 +6,11 @@ import sys
 import time
 import urllib.error
 import urllib.request
+from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 from urllib.response import addinfourl
 
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from pacelake.plans.tokens import ACCOUNTS_TABLE, Renewal, renew_tokens
 from pacelake.schemas import ACCOUNTS, HISTORY_PAGES
 from pacelake.sources.recordings import RecordedHistoryService
 from pacelake.sources.service import FetchLimits, Paging, Service
-from pacelake.sources.transport import HttpClient, RenewalClient
+from pacelake.sources.transport import HttpClient, Pacer, RenewalClient, Sender
 from pacelake.sources.warehouse import Warehouse
 from tests import made_up
 from tests.made_up import activity, profile
@@ -99,6 +101,48 @@ def test_the_rate_limit_holds_across_tasks_and_threads(spark, warehouse):
     assert (times[-1] - times[0]).total_seconds() >= (len(times) - 2) / 40
 
 
+class Clock:
+    """Stands in for the `time` module. It moves only by sleeping."""
+
+    now = 0.0
+
+    def monotonic(self):
+        return self.now
+
+    def sleep(self, seconds):
+        self.now += seconds
+
+
+@pytest.fixture
+def clock(monkeypatch):
+    clock = Clock()
+    monkeypatch.setattr("pacelake.sources.transport.time", clock)
+    return clock
+
+
+def test_work_on_answers_counts_towards_the_interval_but_earns_no_burst(clock):
+    sent_at = []
+
+    def client(request, timeout):
+        sent_at.append(clock.now)
+        return 200, ""
+
+    sender = Sender(client, ("account_id",), "access_token", timeout=1.0, threads=1, interval=4.0)
+    answers = sender(iter([pa.RecordBatch.from_pylist([REQUEST])] * 5))
+    for _, work in zip(answers, [3, 30, 0, 0, 0], strict=True):
+        clock.sleep(work)
+    assert sent_at == [4, 8, 38, 42, 46]
+
+
+def test_a_thread_waits_only_for_the_rest_of_the_interval_after_the_request_of_another(clock):
+    pacer = Pacer(4.0)
+    pacer.wait()
+    clock.sleep(3)
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(pacer.wait).result()
+    assert clock.now == 8
+
+
 def test_a_sync_can_be_repeated(spark, warehouse):
     def client(request, timeout):
         owner = request["account_id"]
