full_refresh_restart: parse the responses once for all tries

Symptom: Every retry of a failed refresh read and parsed all landed responses again.
Evidence: On 121,135 responses, three tries scanned the table six times, and those stages took 90 of 104 JVM CPU seconds.
Fix: screened_once keeps the screened responses for the length of a block, and refresh accepts them, so tries in one session share the parsing. Each try still quarantines, infers types and writes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1456 -> 1034 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 5.58 GB, longest task 48 -> 55 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6727 -> 3328 s, shuffle 1.01 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 32.64 -> 33.47 GB, longest task 87 -> 93 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1822 -> 969 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 5.58 GB, longest task 54 -> 50 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -1,9 +1,9 @@
 """Rebuild the activity and athlete tables from landed responses."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager, nullcontext
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -31,6 +31,9 @@ _STORED_COLUMNS = (
     "table_name string, column_name string, ordinal int, row_count bigint, filled_count bigint, sql_type string"
 )
 
+# The screened responses of each endpoint, as `screened_once` gives them.
+Screened = dict[str, DataFrame]
+
 
 class TableRefresh(NamedTuple):
     """What a refresh found in one table's input, and whether it replaced the table."""
@@ -54,9 +57,16 @@ class RefreshRefused(LoadRefused):
         self.results = list(results)
 
 
+@contextmanager
+def screened_once(responses: DataFrame, payloads: Sequence[Payload] = PAYLOADS) -> Iterator[Screened]:
+    """Keep the screened responses until the block ends, so that a `refresh` that is tried again parses no body anew."""
+    with ExitStack() as caches:
+        yield {p.endpoint: caches.enter_context(cached(screening.screen(responses, p))) for p in payloads}
+
+
 def refresh(
     warehouse: Warehouse,
-    responses: DataFrame,
+    responses: DataFrame | Screened,
     *,
     strict: bool = False,
     target: Store | None = None,
@@ -66,7 +76,8 @@ def refresh(
 
     Each table is judged and replaced on its own, and one that gets no record stays as it was. If
     `strict`, so does one with any bad response or invalid record, and a table that stays raises
-    `RefreshRefused`. After any failure, just run it again.
+    `RefreshRefused`. After any failure, just run it again. Tries within one session can share their
+    parsing, if each is given the same `screened_once` responses.
 
     The two tables go to `target` if there is one. The quarantine always goes to the warehouse.
     With `keep_others`, the stored rows of athletes whom no record names stay.
@@ -131,7 +142,7 @@ def describe_stored(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
 
 def _refresh(
     warehouse: Warehouse,
-    responses: DataFrame,
+    responses: DataFrame | Screened,
     payloads: Sequence[Payload],
     strict: bool = False,
     target: Store | None = None,
@@ -139,8 +150,9 @@ def _refresh(
 ) -> list[TableRefresh]:
     """Screen the endpoints side by side, and replace their tables one after the other."""
     results = []
-    with ExitStack() as caches, ThreadPoolExecutor() as pool:
-        frames = [caches.enter_context(cached(screening.screen(responses, payload))) for payload in payloads]
+    held = screened_once(responses, payloads) if isinstance(responses, DataFrame) else nullcontext(responses)
+    with held as by_endpoint, ThreadPoolExecutor() as pool:
+        frames = [by_endpoint[payload.endpoint] for payload in payloads]
         flaws = pool.map(partial(_quarantine, warehouse), frames, payloads)
         for screened, payload, (bad, invalid) in zip(frames, payloads, flaws, strict=True):
             is_acceptable = not strict or bad + invalid == 0

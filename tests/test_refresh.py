@@ -4,10 +4,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from pacelake.plans.incremental import IncrementalLoad
-from pacelake.plans.refresh import REFUSED_ACCOUNTS, RefreshRefused, refresh, refresh_accounts, refresh_from_folder
+from pacelake.plans.refresh import (
+    REFUSED_ACCOUNTS,
+    RefreshRefused,
+    refresh,
+    refresh_accounts,
+    refresh_from_folder,
+    screened_once,
+)
 from pacelake.schemas import ACTIVITIES, RESPONSES
 from pacelake.sources.json_files import write_bodies
-from pacelake.sources.warehouse import Warehouse
+from pacelake.sources.warehouse import Warehouse, scratch_warehouse
 from tests.made_up import ABSENT, activity, profile, response, stored
 from tests.support import frame, rows_of
 
@@ -114,6 +121,38 @@ def test_a_refresh_that_stopped_between_the_tables_is_finished_by_running_it_aga
     assert (ids(warehouse), ids(warehouse, "athletes")) == ([6], [6])
 
 
+def test_tries_that_share_their_screening_read_no_response_again_and_store_the_same(spark, warehouse, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def point_or_fail(self, name, *arguments, point=Warehouse._point):
+        if name == failing_table:
+            raise ConnectionError("catalog down")
+        point(self, name, *arguments)
+
+    twice = [response(1, [activity(), activity(id=None, name=None), 7]), response(2, profile(), endpoint="athlete")]
+    rows = [*twice, *twice, response(3, None, status=None), response(4, []), response(5, "", endpoint=None)]
+    with screened_once(landed(spark, *rows).mapInArrow(counted, RESPONSES)) as screened:
+        for failing_table in ("activities", "athletes"):
+            with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+                patch.setattr(Warehouse, "_point", point_or_fail)
+                refresh(warehouse, screened)
+            assert not warehouse.exists(failing_table)
+        results = refresh(warehouse, screened)
+    assert read.value == len(rows) * len(screened)
+    assert not any(each.storageLevel.useMemory for each in screened.values())
+
+    undisturbed = scratch_warehouse(spark)
+    assert results == refresh(undisturbed, landed(spark, *rows))
+    assert (ids(warehouse), ids(warehouse, "athletes")) == ([None, None, 10_000_000_001, 10_000_000_001], [42, 42])
+    for table in ("activities", "athletes", "activities_quarantine", "athletes_quarantine"):
+        assert rows_of(warehouse.read(table)) == rows_of(undisturbed.read(table))
+
+
 def test_an_empty_file_is_quarantined(warehouse, tmp_path):
     (tmp_path / "good.json").write_text(json.dumps([activity(id=5)]))
     (tmp_path / "empty.json").touch()
