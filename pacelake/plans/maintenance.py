compact_landed_responses: rewrite all loose months in one pass

Symptom: Compaction scanned the archive's parts again for every endpoint and month that it rewrote.
Evidence: On 121,135 responses in ten parts, twelve rewrite jobs each read every row, 1,453,620 rows in all.
Fix: Loose parts are read and shuffled once, one task per new file, and Warehouse.regroup splits that write into a part per month by moving its files. A month that needs several files is dealt by hash, so they are each sorted by time but overlap.
Effect: at 1 GB of input CPU 733 -> 534 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 9.25 -> 3.72 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 2429 -> 1368 s, shuffle 3.11 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 91.34 -> 22.32 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 789 -> 747 MB; with hot keys, at 1 GB of input CPU 765 -> 511 s, shuffle 0.52 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 9.26 -> 3.72 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -1,8 +1,10 @@
 """Keep a warehouse in shape: merge the small files of the response archive, and clear away old versions."""
 
 from collections import Counter
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ def compact_responses(warehouse: Warehouse, table: str, file_bytes: int = FILE_B
 
     The new files take the place of the old in one step, so readers see each row once, also after a
     failure. Months that are compact stay as they are. Replaced files go as in `clean_up`.
+    All other months are rewritten in one pass, and each new file is sorted by time.
     """
     parts = warehouse.parts(table)
     months = _census(parts).collect()
@@ -30,13 +33,10 @@ def compact_responses(warehouse: Warehouse, table: str, file_bytes: int = FILE_B
         has_own_part = len(month.parts) == 1 == months_in[month.parts[0]]
         return has_own_part and month.files <= 1 + _SLACK * month.bytes // file_bytes
 
-    def merged(month: Row) -> DataFrame:
-        rows = reduce(DataFrame.union, map(parts.get, month.parts)).where(_within(month.endpoint, month.month))
-        in_files = rows.repartitionByRange(1 + month.bytes // file_bytes, "fetched_at", "account_id")
-        return in_files.sortWithinPartitions("fetched_at")
-
     if loose := [month for month in months if not is_compact(month)]:
-        warehouse.regroup(table, [month.parts[0] for month in months if is_compact(month)], list(map(merged, loose)))
+        kept = [month.parts[0] for month in months if is_compact(month)]
+        rows = reduce(DataFrame.union, [parts[part] for part in months_in if part not in kept])
+        warehouse.regroup(table, kept, [_in_files(rows, loose, file_bytes)], split_by="_month")
     warehouse.drop_own_versions(table)
     return [(month.endpoint, month.month) for month in loose]
 
@@ -67,8 +67,23 @@ def _census(parts: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def _in_files(rows: DataFrame, months: Sequence[Row], file_bytes: int) -> DataFrame:
+    """The rows of these months of a census, with the number of their `_month`, in a sorted partition per new file.
+
+    A month that needs several files is dealt to them by a hash. Ranges would take another pass to find.
+    """
+
+    def by_month(values: Sequence[Column | int]) -> Column:
+        return F.coalesce(*[F.when(_within(m.endpoint, m.month), v) for m, v in zip(months, values, strict=True)])
+
+    bounds = list(accumulate((1 + month.bytes // file_bytes for month in months), initial=0))
+    files = [first + F.pmod(F.hash("fetched_at", "account_id"), end - first) for first, end in pairwise(bounds)]
+    dealt = rows.repartitionById(bounds[-1], by_month(files))
+    return dealt.withColumn("_month", by_month(range(len(months)))).sortWithinPartitions("_month", "fetched_at")
+
+
 def _within(endpoint: str | None, month: date | None) -> Column:
-    """A filter for one endpoint and month that reaches the scan."""
+    """Whether a row is of this endpoint and month."""
     time, is_endpoint = F.col("fetched_at"), F.col("endpoint").eqNullSafe(endpoint)
     if month is None:
         return is_endpoint & time.isNull()

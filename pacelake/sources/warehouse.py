@@ -24,6 +24,7 @@ from pyspark.sql.types import StructField, StructType
 
 from pacelake.functions.columns import column, quoted
 from pacelake.operators.conforming import spark_type, sql_label, text_width
+from pacelake.sources.folders import names_at, rename
 from pacelake.sources.tables import table_path
 from pacelake.workspace import scratch_folder
 
@@ -94,15 +95,23 @@ class Warehouse:
         """The versions whose union is the table: one from its last replacement, and one from each append."""
         return {source: self.spark.sql(_SELECT + source) for source in self._sources(name)}
 
-    def regroup(self, name: str, kept: Sequence[str], frames: Sequence[DataFrame]) -> None:
-        """Make the table the `kept` ones of its `parts` and a new part per frame, or raise and leave it as it was."""
+    def regroup(self, name: str, kept: Sequence[str], frames: Sequence[DataFrame], split_by: str | None = None) -> None:
+        """Make the table the `kept` ones of its `parts` and a new part per frame, or raise and leave it as it was.
+
+        `split_by` names a further integer column of the frames, which isn't stored. There is then a new
+        part per value of it instead, and each frame is still computed only once.
+        """
         schema = self.read(name).schema
+        names = [*schema.names, split_by] if split_by else schema.names
         for frame in frames:
-            if sorted(frame.columns) != sorted(schema.names):
+            if sorted(frame.columns) != sorted(names):
                 raise ValueError(f"{name} has the columns {schema.names}, but the rows have {frame.columns}.")
         widths = {key: sql_type for key, sql_type in self.declared_types(name).items() if text_width(sql_type)}
-        ordered = [frame.select(*map(column, schema.names)) for frame in frames]
-        self._publish(name, ordered, schema, widths, exists=True, beside=kept)
+        ordered = [frame.select(*map(column, names)) for frame in frames]
+        if split_by:
+            self._publish_split(name, ordered, _declared(schema, widths), split_by, beside=kept)
+        else:
+            self._publish(name, ordered, schema, widths, exists=True, beside=kept)
 
     def declared_types(self, name: str) -> dict[str, str]:
         """The SQL type of each column, as the catalog has it."""
@@ -160,6 +169,39 @@ class Warehouse:
         self._written[name.lower()].update(versions)
         return versions
 
+    def _publish_split(
+        self, name: str, frames: Sequence[DataFrame], columns: StructType, split_by: str, beside: Sequence[str]
+    ) -> None:
+        """Write the rows to a partitioned table, move each partition's files to a new version, and publish those."""
+        made = []
+
+        def create(partitioning: str = "") -> tuple[str, str]:
+            table = f"{name}__v{_PROCESS}{uuid.uuid4().hex[-16:]}"
+            made.append(version := self._qualified(table))
+            clauses = f"USING parquet {partitioning} COMMENT {_literal(_VERSION_MARK)}"
+            self.spark.sql(f"CREATE TABLE {version} ({columns.toDDL()}) {clauses}")
+            return version, self._describe(table)["location"]
+
+        def adopt(partition: str) -> str:
+            version, folder = create()
+            for file in names_at(self.spark, partition):
+                rename(self.spark, f"{partition}/{file}", f"{folder}/{file}")
+            return version
+
+        try:
+            # Named and marked as a version, so that a clean-up finds it if the process dies.
+            whole, top = create(f"PARTITIONED BY ({quoted(split_by)} INT)")
+            for rows in frames:
+                rows.write.insertInto(whole)
+            partitions = [f"{top}/{entry}" for entry in names_at(self.spark, top) if entry.startswith(f"{split_by}=")]
+            with ThreadPoolExecutor(_WRITES_AT_ONCE) as pool:
+                versions = list(pool.map(adopt, partitions))
+            self._point(name, [*beside, *versions], self.exists(name))
+        finally:
+            self._drop(set(made) - set(self._sources(name)))
+        logger.info("Published %s as %s", ", ".join(versions), name)
+        self._written[name.lower()].update(versions)
+
     def _point(self, name: str, sources: Sequence[str], exists: bool) -> None:
         # CREATE OR REPLACE would drop the view first, and a reader could find nothing.
         verb = "ALTER" if exists else "CREATE"
@@ -202,5 +244,10 @@ def cloned_warehouse(spark: SparkSession, data_dir: str, **tables: str) -> Wareh
     return warehouse
 
 
+def _declared(schema: StructType, sql_types: Mapping[str, str]) -> StructType:
+    declared = {key: spark_type(sql_type) for key, sql_type in sql_types.items()}
+    return StructType([StructField(f.name, declared.get(f.name, f.dataType)) for f in schema.toNullable()])
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

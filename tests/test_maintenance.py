@@ -4,9 +4,10 @@ from pyspark.sql import functions as F
 from pacelake.plans.erasure import ErasureIncomplete, erase_athletes
 from pacelake.plans.maintenance import clean_up, compact_responses
 from pacelake.schemas import RESPONSES
+from pacelake.sources.folders import rename
 from pacelake.sources.warehouse import Warehouse
 from tests.made_up import NOON, response
-from tests.support import frame, rows_of
+from tests.support import frame, physical_plan, rows_of
 
 MONTH = 31 * 86_400
 
@@ -80,3 +81,56 @@ def test_compaction_keeps_every_row_and_rewrites_only_loose_months(spark, wareho
     assert compact_responses(warehouse, "t") == [("activities", NOON.date())]
     assert len(files & set(warehouse.read("t").inputFiles())) == 1
     assert rows_of(warehouse.read("t")) == rows_of(frame(spark, rows, RESPONSES))
+
+
+def test_compaction_scans_each_part_once_and_shuffles_once_for_all_months(spark, warehouse, monkeypatch):
+    plans = []
+
+    def explained(self, name, kept, frames, regroup=Warehouse.regroup, **options):
+        plans.extend(map(physical_plan, frames))
+        regroup(self, name, kept, frames, **options)
+
+    rows = frame(spark, [response(n, "x", seconds=n * MONTH) for n in range(3)], RESPONSES)
+    warehouse.replace("t", rows)
+    warehouse.append("t", rows)
+    monkeypatch.setattr(Warehouse, "regroup", explained)
+    assert len(compact_responses(warehouse, "t")) == len(warehouse.parts("t")) == 3
+    assert ["".join(plans).count(node) for node in ("FileScan", "Exchange ")] == [2, 1]
+
+
+def test_compaction_keeps_null_keys_repeated_rows_and_declared_widths(spark, tmp_path):
+    warehouse = Warehouse(spark, "odd_archive", str(tmp_path / "odd archive"))
+    timeless, nameless = response(1, "") | {"fetched_at": None}, response(None, None, endpoint=None, account_id=None)
+    rows = frame(spark, [timeless, nameless, nameless | {"fetched_at": None}, response(2, "x", endpoint="")], RESPONSES)
+    warehouse.replace("t", rows.limit(0), {"body": "VARCHAR(7)"})
+    assert compact_responses(warehouse, "t") == []
+    for _ in range(2):
+        warehouse.append("t", rows)
+    declared = warehouse.declared_types("t")
+    assert len(compact_responses(warehouse, "t")) == len(list(tmp_path.rglob("*.parquet"))) == 4
+    assert rows_of(warehouse.read("t")) == rows_of(rows.union(rows))
+    assert (warehouse.declared_types("t"), compact_responses(warehouse, "t")) == (declared, [])
+
+
+def test_a_large_month_gets_even_sorted_files_although_half_its_rows_share_a_time(spark, warehouse):
+    rows = [response(n, f"body {n}", account_id=n, seconds=n % 2 * -n) for n in range(3000)]
+    warehouse.replace("t", frame(spark, [*rows, response(3000, "x", seconds=MONTH)], RESPONSES).coalesce(1))
+    [only_part] = warehouse.parts("t").values()
+    compact_responses(warehouse, "t", file_bytes=only_part.select("_metadata.file_size").first()[0] * 2 // 5)
+    files = [spark.read.parquet(file).select("fetched_at").collect() for file in warehouse.read("t").inputFiles()]
+    assert sorted(map(len, files)) == pytest.approx([1, 1000, 1000, 1000], rel=0.1)
+    assert all(times == sorted(times) for times in files)
+
+
+def test_a_compaction_that_fails_among_its_new_parts_changes_and_leaves_nothing(spark, warehouse, monkeypatch):
+    def rename_or_fail(spark, source, target):
+        if "=1/" in source:
+            raise OSError("storage down")
+        rename(spark, source, target)
+
+    rows = frame(spark, [response(n, "x", seconds=n * MONTH) for n in range(3)], RESPONSES)
+    warehouse.replace("t", rows)
+    monkeypatch.setattr("pacelake.sources.warehouse.rename", rename_or_fail)
+    with pytest.raises(OSError, match="storage down"):
+        compact_responses(warehouse, "t")
+    assert (rows_of(warehouse.read("t")), warehouse.superseded()) == (rows_of(rows), [])
