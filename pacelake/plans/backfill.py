@@ -3,7 +3,7 @@
 import itertools
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pacelake.audits.accounts import START_OF_2025
@@ -56,20 +56,22 @@ class Backfill:
         An account is given up at a page that is denied, or that fails on every attempt. Whatever stops
         a run, the next one goes on after the last stored wave, and tries those pages anew.
         """
-        tokens = accounts.where(has_text("access_token")).select("account_id", "access_token")
         first_wave, size = self._answers.next_batch(), self.paging.stretch_pages
-        for wave in itertools.islice(itertools.count(first_wave), max_waves):
-            # Tokens are joined only afterwards, so that none is written to the scratch folder.
-            wanted = stage(self._next_pages(tokens.select("account_id"), first_wave), "stretches")
-            if wanted.isEmpty():
-                return True
-            stretches = wanted.join(tokens, "account_id").withColumn("first_page", F.explode("starts")).drop("starts")
-            stretches = stretches.withColumns(
-                {"endpoint": F.lit(ACTIVITY.endpoint), "last_page": F.ceil(F.col("first_page") / size) * size}
-            )
-            answers = self.service.page(stretches, ["account_id", "endpoint", "last_page"], self.paging)
-            self._answers.commit(_counted(answers).withColumn("wave", F.lit(wave)), wave)
-            logger.info("Stored wave %d", wave)
+        with cached(accounts.where(has_text("access_token")).select("account_id", "access_token")) as tokens:
+            # An account that has nothing to ask in one wave has nothing in the next, so this only shrinks.
+            wanted = tokens
+            for wave in itertools.islice(itertools.count(first_wave), max_waves):
+                # Tokens are joined only afterwards, so that none is written to the scratch folder.
+                wanted = _staged_if_any(self._next_pages(wanted.select("account_id"), wave, first_wave), "stretches")
+                if wanted is None:
+                    return True
+                stretches = wanted.join(tokens, "account_id").withColumn("first_page", F.explode("starts"))
+                stretches = stretches.drop("starts").withColumns(
+                    {"endpoint": F.lit(ACTIVITY.endpoint), "last_page": F.ceil(F.col("first_page") / size) * size}
+                )
+                answers = self.service.page(stretches, ["account_id", "endpoint", "last_page"], self.paging)
+                self._answers.commit(_counted(answers).withColumn("wave", F.lit(wave)), wave)
+                logger.info("Stored wave %d", wave)
         return False
 
     def pages(self) -> DataFrame:
@@ -97,13 +99,14 @@ class Backfill:
         report = report.join(accounts.select("account_id", "refusal"), "account_id")
         return report.select("account_id", F.coalesce("refusal", "outcome").alias("reason"), "last_page")
 
-    def _progress(self) -> DataFrame:
+    def _progress(self, only_wave: int | None = None) -> DataFrame:
         """Per account: its totals, how far it has `asked`, its first `stop`, and the `gaps` that failures left.
 
         No new stretch is begun while there is a gap, so the gaps are at most those of one wave.
         """
         totals = {"pages": (F.col("outcome") == FILLED).cast("int"), "records": "record_count", "requests": "attempts"}
-        stretches = self._answers.read().groupBy("account_id", "last_page").agg(
+        answers = self._answers.read() if only_wave is None else self._answers.read_batch(only_wave)
+        stretches = answers.groupBy("account_id", "last_page").agg(
             *[F.sum(value).alias(name) for name, value in totals.items()],
             F.max(F.struct("page", "wave", "outcome")).alias("last"),
         )
@@ -119,14 +122,19 @@ class Backfill:
             F.collect_list(last_if(DENIED, FAILED)).alias("gaps"),
         )
 
-    def _next_pages(self, account_ids: DataFrame, first_wave: int) -> DataFrame:
-        """The accounts that have something left to ask in this run, with the pages at which their stretches `start`."""
+    def _next_pages(self, account_ids: DataFrame, wave: int, first_wave: int) -> DataFrame:
+        """The accounts that have something left to ask in this run, with the pages at which their stretches `start`.
+
+        Only a run's first wave tries old gaps again. An account in any later one had nothing but filled
+        stretches before, so the answers of that wave alone tell what it asks in the next.
+        """
+        progress = self._progress(only_wave=wave - 1 if wave - 1 > first_wave else None)
         size, asked = self.paging.stretch_pages, F.coalesce("asked", F.lit(0))
         horizon = F.greatest(F.least(asked * _GROWTH, asked + _MOST_NEW_STRETCHES * size), F.lit(size))
         before_end = F.filter("gaps", lambda gap: F.col("end").isNull() | (gap["page"] < F.col("end")))
         untried = F.filter(before_end, lambda gap: gap["wave"] < first_wave)
         starts = F.when(F.col("stop").isNull(), F.sequence(asked + 1, horizon, F.lit(size))).otherwise(untried["page"])
-        wanted = account_ids.join(self._progress(), "account_id", "left").select("account_id", starts.alias("starts"))
+        wanted = account_ids.join(progress, "account_id", "left").select("account_id", starts.alias("starts"))
         return wanted.where(F.size("starts") > 0)
 
 
@@ -151,14 +159,21 @@ def load_histories(
         warehouse.replace(quarantine_name(ACTIVITY.table), screening.refused(screened, ACTIVITY))
         place = ["account_id", "page", "record_index"]
         latest = latest_per_key(screening.accepted(screened, ACTIVITY, *place), ["activity_id"], place)
-        kept = stage(latest.drop(*place), "histories")
-    if not kept.isEmpty():
+        kept = _staged_if_any(latest.drop(*place), "histories")
+    if kept is not None:
         rows = replace_by_key(stored_or_empty(store, ACTIVITY), kept, "athlete_id")
         replace_table(store, ACTIVITY.table, rows, numeric_booleans=False)
     warehouse.replace(UNFINISHED_ACCOUNTS, backfill.unfinished(accounts))
     return warehouse.read(UNFINISHED_ACCOUNTS)
 
 
+def _staged_if_any(frame: DataFrame, label: str) -> DataFrame | None:
+    """The staged frame, or None if it has no rows. They are counted while they are written."""
+    counts = Observation()
+    staged = stage(frame.observe(counts, F.count("*").alias("rows")), label)
+    return staged if counts.get["rows"] else None
+
+
 def _requiring_ids(screened: DataFrame) -> DataFrame:
     """Refuse the otherwise valid records that name no activity or no athlete."""
     reason = F.when(F.col("activity_id").isNull(), "id:null").when(F.col("athlete_id").isNull(), "athlete:null")

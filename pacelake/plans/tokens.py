@@ -21,6 +21,7 @@ from pacelake.sources.service import Service
 from pacelake.sources.tables import read_table
 from pacelake.sources.transport import ANSWERED
 from pacelake.sources.warehouse import Warehouse, scratch_warehouse
+from pacelake.workspace import cached
 
 ACCOUNTS_TABLE, GRANTS_TABLE = "accounts", "token_grants"
 RENEWED, NOT_DUE, NO_TOKEN = "renewed", "not_due", "no_token"
@@ -49,14 +50,15 @@ def renew_tokens(vault: Warehouse, accounts: DataFrame, service: Service, now: i
     """
     given = accounts.drop("renewal").withColumn("login", F.sha2(F.to_json(F.struct(*_CREDENTIALS)), 256))
     is_first = not vault.exists(GRANTS_TABLE)
-    current = given if is_first else _updated(given, vault.read(GRANTS_TABLE))
-    keys = ["account_id", "login", "refresh_token"]
-    answers = service.send(current.where(_is_due(now)).select(*keys), keys)
-    land = vault.replace if is_first else vault.append
-    land(GRANTS_TABLE, answers.withColumns({"asked_at": F.lit(now).cast("bigint"), "is_new": F.lit(True)}))
-
-    landed = vault.read(GRANTS_TABLE)
-    vault.replace(ACCOUNTS_TABLE, _updated(given, landed).drop("login"))
+    with cached(given):
+        current = given if is_first else _updated(given, vault.read(GRANTS_TABLE))
+        keys = ["account_id", "login", "refresh_token"]
+        answers = service.send(current.where(_is_due(now)).select(*keys), keys)
+        land = vault.replace if is_first else vault.append
+        land(GRANTS_TABLE, answers.withColumns({"asked_at": F.lit(now).cast("bigint"), "is_new": F.lit(True)}))
+
+        landed = vault.read(GRANTS_TABLE)
+        vault.replace(ACCOUNTS_TABLE, _updated(given, landed).drop("login"))
     grants = latest_per_key(_with_grant(landed).where(F.col("grant").isNotNull()), ["account_id"], ["fetched_at"])
     vault.replace(GRANTS_TABLE, grants.drop("grant").withColumn("is_new", F.lit(False)))
     return vault.read(ACCOUNTS_TABLE)

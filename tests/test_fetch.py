@@ -15,17 +15,17 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from pacelake.plans.backfill import Backfill
+from pacelake.plans.backfill import Backfill, load_histories
 from pacelake.plans.refresh import refresh
 from pacelake.plans.sync import UNFETCHED_ACCOUNTS, land_answers, loaded_per_athlete, renew_and_sync, sync
 from pacelake.plans.tokens import ACCOUNTS_TABLE, Renewal, renew_tokens
-from pacelake.schemas import ACCOUNTS, HISTORY_PAGES
+from pacelake.schemas import ACCOUNTS, ACTIVITIES, HISTORY_PAGES
 from pacelake.sources.recordings import RecordedHistoryService
 from pacelake.sources.service import FetchLimits, Paging, Service
 from pacelake.sources.transport import HttpClient, Pacer, RenewalClient, Sender
 from pacelake.sources.warehouse import Warehouse
 from tests import made_up
-from tests.made_up import activity, profile
+from tests.made_up import activity, profile, stored
 from tests.support import frame, physical_plan, rows_of
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -294,6 +294,70 @@ def test_a_backfill_keeps_to_the_rate_and_waits_as_long_as_it_is_asked(spark, tm
     assert min(waits) >= 0.05 and waits[-1] >= 0.5
 
 
+def counting(rows):
+    """The same rows, and a counter of how many have been read."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), read
+
+
+def test_a_renewal_reads_the_accounts_once(spark, warehouse):
+    logins, read = counting(frame(spark, [(1, "old", 0, "r"), (2, None, None, None)], LOGINS))
+    service = Service(lambda request, timeout: (200, '{"access_token": "new"}'), token="refresh_token")
+    renewed = renew_tokens(warehouse, logins, service, now=100)
+    assert (rows_of(renewed.select("account_id", "access_token")), read.value) == ([(1, "new"), (2, None)], 2)
+
+
+def test_a_backfill_reads_the_accounts_once_and_plans_each_wave_from_the_one_before(spark, tmp_path, monkeypatch):
+    waves_read = []
+
+    def noted(self, *arguments, next_pages=Backfill._next_pages):
+        wanted = next_pages(self, *arguments)
+        waves_read.append({int(file.split("/")[-3]) for file in wanted.inputFiles() if str(tmp_path) in file})
+        return wanted
+
+    monkeypatch.setattr(Backfill, "_next_pages", noted)
+    logins, read = counting(accounts(spark, "steady", "new", "withdrawn"))
+    backfill = Backfill(spark, str(tmp_path), Service(paging_client), Paging(per_page=2, stretch_pages=1))
+    assert backfill.run(logins)
+    assert (waves_read, read.value) == ([set(), {0}, {1}, {2}], 3)
+    report = backfill.report(logins).select("account_id", "outcome", "records", "requests")
+    assert rows_of(report) == [(1, "complete", 21, 16), (2, "complete", 0, 1), (3, "denied", 0, 1)]
+
+
+def test_a_history_goes_on_from_its_furthest_page_once_a_gap_is_filled(spark, tmp_path):
+    def client(request, timeout):
+        if (request["access_token"], request["page"]) == ("stuck", 2):
+            return 503, None
+        return 200, "[{}]" if request["page"] <= {1: 20, 2: 3}[request["account_id"]] else "[]"
+
+    backfill = Backfill(spark, str(tmp_path), Service(client), Paging(stretch_pages=1, max_attempts=1))
+    for token in ("stuck", "steady"):
+        assert backfill.run(logins := accounts(spark, token, token))
+    assert rows_of(backfill.report(logins)) == [(1, "complete", 21, 20, 20, 64 + 1), (2, "complete", 4, 3, 3, 4 + 1)]
+
+
+@pytest.mark.parametrize(
+    ("tokens", "activity_ids", "reasons"),
+    [
+        ([], [99, 100, 100], []),
+        ([(1, "new"), (2, None), (None, "")], [99, 100, 100], [(2, "no_token")]),
+        ([(1, "steady"), (1, "steady"), (2, "withdrawn")], [*range(21), 100, 100], [(2, "denied")]),
+    ],
+)
+def test_histories_of_absent_null_and_repeated_accounts(spark, warehouse, tmp_path, tokens, activity_ids, reasons):
+    warehouse.replace("activities", frame(spark, [stored(99, 42), stored(100, None), stored(100, None)], ACTIVITIES))
+    backfill = Backfill(spark, str(tmp_path), Service(paging_client), Paging(per_page=5, stretch_pages=1))
+    unfinished = load_histories(warehouse, backfill, frame(spark, tokens, "account_id bigint, access_token string"))
+    assert [row[0] for row in rows_of(warehouse.read("activities"))] == activity_ids
+    assert rows_of(unfinished.drop("last_page")) == reasons
+
+
 @pytest.fixture
 def recorded_history(spark, tmp_path):
     """Six made-up pages of one account, each of which holds its own number."""
